@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import types as T
@@ -96,3 +98,17 @@ class TableSpec:
     def with_columns(self, *columns: ColumnSpec) -> TableSpec:
         """The same table with more columns at its end."""
         return TableSpec(self.name, self.description, self.columns + columns, self.newest_by)
+
+
+def read_declarations(path: str) -> tuple[TableSpec, ...]:
+    """The tables under the ``tables`` key of a JSON file, or of a YAML file if PyYAML is installed."""
+    text = Path(path).read_text(encoding="utf-8")
+    if path.endswith(".json"):
+        document = json.loads(text)
+    else:
+        try:
+            import yaml
+        except ImportError as error:
+            raise RuntimeError("YAML declarations need PyYAML; install it or declare the tables in JSON") from error
+        document = yaml.safe_load(text)
+    return tuple(TableSpec.from_mapping(name, table) for name, table in document["tables"].items())

@@ -14,8 +14,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millwright.models.queries import int_ordens_servico_enriched
+from millwright.registry import sql_statement
 from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import ALL_TABLES
+from tests.awkward import RAW, as_bytes
 
 
 def sample_dir(scale: str) -> str:
@@ -39,6 +42,14 @@ def write_data_dir(folder: Path, tables: Mapping[TableSpec, Iterable[Mapping]])
     return str(folder)
 
 
+def upload(root: Path, files: Mapping[str, str | bytes], table: str = "ordens_servico") -> None:
+    """Put files into a table's folder of the landing store at ``root``."""
+    for name, content in files.items():
+        path = root / RAW / table / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(as_bytes(content))
+
+
 def stored_rows(data_dir: str, spec: TableSpec) -> list[dict]:
     return pq.read_table(f"{data_dir}/{spec.name}.parquet").to_pylist()
 
@@ -51,6 +62,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def over_enriched(data_dir: str, select: str) -> pa.Table:
+    """Run SQL in which ``enriched`` is the current orders with their attributes."""
+    statement = f"WITH enriched AS (FROM ({sql_statement(int_ordens_servico_enriched)})) {select}"
+    return duckdb_over(data_dir).sql(statement).to_arrow_table()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     """A result as dictionaries, with instants in UTC."""
     if isinstance(result, DataFrame):
