@@ -1 +1 @@
-"""Keeping stored tables current batch by batch, at a cost that follows the batch and not the table."""
+"""Keeping stored tables current batch by batch, writing only the rows that a batch changes."""

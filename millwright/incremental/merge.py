@@ -33,7 +33,7 @@ class CurrentRecords:
         """Upsert a batch, and return what it changed: each new row with sign 1, each replaced one with sign -1."""
         if not self.table.has_batch(batch_id):
             self.table.commit(batch_id, self._improvements(delivered.select(*self.columns)))
-        return self.table.changes(batch_id, batch_id)
+        return self.table.batch(batch_id)
 
     def _improvements(self, delivered: DataFrame) -> DataFrame:
         keys, newest_by = self.spec.keys, self.spec.newest_by

@@ -1,7 +1,7 @@
 """Conforming delivered records to a table's declaration.
 
-A conformed record has the declared columns with their types, and a struct ``delivered`` with the text that each
-arrived as. Comparing the two tells a value that was missing from one that did not convert.
+A conformed record has two structs of the declared columns: ``typed`` with their values, and ``delivered`` with the
+text that each arrived as. Comparing the two tells a value that was missing from one that did not convert.
 """
 
 from __future__ import annotations
@@ -29,19 +29,29 @@ class NullPolicy(Enum):
 
 def conform_text(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform records whose fields are text columns with the declared names. Other columns stay."""
-    typed = {column.name: to_declared_type(F.col(column.name), column.data_type) for column in spec.columns}
-    return records.withColumns({**typed, "delivered": F.struct(*spec.column_names)})
+    typed = (to_declared_type(F.col(column.name), column.data_type).alias(column.name) for column in spec.columns)
+    others = [column for column in records.columns if column not in spec.column_names]
+    return records.select(*others, F.struct(*typed).alias("typed"), F.struct(*spec.column_names).alias("delivered"))
 
 
 def conform_json(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Conform the output of :func:`json_records`, which moves into a struct ``parsed`` to keep clear of the names."""
-    found = records.select(
-        F.struct(*records.drop("values").columns).alias("parsed"),
-        *(value_of(name).alias(f"_value_{name}") for name in spec.column_names),
+    """Conform the output of :func:`json_records`. The rest of it, and any ``undeclared`` keys, go into ``parsed``."""
+    declared = F.lit(spec.column_names)
+    # Most records have exactly the declared keys in order, and need no search for each.
+    irregular = F.col("keys") != declared
+    undeclared = F.when(irregular, F.array_except("keys", declared)).alias("undeclared")
+    aligned = records.select(
+        F.struct(*records.drop("keys", "values").columns, undeclared).alias("parsed"),
+        F.when(irregular, F.transform(declared, value_of)).otherwise(F.col("values")).alias("values"),
+    )
+    values, texts = F.col("values"), F.col("texts")
+    typed = (_from_json_value(values[at], texts[at], c.data_type).alias(c.name) for at, c in enumerate(spec.columns))
+    delivered = (texts[at].alias(name) for at, name in enumerate(spec.column_names))
+    return aligned.withColumn("texts", values.cast("array<string>")).select(
+        "parsed",
+        F.struct(*typed).alias("typed"),
+        F.when(texts.isNotNull(), F.struct(*delivered)).alias("delivered"),
     )
-    texts = found.withColumns({name: F.col(f"_value_{name}").cast("string") for name in spec.column_names})
-    typed = (_from_json_value(F.col(f"_value_{c.name}"), F.col(c.name), c.data_type).alias(c.name) for c in spec.columns)
-    return texts.select("parsed", *typed, F.struct(*spec.column_names).alias("delivered"))
 
 
 def _from_json_value(value: Column, text: Column, data_type: T.DataType) -> Column:
@@ -56,24 +66,30 @@ def _from_json_value(value: Column, text: Column, data_type: T.DataType) -> Colu
 
 def failed(spec: TableSpec) -> dict[str, Column]:
     """For each column: a value was delivered and did not convert."""
-    return {name: F.col("delivered")[name].isNotNull() & F.col(name).isNull() for name in spec.column_names}
+    return {column.name: _failed(column) for column in spec.columns}
 
 
 def missing(spec: TableSpec) -> dict[str, Column]:
     """For each required column: no value was delivered."""
-    return {column.name: F.col("delivered")[column.name].isNull() for column in spec.columns if column.required}
+    return {column.name: _is_null("delivered", column) for column in spec.columns if column.required}
 
 
 def unloadable(spec: TableSpec) -> dict[str, Column]:
     """The failures that no policy accepts. A bad date is not among them: it simply becomes null."""
-    failures = failed(spec)
-    return {column.name: failures[column.name] for column in spec.columns if not _is_date(column)}
+    return {column.name: _failed(column) for column in spec.columns if not _is_date(column)}
 
 
 def nulled(spec: TableSpec) -> dict[str, Column]:
     """For each required column: it would load as null, because it is missing or is a bad date."""
-    absent = missing(spec)
-    return {c.name: F.col(c.name).isNull() if _is_date(c) else absent[c.name] for c in spec.columns if c.required}
+    return {c.name: _is_null("typed" if _is_date(c) else "delivered", c) for c in spec.columns if c.required}
+
+
+def _failed(column: ColumnSpec) -> Column:
+    return _is_null("typed", column) & ~_is_null("delivered", column)
+
+
+def _is_null(struct: str, column: ColumnSpec) -> Column:
+    return F.col(struct)[column.name].isNull()
 
 
 def _is_date(column: ColumnSpec) -> bool:

@@ -18,7 +18,7 @@ from millwright.operators.lookup import lookup
 from millwright.quality.quarantine import Split, split_table
 from millwright.schema import labels
 from millwright.schema.declaration import TableSpec
-from millwright.sources.warehouse import Warehouse, new_version
+from millwright.sources.warehouse import Warehouse, new_load_id
 
 
 def cast_dates(records: DataFrame, columns: Sequence[str], formats: Sequence[str] = OTHER_DATE_FORMATS) -> DataFrame:
@@ -37,12 +37,13 @@ def sort_records(warehouse: Warehouse, table: str, records: DataFrame, spec: Tab
     A quarantined record keeps its ``delivered`` text, and lists its ``failed_columns`` and ``missing_columns``. A
     bad date in an optional column is listed as failed too, but the record still conforms, with a null there.
     """
-    judged = conform.conform_text(records, spec).withColumns(
-        {
-            "failed_columns": joined_names_where(conform.failed(spec)),
-            "missing_columns": joined_names_where(conform.missing(spec)),
-            "conforms": ~any_of([*conform.unloadable(spec).values(), *conform.nulled(spec).values()]),
-        }
+    conformed = conform.conform_text(records, spec)
+    judged = conformed.select(
+        *conformed.drop("typed").columns,
+        "typed.*",
+        joined_names_where(conform.failed(spec)).alias("failed_columns"),
+        joined_names_where(conform.missing(spec)).alias("missing_columns"),
+        (~any_of([*conform.unloadable(spec).values(), *conform.nulled(spec).values()])).alias("conforms"),
     )
     evidence = judged.withColumn("delivered", F.when(~F.col("conforms"), F.col("delivered")))
     return split_table(warehouse, table, evidence, F.col("conforms"), ["delivered"])
@@ -81,8 +82,8 @@ def load_deliveries(
     """Append all records of the files that :func:`judge_deliveries` accepted under a policy, and audit every file."""
     accepted = F.col(f"{policy.value}_status") == labels.SUCCESS
     rows = lookup(records, judged.where(accepted).select("source_file"), ["source_file"], "left_semi")
-    load_id = new_version()
-    staging.tables[spec.name].write(load_id, conform.conform_text(rows, spec))
+    load_id = new_load_id()
+    staging.tables[spec.name].write(load_id, conform.conform_text(rows, spec).select("typed.*", "source_file"))
 
     reason = F.format_string("%d record(s) with a bad value, %d lacking a required one", "bad_records", "null_records")
     verdicts = judged.withColumns({"table_name": F.lit(spec.name), "error_message": F.when(~accepted, reason)})

@@ -20,8 +20,8 @@ from millwright.schema.tables import AUDIT_LOG
 from millwright.session import run_together
 from millwright.sources.files import FileStore
 from millwright.sources.scratch import materialize, temporary_results
-from millwright.sources.tables import Tables, small_table
-from millwright.sources.warehouse import Warehouse, new_version
+from millwright.sources.tables import Tables, empty_table
+from millwright.sources.warehouse import Warehouse, new_load_id
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ class Loader:
         waiting = materialize(listed.withColumn("source_file", self.layout.source_file(F.col("name"))), "listing")
         manifest = materialize(with_load_history(waiting, self.staging.log.read()), "manifest")
         pending = manifest.where("NOT loaded")
-        load_id = new_version()
+        load_id = new_load_id()
 
         def stage_table(name: str) -> DataFrame:
             files = pending.where(F.col("table_name") == name)
@@ -96,8 +96,7 @@ class Loader:
     def record(self, staged: StagedLoad, run_ts: datetime) -> LoadReport:
         """Write one audit row for each attempted file, which commits the load."""
         if staged.verdicts is None:
-            nothing = small_table(self.store.spark, [], AUDIT_LOG.schema.toDDL())
-            return LoadReport(nothing, {name: TableLoad() for name in self.staging.specs})
+            return LoadReport(empty_table(self.store.spark, AUDIT_LOG), dict.fromkeys(self.staging.specs, TableLoad()))
         return self.staging.commit(staged.load_id, staged.verdicts, self.layout.domain, run_ts)
 
     def archive(self, staged: StagedLoad, report: LoadReport, run_ts: datetime) -> None:

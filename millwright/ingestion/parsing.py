@@ -2,7 +2,7 @@
 
 Spark's JSON reader is too forgiving for an audited load. It drops undeclared keys, ignores whatever follows the
 first value, and returns one record for a file of lines that is read as a document. So the text is parsed to maps
-of untyped values here, and every irregularity becomes a ``problem`` that names its place in the file.
+of untyped values here, and every irregularity becomes a ``problem`` at a known place in the file.
 """
 
 from __future__ import annotations
@@ -34,10 +34,13 @@ def has_json_extension(name: Column) -> Column:
 
 
 def as_pieces(objects: DataFrame) -> DataFrame:
-    """Objects held in a table, in the shape in which :meth:`FileStore.read` returns files: one piece for each."""
+    """Objects held in a table, in the shape in which :meth:`FileStore.read` returns files: one piece for each.
+
+    JSON compresses so well that one split of the table holds far more than one task should parse, hence the shuffle.
+    """
     opening = F.substring(F.btrim(F.col("content").cast("string"), F.lit(" \t\r\n")).cast("binary"), 1, 1)
-    no_error = F.lit(None).cast("string").alias("read_error")
-    return objects.select("name", F.lit(0).cast("long").alias("offset"), opening.alias("opening"), "content", no_error)
+    known = {"offset": F.lit(0).cast("long"), "opening": opening, "read_error": F.lit(None).cast("string")}
+    return objects.select("name", "content").repartition("name").withColumns(known)
 
 
 def triage_verdict() -> Column:
@@ -53,54 +56,53 @@ def triage_verdict() -> Column:
 
 
 def json_records(pieces: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
-    """One row for each record, with its ``keys`` and ``values``, and at least one row for each piece.
+    """One row for each record, with its ``keys`` and ``values`` as written, and at least one row for each piece.
 
-    Rows that stand for no record have null keys. ``problem`` is set wherever the file is malformed, ``position``
-    orders a file's rows, and ``layout`` is its triage verdict. A number under one of the ``text_keys`` is read as
-    text, so that it keeps its spelling.
+    Rows that stand for no record have null keys. ``problem`` is set wherever the file is malformed, and ``layout``
+    is its triage verdict. ``number`` counts the lines or elements from the piece's ``offset``, and is null where a
+    problem concerns the whole piece. A number under one of the ``text_keys`` is read as text, to keep its spelling.
     """
     layout, text = F.col("layout"), F.col("text")
+    in_lines, in_array = layout == NDJSON, layout == ARRAY
     triaged = pieces.withColumn("layout", triage_verdict())
     content = _quote_numbers(F.col("content").cast("string"), text_keys)
-    documents = F.when(layout == NDJSON, F.split(content, "\n")).when(layout == ARRAY, F.array(content))
+    documents = F.when(in_lines, F.split(content, "\n")).when(in_array, F.array(content))
     lines = triaged.select("name", "offset", "layout", "read_error", F.posexplode_outer(documents).alias("line", "text"))
 
     # A line is parsed as an array too: a blank line then has no element, and a sound one has exactly one.
-    as_array = F.when(layout == NDJSON, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    as_array = F.when(in_lines, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     parsed = _parse_array_of_objects(lines.withColumn("text", as_array))
-    malformed = F.col("objects").isNull() | ((layout == NDJSON) & (F.size("objects") > 1))
-    records = parsed.withColumn("malformed", malformed).select(
-        "name", "offset", "line", "layout", "read_error", "malformed",
-        F.posexplode_outer("objects").alias("element", "record"),
-    )
+    malformed = (F.isnull("objects") | (in_lines & (F.size("objects") > 1))).alias("malformed")
+    elements = F.posexplode_outer("objects").alias("element", "record")
+    records = parsed.select(*lines.drop("text").columns, "objects", malformed).select("*", elements)
 
-    number = F.when(layout == NDJSON, F.col("line")).otherwise(F.col("element")) + 1
-    placed = records.withColumn("position", F.struct("offset", number.alias("number")))
-    not_an_object = F.col("malformed") | (F.col("element").isNotNull() & F.col("record").isNull())
     problem = F.coalesce(
         *(F.when(layout == verdict, reason) for verdict, reason in _REASONS.items()),
         "read_error",
-        F.when(F.col("malformed") & (layout == ARRAY), "the content is not exactly one JSON array of objects"),
-        F.when(not_an_object, at_position(F.lit("not exactly one JSON object"))),
+        F.when(F.col("malformed") & in_array, "the content is not exactly one JSON array of objects"),
+        F.when(F.col("malformed") | (F.isnotnull("element") & F.isnull("record")), "not exactly one JSON object"),
     )
-    # Reversed, so that the first match for a key is the last one written, which is the one that counts.
-    entries = {"keys": F.reverse(F.map_keys("record")), "values": F.reverse(F.map_values("record"))}
-    return placed.withColumns({**entries, "problem": problem}).select(
-        "name", "layout", "position", "keys", "values", "problem"
+    return records.select(
+        "name",
+        "layout",
+        "offset",
+        (F.when(in_lines, F.col("line")).otherwise(F.col("element")) + 1).alias("number"),
+        F.map_keys("record").alias("keys"),
+        F.map_values("record").alias("values"),
+        problem.alias("problem"),
     )
 
 
-def value_of(key: Column | str) -> Column:
-    """In :func:`json_records`, the variant that the record holds under a key; null if it has no such key."""
-    return F.get("values", F.array_position("keys", key).cast("int") - 1)
+def value_of(key: Column) -> Column:
+    """In :func:`json_records`, the last variant that the record holds under a key; null if it has no such key."""
+    return F.get("values", F.size("values") - F.array_position(F.reverse("keys"), key).cast("int"))
 
 
-def at_position(message: Column) -> Column:
-    """In :func:`json_records`, a message preceded by the line or array element that it is about."""
+def place() -> Column:
+    """In words, the line or array element that ``layout``, ``offset`` and ``number`` point to; null if to none."""
     unit = F.when(F.col("layout") == NDJSON, "line ").otherwise("element ")
-    offset = F.col("position.offset")
-    origin = F.when(offset > 0, F.concat(F.lit(" from byte "), offset.cast("string"))).otherwise("")
-    return F.concat(unit, F.col("position.number").cast("string"), origin, F.lit(": "), message)
+    origin = F.when(F.col("offset") > 0, F.concat(F.lit(" from byte "), F.col("offset").cast("string"))).otherwise("")
+    return F.concat(unit, F.col("number").cast("string"), origin)
 
 
 def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:

@@ -19,8 +19,8 @@ from millwright.schema import labels
 from millwright.schema.declaration import ColumnSpec, TableSpec
 from millwright.schema.tables import AUDIT_LOG, INSTANT, STAGING_TABLES, TEXT
 from millwright.session import run_together
-from millwright.sources.tables import Tables, small_table
-from millwright.sources.warehouse import AppendOnlyTable, Warehouse, new_version
+from millwright.sources.tables import Tables, empty_table
+from millwright.sources.warehouse import AppendOnlyTable, Warehouse, new_load_id
 
 STAGING_LAYER = "staging"
 
@@ -80,9 +80,9 @@ class StagingArea:
 
     def adopt(self, tables: Tables, history: DataFrame | None = None) -> None:
         """Take over rows, and the audit log, of a system that loaded before this one."""
-        load_id = new_version()
+        load_id = new_load_id()
         run_together(self.spark, lambda name: self.tables[name].write(load_id, tables[name]), tables)
-        self.log.write(load_id, history or small_table(self.spark, [], AUDIT_LOG.schema.toDDL()))
+        self.log.write(load_id, empty_table(self.spark, AUDIT_LOG) if history is None else history)
         self.publish_committed()
 
     def commit(self, load_id: str, verdicts: DataFrame, domain: str, run_ts: datetime) -> LoadReport:

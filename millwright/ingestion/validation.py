@@ -12,7 +12,7 @@ from millwright.functions.flags import joined_names_where
 from millwright.ingestion import conform
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
-from millwright.ingestion.parsing import at_position, json_records
+from millwright.ingestion.parsing import json_records, place
 from millwright.operators.lookup import lookup
 from millwright.schema.declaration import TableSpec
 from millwright.sources.scratch import materialize
@@ -40,48 +40,49 @@ def validate_files(
 
     The records are parsed once and stored. Only summaries are grouped by file, so a file of any size is fine.
     """
+    records = materialize(judge_records(pieces, spec, policy), f"parsed-{spec.name}")
+    source_file = layout.source_file(F.col("name")).alias("source_file")
+    first_problem = F.min_by(
+        F.concat_ws(": ", place(), "problem"), F.when(F.isnotnull("problem"), F.struct("offset", "number", "problem"))
+    )
+    relaxed = {c.name: F.bool_or(F.find_in_set(F.lit(c.name), "nulled") > 0) for c in spec.columns if c.required}
+    by_file = tally_findings(records).groupBy(source_file).agg(
+        F.sum("records").alias("records"),
+        joined_names_where(relaxed).alias("relaxed_columns"),
+        first_problem.alias("error_message"),
+    )
+    verdicts = materialize(by_file, f"verdicts-{spec.name}")
+    rejected = verdicts.dropna(subset=["error_message"]).select("source_file")
+    rows = records.dropna(subset=["nulled"]).select("typed.*", source_file)
+    return ValidatedFiles(lookup(rows, rejected, ["source_file"], "left_anti"), verdicts)
+
+
+def judge_records(pieces: DataFrame, spec: TableSpec, policy: NullPolicy = NullPolicy.STRICT) -> DataFrame:
+    """The rows of :func:`json_records`, each with its ``typed`` values and the ``problem`` that rejects it, if any.
+
+    ``nulled`` names a record's required columns without a value, and is null in rows that stand for no record.
+    """
     text_keys = [column.name for column in spec.columns if column.data_type == T.StringType()]
-    conformed = conform.conform_json(json_records(pieces, text_keys), spec)
-    findings = conformed.select(
+    findings = conform.conform_json(json_records(pieces, text_keys), spec).select(
         "parsed.*",
-        F.struct(*spec.column_names).alias("row"),
-        F.array_except("parsed.keys", F.lit(spec.column_names)).alias("undeclared"),
+        "typed",
         joined_names_where(conform.unloadable(spec)).alias("unloadable"),
-        joined_names_where(conform.nulled(spec)).alias("nulled"),
-    )
-    records = materialize(
-        findings.select(
-            layout.source_file(F.col("name")).alias("source_file"),
-            "position",
-            F.when(F.col("keys").isNotNull(), F.col("row")).alias("row"),
-            F.when(F.col("keys").isNotNull(), F.col("nulled")).alias("nulled"),
-            F.coalesce("problem", F.when(F.col("keys").isNotNull(), _record_problem(policy))).alias("problem"),
-        ),
-        f"parsed-{spec.name}",
+        F.when(F.isnotnull("delivered"), joined_names_where(conform.nulled(spec))).alias("nulled"),
     )
+    problem = F.coalesce("problem", _record_problem(policy))
+    return findings.withColumn("problem", problem).drop("undeclared", "unloadable")
 
-    rejected = (
-        records.where(F.col("problem").isNotNull())
-        .groupBy("source_file")
-        .agg(F.min_by("problem", "position").alias("error_message"))
-    )
-    relaxed = {name: F.bool_or(F.find_in_set(F.lit(name), "nulled") > 0) for name in conform.nulled(spec)}
-    summaries = records.groupBy("source_file").agg(
-        F.count("nulled").alias("records"), joined_names_where(relaxed).alias("relaxed_columns")
-    )
-    rows = records.where(F.col("nulled").isNotNull()).select("row.*", "source_file")
-    return ValidatedFiles(
-        rows=lookup(rows, rejected.select("source_file"), ["source_file"], "left_anti"),
-        verdicts=summaries.join(rejected, "source_file", "left"),
+
+def tally_findings(records: DataFrame) -> DataFrame:
+    """Reduce :func:`judge_records` to the different findings of each piece, each at the first ``number`` that has it."""
+    return records.groupBy("name", "layout", "offset", "nulled", "problem").agg(
+        F.count("nulled").alias("records"), F.count("problem").alias("occurrences"), F.min("number").alias("number")
     )
 
 
 def _record_problem(policy: NullPolicy) -> Column:
-    def about(reason: str, names: Column | str) -> Column:
-        return at_position(F.concat(F.lit(reason), names))
-
-    problem = F.when(F.size("undeclared") > 0, about("undeclared keys ", F.to_json("undeclared")))
-    problem = problem.when(F.col("unloadable") != "", about("a value of the wrong type in ", "unloadable"))
+    problem = F.when(F.size("undeclared") > 0, F.concat(F.lit("undeclared keys "), F.to_json("undeclared")))
+    problem = problem.when(F.col("unloadable") != "", F.concat(F.lit("a value of the wrong type in "), "unloadable"))
     if policy is NullPolicy.STRICT:
-        problem = problem.when(F.col("nulled") != "", about("no valid value in required ", "nulled"))
+        problem = problem.when(F.col("nulled") != "", F.concat(F.lit("no valid value in required "), "nulled"))
     return problem

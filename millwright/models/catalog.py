@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from string import Formatter
 
 from pyspark.sql import DataFrame
 
@@ -44,14 +45,27 @@ class Model:
     description: str
     inputs: tuple[str, ...]
     transform: Callable[..., DataFrame]
+    column_descriptions: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def from_sql(cls, name: str, layer: str, description: str, sql: str, /, **column_descriptions: str) -> Model:
+        """A model written in Spark SQL, which names the tables that it reads in braces: ``FROM {ordens_servico}``."""
+        inputs = tuple(dict.fromkeys(table for _, table, _, _ in Formatter().parse(sql) if table))
+
+        def select(*tables: DataFrame) -> DataFrame:
+            return tables[0].sparkSession.sql(sql, **dict(zip(inputs, tables, strict=True)))
+
+        return cls(name, layer, description, inputs, select, column_descriptions)
 
     def rows(self, tables: Tables) -> DataFrame:
         """The model's rows, given its inputs by name."""
         return self.transform(*(tables[name] for name in self.inputs))
 
     def publish(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the model's described table, and return what is stored."""
-        return warehouse.replace(self.layer, self.name, rows, self.description, COLUMN_DESCRIPTIONS)
+        """Replace the model's table, described and with its lineage, and return what is stored."""
+        description = f"{self.description} Made from {', '.join(self.inputs)}."
+        columns = {**COLUMN_DESCRIPTIONS, **self.column_descriptions}
+        return warehouse.replace(self.layer, self.name, rows, description, columns)
 
 
 def _labelled_downtime(downtime: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -110,13 +124,6 @@ BUILD_STEPS = (
 MODELS = {model.name: model for step in BUILD_STEPS for model in step}
 
 
-def staging_sources(name: str) -> set[str]:
-    """The staging tables that a model is made from, directly or through other models."""
-    if name not in MODELS:
-        return {name}
-    return set().union(*map(staging_sources, MODELS[name].inputs))
-
-
 def derive_from_enriched(enriched: DataFrame) -> dict[str, DataFrame]:
     """The enriched orders and every model made from them, by name, without publishing anything."""
     tables = {ENRICHED_ORDERS.name: enriched}

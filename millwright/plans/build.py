@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.models.catalog import BUILD_STEPS, MARTS, MODELS, Model, staging_sources
+from millwright.models.catalog import MARTS, Model
 from millwright.operators.union import union_all
-from millwright.quality.checks import Check, count_failures
+from millwright.plans.project import STANDARD_PROJECT, Project
+from millwright.quality.checks import Check, RowCheck, count_failures
 from millwright.quality.quarantine import quarantine_failures
-from millwright.quality.suite import MART_CHECKS, SOURCE_CHECKS
 from millwright.session import run_together
 from millwright.sources.tables import Tables, small_table
 from millwright.sources.warehouse import Warehouse
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 class BuildReport:
     """The stored table of each model that was ``built``, and the number of ``failures`` of each check that ran."""
 
+    project: Project
     built: Tables
     failures: Mapping[Check, int]
 
@@ -35,9 +36,9 @@ class BuildReport:
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row for each model: whether it was built, with how many rows, and how many of its checks failed."""
         rows, counts = [], row_counts(self.built)
-        for model in MODELS.values():
-            is_built = model.name in self.built
-            on_sources = sum(check.table in staging_sources(model.name) for check in self.failed_checks)
+        for model in self.project.models.values():
+            is_built, sources = model.name in self.built, self.project.staging_sources(model.name)
+            on_sources = sum(check.table in sources for check in self.failed_checks)
             on_itself = sum(check.table == model.name for check in self.failed_checks)
             on_mart = on_itself if is_built and model.layer == MARTS else None
             status = "BUILT" if is_built else "SKIPPED"
@@ -50,44 +51,48 @@ class BuildReport:
         )
 
 
-def build_models(warehouse: Warehouse, staged: Tables, gated: bool = True) -> BuildReport:
+def build_models(
+    warehouse: Warehouse, staged: Tables, gated: bool = True, project: Project = STANDARD_PROJECT
+) -> BuildReport:
     """Replace the model tables from staging. Later models read the stored tables of earlier ones.
 
     When ``gated``, a failed source check skips every model made from that source, and their earlier tables stay.
     Otherwise failures only warn. Mart checks run on the written marts, and never undo a write.
     """
-    failures = count_failures(SOURCE_CHECKS, staged)
+    failures = count_failures(project.source_checks, staged)
     distrusted = {check.table for check, count in failures.items() if count and gated}
+    skipped = [name for name in project.models if distrusted & project.staging_sources(name)]
     built = {}
 
-    def publish(model: Model) -> None:
-        built[model.name] = model.publish(warehouse, model.rows({**staged, **built}))
+    def publish(model: Model) -> tuple[str, DataFrame]:
+        return model.name, model.publish(warehouse, model.rows({**staged, **built}))
 
-    for step in BUILD_STEPS:
-        run_together(warehouse.spark, publish, [model for model in step if not distrusted & staging_sources(model.name)])
-    failures |= count_failures([check for check in MART_CHECKS if check.table in built], built)
+    for step in project.steps:
+        built.update(run_together(warehouse.spark, publish, [model for model in step if model.name not in skipped]))
+    failures |= count_failures([check for check in project.checks if check.table in built], {**staged, **built})
 
-    report = BuildReport(built, failures)
+    report = BuildReport(project, built, failures)
     for check in report.failed_checks:
         log.warning("%s failed %d time(s)", check, failures[check])
-    if skipped := [name for name in MODELS if name not in built]:
+    if skipped:
         log.error("not rebuilt, because their sources failed checks: %s", ", ".join(skipped))
     return report
 
 
-def build_from_passing_rows(warehouse: Warehouse, staged: Tables) -> BuildReport:
+def build_from_passing_rows(warehouse: Warehouse, staged: Tables, project: Project = STANDARD_PROJECT) -> BuildReport:
     """Quarantine the staged rows that fail a source check, and run the gated build on the rest.
 
     An order whose newest version is quarantined is represented by its newest remaining one.
     """
-    splits = quarantine_failures(warehouse, staged, SOURCE_CHECKS)
-    return build_models(warehouse, {name: split.clean for name, split in splits.items()})
+    row_checks = [check for check in project.source_checks if isinstance(check, RowCheck)]
+    splits = quarantine_failures(warehouse, staged, row_checks)
+    return build_models(warehouse, {name: split.clean for name, split in splits.items()}, project=project)
 
 
-def describe_published(warehouse: Warehouse) -> DataFrame:
+def describe_published(warehouse: Warehouse, project: Project = STANDARD_PROJECT) -> DataFrame:
     """The size of each model's table and how much of it is described, as the catalog has it."""
     spark = warehouse.spark
-    names = [warehouse.table_name(model.layer, model.name) for model in MODELS.values()]
+    names = [warehouse.table_name(model.layer, model.name) for model in project.models.values()]
     tables = {name: spark.table(name) for name in names}
     counts, rows = row_counts(tables), []
     for name, table in tables.items():

@@ -9,6 +9,7 @@ from datetime import datetime
 from millwright.ingestion.loader import Loader
 from millwright.ingestion.staging import LoadReport
 from millwright.plans.build import BuildReport, build_models
+from millwright.plans.project import STANDARD_PROJECT, Project
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,9 @@ class RefreshReport:
     build: BuildReport | None
 
 
-def refresh(loader: Loader, keep_going: bool = False, run_ts: datetime | None = None) -> RefreshReport:
+def refresh(
+    loader: Loader, keep_going: bool = False, run_ts: datetime | None = None, project: Project = STANDARD_PROJECT
+) -> RefreshReport:
     """Run a load and then a build in the loader's warehouse.
 
     By default the marts are never rebuilt from data known to be incomplete: a rejected file stops the refresh
@@ -32,4 +35,5 @@ def refresh(loader: Loader, keep_going: bool = False, run_ts: datetime | None =
     if load.files_failed and not keep_going:
         log.error("the models were not rebuilt, because %d file(s) were rejected", load.files_failed)
         return RefreshReport(load, None)
-    return RefreshReport(load, build_models(loader.warehouse, loader.staging.read(), gated=not keep_going))
+    build = build_models(loader.warehouse, loader.staging.read(), gated=not keep_going, project=project)
+    return RefreshReport(load, build)

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from millwright.operators.lookup import lookup
 from millwright.operators.union import union_all
 from millwright.schema.declaration import ForeignKey
-from millwright.sources.tables import Tables
+from millwright.sources.tables import Tables, small_table
+from millwright.sources.warehouse import Warehouse
+
+QUALITY_LAYER = "quality"
+VIOLATIONS_TABLE = "test_violations"
 
 
 @dataclass(frozen=True)
@@ -121,16 +125,17 @@ def count_failures(checks: Sequence[Check], tables: Tables) -> dict[Check, int]:
     return {check: failures[number] for number, check in enumerate(checks)}
 
 
-def describe(check: Check) -> list[Column]:
-    """The columns that name a check in a report."""
-    names = {"table_name": check.table, "column_name": check.column, "test_name": check.kind}
-    return [F.lit(value).alias(name) for name, value in names.items()]
-
-
-def all_violations(checks: Iterable[Check], tables: Tables) -> DataFrame:
-    """The violations of one or more checks in one shape: which check, and the violating row as JSON."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation")
-    return union_all(check.violations(tables).select(*describe(check), as_json) for check in checks)
+def store_violations(warehouse: Warehouse, checks: Iterable[Check], tables: Tables) -> DataFrame:
+    """Replace ``quality.test_violations`` with the checks' violations: which check, and the violating row as JSON."""
+    none = small_table(warehouse.spark, [], "table_name string, column_name string, test_name string, violation string")
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    found = (
+        check.violations(tables).select(*map(F.lit, (check.table, check.column, check.kind)), as_json)
+        for check in checks
+    )
+    violations = union_all([none, *(rows.toDF(*none.columns) for rows in found)])
+    description = "The violating rows of each check that failed in the last run."
+    return warehouse.replace(QUALITY_LAYER, VIOLATIONS_TABLE, violations, description)
 
 
 def with_failed_checks(table: str, checks: Iterable[RowCheck], tables: Tables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from millwright.session import run_together
 from millwright.sources import folders
 from millwright.sources.scratch import write_new
 from millwright.sources.tables import Tables
-from millwright.sources.warehouse import Warehouse, new_version
+from millwright.sources.warehouse import Warehouse
 
 CLEAN_LAYER = "clean"
 QUARANTINE_LAYER = "quarantine"
@@ -29,23 +29,23 @@ class Split:
 
 def split_table(warehouse: Warehouse, table: str, rows: DataFrame, passes: Column, reasons: Sequence[str]) -> Split:
     """Replace ``clean.<table>`` and ``quarantine.<table>`` in one pass. Only the latter shows the ``reasons``."""
-    folder = f"{warehouse.folder(QUARANTINE_LAYER, table)}/{new_version()}"
-    layer = F.when(passes, CLEAN_LAYER).otherwise(QUARANTINE_LAYER)
-    stored = write_new(rows.withColumn("layer", layer), folder, "layer")
+    routed = rows.withColumn("layer", F.when(passes, CLEAN_LAYER).otherwise(QUARANTINE_LAYER))
+    with warehouse.new_version(QUARANTINE_LAYER, table) as folder:
+        stored = write_new(routed, folder, "layer")
 
-    def register(layer: str, description: str, *hidden: str) -> DataFrame:
-        half, location = stored.where(F.col("layer") == layer).drop("layer", *hidden), f"{folder}/layer={layer}"
-        folders.create(warehouse.spark, location)
-        warehouse.register(layer, table, half.schema, description, location)
-        return half
+        def register(layer: str, description: str, *hidden: str) -> DataFrame:
+            half, location = stored.where(F.col("layer") == layer).drop("layer", *hidden), f"{folder}/layer={layer}"
+            folders.create(warehouse.spark, location)
+            warehouse.register(layer, table, half.schema, description, location)
+            return half
 
-    return Split(
-        clean=register(CLEAN_LAYER, f"The rows of {table} that passed their checks.", *reasons),
-        quarantined=register(QUARANTINE_LAYER, f"The rows of {table} that were set aside, and why."),
-    )
+        return Split(
+            clean=register(CLEAN_LAYER, f"The rows of {table} that passed their checks.", *reasons),
+            quarantined=register(QUARANTINE_LAYER, f"The rows of {table} that were set aside, and why."),
+        )
 
 
-def quarantine_failures(warehouse: Warehouse, tables: Tables, checks: Iterable[RowCheck]) -> dict[str, Split]:
+def quarantine_failures(warehouse: Warehouse, tables: Tables, checks: Sequence[RowCheck]) -> dict[str, Split]:
     """Split each table by the checks on it. Quarantined rows name their table and every check that they failed."""
 
     def split(table: str) -> Split:

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.models.catalog import derive_from_enriched
+from millwright.models.catalog import MARTS, MODELS, derive_from_enriched
 from millwright.models.current import current_orders, enrich
 from millwright.models.marts import MART_INPUTS
 from millwright.operators.frequent import frequent_values
 from millwright.quality import identity, orders, profile, rules
-from millwright.quality.checks import all_violations, count_failures, with_failed_checks
+from millwright.quality.checks import count_failures, store_violations, with_failed_checks
 from millwright.quality.reconciliation import reconcile_marts
 from millwright.quality.suite import ALL_CHECKS, SOURCE_CHECKS
 from millwright.schema.tables import EQUIPMENT, ORDERS, STAGING_TABLES, TECHNICIANS
-from millwright.sources.scratch import materialize
+from millwright.session import run_together
+from millwright.sources.scratch import materialize, temporary_results
 from millwright.sources.tables import Tables, read_staging, read_table, read_tables, small_table
 from millwright.sources.warehouse import Warehouse
 
-QUALITY_LAYER = "quality"
-VIOLATIONS_TABLE = "test_violations"
-
 # A key dominates its column when it fills more than this share of the rows.
 DOMINANT_SHARE = 0.001
 
 
 def _unpublished_marts(current: DataFrame, staged: Tables) -> Tables:
     enriched = enrich(current, staged[EQUIPMENT.name], staged[TECHNICIANS.name])
-    return derive_from_enriched(materialize(enriched, "enriched-orders"))
+    models = derive_from_enriched(materialize(enriched, "enriched-orders"))
+    marts = [name for name, model in MODELS.items() if model.layer == MARTS]
+    return dict(run_together(current.sparkSession, lambda name: (name, materialize(models[name], name)), marts))
 
 
 def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +36,10 @@ def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows behind the failures replace the table ``quality.test_violations``.
     """
     staged = read_staging(spark, data_dir)
-    tables = {**staged, **_unpublished_marts(current_orders(staged[ORDERS.name], *MART_INPUTS), staged)}
-    failures = count_failures(ALL_CHECKS, tables)
-
-    failed = [check for check, count in failures.items() if count]
-    violations = all_violations(failed, tables) if failed else all_violations(ALL_CHECKS[:1], tables).where("false")
-    Warehouse.in_shared_folder(spark).replace(
-        QUALITY_LAYER, VIOLATIONS_TABLE, violations, "The violating rows of each check that failed in the last run."
-    )
+    with temporary_results(spark):
+        tables = {**staged, **_unpublished_marts(current_orders(staged[ORDERS.name], *MART_INPUTS), staged)}
+        failures = count_failures(ALL_CHECKS, tables)
+        store_violations(Warehouse.in_shared_folder(spark), [check for check in failures if failures[check]], tables)
     return small_table(
         spark,
         ((check.table, check.column, check.kind, count, count == 0) for check, count in failures.items()),

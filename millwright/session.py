@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and parsing a wide declared table can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every expression doubles the time that it takes to build a load's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams that accept arbitrarily late rows keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,16 +7,25 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 BLANKS = b" \t\r\n"
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 8 << 20
+_SEARCH_BYTES = 64 << 10
+
+# Each pattern captures the byte that separates two records, and no match is longer than _LONGEST_BOUNDARY.
+_BETWEEN_LINES = re.compile(rb"(\n)")
+# The quote cannot be escaped, and what follows it cannot follow the end of a text. So it opens a key, and the comma
+# lies outside any text, which is known without reading the file from its start. Records are flat, so it parts two.
+_BETWEEN_ELEMENTS = re.compile(rb'\}\s{0,300}(,)\s{0,300}\{\s{0,300}"[^\s,:}\]]')
+_LONGEST_BOUNDARY = 1_024
 
 
 def arrow_task(work: Callable[..., Iterable[tuple]], root: str, schema: pa.Schema) -> Callable:
@@ -64,16 +73,12 @@ def _is_as_listed(store: fs.FileSystem, path: str, size_bytes: int, modified: in
 
 
 def read_range(store: fs.FileSystem, name: str, path: str, size_bytes: int, modified: int, start: int, length: int):
-    """Yield the pieces of a file that belong to one byte range, or one row that says why it cannot be read."""
+    """Yield the piece of a file that belongs to one byte range, or a row that says why it cannot be read."""
     try:
         with io.BufferedReader(store.open_input_file(path)) as file:
             opening = _first_visible_byte(file)
-            if opening == b"[" and size_bytes > length:
-                pieces = _array_pieces(file, length) if start == 0 else ()
-            else:
-                pieces = [_lines_starting_in(file, start, start + length)]
-            for offset, content in pieces:
-                yield name, offset, opening, content, None
+            if piece := _piece(file, start, start + length, size_bytes, is_array=opening == b"["):
+                yield name, *piece, opening, None
         if not _is_as_listed(store, path, size_bytes, modified):
             yield name, start, None, None, "the file changed while it was being read"
     except OSError as error:
@@ -87,46 +92,39 @@ def _first_visible_byte(file: io.BufferedReader) -> bytes:
     return b""
 
 
-def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> tuple[int, bytes]:
-    file.seek(max(start - 1, 0))
-    if start:
-        start += len(file.readline(end - start + 1)) - 1
-    return start, file.read(end - start - 1) + file.readline() if start < end else b""
-
+def _piece(file: io.BufferedReader, start: int, end: int, size: int, is_array: bool) -> tuple[int, bytes] | None:
+    """The offset and the bytes from the first separator of a range to that of the next; None if the range has none.
 
-def _array_pieces(file: io.BufferedReader, length: int) -> Iterator[tuple[int, bytes]]:
-    """Cut one long array between its elements into shorter ones, which are all valid exactly if it is."""
-    file.seek(0)
-    offset, pending = 0, b""
-    while block := file.read(max(length, len(pending))):
-        pending += block
-        if comma := _last_comma_between_objects(pending):
-            yield offset, pending[:comma] + b"]"
-            offset, pending = offset + comma, b"[" + pending[comma + 1 :]
-    yield offset, pending
+    A part of an array is bracketed where it was cut. If all parts are then valid arrays, so is the whole.
+    """
+    boundary, opener, closer = (_BETWEEN_ELEMENTS, b"[", b"]") if is_array else (_BETWEEN_LINES, b"", b"")
+    before = _separator_between(file, boundary, start, end) if start else -1
+    if before is None:
+        return None
+    after = _separator_between(file, boundary, end, size)
+    file.seek(before + 1)
+    content = file.read() if after is None else file.read(after - before - 1) + closer
+    return before + 1, opener + content if start else content
 
 
-def _last_comma_between_objects(array: bytes) -> int | None:
-    text = np.frombuffer(array.replace(b"\\\\", b"  ").replace(b'\\"', b"  "), np.uint8)
-    places = np.flatnonzero(np.isin(text, list(b'"[]{},')))
-    marks = text[places]
-    outside_text = np.cumsum(marks == ord('"')) % 2 == 0
-    depth = np.cumsum(outside_text & np.isin(marks, list(b"[{"))) - np.cumsum(outside_text & np.isin(marks, list(b"]}")))
-    top_comma = outside_text & (depth == 1) & (marks == ord(","))
-    commas = places[1:-1][top_comma[1:-1] & (marks[:-2] == ord("}")) & (marks[2:] == ord("{"))]
-    return int(commas[-1]) if len(commas) else None
+def _separator_between(file: io.BufferedReader, boundary: re.Pattern, start: int, end: int) -> int | None:
+    for offset in range(start, end, _SEARCH_BYTES):
+        file.seek(offset)
+        if found := boundary.search(file.read(_SEARCH_BYTES + _LONGEST_BOUNDARY)):
+            return offset + found.start(1) if offset + found.start() < end else None
+    return None
 
 
 def move_file(store: fs.FileSystem, path: str, size_bytes: int, modified: int, target: str):
-    """Move a file, unless it has been replaced since it was listed or the target exists. Yield whether it moved."""
-    try:
-        movable = _is_as_listed(store, path, size_bytes, modified) and not store.get_file_info(target).is_file
-        if movable:
+    """Move a file, unless it has been replaced since it was listed or the target exists. Yield whether it is gone.
+
+    A task that is retried after its executor was lost finds some of its files gone already.
+    """
+    with suppress(OSError):
+        if _is_as_listed(store, path, size_bytes, modified) and not store.get_file_info(target).is_file:
             store.create_dir(posixpath.dirname(target))
             store.move(path, target)
-    except OSError:
-        movable = False
-    yield (movable,)
+    yield (not store.get_file_info(path).is_file,)
 
 
 def write_file(store: fs.FileSystem, name: str, path: str, uploaded: int, content: bytes):

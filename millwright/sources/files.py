@@ -1,8 +1,9 @@
 """Listing, reading and moving the raw files of a landing store, with executors doing the work.
 
 Spark's own file sources do not suit an audited load. They list everything in one process, hide empty files and
-names that start with ``_`` or ``.``, fail a whole job over one unreadable file, and cannot be limited to the files
-that a join selected. Here the listing is a DataFrame, and only the files left in it are read.
+names that start with ``_`` or ``.``, give a whole JSON array to one task, fail a job over one unreadable file, and
+cannot be limited to the files that a join selected. Here the listing is a DataFrame, and only the files left in it
+are read.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _TASK_BYTES = 128 << 20
 _OPEN_BYTES = 64 << 10
 
 _ENTRIES = "path string, size_bytes long, modified long"
-_PIECES = "name string, offset long, opening binary, content binary, read_error string"
+_PIECES = "name string, offset long, content binary, opening binary, read_error string"
 
 
 class FileStore:
@@ -57,9 +58,9 @@ class FileStore:
     def read(self, files: DataFrame) -> DataFrame:
         """The ``content`` of listed JSON files, in pieces of about ``piece_bytes`` that each parse by themselves.
 
-        A long file of lines is read by many tasks at once. A long array has to be cut by one task as it streams
-        by, but is never held whole. ``opening`` is the file's first visible byte and ``offset`` where the piece
-        starts. A file that cannot be read gives a row with a ``read_error`` and does not fail the job.
+        A long file is read by many tasks at once, whether it holds lines or one array. ``opening`` is the file's
+        first visible byte and ``offset`` where the piece starts. A file that cannot be read gives a row with a
+        ``read_error`` and does not fail the job.
         """
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self.piece_bytes))
         ranges = files.select("name", "path", "size_bytes", "modified", F.explode(starts).alias("start"))

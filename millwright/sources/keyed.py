@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from millwright.operators.latest import first_rows
 from millwright.operators.lookup import lookup
 from millwright.operators.union import union_all
 from millwright.sources import folders
-from millwright.sources.scratch import write_new
+from millwright.sources.scratch import OwnFolders, write_new
 
 # In a batch of changes, a row with sign 1 enters the table and a row with sign -1 leaves it.
 SIGN = "sign"
@@ -28,7 +27,8 @@ class KeyedTable:
 
     A batch counts only once it is written completely, so a job that stops leaves the last complete state readable,
     and a batch that is replayed is recognised by its number. Writing costs as much as the batch and not as much as
-    the table. Every ``snapshot_every`` batches the whole table is written out, which keeps reading cheap.
+    the table. Every ``snapshot_every`` batches the whole table is written out, which keeps reading cheap. History
+    reaches back to the snapshot before the latest; a job removes what it has itself written before that.
     """
 
     def __init__(
@@ -45,6 +45,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._stored_schema = T.StructType([*self.schema]).add(SIGN, "integer").add(BATCH_ID, "long")
+        self._own_folders = OwnFolders(spark)
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -62,19 +63,29 @@ class KeyedTable:
         if self.has_batch(batch_id):
             return
         self._write(_CHANGES, batch_id, changes)
-        if batch_id - max(self._written(_SNAPSHOTS), default=0) >= self.snapshot_every:
+        last_snapshot = max(self._written(_SNAPSHOTS), default=0)
+        if batch_id - last_snapshot >= self.snapshot_every:
             self._write(_SNAPSHOTS, batch_id, self.read().withColumn(SIGN, F.lit(1)))
+            for kind in (_CHANGES, _SNAPSHOTS):
+                self._own_folders.discard(self._written(kind, before=last_snapshot).values())
 
-    def changes(self, first: int, last: int | None = None) -> DataFrame:
-        """The signed rows of the batches from ``first`` to ``last`` or the latest, each with its ``batch_id``."""
-        written = self._written(_CHANGES, before=None if last is None else last + 1)
-        return self._read([location for batch_id, location in written.items() if batch_id >= first])
+    def batch(self, batch_id: int) -> DataFrame:
+        """The signed rows of one batch; none if it is no longer kept."""
+        written = self._written(_CHANGES)
+        return self._read([written[batch_id]] if batch_id in written else [])
+
+    def changes(self, since: int) -> DataFrame:
+        """The signed rows of all batches from ``since`` on, each with its ``batch_id``."""
+        self._require_history(since)
+        return self._read([location for batch_id, location in self._written(_CHANGES).items() if batch_id >= since])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch. Only the recent changes are shuffled to resolve it."""
+        if before is not None:
+            self._require_history(before)
         changes = self._written(_CHANGES, before)
         # The first batch found nothing to replace, so it serves as the first snapshot.
-        bases = dict(list(changes.items())[:1]) | self._written(_SNAPSHOTS, before)
+        bases = self._written(_SNAPSHOTS, before) or dict(list(changes.items())[:1])
         base = self._read(list(bases.values())[-1:])
         if recent := [location for batch_id, location in changes.items() if batch_id > max(bases)]:
             changed = self._read(recent)
@@ -84,7 +95,11 @@ class KeyedTable:
 
     def rows_with_keys_of(self, batch: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in a batch."""
-        return lookup(self.read(), batch.select(*self.keys), self.keys, "left_semi", match_nulls=True)
+        return lookup(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi", match_nulls=True)
+
+    def _require_history(self, batch_id: int) -> None:
+        if sum(snapshot >= batch_id for snapshot in self._written(_SNAPSHOTS)) > 1:
+            raise ValueError(f"the history of {self.folder} no longer reaches back to batch {batch_id}")
 
     def _written(self, kind: str, before: int | None = None) -> dict[int, str]:
         names = folders.finished_writes(self.spark, f"{self.folder}/{kind}")
@@ -93,7 +108,7 @@ class KeyedTable:
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         stored = rows.withColumn(BATCH_ID, F.lit(batch_id)).to(self._stored_schema)
-        write_new(stored, f"{self.folder}/{kind}/{batch_id:012d}-{uuid.uuid4().hex}")
+        write_new(stored, self._own_folders.new(f"{self.folder}/{kind}/{batch_id:012d}"))
 
     def _read(self, locations: list[str]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(*locations)

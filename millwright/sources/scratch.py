@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,17 +52,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_new(rows, folder)
 
 
+class OwnFolders:
+    """Hands out new, uniquely named folders and remembers them. These are the only folders that it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, stem: str) -> str:
+        """A location that starts with ``stem`` and that nothing has used before."""
+        folder = f"{stem}-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def discard(self, locations: Iterable[str]) -> None:
+        """Remove those of the locations that :meth:`new` handed out, and leave all others."""
+        for folder in self._made.intersection(locations):
+            file_system, path = folders.resolve(self._spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Collect what :func:`materialize` writes inside the block in a new folder, and remove that folder afterwards.
 
     Loads and stream batches use this, so that a job which runs for months does not fill the shared folder.
     """
-    folder = new_folder(spark, "temporary")
+    own = OwnFolders(spark)
+    folder = own.new(f"{shared_folder(spark)}/millwright/temporary")
     token = _temporary_folder.set(folder)
     try:
         yield
     finally:
         _temporary_folder.reset(token)
-        file_system, path = folders.resolve(spark, folder)
-        file_system.delete(path, True)
+        own.discard([folder])

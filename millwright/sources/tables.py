@@ -35,3 +35,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def empty_table(spark: SparkSession, table: TableSpec) -> DataFrame:
+    """A declared table without rows."""
+    return small_table(spark, [], table.schema.toDDL())

@@ -7,8 +7,8 @@ dies half way therefore leaves every table as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +17,30 @@ from pyspark.sql import types as T
 
 from millwright.schema.declaration import TableSpec
 from millwright.sources import folders
-from millwright.sources.scratch import new_folder, write_new
+from millwright.sources.scratch import OwnFolders, new_folder, write_new
 
 LOAD_ID = "load_id"
+# A table's current version and those before it that running queries may still be reading.
+VERSIONS_KEPT = 3
 
 
-def new_version() -> str:
-    """A unique name for one write. Later names sort after earlier ones."""
-    return f"{datetime.now(timezone.utc):%Y%m%dt%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def _timestamp() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dt%H%M%S%f}"
+
+
+def new_load_id() -> str:
+    """A unique name for one load. Later names sort after earlier ones."""
+    return f"{_timestamp()}-{uuid.uuid4().hex[:8]}"
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Tables stored under ``root``. ``prefix`` goes before each namespace, to keep environments apart."""
 
-    spark: SparkSession
-    root: str
-    prefix: str = ""
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark = spark
+        self.root = root
+        self.prefix = prefix
+        self._own_versions = OwnFolders(spark)
 
     @classmethod
     def in_shared_folder(cls, spark: SparkSession) -> Warehouse:
@@ -74,18 +81,32 @@ class Warehouse:
     ) -> DataFrame:
         """Make ``rows`` the whole content of a table, store its descriptions, and return the stored table."""
         if column_descriptions:
-            comments = {column: {"comment": column_descriptions[column]} for column in rows.columns}
+            comments = {column: {"comment": column_descriptions.get(column, "")} for column in rows.columns}
             rows = rows.select(*(F.col(column).alias(column, metadata=note) for column, note in comments.items()))
-        location = f"{self.folder(layer, table)}/{new_version()}"
-        stored = write_new(rows, location)
-        self.register(layer, table, stored.schema, description, location)
+        with self.new_version(layer, table) as location:
+            stored = write_new(rows, location)
+            self.register(layer, table, stored.schema, description, location)
         return stored
 
+    @contextmanager
+    def new_version(self, layer: str | None, table: str) -> Iterator[str]:
+        """A location to write and register a table at. If that succeeds, this job's own old versions are removed."""
+        folder = self.folder(layer, table)
+        yield self._own_versions.new(f"{folder}/{_timestamp()}")
+        superseded = folders.finished_writes(self.spark, folder)[:-VERSIONS_KEPT]
+        self._own_versions.discard(f"{folder}/{version}" for version in superseded)
+
     def register(self, layer: str | None, table: str, schema: T.StructType, description: str, location: str) -> None:
-        """Point a table at written data. Unless its columns or descriptions change, this is one atomic step."""
+        """Point a table at written data. Unless its columns or descriptions change, this is one atomic step.
+
+        A managed table or a view of that name is somebody else's, and is refused: dropping it would delete data.
+        """
         name, catalog = self.table_name(layer, table), self.spark.catalog
         if catalog.tableExists(name):
-            if self.spark.table(name).schema == schema and catalog.getTable(name).description == description:
+            existing = catalog.getTable(name)
+            if existing.tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table; rename it or use a namespace prefix")
+            if self.spark.table(name).schema == schema and existing.description == description:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
                 return
             self.spark.sql(f"DROP TABLE {name}")

@@ -13,12 +13,12 @@ from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.monitoring.loads import failed, succeeded
 from millwright.operators.union import union_all
 from millwright.sources.keyed import SIGN, KeyedTable
+from millwright.streaming.deduplication import first_seen
 from millwright.streaming.sinks import upsert_into
 
 
 def _distinct(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """Each row once, however many batches lie between its copies."""
-    return (stream.withWatermark(time, lateness) if lateness else stream).dropDuplicates()
+    return first_seen(stream, stream.columns, time, lateness)
 
 
 class LoadErrorRates:

@@ -14,6 +14,7 @@ from millwright.operators.intervals import with_chain_start
 from millwright.operators.union import union_all
 from millwright.sources.keyed import SIGN, KeyedTable
 from millwright.sources.scratch import materialize
+from millwright.streaming.deduplication import first_seen
 from millwright.streaming.sinks import append_to, for_each_batch, upsert_into
 
 
@@ -72,9 +73,8 @@ class FirstArrivals:
 
     def writer(self, notifications: DataFrame, lateness: str | None = None) -> DataStreamWriter:
         """``lateness``, if given, must be at least the length of a window."""
-        keyed = self.coalescing.watched(notifications, lateness).withColumn("window_id", self.coalescing.window_id("ts"))
-        first = keyed.dropDuplicatesWithinWatermark(["window_id"]) if lateness else keyed.dropDuplicates(["window_id"])
-        return append_to(f"{self.folder}/first", first, self.folder)
+        keyed = self.coalescing.watched(notifications).withColumn("window_id", self.coalescing.window_id("ts"))
+        return append_to(f"{self.folder}/first", first_seen(keyed, ["window_id"], "ts", lateness), self.folder)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/first")

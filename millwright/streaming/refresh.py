@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.ingestion.loader import Loader
+from millwright.plans.project import STANDARD_PROJECT, Project
 from millwright.plans.refresh import RefreshReport, refresh
 from millwright.sources import folders
 from millwright.streaming.notifications import Coalescing
@@ -21,10 +22,11 @@ class RefreshOnArrival:
     rejected file as seen and never offer it again, and would load a file twice when a batch is repeated.
     """
 
-    def __init__(self, loader: Loader, folder: str, keep_going: bool = False):
+    def __init__(self, loader: Loader, folder: str, keep_going: bool = False, project: Project = STANDARD_PROJECT):
         self.loader = loader
         self.folder = folder
         self.keep_going = keep_going
+        self.project = project
         self.last_report: RefreshReport | None = None
 
     def writer(self, notifications: DataFrame | None = None) -> DataStreamWriter:
@@ -33,13 +35,14 @@ class RefreshOnArrival:
         Notifications are better where the store sends them: watching lists the folder at every trigger, and does not
         notice a new upload under an old name until some other file arrives.
         """
-        prefix = self.loader.layout.watched_prefix
-        arrivals = Coalescing(prefix).watched(notifications) if notifications else self._new_files()
-        return for_each_batch(arrivals, self.folder, self._refresh_if_any if notifications else self._refresh_always)
+        if notifications is None:
+            return for_each_batch(self._new_files(), self.folder, self._refresh_always)
+        watched = Coalescing(self.loader.layout.watched_prefix).watched(notifications)
+        return for_each_batch(watched, self.folder, self._refresh_if_any)
 
     def refresh(self) -> RefreshReport:
         """Load what is waiting and rebuild the models now."""
-        self.last_report = refresh(self.loader, self.keep_going)
+        self.last_report = refresh(self.loader, self.keep_going, project=self.project)
         return self.last_report
 
     def _new_files(self) -> DataFrame:

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.incremental.compaction import compact
-from millwright.models.catalog import MODELS, derive_from_enriched
+from millwright.models.catalog import MODELS, Model, derive_from_enriched
 from millwright.models.current import current_orders, enrich
 from millwright.models.queries import fct_equipamentos_parada
 from millwright.plans.build import build_from_passing_rows, build_models
-from millwright.quality.checks import AcceptedValues, Unique, count_failures
+from millwright.plans.project import STANDARD_PROJECT
+from millwright.quality.checks import AcceptedValues, NotNull, Unique, count_failures
 from millwright.quality.queries import data_tests_report
 from millwright.quality.reconciliation import reconcile_marts
 from millwright.schema.tables import ORDERS
-from millwright.sources.warehouse import Warehouse
+from millwright.sources.warehouse import VERSIONS_KEPT, Warehouse
 from tests import plant
 from tests.support import rows_of, tuples_of
 
@@ -135,3 +136,37 @@ def test_a_table_can_change_shape_and_outlives_the_catalog(spark, tmp_path):
     spark.sql("DROP TABLE shape_marts.numbers")
     assert tuples_of(warehouse.read("marts", "numbers")) == [(0, 0.0), (1, 0.5)]
     assert warehouse.table_name(None, "numbers") == "default.numbers"
+
+
+def test_a_job_removes_its_own_old_versions_and_nobody_elses(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), prefix="kept_").replace("marts", "numbers", spark.range(1), "Numbers.")
+    folder = tmp_path / "kept_marts" / "numbers"
+    (of_earlier_job,) = folder.iterdir()
+
+    warehouse = Warehouse(spark, str(tmp_path), prefix="kept_")
+    for count in range(VERSIONS_KEPT + 2):
+        warehouse.replace("marts", "numbers", spark.range(count), "Numbers.")
+    assert of_earlier_job.exists()
+    assert len(list(folder.iterdir())) == 1 + VERSIONS_KEPT
+    assert warehouse.read("marts", "numbers").count() == VERSIONS_KEPT + 1
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    spark.range(2).write.saveAsTable("managed_numbers")
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.replace(None, "managed_numbers", spark.range(5), "Numbers.")
+    assert spark.table("managed_numbers").count() == 2
+
+
+def test_a_model_added_in_sql_is_built_checked_described_and_gated(spark, warehouse):
+    sql = "SELECT setor, sum(total_os) AS orders FROM {fct_facilities_custos} GROUP BY setor"
+    model = Model.from_sql("fct_setores", "marts", "Orders by sector.", sql, orders="Number of orders.")
+    project = STANDARD_PROJECT.extended(model, checks=[NotNull("fct_setores", "setor")])
+    assert "fct_setores" not in build_models(warehouse, plant.staged(spark), project=project).built
+
+    report = build_models(warehouse, plant.staged(spark), gated=False, project=project)
+    name = warehouse.table_name("marts", "fct_setores")
+    assert tuples_of(spark.table(name)) == [(None, 1), ("Logística", 1), ("Produção", 3)]
+    assert report.failures[NotNull("fct_setores", "setor")] == 1
+    assert spark.catalog.getTable(name).description == "Orders by sector. Made from fct_facilities_custos."
+    assert all(column.description for column in spark.catalog.listColumns(name))

@@ -43,6 +43,21 @@ def test_keyed_table_applies_upserts_and_removals_in_order(spark, tmp_path, snap
     assert tuples_of(table.read(before=3)) == [(1, "b"), (2, "x")]
 
 
+def test_keyed_table_keeps_a_bounded_history_and_says_where_it_ends(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "id long", ["id"], snapshot_every=2).upsert(0, spark.range(1))
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], snapshot_every=2)
+    for batch_id in range(1, 8):
+        table.upsert(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+
+    kept = sorted(int(folder.name.partition("-")[0]) for folder in (tmp_path / "changes").iterdir())
+    assert kept == [0, 4, 5, 6, 7]
+    assert table.read().count() == 8
+    assert table.read(before=6).count() == 6
+    assert tuples_of(table.changes(5), "id") == [(5,), (6,), (7,)]
+    with pytest.raises(ValueError, match="no longer reaches"):
+        table.changes(3)
+
+
 def test_a_merge_that_dies_leaves_the_last_complete_target(spark, tmp_path):
     target = CurrentRecords(spark, str(tmp_path), ORDERS)
     target.merge(0, frame(spark, ORDERS, [order(1, JANUARY)]))

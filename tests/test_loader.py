@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import LandingLayout
@@ -153,6 +154,15 @@ def test_files_give_the_same_rows_when_read_in_pieces(spark, warehouse, tmp_path
     assert_same_rows(loader.staging.read()[ORDERS.name], [row for rows in loaded.values() for row in rows or ()])
 
 
+@pytest.mark.parametrize("layout", ["[%s]", "%s"])
+def test_one_long_file_is_shared_between_tasks(spark, tmp_path, layout):
+    upload(tmp_path, {"long.json": layout % ("\n" if layout == "%s" else ",").join([SOUND] * 2_000)})
+    store = FileStore(spark, str(tmp_path), piece_bytes=2_000)
+    tasks = store.read(store.list()).groupBy(F.spark_partition_id()).agg(F.max(F.length("content")).alias("longest"))
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+    assert all(task.longest < 2_000 + 2 * len(SOUND) for task in tasks.collect())
+
+
 def test_relaxed_policy_loads_nulls_and_names_their_columns(spark, warehouse, tmp_path):
     upload(tmp_path, {"a.json": order_json(status=None, data_abertura='"soon"'), "b.json": order_json(id='"x"')})
     report = Loader(FileStore(spark, str(tmp_path)), warehouse, policy=NullPolicy.RELAXED).run()

@@ -11,6 +11,7 @@ from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import AUDIT_LOG, FILE_ARRIVALS, ORDERS
 from millwright.sources.files import FileStore
 from millwright.streaming.audit import ArrivalAttempts, LoadErrorRates
+from millwright.streaming.deduplication import first_seen
 from millwright.streaming.notifications import FirstArrivals, TriggerWindows, UploadBursts
 from millwright.streaming.queries import stream_first_arrival_per_window
 from millwright.streaming.refresh import RefreshOnArrival
@@ -110,6 +111,16 @@ def test_the_first_arrival_is_passed_on_at_once_and_never_again(spark, arrivals,
     assert tuples_of(job.read(), "event_id") == [(5,), (40,)]
 
 
+def test_copies_are_thinned_before_they_reach_the_state(arrivals, folder):
+    stream = arrivals.send(notified(7) * 30_000 + notified(8, 9) + notified(9, name=None) * 2)
+    writer = first_seen(stream, stream.columns, "ts").writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=folder)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 4
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_notification_joins_two_bursts(spark, arrivals, folder):
     job = UploadBursts(spark, folder)
     drain(job.writer(arrivals.send(notified(10, 70, 100.000001))))
