@@ -100,6 +100,11 @@ def failure_since_last_preventive(spark: SparkSession, data_dir: str) -> DataFra
     return reliability.last_service_before_failure(read_table(spark, data_dir, ORDERS))
 
 
+def overdue_preventive_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets to service next: those that have waited longer than is usual for their kind."""
+    return reliability.overdue_services(*read_tables(spark, data_dir, ORDERS, EQUIPMENT))
+
+
 def technician_rework_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an asset fails again within 30 days of each technician's repair."""
     return reliability.rework_by_technician(read_table(spark, data_dir, ORDERS))
@@ -150,6 +155,16 @@ def backlog_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.open_order_ages(*read_tables(spark, data_dir, ORDERS, EQUIPMENT))
 
 
+def technician_peak_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most orders that each technician has had in hand at once, to show who is overloaded."""
+    return workload.peak_workloads(read_table(spark, data_dir, ORDERS))
+
+
+def order_completion_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's orders that was completed within 7, 30 and 90 days, by priority."""
+    return workload.completion_rates(read_table(spark, data_dir, ORDERS))
+
+
 def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the days that an order takes, by priority and maintenance type."""
     return workload.lead_times(read_table(spark, data_dir, ORDERS))

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.orders import has_valid_span, is_corrective, is_failure, is_finished, repair_hours
+from millwright.functions.orders import has_valid_span, is_corrective, is_failure, is_service, repair_hours
 from millwright.models.current import current_equipment, current_orders
 from millwright.operators.asof import asof_join
 from millwright.operators.lookup import lookup, with_group_totals
+from millwright.operators.quantiles import interpolated, value_positions
 from millwright.periods import AS_OF_DATE
-from millwright.schema import labels
 from millwright.sources.scratch import materialize
 
 ASSET_DAY = ("equipamento_id", "data_abertura")
@@ -60,11 +60,10 @@ def recent_failure_counts(orders: DataFrame, spans: Sequence[int] = (30, 90)) ->
 
 def last_service_before_failure(orders: DataFrame) -> DataFrame:
     """Each failure with the last preventive service finished on its asset by that day, however long ago."""
-    is_service = (F.col("tipo_manutencao") == labels.PREVENTIVE) & is_finished() & F.col("id").isNotNull()
     kept = current_orders(orders, "id", *ASSET_DAY, "tipo_manutencao", "data_conclusao", "status")
-    relevant = materialize(kept.where(is_failure() | is_service), "failures-and-services")
+    relevant = materialize(kept.where(is_failure() | is_service()), "failures-and-services")
     services = (
-        relevant.where(is_service)
+        relevant.where(is_service() & F.isnotnull("id"))
         .groupBy("equipamento_id", F.col("data_conclusao").alias("preventive_date"))
         .agg(F.max("id").alias("preventive_id"))
     )
@@ -77,6 +76,34 @@ def last_service_before_failure(orders: DataFrame) -> DataFrame:
     )
 
 
+def overdue_services(orders: DataFrame, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
+    """The registered assets that have gone without preventive service for longer than is usual for their kind.
+
+    ``usual_days`` is the kind's median gap between days of service. An asset that has never been serviced counts
+    from its installation.
+    """
+    serviced = F.col("data_conclusao")
+    timeline = Window.partitionBy("equipamento_id").orderBy(serviced)
+    service_days = (
+        current_orders(orders, "equipamento_id", "tipo_manutencao", "data_conclusao", "status")
+        .where(is_service() & (serviced <= F.lit(as_of)))
+        .select("equipamento_id", serviced)
+        .distinct()
+        .withColumn("gap", F.datediff(F.lead(serviced).over(timeline), serviced))
+    )
+    kind, labels = "nome_equipamento", ["tag_ativo", "nome_equipamento", "criticidade"]
+    assets = current_equipment(equipment, *labels, "data_instalacao")
+    history = materialize(assets.join(service_days, "equipamento_id", "left"), "service-history")
+    gaps = value_positions(history, [kind], F.col("gap"), bounded=True)
+    usual = gaps.groupBy(kind).agg(interpolated(0.5).alias("usual_days"))
+    waited = F.datediff(F.lit(as_of), F.coalesce(serviced, "data_instalacao"))
+    return (
+        lookup(history.where(F.isnull("gap")), usual, [kind], "inner", match_nulls=True)
+        .where(waited > F.col("usual_days"))
+        .select("equipamento_id", *labels, serviced.alias("last_service"), waited.alias("days_waited"), "usual_days")
+    )
+
+
 def rework_by_technician(orders: DataFrame, within_days: int = 30) -> DataFrame:
     """The share of each technician's repairs after which the asset failed again 1 to ``within_days`` days later."""
     failed = materialize(failures(orders, "tecnico_id", "data_conclusao", "status"), "failures")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.orders import has_valid_span, is_finished, is_open
+from millwright.functions.orders import has_valid_span, is_finished, is_open, opening_month
 from millwright.models.current import current_orders, with_equipment
 from millwright.operators.calendar import fill_calendar
 from millwright.operators.quantiles import interpolated, value_positions
@@ -16,20 +17,25 @@ from millwright.periods import AS_OF_DATE, REPORTING_PERIOD, Period
 from millwright.schema import labels
 
 
-def backlog_by_day(orders: DataFrame, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """The orders opened, completed and still open in each sector on every day of the period.
+def order_spans(orders: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each current order, with the days on which it was ``opened`` and ``completed``, if it was.
 
     Cancelled and undated orders are left out. A finished order completes on the later of its two dates, so a
-    mistyped closing date cannot make the backlog negative. Each order adds two events, not a row for each day.
+    mistyped closing date cannot make a backlog negative.
     """
-    live = current_orders(orders, "equipamento_id", "data_abertura", "data_conclusao", "status").where(
+    live = current_orders(orders, *columns, "data_abertura", "data_conclusao", "status").where(
         F.col("data_abertura").isNotNull() & ~F.col("status").eqNullSafe(labels.CANCELLED)
     )
-    events = with_equipment(live, equipment, "setor").select(
-        "setor",
-        F.col("data_abertura").alias("opened"),
-        F.when(is_finished(), F.greatest("data_abertura", "data_conclusao")).alias("completed"),
-    )
+    completed = F.when(is_finished(), F.greatest("data_abertura", "data_conclusao"))
+    return live.withColumns({"opened": F.col("data_abertura"), "completed": completed})
+
+
+def backlog_by_day(orders: DataFrame, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The orders opened, completed and still open in each sector on every day of the period.
+
+    Each of the :func:`order_spans` adds two events, not a row for each day.
+    """
+    events = with_equipment(order_spans(orders, "equipamento_id"), equipment, "setor")
     daily = (
         events.unpivot("setor", ["opened", "completed"], "event", "report_date")
         .dropna(subset=["report_date"])
@@ -44,6 +50,43 @@ def backlog_by_day(orders: DataFrame, equipment: DataFrame, period: Period = REP
     )
 
 
+def peak_workloads(orders: DataFrame) -> DataFrame:
+    """The most orders that each technician has had in hand on one day, the first such day, and how many remain.
+
+    An order is in hand from its opening through the day of its completion.
+    """
+    taken_on = F.struct(F.col("opened").alias("day"), F.lit(1).alias("change"))
+    handed_in = F.struct(F.date_add("completed", 1).alias("day"), F.lit(-1).alias("change"))
+    daily = (
+        order_spans(orders, "tecnico_id")
+        .select("tecnico_id", F.inline(F.array(taken_on, handed_in)))
+        .dropna()
+        .groupBy("tecnico_id", "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("in_hand", F.sum("change").over(Window.partitionBy("tecnico_id").orderBy("day")))
+    )
+    return daily.groupBy("tecnico_id").agg(
+        F.max("in_hand").alias("peak_orders"),
+        F.min_by("day", F.struct(-F.col("in_hand"), "day")).alias("peak_date"),
+        F.sum("change").alias("unfinished_orders"),
+    )
+
+
+def completion_rates(orders: DataFrame, spans: Sequence[int] = (7, 30, 90), as_of: date = AS_OF_DATE) -> DataFrame:
+    """For each opening month and priority, the share of orders that was completed within each span of days.
+
+    Only orders that are at least that old count towards a share, so a recent month does not look slower than it is.
+    """
+    age, taken = F.datediff(F.lit(as_of), "opened"), F.datediff("completed", "opened")
+
+    def share_within(days: int) -> Column:
+        return F.try_divide(F.count_if((age >= days) & (taken <= days)), F.count_if(age >= days))
+
+    cohorts = order_spans(orders, "prioridade").groupBy(opening_month().alias("ano_mes"), "prioridade")
+    shares = (share_within(days).alias(f"within_{days}d") for days in spans)
+    return cohorts.agg(F.count("*").alias("total_os"), *shares)
+
+
 def open_order_ages(orders: DataFrame, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """How many days the open orders have been waiting, by criticality of the asset, priority and status."""
     age = F.datediff(F.lit(as_of), "data_abertura")

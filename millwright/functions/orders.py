@@ -33,6 +33,11 @@ def is_finished() -> Column:
     return F.col("status") == labels.FINISHED
 
 
+def is_service() -> Column:
+    """The order is preventive work that was carried out."""
+    return (F.col("tipo_manutencao") == labels.PREVENTIVE) & is_finished()
+
+
 def is_open() -> Column:
     """The order is in progress or waits for spares."""
     return F.col("status").isin(*labels.OPEN_STATUSES)

@@ -10,7 +10,7 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def window_number(instant: Column | str, seconds: int) -> Column:
+def window_number(instant: Column | str, seconds: Column | int) -> Column:
     """The number of the epoch-aligned window of that length which holds the instant; negative before 1970."""
     micros, width = F.unix_micros(instant), F.lit(seconds * MICROS_PER_SECOND)
     return F.call_function("div", micros - F.pmod(micros, width), width)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from millwright.incremental.compaction import HISTORY_LAYER, compact
 from millwright.incremental.marts import IncrementalCostMart
 from millwright.incremental.merge import CurrentRecords
-from millwright.ingestion.layout import LandingLayout
-from millwright.ingestion.parsing import as_pieces
-from millwright.ingestion.validation import validate_files
+from millwright.incremental.restatements import cost_changes
+from millwright.ingestion.validation import accepted_records
 from millwright.models.history import attribute_periods
 from millwright.operators.batches import split_into_batches
 from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import EQUIPMENT, LANDING_FILES, ORDERS
+from millwright.session import run_together
 from millwright.sources.scratch import new_folder, temporary_results
 from millwright.sources.tables import read_table, read_tables
 from millwright.sources.warehouse import Warehouse
@@ -28,8 +28,7 @@ def _merge_waiting_files(spark: SparkSession, data_dir: str, spec: TableSpec, ba
     target = CurrentRecords(spark, new_folder(spark, f"current-{spec.name}"), spec)
     target.merge(0, staged)
     with temporary_results(spark):
-        delivered = validate_files(as_pieces(LandingLayout(tables=(spec,)).waiting(objects)), spec).rows
-        batches = split_into_batches(delivered, batch_count, "source_file")
+        batches = split_into_batches(accepted_records(objects, spec), batch_count, "source_file")
         for batch_id, batch in enumerate([*batches, batches[0]], start=1):
             target.merge(batch_id, batch)
     return target.with_outcomes(since=1)
@@ -62,6 +61,13 @@ def incremental_cost_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.read()
 
 
+def cost_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loading the waiting files would change the cost mart, so that restated months come as no surprise."""
+    orders, equipment, objects = read_tables(spark, data_dir, ORDERS, EQUIPMENT, LANDING_FILES)
+    delivered = run_together(spark, lambda spec: accepted_records(objects, spec), [ORDERS, EQUIPMENT])
+    return cost_changes(orders, equipment, *delivered)
+
+
 def compact_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's current row and, apart from it, the versions that it supersedes. Return the current rows."""
     return compact(Warehouse.in_shared_folder(spark), read_table(spark, data_dir, ORDERS), ORDERS).current

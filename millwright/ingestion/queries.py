@@ -98,6 +98,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_uploads(read_table(spark, data_dir, LANDING_FILES))
 
 
+def rejected_file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: everything that is wrong with each waiting file, so that it can be mended in one go."""
+    return reports.load_problems(read_table(spark, data_dir, LANDING_FILES))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the waiting files against the declared columns: new, renamed, missing or retyped."""
     return reports.field_drift(read_table(spark, data_dir, LANDING_FILES))

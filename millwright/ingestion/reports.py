@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from millwright.functions.times import MICROS_PER_SECOND
 from millwright.ingestion import parsing
+from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.staging import with_load_history
+from millwright.ingestion.validation import judge_records, tally_findings
 from millwright.operators.asof import asof_join
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.operators.union import union_all
@@ -79,6 +81,25 @@ def repeated_uploads(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT)
     return repeats.select("name", "table_name", "original_name", "size_bytes", "copies")
 
 
+def load_problems(
+    objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, policy: NullPolicy = NullPolicy.STRICT
+) -> DataFrame:
+    """Every different problem of each waiting file that a load would reject, how often it occurs, and where first.
+
+    The audit log names only a file's first problem, so without this a sender mends one and fails on the next.
+    """
+    waiting = layout.waiting(objects)
+    findings = union_all(
+        tally_findings(judge_records(parsing.as_pieces(waiting.where(F.col("table_name") == spec.name)), spec, policy))
+        for spec in layout.tables
+    )
+    problems = findings.groupBy("name", layout.table_of(F.col("name")).alias("table_name"), "problem").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.min_by(parsing.place(), F.struct("offset", "number")).alias("first_place"),
+    )
+    return problems.where(F.col("occurrences") > 0)
+
+
 def field_drift(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each declared column and each key found in the waiting files that parse, counted by the kind of its values.
 

@@ -12,7 +12,7 @@ from millwright.functions.flags import joined_names_where
 from millwright.ingestion import conform
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
-from millwright.ingestion.parsing import json_records, place
+from millwright.ingestion.parsing import as_pieces, json_records, place
 from millwright.operators.lookup import lookup
 from millwright.schema.declaration import TableSpec
 from millwright.sources.scratch import materialize
@@ -57,6 +57,12 @@ def validate_files(
     return ValidatedFiles(lookup(rows, rejected, ["source_file"], "left_anti"), verdicts)
 
 
+def accepted_records(objects: DataFrame, spec: TableSpec, layout: LandingLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The rows that a strict load would add to one table, from a snapshot of the landing store."""
+    files = layout.waiting(objects).where(F.col("table_name") == spec.name)
+    return validate_files(as_pieces(files), spec, layout=layout).rows
+
+
 def judge_records(pieces: DataFrame, spec: TableSpec, policy: NullPolicy = NullPolicy.STRICT) -> DataFrame:
     """The rows of :func:`json_records`, each with its ``typed`` values and the ``problem`` that rejects it, if any.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.monitoring import deliveries, loads
+from millwright.monitoring import deliveries, loads, triggers
 from millwright.schema.tables import AUDIT_LOG, FILE_ARRIVALS, RAW_ORDER_RECORDS
 from millwright.sources.tables import read_table, read_tables
 
@@ -29,6 +29,11 @@ def arrival_to_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_latency(*read_tables(spark, data_dir, FILE_ARRIVALS, AUDIT_LOG))
 
 
+def refresh_window_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many refreshes, and how long a wait, coalescing windows of different lengths would have meant."""
+    return triggers.compare_window_lengths(read_table(spark, data_dir, FILE_ARRIVALS))
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How work orders move between statuses, and how long they stay in each."""
     return deliveries.status_transitions(read_table(spark, data_dir, RAW_ORDER_RECORDS))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.models.catalog import MARTS, MODELS, derive_from_enriched
-from millwright.models.current import current_orders, enrich
-from millwright.models.marts import MART_INPUTS
+from millwright.models.current import current_orders, enrich, with_equipment
+from millwright.models.marts import COST_INPUTS, MART_INPUTS, cost_mart
 from millwright.operators.frequent import frequent_values
-from millwright.quality import identity, orders, profile, rules
+from millwright.quality import identity, orders, profile, rules, spelling
 from millwright.quality.checks import count_failures, store_violations, with_failed_checks
 from millwright.quality.reconciliation import reconcile_marts
 from millwright.quality.suite import ALL_CHECKS, SOURCE_CHECKS
@@ -73,6 +73,18 @@ def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.unexpected_labels(STAGING_TABLES, read_staging(spark, data_dir))
 
 
+def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared label that each misspelt one stands for, and the labels that only a person can place."""
+    return spelling.suggested_labels(STAGING_TABLES, read_staging(spark, data_dir))
+
+
+def cost_mart_with_mended_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost mart with misspelt sectors and types counted under their declared labels."""
+    staged, equipment = read_tables(spark, data_dir, ORDERS, EQUIPMENT)
+    placed = with_equipment(current_orders(staged, *COST_INPUTS), equipment, "setor")
+    return cost_mart(spelling.mend_labels(spelling.mend_labels(placed, ORDERS), EQUIPMENT))
+
+
 def declared_rules_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged rows break each rule of the tables' declarations."""
     return rules.validate(STAGING_TABLES, read_staging(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from millwright.incremental.queries import merge_equipment_register, merge_work_orders
+from millwright.incremental.queries import cost_mart_restatements, merge_equipment_register, merge_work_orders
 from millwright.ingestion import queries
 from millwright.models.queries import fct_equipamentos_parada, fct_facilities_custos
 from millwright.periods import AS_OF_TIME
@@ -15,9 +15,9 @@ from millwright.registry import sql_statement
 from millwright.schema.tables import AUDIT_LOG, EQUIPMENT, LANDING_FILES, ORDERS, STAGING_TABLES
 from millwright.streaming.queries import stream_refresh_on_arrival
 from tests import brute_force
-from tests.awkward import STORE
+from tests.awkward import RAW, SOUND, STORE, order_json
 from tests.brute_force import accepted_rows, waiting_files
-from tests.support import assert_same_rows, duckdb_over, rows_of, stored_rows, write_data_dir
+from tests.support import assert_same_rows, duckdb_over, over_enriched, rows_of, stored_rows, tuples_of, write_data_dir
 
 
 def test_each_waiting_file_gets_one_audit_row(spark, data_dir):
@@ -90,6 +90,40 @@ def test_refreshed_mart_covers_old_and_delivered_rows(spark, data_dir, tmp_path,
     assert_same_rows(job(spark, data_dir), expected)
 
 
+def test_restatements_are_the_difference_of_two_full_builds(spark, data_dir, tmp_path):
+    all_rows = {spec: stored_rows(data_dir, spec) + accepted_rows(data_dir, spec) for spec in STAGING_TABLES}
+    in_cents = """
+        SELECT setor, date_trunc('month', data_abertura)::DATE, tipo_manutencao, count(*),
+            sum(custo_pecas::VARCHAR::DECIMAL(30, 2) + custo_mao_obra::VARCHAR::DECIMAL(30, 2))
+        FROM enriched GROUP BY ALL
+    """
+    orders, cost = Counter(), Counter()
+    for sign, folder in [(-1, data_dir), (1, write_data_dir(tmp_path, all_rows))]:
+        for *group, count, total in map(dict.values, over_enriched(folder, in_cents).to_pylist()):
+            orders[tuple(group)] += sign * count
+            cost[tuple(group)] += sign * (total or 0)
+    expected = [(*group, orders[group], float(cost[group])) for group in orders if orders[group] or cost[group]]
+    assert Counter(tuples_of(cost_mart_restatements(spark, data_dir))) == Counter(expected)
+
+
+def test_the_dry_run_finds_problems_in_exactly_the_rejected_files(spark, data_dir):
+    rejected = {(file["name"], spec.name) for spec, file in waiting_files(data_dir) if brute_force.load(file, spec) is None}
+    assert set(tuples_of(queries.rejected_file_problems(spark, data_dir), "name", "table_name")) == rejected
+
+
+def test_the_dry_run_lists_every_problem_of_a_file(spark, tmp_path):
+    # The broken lines are made up for the test.
+    lines = [SOUND, order_json(id='"x"'), "{", order_json(status=None), order_json(id="1.5"), order_json(turno="1")]
+    file = {"name": f"{RAW}ordens_servico/a.json", "updated_ts": AS_OF_TIME, "content": "\n".join(lines).encode()}
+    problems = queries.rejected_file_problems(spark, write_data_dir(tmp_path, {LANDING_FILES: [file]}))
+    assert tuples_of(problems, "first_place", "problem", "occurrences") == [
+        ("line 2", "a value of the wrong type in id", 2),
+        ("line 3", "not exactly one JSON object", 1),
+        ("line 4", "no valid value in required status", 1),
+        ("line 6", 'undeclared keys ["turno"]', 1),
+    ]
+
+
 def best_rows(rows, spec):
     def rank(row):
         dates = [(row[name] is None, -row[name].toordinal() if row[name] else 0) for name in spec.newest_by]
