@@ -70,11 +70,11 @@ def cost_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's current row and, apart from it, the versions that it supersedes. Return the current rows."""
-    return compact(Warehouse.in_shared_folder(spark), read_table(spark, data_dir, ORDERS), ORDERS).current
+    return compact(Warehouse.of_session(spark), read_table(spark, data_dir, ORDERS), ORDERS).current
 
 
 def equipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the dated history of each asset's sector and criticality."""
     periods = attribute_periods(read_table(spark, data_dir, EQUIPMENT))
     description = "One row for each period in which an asset kept its sector and its criticality."
-    return Warehouse.in_shared_folder(spark).replace(HISTORY_LAYER, "equipment_periods", periods, description)
+    return Warehouse.of_session(spark).replace(HISTORY_LAYER, "equipment_periods", periods, description)

@@ -122,7 +122,7 @@ def lenient_date_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw order records, store conforming and quarantined ones apart, and return both."""
     records = read_table(spark, data_dir, RAW_ORDER_RECORDS)
-    split = feed.sort_records(Warehouse.in_shared_folder(spark), "order_records", records, ORDERS)
+    split = feed.sort_records(Warehouse.of_session(spark), "order_records", records, ORDERS)
     columns = ["record_id", *ORDERS.column_names, "failed_columns", "missing_columns", "conforms"]
     return union_all([split.clean, split.quarantined]).select(*columns)
 

@@ -1,63 +1,96 @@
 """Forecasting each sector's monthly cost as level times season times growth.
 
 The level is the sector's own mean month of the last year. A sector has seen each month of the year only once or
-twice, which is too noisy to learn from, so season and growth are those of the whole plant.
+twice, which is too noisy to learn from, so season and growth come from one smooth curve through the whole plant's
+months. The fewer and the more uneven the orders behind those months, the closer that curve stays to flat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
-from statistics import mean, median
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from millwright.functions.orders import opening_month, order_cost
+from millwright.models.current import current_orders, with_equipment
+from millwright.models.marts import COST_INPUTS
 from millwright.operators.lookup import lookup
 from millwright.periods import shift_month
 
-# A month that differs from its yardstick by more than this factor is taken for a gap or a typo in the data.
+# How large each term of the curve is expected to be before any data is seen: the yearly growth, then the sine and
+# the cosine of a yearly wave and of a half-yearly one.
+PRIOR_SPREADS = np.array([0.05, 0.1, 0.1, 0.025, 0.025])
+# Holidays and weather move a month by about this share, however many orders it has.
+MONTHLY_NOISE = 0.01
+# A month that differs from the median month by more than this factor is taken for a gap or a typo in the data.
 MAX_SWING = 2.0
 
 
-def fit(monthly_costs: DataFrame, cut_off: date, months_ahead: int = 3) -> DataFrame:
-    """The ``baseline``, ``season`` and ``growth`` of each sector in each of up to twelve months from the cut-off.
+def monthly_costs(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Each sector's cost in each month. For orders that come independently, the sum of squares is its ``variance``."""
+    return (
+        with_equipment(current_orders(orders, *COST_INPUTS), equipment, "setor")
+        .groupBy("setor", opening_month().alias("ano_mes"))
+        .agg(F.sum(order_cost()).alias("custo_total"), F.sum(order_cost() ** 2).alias("variance"))
+    )
+
 
-    Only the months before the cut-off are used.
-    """
+def fit(costs: DataFrame, cut_off: date, months_ahead: int = 3) -> DataFrame:
+    """The ``baseline``, ``season`` and ``growth`` of each sector in each month ahead, from the months before them."""
     month = F.col("ano_mes")
-    history = monthly_costs.where(month < F.lit(cut_off))
-    two_years = history.where(month >= F.lit(shift_month(cut_off, -24))).dropna(subset=["custo_total"])
-    plant = dict(two_years.groupBy("ano_mes").sum("custo_total").collect())
+    history = costs.where(month < F.lit(cut_off))
+    two_years = history.where(month >= F.lit(shift_month(cut_off, -24)))
+    plant = two_years.groupBy("ano_mes").agg(F.sum("custo_total").alias("cost"), F.sum("variance").alias("variance"))
+    curve = _fit_curve(plant.where((F.col("cost") > 0) & (F.col("variance") < float("inf"))).collect())
 
     last_year = [shift_month(cut_off, back) for back in range(-12, 0)]
-    ahead = (
-        F.struct(F.lit(shift_month(past, 12)).alias("ano_mes"), F.lit(_season(plant, last_year, past)).alias("season"))
-        for past in last_year[:months_ahead]
+    ahead = [shift_month(cut_off, step) for step in range(months_ahead)]
+    past_seasons, past_growth = _factors(curve, last_year)
+    seasons, growth = _factors(curve, ahead)
+    factors = F.arrays_zip(
+        F.lit(ahead).alias("ano_mes"),
+        F.lit((seasons / past_seasons.mean()).tolist()).alias("season"),
+        F.lit((growth / np.average(past_growth, weights=past_seasons)).tolist()).alias("growth"),
     )
     baseline = F.zeroifnull(F.sum(F.when(month >= F.lit(last_year[0]), F.col("custo_total")))) / len(last_year)
-    levels = history.groupBy("setor").agg(baseline.alias("baseline"), F.lit(_growth(plant, last_year)).alias("growth"))
-    return levels.select("*", F.inline(F.array(*ahead)))
+    return history.groupBy("setor").agg(baseline.alias("baseline")).select("*", F.inline(factors))
+
+
+def _fit_curve(plant: Sequence[Row]) -> np.ndarray:
+    """Ridge regression of the logarithm of the daily cost on :func:`_terms`, over at most 24 monthly totals."""
+    if not plant:
+        return np.zeros_like(PRIOR_SPREADS)
+    months, cost, variance = map(np.array, zip(*sorted(plant)))
+    plausible = np.abs(np.log(cost / np.quantile(cost, 0.5, method="higher"))) <= np.log(MAX_SWING)
+    weights = plausible / (variance / cost**2 + MONTHLY_NOISE**2)
+    terms = _terms(months)
+    centred = terms - np.average(terms, axis=0, weights=weights)
+    weighted = centred.T * weights
+    return np.linalg.solve(weighted @ centred + np.diag(PRIOR_SPREADS**-2), weighted @ np.log(cost / _days(months)))
+
+
+def _factors(curve: np.ndarray, months: Sequence[date]) -> tuple[np.ndarray, np.ndarray]:
+    """The curve's season, which includes the month's length, and its growth, each up to a constant factor."""
+    effects = _terms(months) * curve
+    return _days(months) * np.exp(effects[:, 1:].sum(axis=1)), np.exp(effects[:, 0])
 
 
-def _season(plant: Mapping[date, float], year: list[date], month: date) -> float:
-    """A month's cost against the year's mean month; 1 if the plant has no figure for it."""
-    typical = mean(plant.get(other, 0.0) for other in year)
-    if typical <= 0 or month not in plant:
-        return 1.0
-    return min(max(plant[month] / typical, 1 / MAX_SWING), MAX_SWING)
+def _terms(months: Sequence[date]) -> np.ndarray:
+    years = np.array([month.year - 2000 + (month.month - 1) / 12 for month in months])
+    waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos)]
+    return np.column_stack([years, *waves])
 
 
-def _growth(plant: Mapping[date, float], year: list[date]) -> float:
-    """The median change from a year earlier, over the months that can be compared; 1 if none can."""
-    pairs = [(plant.get(month, 0.0), plant.get(shift_month(month, -12), 0.0)) for month in year]
-    changes = [now / then for now, then in pairs if then > 0 and 1 / MAX_SWING <= now / then <= MAX_SWING]
-    return median(changes) if changes else 1.0
+def _days(months: Sequence[date]) -> np.ndarray:
+    return np.array([(shift_month(month, 1) - month).days for month in months])
 
 
-def forecast_against_actuals(parameters: DataFrame, monthly_costs: DataFrame) -> DataFrame:
+def forecast_against_actuals(parameters: DataFrame, costs: DataFrame) -> DataFrame:
     """The forecast from fitted parameters, beside the baseline and what was really spent."""
     forecast = F.greatest(F.col("baseline") * F.col("season") * F.col("growth"), F.lit(0.0))
-    return lookup(parameters, monthly_costs, ["setor", "ano_mes"], match_nulls=True).select(
+    return lookup(parameters, costs, ["setor", "ano_mes"], match_nulls=True).select(
         "setor", "ano_mes", F.zeroifnull("custo_total").alias("custo_total"), "baseline", forecast.alias("forecast")
     )

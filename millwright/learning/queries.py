@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.analytics.kpis import monthly_sector_cost
 from millwright.analytics.reliability import spell_counts
 from millwright.learning import classification, downtime, effects, forecast, lifetimes, risk, segments, themes
 from millwright.periods import AS_OF_DATE, shift_month
@@ -60,7 +59,7 @@ def equipment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_sector_cost(spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER) -> DataFrame:
     """Forecast each sector's cost in the three months from the cut-off, and compare it with what was spent."""
-    monthly = materialize(monthly_sector_cost(*read_tables(spark, data_dir, ORDERS, EQUIPMENT)), "monthly-costs")
+    monthly = materialize(forecast.monthly_costs(*read_tables(spark, data_dir, ORDERS, EQUIPMENT)), "monthly-costs")
     parameters = write_new(forecast.fit(monthly, cut_off), new_folder(spark, "cost-forecast"))
     return forecast.forecast_against_actuals(parameters, monthly)
 

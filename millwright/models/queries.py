@@ -25,19 +25,19 @@ from millwright.sources.warehouse import Warehouse
 def int_ordens_servico_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each current work order with its equipment and its technician."""
     rows = enriched_orders(*read_tables(spark, data_dir, ORDERS, EQUIPMENT, TECHNICIANS))
-    return catalog.ENRICHED_ORDERS.publish(Warehouse.in_shared_folder(spark), rows)
+    return catalog.ENRICHED_ORDERS.publish(Warehouse.of_session(spark), rows)
 
 
 def int_equipamentos_parada(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each asset's downtime, mean time to repair and failure recurrence."""
     orders = current_orders(read_table(spark, data_dir, ORDERS), *marts.DOWNTIME_INPUTS)
-    return catalog.ASSET_DOWNTIME.publish(Warehouse.in_shared_folder(spark), marts.asset_downtime(orders))
+    return catalog.ASSET_DOWNTIME.publish(Warehouse.of_session(spark), marts.asset_downtime(orders))
 
 
 def int_tipo_manutencao(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lookup of maintenance types as staged, repeats included."""
     types = read_table(spark, data_dir, MAINTENANCE_TYPES)
-    return catalog.TYPE_LOOKUP.publish(Warehouse.in_shared_folder(spark), types)
+    return catalog.TYPE_LOOKUP.publish(Warehouse.of_session(spark), types)
 
 
 def fct_equipamentos_parada(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,14 @@ def fct_equipamentos_parada(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, equipment = read_tables(spark, data_dir, ORDERS, EQUIPMENT)
     downtime = marts.asset_downtime(current_orders(orders, *marts.DOWNTIME_INPUTS))
     mart = marts.downtime_mart(downtime, current_equipment(equipment, *marts.ASSET_LABELS))
-    return marts.worst_downtime_first(catalog.DOWNTIME_MART.publish(Warehouse.in_shared_folder(spark), mart))
+    return marts.worst_downtime_first(catalog.DOWNTIME_MART.publish(Warehouse.of_session(spark), mart))
 
 
 def fct_facilities_custos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the spend of each sector, month and maintenance type."""
     orders, equipment = read_tables(spark, data_dir, ORDERS, EQUIPMENT)
     mart = marts.cost_mart(with_equipment(current_orders(orders, *marts.COST_INPUTS), equipment, "setor"))
-    return catalog.COST_MART.publish(Warehouse.in_shared_folder(spark), mart)
+    return catalog.COST_MART.publish(Warehouse.of_session(spark), mart)
 
 
 def fct_tecnicos_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def fct_tecnicos_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = marts.technician_performance(current_orders(orders, *marts.TECHNICIAN_INPUTS))
     labelled = totals.join(current_technicians(technicians, *TECHNICIAN_ATTRIBUTES), "tecnico_id", "left")
     mart = labelled.select("tecnico_id", *TECHNICIAN_ATTRIBUTES, *totals.drop("tecnico_id").columns)
-    return catalog.TECHNICIAN_MART.publish(Warehouse.in_shared_folder(spark), mart)
+    return catalog.TECHNICIAN_MART.publish(Warehouse.of_session(spark), mart)

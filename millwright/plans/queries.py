@@ -17,7 +17,7 @@ from millwright.sources.warehouse import Warehouse
 
 def build_models_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the models whose sources pass their checks, and say what happened to each of the six."""
-    return build_models(Warehouse.in_shared_folder(spark), read_staging(spark, data_dir)).summary(spark)
+    return build_models(Warehouse.of_session(spark), read_staging(spark, data_dir)).summary(spark)
 
 
 def publish_documented_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def publish_documented_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are published twice, so the row counts also show that a rebuild replaces rows and never adds to them.
     """
-    warehouse, staged = Warehouse.in_shared_folder(spark), read_staging(spark, data_dir)
+    warehouse, staged = Warehouse.of_session(spark), read_staging(spark, data_dir)
     build_models(warehouse, staged, gated=False)
     build_models(warehouse, staged, gated=False)
     return describe_published(warehouse)
@@ -33,7 +33,7 @@ def publish_documented_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_then_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that would block the build, build from the rest, and return the technician mart."""
-    report = build_from_passing_rows(Warehouse.in_shared_folder(spark), read_staging(spark, data_dir))
+    report = build_from_passing_rows(Warehouse.of_session(spark), read_staging(spark, data_dir))
     return report.built[TECHNICIAN_MART.name]
 
 

@@ -39,7 +39,7 @@ def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_results(spark):
         tables = {**staged, **_unpublished_marts(current_orders(staged[ORDERS.name], *MART_INPUTS), staged)}
         failures = count_failures(ALL_CHECKS, tables)
-        store_violations(Warehouse.in_shared_folder(spark), [check for check in failures if failures[check]], tables)
+        store_violations(Warehouse.of_session(spark), [check for check in failures if failures[check]], tables)
     return small_table(
         spark,
         ((check.table, check.column, check.kind, count, count == 0) for check, count in failures.items()),

@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, and parsing a wide declared table can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Refreshes and stream batches repeat the same few hundred plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression doubles the time that it takes to build a load's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams that accept arbitrarily late rows keep more state than fits on the heap.

@@ -19,6 +19,7 @@ from millwright.schema.declaration import TableSpec
 from millwright.sources import folders
 from millwright.sources.scratch import OwnFolders, new_folder, write_new
 
+WAREHOUSE_SETTING = "spark.millwright.warehouse.dir"
 LOAD_ID = "load_id"
 # A table's current version and those before it that running queries may still be reading.
 VERSIONS_KEPT = 3
@@ -43,9 +44,9 @@ class Warehouse:
         self._own_versions = OwnFolders(spark)
 
     @classmethod
-    def in_shared_folder(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse with the standard namespaces, for callers that name no location of their own."""
-        return cls(spark, new_folder(spark, "warehouse"))
+    def of_session(cls, spark: SparkSession) -> Warehouse:
+        """The standard namespaces, stored where the session's setting says or else in the shared working folder."""
+        return cls(spark, spark.conf.get(WAREHOUSE_SETTING, None) or new_folder(spark, "warehouse"))
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:

@@ -10,7 +10,9 @@ import pytest
 
 from millwright.learning import queries
 from millwright.learning.effects import crossed_effects
+from millwright.learning.forecast import fit, forecast_against_actuals
 from millwright.learning.themes import downtime_by_theme
+from millwright.periods import shift_month
 from millwright.schema import labels
 from millwright.schema.tables import EQUIPMENT, ORDERS, STAGING_TABLES
 from tests.support import (
@@ -219,10 +221,23 @@ def test_forecast_covers_each_sector_with_a_history(spark, data_dir):
     assert all(0 <= cost < math.inf for (cost,) in tuples_of(forecast, "forecast"))
 
 
-def test_forecast_beats_the_mean_month(spark):
-    result = queries.forecast_sector_cost(spark, sample_dir("sf0.1")).toPandas()
+@pytest.mark.parametrize(("scale", "allowed"), [("sf0.1", 0.9), ("sf0.01", 1.25)])
+def test_forecast_beats_the_mean_month_of_a_large_plant_and_stays_near_that_of_a_small_one(spark, scale, allowed):
+    result = queries.forecast_sector_cost(spark, sample_dir(scale)).toPandas()
     errors = result[["forecast", "baseline"]].sub(result.custo_total, axis=0).abs().sum()
-    assert errors.forecast <= 0.9 * errors.baseline
+    assert errors.forecast <= allowed * errors.baseline
+
+
+def test_forecast_recovers_a_planted_curve_despite_a_mistyped_month(spark):
+    def planted(step):
+        days = (shift_month(cut_off, step + 1) - shift_month(cut_off, step)).days
+        return 1_000 * days * math.exp(0.08 * step / 12 + 0.2 * math.cos(step * math.pi / 6))
+
+    cut_off = date(2025, 10, 1)
+    rows = [("a", shift_month(cut_off, step), planted(step) * (90 if step == -20 else 1), 0.0) for step in range(-24, 3)]
+    costs = spark.createDataFrame(rows, "setor string, ano_mes date, custo_total double, variance double")
+    result = forecast_against_actuals(fit(costs, cut_off), costs).toPandas()
+    assert list(result.forecast) == pytest.approx(list(result.custo_total), rel=0.005)
 
 
 def test_themes_find_planted_phrases_and_pass_over_boilerplate(spark):
