@@ -23,12 +23,10 @@ from millwright.sources.warehouse import Warehouse, new_load_id
 
 def cast_dates(records: DataFrame, columns: Sequence[str], formats: Sequence[str] = OTHER_DATE_FORMATS) -> DataFrame:
     """Turn text columns into dates, and count in ``dates_lost`` the values that were delivered but became null."""
-
-    def filled() -> Column:
-        return sum(F.col(column).isNotNull().cast("int") for column in columns)
-
+    filled = sum(F.col(column).isNotNull().cast("int") for column in columns)
     dates = {column: to_lenient_date(F.col(column), formats) for column in columns}
-    return records.withColumns({**dates, "dates_lost": filled()}).withColumn("dates_lost", F.col("dates_lost") - filled())
+    converted = records.withColumn("_delivered", filled).withColumns(dates)
+    return converted.withColumn("dates_lost", F.col("_delivered") - filled).drop("_delivered")
 
 
 def sort_records(warehouse: Warehouse, table: str, records: DataFrame, spec: TableSpec) -> Split:
@@ -38,18 +36,18 @@ def sort_records(warehouse: Warehouse, table: str, records: DataFrame, spec: Tab
     bad date in an optional column is listed as failed too, but the record still conforms, with a null there.
     """
     conformed = conform.conform_text(records, spec)
-    judged = conformed.select(
+    assessed = conformed.select(
         *conformed.drop("typed").columns,
         "typed.*",
         joined_names_where(conform.failed(spec)).alias("failed_columns"),
         joined_names_where(conform.missing(spec)).alias("missing_columns"),
         (~any_of([*conform.unloadable(spec).values(), *conform.nulled(spec).values()])).alias("conforms"),
     )
-    evidence = judged.withColumn("delivered", F.when(~F.col("conforms"), F.col("delivered")))
+    evidence = assessed.withColumn("delivered", F.when(~F.col("conforms"), F.col("delivered")))
     return split_table(warehouse, table, evidence, F.col("conforms"), ["delivered"])
 
 
-def judge_deliveries(records: DataFrame, spec: TableSpec) -> DataFrame:
+def assess_deliveries(records: DataFrame, spec: TableSpec) -> DataFrame:
     """For each ``source_file``, whether it would load under the strict and under the relaxed policy.
 
     ``bad_records`` have a value that does not convert, which rejects the file under both. ``null_records`` have
@@ -73,18 +71,18 @@ def judge_deliveries(records: DataFrame, spec: TableSpec) -> DataFrame:
 def load_deliveries(
     staging: StagingArea,
     records: DataFrame,
-    judged: DataFrame,
+    assessed: DataFrame,
     spec: TableSpec,
     policy: NullPolicy,
     run_ts: datetime,
     domain: str = DEFAULT_LAYOUT.domain,
 ) -> LoadReport:
-    """Append all records of the files that :func:`judge_deliveries` accepted under a policy, and audit every file."""
+    """Append the records of the files that :func:`assess_deliveries` accepts under a policy, and audit all files."""
     accepted = F.col(f"{policy.value}_status") == labels.SUCCESS
-    rows = lookup(records, judged.where(accepted).select("source_file"), ["source_file"], "left_semi")
+    rows = lookup(records, assessed.where(accepted).select("source_file"), ["source_file"], "left_semi")
     load_id = new_load_id()
     staging.tables[spec.name].write(load_id, conform.conform_text(rows, spec).select("typed.*", "source_file"))
 
     reason = F.format_string("%d record(s) with a bad value, %d lacking a required one", "bad_records", "null_records")
-    verdicts = judged.withColumns({"table_name": F.lit(spec.name), "error_message": F.when(~accepted, reason)})
+    verdicts = assessed.withColumns({"table_name": F.lit(spec.name), "error_message": F.when(~accepted, reason)})
     return staging.commit(load_id, verdicts, domain, run_ts)

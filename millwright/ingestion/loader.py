@@ -101,8 +101,8 @@ class Loader:
 
     def archive(self, staged: StagedLoad, report: LoadReport, run_ts: datetime) -> None:
         """Move loaded files out of the watched folder, those that an earlier run left behind included."""
-        accepted = report.audit.where(F.col("status") == labels.SUCCESS)
-        loaded = union_all([staged.manifest.where("loaded"), staged.manifest.join(accepted, "source_file", "left_semi")])
+        files, accepted = staged.manifest, report.audit.where(F.col("status") == labels.SUCCESS)
+        loaded = union_all([files.where("loaded"), files.join(accepted, "source_file", "left_semi")])
         if stayed := self.store.move(loaded.withColumn("target", self.layout.archive_name(F.col("path"), run_ts))):
             log.warning("%d loaded file(s) could not be archived; the next run will try again", stayed)
 

@@ -67,14 +67,15 @@ def json_records(pieces: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
     triaged = pieces.withColumn("layout", triage_verdict())
     content = _quote_numbers(F.col("content").cast("string"), text_keys)
     documents = F.when(in_lines, F.split(content, "\n")).when(in_array, F.array(content))
-    lines = triaged.select("name", "offset", "layout", "read_error", F.posexplode_outer(documents).alias("line", "text"))
+    about_piece = ["name", "offset", "layout", "read_error"]
+    lines = triaged.select(*about_piece, F.posexplode_outer(documents).alias("line", "text"))
 
     # A line is parsed as an array too: a blank line then has no element, and a sound one has exactly one.
     as_array = F.when(in_lines, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     parsed = _parse_array_of_objects(lines.withColumn("text", as_array))
-    malformed = (F.isnull("objects") | (in_lines & (F.size("objects") > 1))).alias("malformed")
+    malformed = F.isnull("objects") | (in_lines & (F.size("objects") > 1))
     elements = F.posexplode_outer("objects").alias("element", "record")
-    records = parsed.select(*lines.drop("text").columns, "objects", malformed).select("*", elements)
+    records = parsed.withColumn("malformed", malformed).select(*about_piece, "line", "malformed", elements)
 
     problem = F.coalesce(
         *(F.when(layout == verdict, reason) for verdict, reason in _REASONS.items()),

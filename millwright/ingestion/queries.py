@@ -130,9 +130,9 @@ def conform_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def nullability_relaxation(spark: SparkSession, data_dir: str, run_ts: datetime = AS_OF_TIME) -> DataFrame:
     """Compare the strict and the relaxed policy on each delivery of raw order records, and load under the relaxed."""
     records = read_table(spark, data_dir, RAW_ORDER_RECORDS)
-    judged = materialize(feed.judge_deliveries(records, ORDERS), "judged-deliveries")
+    assessed = materialize(feed.assess_deliveries(records, ORDERS), "assessed-deliveries")
     staging = StagingArea(Warehouse.sandbox(spark), [ORDERS])
-    report = feed.load_deliveries(staging, records, judged, ORDERS, NullPolicy.RELAXED, run_ts)
+    report = feed.load_deliveries(staging, records, assessed, ORDERS, NullPolicy.RELAXED, run_ts)
     if relaxed := report.tables[ORDERS.name].relaxed_columns:
         log.warning("the load put nulls into required columns of %s: %s", ORDERS.name, ", ".join(relaxed))
-    return judged
+    return assessed

@@ -12,7 +12,7 @@ from millwright.ingestion import parsing
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.staging import with_load_history
-from millwright.ingestion.validation import judge_records, tally_findings
+from millwright.ingestion.validation import check_records, tally_findings
 from millwright.operators.asof import asof_join
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.operators.union import union_all
@@ -90,7 +90,7 @@ def load_problems(
     """
     waiting = layout.waiting(objects)
     findings = union_all(
-        tally_findings(judge_records(parsing.as_pieces(waiting.where(F.col("table_name") == spec.name)), spec, policy))
+        tally_findings(check_records(parsing.as_pieces(waiting.where(F.col("table_name") == spec.name)), spec, policy))
         for spec in layout.tables
     )
     problems = findings.groupBy("name", layout.table_of(F.col("name")).alias("table_name"), "problem").agg(

@@ -1,7 +1,7 @@
 WITH
 -- include: ingestion/record_findings
 ,
-judged AS (
+assessed AS (
     SELECT record_id,
         coalesce(string_agg(field, ',' ORDER BY place) FILTER (arrived AND NOT converted), '') AS failed_columns,
         coalesce(string_agg(field, ',' ORDER BY place) FILTER (
@@ -12,4 +12,4 @@ judged AS (
 SELECT record_id, id, equipamento_id, tecnico_id, tipo_manutencao, prioridade, data_abertura, data_conclusao,
     horas_parada, custo_pecas, custo_mao_obra, descricao_servico, status, failed_columns, missing_columns,
     missing_columns = '' AND failed_columns IN ('', 'data_conclusao') AS conforms
-FROM typed_records JOIN judged USING (record_id)
+FROM typed_records JOIN assessed USING (record_id)

@@ -1,4 +1,4 @@
-"""Judging whole files: one bad record rejects its file, and no other."""
+"""Validating whole files: one bad record rejects its file, and no other."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def validate_files(
 
     The records are parsed once and stored. Only summaries are grouped by file, so a file of any size is fine.
     """
-    records = materialize(judge_records(pieces, spec, policy), f"parsed-{spec.name}")
+    records = materialize(check_records(pieces, spec, policy), f"parsed-{spec.name}")
     source_file = layout.source_file(F.col("name")).alias("source_file")
     first_problem = F.min_by(
         F.concat_ws(": ", place(), "problem"), F.when(F.isnotnull("problem"), F.struct("offset", "number", "problem"))
@@ -63,7 +63,7 @@ def accepted_records(objects: DataFrame, spec: TableSpec, layout: LandingLayout
     return validate_files(as_pieces(files), spec, layout=layout).rows
 
 
-def judge_records(pieces: DataFrame, spec: TableSpec, policy: NullPolicy = NullPolicy.STRICT) -> DataFrame:
+def check_records(pieces: DataFrame, spec: TableSpec, policy: NullPolicy = NullPolicy.STRICT) -> DataFrame:
     """The rows of :func:`json_records`, each with its ``typed`` values and the ``problem`` that rejects it, if any.
 
     ``nulled`` names a record's required columns without a value, and is null in rows that stand for no record.
@@ -80,7 +80,7 @@ def judge_records(pieces: DataFrame, spec: TableSpec, policy: NullPolicy = NullP
 
 
 def tally_findings(records: DataFrame) -> DataFrame:
-    """Reduce :func:`judge_records` to the different findings of each piece, each at the first ``number`` that has it."""
+    """Reduce :func:`check_records` to each piece's different findings, with the first ``number`` that has each."""
     return records.groupBy("name", "layout", "offset", "nulled", "problem").agg(
         F.count("nulled").alias("records"), F.count("problem").alias("occurrences"), F.min("number").alias("number")
     )

@@ -58,7 +58,7 @@ def crossed_effects(
     state = materialize(equations.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), "effects")
     previous_size = float("inf")
     for _ in range(MAX_ITERATIONS):
-        size, error = state.agg(F.sum(residual * residual / diagonal), F.max(F.abs(residual) / F.col("row_sum"))).first()
+        size, error = state.agg(F.sum(residual**2 / diagonal), F.max(F.abs(residual) / F.col("row_sum"))).first()
         if error is None or error <= tolerance:
             return state.select(factor, "rows", "effect")
         turned = state.withColumn("direction", residual / diagonal + F.col("direction") * (size / previous_size))

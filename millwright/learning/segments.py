@@ -19,7 +19,7 @@ FEATURES = ("log_orders", "failure_share", "log_downtime", "log_cost")
 
 
 def asset_profiles(orders: DataFrame) -> DataFrame:
-    """Each asset's workload, failure share, downtime and cost. Logarithms keep a catch-all asset from standing alone."""
+    """Each asset's workload, failure share, downtime and cost. Logarithms rein in a catch-all asset."""
 
     def log_total(amount: Column) -> Column:
         return F.log1p(F.when(F.sum(amount).between(0, 1e308), F.sum(amount)).otherwise(0.0))
@@ -35,7 +35,7 @@ def asset_profiles(orders: DataFrame) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, count: int = 4, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """Add a ``segment`` from 0 to ``count - 1``. K-means can settle in a poor optimum, so the best of several is kept."""
+    """Add a ``segment`` from 0 to ``count - 1``. K-means can settle badly, so the best of several runs is kept."""
     profiles = materialize(profiles, "asset-profiles")
     moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
     standardized = [(F.col(name) - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread]

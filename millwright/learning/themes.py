@@ -25,8 +25,8 @@ def downtime_by_theme(orders: DataFrame, equipment: DataFrame, min_mentions: int
     """One row for each kind of equipment and theme, with its failures, assets and downtime.
 
     ``lift`` says how many times more often the kind's failures mention the theme than failures in general, and
-    ``worst_order_id`` points to the example with the longest downtime. Failures that have no description, or no
-    phrase that ``min_mentions`` failures of their kind share, have a null theme.
+    ``worst_order_id`` points to the example with the longest downtime. Failures that have no description, or whose
+    strongest phrase is not that of ``min_mentions`` failures of their kind, have a null theme.
     """
     kept = current_orders(orders, "id", "equipamento_id", "tipo_manutencao", "horas_parada", "descricao_servico")
     found = phrases(F.col("descricao_servico"), StopWordsRemover.loadDefaultStopWords("portuguese"))
@@ -39,8 +39,11 @@ def downtime_by_theme(orders: DataFrame, equipment: DataFrame, min_mentions: int
     mentions = failures.withColumn("phrase", F.explode_outer("phrases")).drop("phrases")
     scored = lookup(mentions, _recurring_phrases(failures, min_mentions), [KIND, "phrase"], match_nulls=True)
     strongest_first = [F.desc_nulls_last("strength"), F.desc("mentions"), F.length("phrase").desc(), F.col("phrase")]
-    theme = F.when(F.isnotnull("strength"), F.col("phrase")).alias("theme")
-    themes = first_rows(scored, ["id"], strongest_first, 1).groupBy(KIND, theme, "lift").agg(
+    strongest = first_rows(scored, ["id"], strongest_first, 1)
+    filed = with_group_totals(strongest, [KIND, "phrase"], filed=F.count("strength"))
+    recurs = F.col("filed") >= min_mentions
+    theme = [F.when(recurs, F.col("phrase")).alias("theme"), F.when(recurs, F.col("lift")).alias("lift")]
+    themes = filed.groupBy(KIND, *theme).agg(
         F.count("*").alias("total_os"),
         F.count_distinct("equipamento_id").alias("equipment"),
         F.sum("horas_parada").alias("horas_parada_total"),

@@ -5,7 +5,7 @@ used AS (
     SELECT *, make_timestamp(epoch_us(received_ts))::DATE AS received_on
     FROM typed_records WHERE id IS NOT NULL AND data_abertura IS NOT NULL
 ),
-judged AS (
+assessed AS (
     SELECT data_abertura, date_trunc('month', received_on)::DATE AS received_month,
         received_on - greatest(data_abertura, data_conclusao) AS delay,
         EXISTS (
@@ -20,4 +20,4 @@ judged AS (
 )
 SELECT received_month, count(*) AS records, avg(delay) AS mean_delay_days, max(delay)::INTEGER AS max_delay_days,
     count(*) FILTER (data_abertura < received_month) AS restating, count(*) FILTER (stale) AS outdated
-FROM judged GROUP BY received_month
+FROM assessed GROUP BY received_month

@@ -3,7 +3,7 @@ WITH
 ,
 -- include: plans/model_sizes
 ,
-judged AS (
+assessed AS (
     SELECT *,
         CASE WHEN model = 'int_tipo_manutencao'
             THEN (SELECT count(*) FROM check_failures WHERE failures > 0 AND table_name = 'tipo_manutencao')
@@ -20,4 +20,4 @@ SELECT model, layer,
     on_sources AS failed_source_checks,
     CASE WHEN on_sources = 0 THEN row_count END AS row_count,
     CASE WHEN on_sources = 0 AND layer = 'marts' THEN on_mart END AS failed_mart_checks
-FROM judged
+FROM assessed

@@ -52,7 +52,8 @@ def _cells_by_type(spec: TableSpec, rows: DataFrame) -> Iterable[DataFrame]:
         value = F.col(column.name).cast("string") if slot == "other" else F.col(column.name)
         columns_in_slot.setdefault(slot, []).append(value)
     for slot, columns in columns_in_slot.items():
-        yield rows.select(F.lit(spec.name).alias("table_name"), *columns).unpivot("table_name", None, "column_name", slot)
+        named = rows.select(F.lit(spec.name).alias("table_name"), *columns)
+        yield named.unpivot("table_name", None, "column_name", slot)
 
 
 def repeated_keys(specs: Iterable[TableSpec], tables: Tables) -> DataFrame:

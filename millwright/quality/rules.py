@@ -90,8 +90,8 @@ def unexpected_labels(specs: Iterable[TableSpec], tables: Tables) -> DataFrame:
     """Each value outside its column's declared choices, unchanged, with the number of rows that hold it."""
     found = []
     for spec in specs:
-        strays = [F.when(~F.col(c.name).isin(*c.choices), F.col(c.name)).alias(c.name) for c in spec.columns if c.choices]
-        if strays:
+        if categories := [column for column in spec.columns if column.choices]:
+            strays = (F.when(~F.col(c.name).isin(*c.choices), F.col(c.name)).alias(c.name) for c in categories)
             cells = tables[spec.name].select(F.lit(spec.name).alias("table_name"), *strays)
             found.append(cells.unpivot("table_name", None, "column_name", "bad_value").dropna())
     return union_all(found).groupBy("table_name", "column_name", "bad_value").agg(F.count("*").alias("occurrences"))

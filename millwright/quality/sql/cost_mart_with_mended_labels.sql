@@ -12,5 +12,6 @@ SELECT coalesce(s.declared_value, setor) AS setor,
     avg(custo_pecas + custo_mao_obra) AS custo_medio_por_os
 FROM enriched
 LEFT JOIN spellings s ON s.column_name = 'setor' AND s.loose = lower(strip_accents(trim(setor, ' ')))
-LEFT JOIN spellings t ON t.column_name = 'tipo_manutencao' AND t.loose = lower(strip_accents(trim(tipo_manutencao, ' ')))
+LEFT JOIN spellings t
+    ON t.column_name = 'tipo_manutencao' AND t.loose = lower(strip_accents(trim(tipo_manutencao, ' ')))
 GROUP BY 1, 2, 3

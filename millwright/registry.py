@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("ingestion", "models", "plans", "quality", "analytics", "incremental", "monitoring", "streaming", "learning")
+PACKAGES = (
+    "ingestion",
+    "models",
+    "plans",
+    "quality",
+    "analytics",
+    "incremental",
+    "monitoring",
+    "streaming",
+    "learning",
+)
 
 # A line such as "-- include: models/current_records" stands for that package's SQL file of that name.
 _INCLUDE = re.compile(r"^-- include: (\w+)/(\w+)$", re.MULTILINE)

@@ -1,10 +1,12 @@
-"""The Spark session that the command line uses, and a helper for running independent jobs together."""
+"""The Spark session that the command line uses, and helpers for working within any session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_overriding = RLock()
+
 
 def build_session(app_name: str = "millwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library gives the same results in any session."""
@@ -39,6 +43,23 @@ def build_session(app_name: str = "millwright", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block. Blocks of different threads take turns."""
+    with _overriding:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` on a handful of items at once, so that small tables don't leave the cluster idle.
 

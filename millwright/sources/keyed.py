@@ -83,19 +83,32 @@ class KeyedTable:
         """The table now, or as it was before a batch. Only the recent changes are shuffled to resolve it."""
         if before is not None:
             self._require_history(before)
+        base, recent = self._layers(before)
+        if not recent:
+            return self._present(self._read(base))
+        changes = self._read(recent)
+        untouched = lookup(self._read(base), changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        return self._present(union_all([untouched, self._last_change_of_each_key(changes)]))
+
+    def rows_with_keys_of(self, batch: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in a batch. Only those are resolved, and not the whole table."""
+        base, recent = self._layers()
+        wanted = batch.select(*self.keys).distinct()
+        found = lookup(self._read(base + recent), wanted, self.keys, "left_semi", match_nulls=True)
+        return self._present(self._last_change_of_each_key(found) if recent else found)
+
+    def _layers(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        """The location of the latest snapshot, if anything is stored, and those of the batches after it."""
         changes = self._written(_CHANGES, before)
         # The first batch found nothing to replace, so it serves as the first snapshot.
         bases = self._written(_SNAPSHOTS, before) or dict(list(changes.items())[:1])
-        base = self._read(list(bases.values())[-1:])
-        if recent := [location for batch_id, location in changes.items() if batch_id > max(bases)]:
-            changed = self._read(recent)
-            untouched = lookup(base, changed.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-            base = union_all([untouched, first_rows(changed, self.keys, [F.desc(BATCH_ID), F.desc(SIGN)], 1)])
-        return base.where(F.col(SIGN) > 0).select(*self.schema.names)
+        return list(bases.values())[-1:], [location for batch_id, location in changes.items() if batch_id > max(bases)]
 
-    def rows_with_keys_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in a batch."""
-        return lookup(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi", match_nulls=True)
+    def _last_change_of_each_key(self, changes: DataFrame) -> DataFrame:
+        return first_rows(changes, self.keys, [F.desc(BATCH_ID), F.desc(SIGN)], 1)
+
+    def _present(self, last_changes: DataFrame) -> DataFrame:
+        return last_changes.where(F.col(SIGN) > 0).select(*self.schema.names)
 
     def _require_history(self, batch_id: int) -> None:
         if sum(snapshot >= batch_id for snapshot in self._written(_SNAPSHOTS)) > 1:

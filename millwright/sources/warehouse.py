@@ -93,9 +93,10 @@ class Warehouse:
     def new_version(self, layer: str | None, table: str) -> Iterator[str]:
         """A location to write and register a table at. If that succeeds, this job's own old versions are removed."""
         folder = self.folder(layer, table)
-        yield self._own_versions.new(f"{folder}/{_timestamp()}")
-        superseded = folders.finished_writes(self.spark, folder)[:-VERSIONS_KEPT]
-        self._own_versions.discard(f"{folder}/{version}" for version in superseded)
+        location = self._own_versions.new(f"{folder}/{_timestamp()}")
+        yield location
+        versions = (f"{folder}/{name}" for name in folders.finished_writes(self.spark, folder))
+        self._own_versions.discard([version for version in versions if version <= location][:-VERSIONS_KEPT])
 
     def register(self, layer: str | None, table: str, schema: T.StructType, description: str, location: str) -> None:
         """Point a table at written data. Unless its columns or descriptions change, this is one atomic step.

@@ -24,7 +24,9 @@ def _distinct(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
 class LoadErrorRates:
     """The share of failing loads of each table, over a window that slides along the audit log."""
 
-    SCHEMA = "table_name string, window_start timestamp, attempts long, errors long, error_rate double, rows_ingested long"
+    SCHEMA = (
+        "table_name string, window_start timestamp, attempts long, errors long, error_rate double, rows_ingested long"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes"):
         self.folder = folder
@@ -54,6 +56,7 @@ class ArrivalAttempts:
     """
 
     SCHEMA = "event_id long, name string, ts timestamp, run_ts timestamp, status string"
+    KEYS = ("event_id", "name", "ts", "run_ts", "status")
 
     def __init__(
         self,
@@ -65,7 +68,7 @@ class ArrivalAttempts:
         self.folder = folder
         self.deadline_seconds = deadline_seconds
         self.layout = layout
-        self.table = KeyedTable(spark, f"{folder}/arrivals", self.SCHEMA, ["event_id", "name", "ts", "run_ts", "status"])
+        self.table = KeyedTable(spark, f"{folder}/arrivals", self.SCHEMA, self.KEYS)
 
     def writer(self, notifications: DataFrame, log: DataFrame, lateness: str | None = None) -> DataStreamWriter:
         name, deadline = F.col("name"), self.deadline_seconds

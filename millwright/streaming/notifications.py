@@ -102,6 +102,8 @@ class UploadBursts:
         return self.table.read()
 
     def _apply(self, batch_id: int, batch: DataFrame) -> None:
+        if self.table.has_batch(batch_id):
+            return
         gap = self.coalescing.seconds
         moments = batch.withColumns({"burst_start": F.col("ts"), "burst_end": F.col("ts"), "notifications": F.lit(1)})
         spans = materialize(_merge_spans(moments, window_number("ts", gap)), "spans")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millwright.operators.batches import batch_number
+from millwright.session import overridden
 from millwright.sources import folders
 from millwright.sources.scratch import new_folder
 
 BATCHES = 3
+ROWS_PER_PARTITION = 2_000_000
 
 
 def drain(writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process everything that has arrived, and stop it."""
-    query = writer.trigger(availableNow=True).start()
+    _await(writer.trigger(availableNow=True).start())
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -28,11 +34,16 @@ def replay(writer: Callable[..., DataStreamWriter], tables: Sequence[DataFrame],
 
     A copy of each table is divided into batches, which are released into the stream's folder one after another. The
     job is stopped after each, so every batch but the first is processed by a job resumed from its checkpoint.
+
+    Adaptive execution cannot resize the partitions of a stream's state, so their number follows the history's size.
     """
     spark = tables[0].sparkSession
+    rows = sum(table.count() for table in tables)
+    partitions = max(math.ceil(rows / ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
     feeds = {new_folder(spark, "replay"): table for table in tables}
     for feed, table in feeds.items():
-        table.withColumn("batch", batch_number(batches, *table.columns)).write.parquet(f"{feed}/held", partitionBy="batch")
+        numbered = table.withColumn("batch", batch_number(batches, *table.columns))
+        numbered.write.parquet(f"{feed}/held", partitionBy="batch")
         folders.create(spark, f"{feed}/released")
     for batch in range(batches):
         for feed in feeds:
@@ -41,4 +52,7 @@ def replay(writer: Callable[..., DataStreamWriter], tables: Sequence[DataFrame],
             spark.readStream.schema(table.schema).parquet(f"{feed}/released", recursiveFileLookup=True)
             for feed, table in feeds.items()
         )
-        drain(writer(*streams))
+        resumed = writer(*streams).trigger(availableNow=True)
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            query = resumed.start()
+        _await(query)

@@ -157,7 +157,10 @@ def tables(seed: int) -> dict[TableSpec, list[dict]]:
         EQUIPMENT: maker.with_copies([maker.asset() for _ in range(50)]),
         TECHNICIANS: maker.with_copies([maker.technician() for _ in range(40)]),
         MAINTENANCE_TYPES: maker.with_copies(
-            [{"id_tipo": code, "tipo_manutencao": maker.label(labels.MAINTENANCE_TYPES)} for code in ["a", "a", "", None]]
+            [
+                {"id_tipo": code, "tipo_manutencao": maker.label(labels.MAINTENANCE_TYPES)}
+                for code in ["a", "a", "", None]
+            ]
         ),
         LANDING_FILES: files,
         RAW_ORDER_RECORDS: [maker.raw_record(number) for number in [*range(1, 400), *EXTREME_IDS]],
@@ -186,9 +189,11 @@ class _Maker(random.Random):
         return self.mostly(self.randint(1, 9_000) / 100, None, None, 0.0, -12.5, 0.004, 1.005, 2.675, 1e9 + 0.01, 3e14)
 
     def moment(self) -> datetime:
-        base = self.mostly(NOON, NOON.replace(hour=23, minute=50), NOON.replace(2023), datetime.fromtimestamp(-90, timezone.utc))
+        before_epoch = datetime.fromtimestamp(-90, timezone.utc)
+        base = self.mostly(NOON, NOON.replace(hour=23, minute=50), NOON.replace(2023), before_epoch)
         step = self.choice([15, 15, 900, 86_400])
-        return base + timedelta(seconds=step * self.randint(-12, 12), microseconds=self.mostly(0, 1, -1, 500_000, share=0.4))
+        seconds = step * self.randint(-12, 12)
+        return base + timedelta(seconds=seconds, microseconds=self.mostly(0, 1, -1, 500_000, share=0.4))
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 5 + 1)
@@ -208,7 +213,8 @@ class _Maker(random.Random):
             "custo_pecas": self.amount(),
             "custo_mao_obra": self.amount(),
             "descricao_servico": self.choice(
-                [None, "", "  ", "\t", "42", "Troca de ÓLEO", " troca\tde \r\nóleo ", "troca de oleo", 'selo "b"\\ 🔧' * 300]
+                [None, "", "  ", "\t", "42", "Troca de ÓLEO", " troca\tde \r\nóleo ", "troca de oleo"]
+                + ['selo "b"\\ 🔧' * 300]
             ),
             "status": self.mostly(labels.FINISHED, self.label(labels.STATUSES), share=0.6),
         }
@@ -244,16 +250,19 @@ class _Maker(random.Random):
     def raw_record(self, number: int) -> dict:
         def integer() -> str | None:
             value = self.key(40)
-            odd = [f" {value} ", f"{value}.0", f"+00{value}", f"{value}.00", f"{value}\n", "9" * 19, "1e3", "", "٣", None]
+            odd = [f" {value} ", f"{value}.0", f"+00{value}", f"{value}.00", f"{value}\n", "9" * 19, "1e3"]
+            odd += ["", "٣", None]
             return self.mostly(str(value), *odd)
 
         def amount() -> str | None:
-            return self.mostly("12.5", " -.5 ", "5.", "+1E-2", "1,5", "4d", "NaN", "Infinity", "1e999", "0x1", "\t1", ".", None)
+            odd = [" -.5 ", "5.", "+1E-2", "1,5", "4d", "NaN", "Infinity", "1e999", "0x1", "\t1", ".", None]
+            return self.mostly("12.5", *odd)
 
         def day() -> str | None:
             usual = f"2025-0{self.randint(5, 7)}-01"
-            odd = [f" {usual}T23:00-03:00", f"{usual} x\ny", f"{usual}\n", f"{usual}x", "2025/06/02", "20250603", "06/04/2025"]
-            return self.mostly(usual, *odd, "13/04/2025", "2025-6-1", "2025-06", "2025-02-30", "0000-01-01", "", None, share=0.3)
+            odd = [f" {usual}T23:00-03:00", f"{usual} x\ny", f"{usual}\n", f"{usual}x", "2025/06/02", "20250603"]
+            odd += ["06/04/2025", "13/04/2025", "2025-6-1", "2025-06", "2025-02-30", "0000-01-01", "", None]
+            return self.mostly(usual, *odd, share=0.3)
 
         return {
             **self.order(),
@@ -290,7 +299,9 @@ class _Maker(random.Random):
             f"/{RAW}ordens_servico/a.json": SOUND,
             "": SOUND,
         }
-        return [{"name": name, "updated_ts": self.moment(), "content": as_bytes(text)} for name, text in contents.items()]
+        return [
+            {"name": name, "updated_ts": self.moment(), "content": as_bytes(text)} for name, text in contents.items()
+        ]
 
     def file_name(self, names: list[str]) -> str:
         return self.mostly(self.choice(names), names[0], share=1 / 3)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -101,22 +100,6 @@ def _same_value(got, wanted) -> bool:
     return got == wanted and type(got) is type(wanted)
 
 
-@contextmanager
-def settings(spark: SparkSession, options: Mapping[str, object]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan with which a result was finally computed."""
     result.collect()

@@ -96,7 +96,8 @@ def test_violating_rows_of_failed_checks_are_stored(spark, awkward_dir):
     failed = data_tests_report(spark, awkward_dir).where("NOT passed")
     stored = spark.table("quality.test_violations")
     assert tuples_of(stored.groupBy(*check).count()) == tuples_of(failed, *check, "failures")
-    assert json.loads(stored.where("table_name = 'ordens_servico' AND column_name = 'id'").first().violation)["id"] is None
+    order_without_id = stored.where("table_name = 'ordens_servico' AND column_name = 'id'").first()
+    assert json.loads(order_without_id.violation)["id"] is None
 
 
 def test_downtime_mart_is_delivered_worst_first(spark, awkward_dir):

@@ -18,7 +18,8 @@ def test_distinct_assets_and_technicians(spark, data_dir):
         data_dir,
         """SELECT grain, setor, date_trunc(grain, data_abertura)::DATE,
             count(*), count(DISTINCT equipamento_id), count(DISTINCT tecnico_id)
-        FROM (SELECT *, unnest(['month', 'year']) AS grain FROM enriched) WHERE data_abertura IS NOT NULL GROUP BY ALL""",
+        FROM (SELECT *, unnest(['month', 'year']) AS grain FROM enriched)
+        WHERE data_abertura IS NOT NULL GROUP BY ALL""",
     )
     exact = {row[:3]: row[3:] for row in (tuple(row.values()) for row in counted.to_pylist())}
     estimated = tuples_of(approx_assets_served(spark, data_dir))
@@ -65,6 +66,7 @@ def test_dominant_keys(spark, data_dir):
 def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark):
     # Values 0 to 39 hold from almost none to 0.17 percent of the rows each, and nearly all other rows are unique.
     planted = (F.col("id") % 600 < 40) & (F.pmod(F.hash("id"), 40) <= F.col("id") % 600)
-    rows = spark.range(600_000, numPartitions=6).select(F.when(planted, F.col("id") % 600).otherwise(F.col("id")).alias("k"))
+    key = F.when(planted, F.col("id") % 600).otherwise(F.col("id"))
+    rows = spark.range(600_000, numPartitions=6).select(key.alias("k"))
     reported = tuples_of(frequent_values(rows, ["k"], 0.001).drop("column_name"))
     assert_dominant_values(reported, rows.toArrow()["k"].to_pylist())

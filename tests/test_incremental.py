@@ -20,7 +20,8 @@ JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
 
 def order(key, opened, cost=1.0, **others):
-    return {"id": key, "equipamento_id": 1, "data_abertura": opened, "custo_pecas": cost, "custo_mao_obra": 0.0} | others
+    costs = {"custo_pecas": cost, "custo_mao_obra": 0.0}
+    return {"id": key, "equipamento_id": 1, "data_abertura": opened, **costs, **others}
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 20])

@@ -107,7 +107,8 @@ def test_restatements_are_the_difference_of_two_full_builds(spark, data_dir, tmp
 
 
 def test_the_dry_run_finds_problems_in_exactly_the_rejected_files(spark, data_dir):
-    rejected = {(file["name"], spec.name) for spec, file in waiting_files(data_dir) if brute_force.load(file, spec) is None}
+    waiting = waiting_files(data_dir)
+    rejected = {(file["name"], spec.name) for spec, file in waiting if brute_force.load(file, spec) is None}
     assert set(tuples_of(queries.rejected_file_problems(spark, data_dir), "name", "table_name")) == rejected
 
 
@@ -177,7 +178,7 @@ def test_archive_is_reconciled_with_the_load_before_its_stamp(spark, data_dir):
         loads = [e for e in log if e["source_file"] == source and e["run_ts"].replace(microsecond=0) <= stamp]
         loads.sort(key=lambda e: (e["run_ts"], e["rows_ingested"] is not None, e["rows_ingested"] or 0))
         logged = loads[-1]["rows_ingested"] if loads else None
-        findings = {"unreadable": records is None, "unlogged": logged is None, "mismatch": records != logged, "ok": True}
+        findings = {"unreadable": records is None, "unlogged": logged is None, "mismatch": records != logged}
         expected.append(
             {
                 "name": file["name"],
@@ -185,7 +186,7 @@ def test_archive_is_reconciled_with_the_load_before_its_stamp(spark, data_dir):
                 "archived_ts": stamp,
                 "records": records,
                 "logged_rows": logged,
-                "verdict": next(verdict for verdict, applies in findings.items() if applies),
+                "verdict": next((verdict for verdict, applies in findings.items() if applies), "ok"),
             }
         )
     assert_same_rows(queries.reconcile_archive_with_audit(spark, data_dir), expected)

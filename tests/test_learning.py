@@ -74,7 +74,8 @@ def test_weibull_fit_maximises_the_likelihood(spark, data_dir):
             WHERE tipo_manutencao = 'Corretiva' AND equipamento_id IS NOT NULL AND data_abertura < '2026-01-01'
         ))""",
     ).to_pylist()
-    ended = {kind: [s["days"] for s in spells if s["kind"] == kind and s["failed"]] for kind in {s["kind"] for s in spells}}
+    kinds = {spell["kind"] for spell in spells}
+    ended = {kind: [s["days"] for s in spells if s["kind"] == kind and s["failed"]] for kind in kinds}
     fits = {row["nome_equipamento"]: row for row in rows_of(queries.weibull_failure_fit(spark, data_dir))}
     assert set(fits) == {kind for kind, days in ended.items() if len(days) >= 30 and len(set(days)) > 1}
 
@@ -177,7 +178,8 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, tmp_path):
         if order["data_abertura"] and order["data_abertura"] >= date(2025, 10, 1):
             order.update({name: order[name] and order[name] * 7 for name in ("horas_parada", "custo_pecas")})
     changed_dir = write_data_dir(tmp_path, tables)
-    for query, actual in ((queries.predict_downtime_hours, "horas_parada"), (queries.forecast_sector_cost, "custo_total")):
+    actuals = {queries.predict_downtime_hours: "horas_parada", queries.forecast_sector_cost: "custo_total"}
+    for query, actual in actuals.items():
         assert_same_rows(query(spark, changed_dir).drop(actual), query(spark, data_dir).drop(actual))
 
 
@@ -234,7 +236,8 @@ def test_forecast_recovers_a_planted_curve_despite_a_mistyped_month(spark):
         return 1_000 * days * math.exp(0.08 * step / 12 + 0.2 * math.cos(step * math.pi / 6))
 
     cut_off = date(2025, 10, 1)
-    rows = [("a", shift_month(cut_off, step), planted(step) * (90 if step == -20 else 1), 0.0) for step in range(-24, 3)]
+    spent = {step: planted(step) for step in range(-24, 3)} | {-20: planted(-20) * 90}
+    rows = [("a", shift_month(cut_off, step), cost, 0.0) for step, cost in spent.items()]
     costs = spark.createDataFrame(rows, "setor string, ano_mes date, custo_total double, variance double")
     result = forecast_against_actuals(fit(costs, cut_off), costs).toPandas()
     assert list(result.forecast) == pytest.approx(list(result.custo_total), rel=0.005)
@@ -246,15 +249,14 @@ def test_themes_find_planted_phrases_and_pass_over_boilerplate(spark):
         2: ["Chamado aberto. " + "ok; " * 3_000 + "selo mecânico", None],
     }
     orders = [
-        {"equipamento_id": asset, "tipo_manutencao": labels.CORRECTIVE, "horas_parada": hours, "descricao_servico": text}
+        dict(equipamento_id=asset, tipo_manutencao=labels.CORRECTIVE, horas_parada=hours, descricao_servico=text)
         for asset, pair in texts.items()
         for hours, text in zip((3.0, 1.0), pair, strict=True)
         for _ in range(4)
     ]
     equipment = [{"id": 1, "nome_equipamento": "Caldeira"}, {"id": 2, "nome_equipamento": "Chillers"}]
-    themes = downtime_by_theme(
-        frame(spark, ORDERS, [order | {"id": key} for key, order in enumerate(orders)]), frame(spark, EQUIPMENT, equipment)
-    )
+    numbered = [order | {"id": key} for key, order in enumerate(orders)]
+    themes = downtime_by_theme(frame(spark, ORDERS, numbered), frame(spark, EQUIPMENT, equipment))
     assert tuples_of(themes, "nome_equipamento", "theme", "total_os", "downtime_share") == [
         ("Caldeira", "trinca no refratário", 4, 0.25),
         ("Caldeira", "válvula de alívio", 4, 0.75),

@@ -1,4 +1,7 @@
-"""The load job on real folders: isolation of bad files, archiving, retries, crashes and large files."""
+"""The load job on real folders: isolation of bad files, archiving, retries, crashes and large files.
+
+The broken file contents are made up for the tests.
+"""
 
 import json
 import os

@@ -17,14 +17,16 @@ from millwright.operators.lookup import lookup
 from millwright.operators.quantiles import interpolated, nearest_rank, value_positions
 from millwright.operators.running import Ordering, last_before, max_before, total_before
 from millwright.schema.tables import EQUIPMENT, ORDERS, TECHNICIANS
+from millwright.session import overridden
 from millwright.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, executed_plan, settings, tuples_of
+from tests.support import assert_same_rows, executed_plan, tuples_of
 
 
 @pytest.fixture
 def many_slices(spark):
     """Keep Spark from merging the small partitions of a test into one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 13}):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 13}
+    with overridden(spark, unmerged):
         yield
 
 
@@ -39,7 +41,8 @@ def hot_key(chance):
 
 def test_ties_go_to_the_smallest_other_columns_with_nulls_last(spark):
     rows = [(1, 5, None, "a"), (1, 5, "z", None), (1, 5, "z", "é"), (1, 5, "z", "z"), (1, None, "a", "a")]
-    versions = spark.createDataFrame([*rows, (None, 1, "x", "x"), (None, 2, "y", "y")], "k int, day int, a string, b string")
+    rows += [(None, 1, "x", "x"), (None, 2, "y", "y")]
+    versions = spark.createDataFrame(rows, "k int, day int, a string, b string")
     assert tuples_of(keep_latest(versions, ["k"], ["day"])) == [(None, 2, "y", "y"), (1, 5, "z", "z")]
 
 
@@ -75,7 +78,7 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
-    with settings(spark, scaled_down):
+    with overridden(spark, scaled_down):
         assert "skew=true" in executed_plan(lookup(facts, table, ["k"]).groupBy("k").agg(F.max("payload"), F.max("id")))
 
 
@@ -122,7 +125,8 @@ def test_asof_join_finds_the_nearest_event(spark, many_slices, chance, forward):
         later, earlier = [held for held in days if held >= asked], [held for held in days if held <= asked]
         expected.append((number, min(later, default=None) if forward else max(earlier, default=None)))
 
-    left, right = spark.createDataFrame(rows, "n int, k int, asked date"), spark.createDataFrame(events, "k int, held date")
+    left = spark.createDataFrame(rows, "n int, k int, asked date")
+    right = spark.createDataFrame(events, "k int, held date")
     assert tuples_of(asof_join(left, right, ["k"], "asked", "held", forward), "n", "held") == expected
 
 
@@ -150,6 +154,7 @@ def test_exact_quantiles(spark, many_slices, chance):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chance):
     chain = chance.sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (-1, -2), (-2, -3), (-3, -1), (7_000, 7_000)]
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600))]
+    links += [(-1, -2), (-2, -3), (-3, -1), (7_000, 7_000)]
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500) | {-1: -3, -2: -3}
     assert tuples_of(component_roots(spark.createDataFrame(links, "a long, b long"))) == sorted(expected.items())

@@ -1,4 +1,7 @@
-"""The streaming jobs batch by batch: boundaries, late rows, watermarks and repeated batches."""
+"""The streaming jobs batch by batch: boundaries, late rows, watermarks and repeated batches.
+
+The broken file contents and the crashes are made up for the tests.
+"""
 
 from datetime import datetime, timezone
 from pathlib import Path
