@@ -1,4 +1,4 @@
-"""The command line: load files, build the models, do both once or on every arrival, or run a named query."""
+"""The command line: load files, build the models, do both once or on every arrival, or ask a question."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.loader import Loader
 from millwright.ingestion.staging import StagingArea
+from millwright.models.catalog import MODELS
 from millwright.plans.build import build_from_passing_rows, build_models
 from millwright.plans.refresh import refresh
 from millwright.registry import all_queries
@@ -49,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = argparse.ArgumentParser(add_help=False, parents=[loading])
     refreshing.add_argument("--keep-going", action="store_true", help="build despite bad files and failed checks")
 
+    asking = argparse.ArgumentParser(add_help=False)
+    asking.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
+
     parser = argparse.ArgumentParser(prog="millwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -68,10 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, refreshing).add_argument(
         "--seconds", type=int, default=DEFAULT_COALESCING.seconds, help="arrivals within this time share one refresh"
     )
-    query = command(_query)
+    query = command(_query, asking)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet for each input table")
-    query.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
+    command(_sql, storing, asking).add_argument("statement")
     command(_list)
     return parser
 
@@ -124,7 +128,19 @@ def _watch(options: argparse.Namespace) -> bool:
 
 def _query(options: argparse.Namespace) -> bool:
     """Run a named query on a data folder."""
-    result = all_queries()[options.name](_session(), options.data)
+    return _deliver(all_queries()[options.name](_session(), options.data), options)
+
+
+def _sql(options: argparse.Namespace) -> bool:
+    """Run Spark SQL on the staging tables, the audit log and the models."""
+    warehouse = _warehouse(options)
+    StagingArea(warehouse)
+    for model in MODELS.values():
+        warehouse.reopen(model.layer, model.name, model.table_description)
+    return _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> bool:
     if options.output:
         result.write.parquet(options.output)
     else:

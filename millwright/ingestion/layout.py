@@ -28,6 +28,10 @@ class LandingLayout:
     store_uri: str = "store://landing/"
     tables: tuple[TableSpec, ...] = STAGING_TABLES
 
+    def __post_init__(self) -> None:
+        if f"{self.archive}{self.domain}/".startswith(self.watched_prefix):
+            raise ValueError(f"files archived under {self.archive} would be loaded again from {self.watched_prefix}")
+
     @property
     def watched_prefix(self) -> str:
         """Only uploads under this prefix start a refresh, so archiving a file cannot start another."""

@@ -128,12 +128,14 @@ class StagingArea:
 def with_load_history(files: DataFrame, log: DataFrame) -> DataFrame:
     """Add what the audit log knows about each file, given its ``source_file`` and ``updated_ts``.
 
-    A file is ``loaded`` if a successful attempt was made on this upload or a later one, so a new upload under an
-    old name loads again and only has ``name_loaded_before`` set. ``failed_attempts`` counts this upload's failures.
-    An attempt that does not say which upload it was made on covers those up to its run.
+    A file is ``loaded`` if a successful attempt was made on this very upload. Another upload under the same name
+    loads again, even if it was copied in with an older time, and only has ``name_loaded_before`` set.
+    ``failed_attempts`` counts this upload's failures. An attempt that does not say which upload it was made on
+    covers those up to its run.
     """
-    covers = F.coalesce("uploaded_ts", "run_ts") if "uploaded_ts" in log.columns else F.col("run_ts")
-    this_upload, succeeded = covers >= F.col("updated_ts"), F.col("status") == labels.SUCCESS
+    this_upload, succeeded = F.col("run_ts") >= F.col("updated_ts"), F.col("status") == labels.SUCCESS
+    if "uploaded_ts" in log.columns:
+        this_upload = F.coalesce(F.col("uploaded_ts") == F.col("updated_ts"), this_upload)
     attempts = lookup(log, files.select("source_file", "updated_ts"), ["source_file"], "inner").distinct()
     history = attempts.groupBy("source_file").agg(
         F.bool_or(succeeded & this_upload).alias("loaded"),

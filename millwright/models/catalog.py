@@ -62,10 +62,14 @@ class Model:
         return self.transform(*(tables[name] for name in self.inputs))
 
     def publish(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the model's table, described and with its lineage, and return what is stored."""
-        description = f"{self.description} Made from {', '.join(self.inputs)}."
+        """Replace the model's described table, and return what is stored."""
         columns = {**COLUMN_DESCRIPTIONS, **self.column_descriptions}
-        return warehouse.replace(self.layer, self.name, rows, description, columns)
+        return warehouse.replace(self.layer, self.name, rows, self.table_description, columns)
+
+    @property
+    def table_description(self) -> str:
+        """What the table holds, and where it comes from."""
+        return f"{self.description} Made from {', '.join(self.inputs)}."
 
 
 def _labelled_downtime(downtime: DataFrame, enriched: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ dies half way therefore leaves every table as it was.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +66,18 @@ class Warehouse:
         return folders.qualify(self.spark, f"{self.root}/{self.namespace(layer)}/{table}")
 
     def read(self, layer: str | None, table: str) -> DataFrame:
-        """A replaced table. A catalog that has forgotten it, as an in-memory one does, is not needed."""
-        name = self.table_name(layer, table)
-        if not self.spark.catalog.tableExists(name):
-            folder = self.folder(layer, table)
-            if versions := folders.finished_writes(self.spark, folder):
-                return self.spark.read.parquet(f"{folder}/{versions[-1]}")
-        return self.spark.table(name)
+        """A replaced table, even if the catalog has forgotten it."""
+        self.reopen(layer, table)
+        return self.spark.table(self.table_name(layer, table))
+
+    def reopen(self, layer: str | None, table: str, description: str = "") -> None:
+        """Register a replaced table's latest stored version where the catalog lacks it, as a new in-memory one does."""
+        if self.spark.catalog.tableExists(self.table_name(layer, table)):
+            return
+        folder = self.folder(layer, table)
+        if versions := [name for name in folders.finished_writes(self.spark, folder) if not name.startswith(LOAD_ID)]:
+            location = f"{folder}/{versions[-1]}"
+            self.create(layer, table, self.spark.read.parquet(location).schema, description, location)
 
     def replace(
         self,
@@ -144,7 +151,13 @@ class AppendOnlyTable:
         self.spec = spec
         self.name = warehouse.table_name(layer, spec.name)
         self.folder = warehouse.folder(layer, spec.name)
-        warehouse.create(layer, spec.name, spec.schema, spec.description, self.folder, partitioned_by=LOAD_ID)
+        if not self.spark.catalog.tableExists(self.name):
+            folders.create(self.spark, self.folder)
+            warehouse.create(layer, spec.name, spec.schema, spec.description, self.folder, partitioned_by=LOAD_ID)
+            return
+        location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
+        if self.folder not in (folders.qualify(self.spark, spelling) for spelling in (location, unquote(location))):
+            raise ValueError(f"{self.name} is stored at {location}, so it would never show loads into {self.folder}")
 
     def write(self, load_id: str, rows: DataFrame) -> DataFrame:
         """Store the rows of one load without showing them in the table. Columns that they lack are null."""

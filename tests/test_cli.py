@@ -36,6 +36,12 @@ def test_exit_status_tells_whether_the_refresh_was_clean(spark, tmp_path):
     assert main(["refresh", *loading]) == 0
     assert tuples_of(spark.table("cli_marts.fct_facilities_custos"), "setor", "custo_total") == [("Logística", 210.25)]
 
+    for table in ("cli_marts.fct_facilities_custos", "cli_staging.ingestion_logs"):
+        spark.sql(f"DROP TABLE {table}")
+    statement = "SELECT setor, (SELECT count(*) FROM cli_staging.ingestion_logs) n FROM cli_marts.fct_facilities_custos"
+    assert main(["sql", *storing, "--output", str(tmp_path / "answer"), statement]) == 0
+    assert tuples_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Logística", 3)]
+
 
 def test_load_takes_its_tables_from_a_declaration_file(spark, tmp_path):
     declarations = tmp_path / "tables.json"

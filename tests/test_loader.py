@@ -21,6 +21,7 @@ from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import ORDERS
 from millwright.sources.files import FileStore
 from millwright.sources.scratch import shared_folder
+from millwright.sources.warehouse import Warehouse
 from tests import brute_force, plant
 from tests.awkward import ACCEPTED_FILES, PROCESSED, RAW, REJECTED_FILES, SOUND, STORE, as_bytes, order_json
 from tests.support import assert_same_rows, tuples_of, upload
@@ -119,6 +120,28 @@ def test_a_file_uploaded_again_during_its_load_is_not_archived_unread(loader, tm
     assert staged_ids(loader) == [1, 22]
 
 
+def test_a_new_file_under_an_old_name_loads_even_with_an_older_time(loader, tmp_path):
+    upload(tmp_path, {"a.json": SOUND})
+    loader.run(AS_OF_TIME)
+    upload(tmp_path, {"a.json": order_json(id="2")})
+    os.utime(tmp_path / ORDER_FOLDER / "a.json", (1_000, 1_000))
+    loader.run()
+    assert staged_ids(loader) == [1, 2]
+
+
+def test_staging_tables_of_another_root_are_refused(spark, tmp_path):
+    for _ in range(2):
+        StagingArea(Warehouse(spark, str(tmp_path / "first root"), "rooted_"), [ORDERS])
+    with pytest.raises(ValueError, match="is stored at"):
+        StagingArea(Warehouse(spark, str(tmp_path / "second"), "rooted_"), [ORDERS])
+
+
+@pytest.mark.parametrize("archive", ["raw/", f"{ORDER_FOLDER}done/"])
+def test_an_archive_inside_the_watched_folder_is_refused(archive):
+    with pytest.raises(ValueError, match="loaded again"):
+        LandingLayout(archive=archive)
+
+
 def test_an_archived_file_is_never_overwritten(loader, tmp_path):
     for key in ("1", "2"):
         upload(tmp_path, {"a.json": order_json(id=key)})
