@@ -5,22 +5,25 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.loader import Loader
-from millwright.ingestion.staging import StagingArea
+from millwright.ingestion.reports import load_problems
+from millwright.ingestion.staging import STAGING_LAYER, StagingArea
 from millwright.models.catalog import MODELS
 from millwright.plans.build import build_from_passing_rows, build_models
 from millwright.plans.refresh import refresh
 from millwright.registry import all_queries
 from millwright.schema.declaration import read_declarations
-from millwright.session import build_session
+from millwright.session import build_session, overridden
 from millwright.sources.files import FileStore
-from millwright.sources.warehouse import Warehouse
+from millwright.sources.scratch import materialize, temporary_results
+from millwright.sources.tables import IN_CATALOG
+from millwright.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, Warehouse
 from millwright.streaming.notifications import DEFAULT_COALESCING
 from millwright.streaming.refresh import RefreshOnArrival
 
@@ -34,52 +37,63 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    storing = argparse.ArgumentParser(add_help=False)
-    storing.add_argument("--warehouse", required=True, help="folder under which the tables are stored")
-    storing.add_argument("--namespace-prefix", default="", help="goes before staging, intermediate and marts")
-
-    loading = argparse.ArgumentParser(add_help=False, parents=[storing])
-    loading.add_argument("--landing", required=True, help="root of the landing store")
-    loading.add_argument("--domain", default=DEFAULT_LAYOUT.domain, help="folder between --incoming and the table")
-    loading.add_argument("--incoming", default=DEFAULT_LAYOUT.incoming, help="folder in which files wait")
-    loading.add_argument("--archive", default=DEFAULT_LAYOUT.archive, help="folder to which loaded files move")
-    loading.add_argument("--store-uri", default=DEFAULT_LAYOUT.store_uri, help="how the audit log names the store")
-    loading.add_argument("--declarations", help="YAML or JSON file that declares the tables to load")
-    loading.add_argument("--relaxed", action="store_true", help="load nulls into required columns")
-
-    refreshing = argparse.ArgumentParser(add_help=False, parents=[loading])
-    refreshing.add_argument("--keep-going", action="store_true", help="build despite bad files and failed checks")
-
-    asking = argparse.ArgumentParser(add_help=False)
-    asking.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
-
     parser = argparse.ArgumentParser(prog="millwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, parents=list(parents))
+    def command(run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    command(_load, loading)
-    command(_build, storing).add_argument(
+    command(_check, _landing_options, _output_options)
+    command(_load, _landing_options, _warehouse_options)
+    command(_build, _warehouse_options).add_argument(
         "--on-failure",
         choices=["skip", "warn", "quarantine"],
         default="skip",
         help="what a failed source check does: skip its models, only warn, or set the failing rows aside",
     )
-    command(_refresh, refreshing)
-    command(_watch, refreshing).add_argument(
+    command(_refresh, _landing_options, _warehouse_options, _refresh_options)
+    command(_watch, _landing_options, _warehouse_options, _refresh_options).add_argument(
         "--seconds", type=int, default=DEFAULT_COALESCING.seconds, help="arrivals within this time share one refresh"
     )
-    query = command(_query, asking)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder with one <table>.parquet for each input table")
-    command(_sql, storing, asking).add_argument("statement")
+    command(_query, _query_options, _output_options)
+    command(_sql, _warehouse_options, _output_options).add_argument("statement")
     command(_list)
     return parser
 
 
+def _landing_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="root of the landing store")
+    parser.add_argument("--domain", default=DEFAULT_LAYOUT.domain, help="folder between --incoming and the table")
+    parser.add_argument("--incoming", default=DEFAULT_LAYOUT.incoming, help="folder in which files wait")
+    parser.add_argument("--archive", default=DEFAULT_LAYOUT.archive, help="folder to which loaded files move")
+    parser.add_argument("--store-uri", default=DEFAULT_LAYOUT.store_uri, help="how the audit log names the store")
+    parser.add_argument("--declarations", help="YAML or JSON file that declares the tables to load")
+    parser.add_argument("--relaxed", action="store_true", help="load nulls into required columns")
+
+
+def _warehouse_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--warehouse", required=required, help="folder under which the tables are stored")
+    parser.add_argument("--namespace-prefix", default="", help="goes before staging, intermediate and marts")
+
+
+def _refresh_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep-going", action="store_true", help="build despite bad files and failed checks")
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=all_queries(), metavar="name")
+    parser.add_argument("--data", help="folder with one <table>.parquet for each input table, to read instead")
+    _warehouse_options(parser, required=False)
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -88,15 +102,28 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), options.warehouse, options.namespace_prefix)
 
 
-def _loader(options: argparse.Namespace) -> Loader:
+def _layout(options: argparse.Namespace) -> LandingLayout:
     tables = read_declarations(options.declarations) if options.declarations else DEFAULT_LAYOUT.tables
     incoming, archive, uri = (f"{name.rstrip('/')}/" for name in (options.incoming, options.archive, options.store_uri))
-    return Loader(
-        FileStore(_session(), options.landing),
-        _warehouse(options),
-        LandingLayout(options.domain, incoming, archive, uri, tables),
-        NullPolicy.RELAXED if options.relaxed else NullPolicy.STRICT,
-    )
+    return LandingLayout(options.domain, incoming, archive, uri, tables)
+
+
+def _policy(options: argparse.Namespace) -> NullPolicy:
+    return NullPolicy.RELAXED if options.relaxed else NullPolicy.STRICT
+
+
+def _loader(options: argparse.Namespace) -> Loader:
+    return Loader(FileStore(_session(), options.landing), _warehouse(options), _layout(options), _policy(options))
+
+
+def _check(options: argparse.Namespace) -> bool:
+    """Say what is wrong with the waiting files, without loading or moving any."""
+    store, layout = FileStore(_session(), options.landing), _layout(options)
+    with temporary_results(store.spark):
+        files = materialize(store.list(layout.table_folders.values()), "listing")
+        problems = materialize(load_problems(files, layout, store.read, _policy(options)), "problems")
+        _deliver(problems, options)
+        return problems.isEmpty()
 
 
 def _load(options: argparse.Namespace) -> bool:
@@ -127,25 +154,37 @@ def _watch(options: argparse.Namespace) -> bool:
 
 
 def _query(options: argparse.Namespace) -> bool:
-    """Run a named query on a data folder."""
-    return _deliver(all_queries()[options.name](_session(), options.data), options)
+    """Run a named query on a warehouse's staging tables, or on a data folder."""
+    if not options.data and not options.warehouse:
+        raise SystemExit("millwright query: give --warehouse or --data")
+    spark, source = _session(), options.data
+    if not source:
+        source = IN_CATALOG + _opened_warehouse(options).namespace(STAGING_LAYER)
+    with overridden(spark, {ROOT_SETTING: options.warehouse or "", PREFIX_SETTING: options.namespace_prefix}):
+        _deliver(all_queries()[options.name](spark, source), options)
+    return True
 
 
 def _sql(options: argparse.Namespace) -> bool:
     """Run Spark SQL on the staging tables, the audit log and the models."""
+    _deliver(_opened_warehouse(options).spark.sql(options.statement), options)
+    return True
+
+
+def _opened_warehouse(options: argparse.Namespace) -> Warehouse:
+    """The warehouse with its stored tables in the catalog, which may be one that starts empty in every session."""
     warehouse = _warehouse(options)
     StagingArea(warehouse)
     for model in MODELS.values():
         warehouse.reopen(model.layer, model.name, model.table_description)
-    return _deliver(warehouse.spark.sql(options.statement), options)
+    return warehouse
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> bool:
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=40)
-    return True
+        result.show(truncate=100)
 
 
 def _list(options: argparse.Namespace) -> bool:

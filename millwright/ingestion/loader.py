@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
-from millwright.ingestion.parsing import has_json_extension
+from millwright.ingestion.parsing import read_json
 from millwright.ingestion.staging import LoadReport, StagingArea, TableLoad, with_load_history
 from millwright.ingestion.validation import validate_files
 from millwright.operators.union import union_all
@@ -79,9 +79,7 @@ class Loader:
         load_id = new_load_id()
 
         def stage_table(name: str) -> DataFrame:
-            files = pending.where(F.col("table_name") == name)
-            is_json = has_json_extension(F.col("name"))
-            pieces = union_all([self.store.read(files.where(is_json)), files.where(~is_json).select("name")])
+            pieces = read_json(pending.where(F.col("table_name") == name), self.store.read)
             validated = validate_files(pieces, self.staging.specs[name], self.policy, self.layout)
             self.staging.tables[name].write(load_id, validated.rows)
             return validated.verdicts

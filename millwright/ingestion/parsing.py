@@ -8,11 +8,14 @@ of untyped values here, and every irregularity becomes a ``problem`` at a known
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Turns listed objects into their pieces: FileStore.read for files, and as_pieces for a snapshot table.
+Reader = Callable[[DataFrame], DataFrame]
+
 NDJSON = "ndjson"
 ARRAY = "array"
 BAD_EXTENSION = "bad_extension"
@@ -43,6 +46,12 @@ def as_pieces(objects: DataFrame) -> DataFrame:
     return objects.select("name", "content").repartition("name").withColumns(known)
 
 
+def read_json(files: DataFrame, read: Reader) -> DataFrame:
+    """The pieces of the files that are named like JSON, and one without content for each other, which is not opened."""
+    is_json = has_json_extension(F.col("name"))
+    return read(files.where(is_json)).unionByName(files.where(~is_json).select("name"), allowMissingColumns=True)
+
+
 def triage_verdict() -> Column:
     """Why a piece cannot be JSON, or else which layout to parse it as. The content decides, not the extension."""
     return (

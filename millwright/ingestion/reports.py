@@ -1,4 +1,8 @@
-"""Looking at the landing store without loading anything: what is there, what repeats, and what has drifted."""
+"""Looking at the landing store without loading anything: what is there, what repeats, and what has drifted.
+
+``objects`` is a snapshot table of the store. Reports that parse files also take a :meth:`FileStore.list` in its
+place, together with that store's ``read``.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from millwright.functions.times import MICROS_PER_SECOND
 from millwright.ingestion import parsing
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
+from millwright.ingestion.parsing import Reader
 from millwright.ingestion.staging import with_load_history
 from millwright.ingestion.validation import check_records, tally_findings
 from millwright.operators.asof import asof_join
@@ -82,17 +87,18 @@ def repeated_uploads(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT)
 
 
 def load_problems(
-    objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, policy: NullPolicy = NullPolicy.STRICT
+    objects: DataFrame,
+    layout: LandingLayout = DEFAULT_LAYOUT,
+    read: Reader = parsing.as_pieces,
+    policy: NullPolicy = NullPolicy.STRICT,
 ) -> DataFrame:
     """Every different problem of each waiting file that a load would reject, how often it occurs, and where first.
 
     The audit log names only a file's first problem, so without this a sender mends one and fails on the next.
     """
     waiting = layout.waiting(objects)
-    findings = union_all(
-        tally_findings(check_records(parsing.as_pieces(waiting.where(F.col("table_name") == spec.name)), spec, policy))
-        for spec in layout.tables
-    )
+    pieces = {spec: parsing.read_json(waiting.where(F.col("table_name") == spec.name), read) for spec in layout.tables}
+    findings = union_all(tally_findings(check_records(pieces[spec], spec, policy)) for spec in layout.tables)
     problems = findings.groupBy("name", layout.table_of(F.col("name")).alias("table_name"), "problem").agg(
         F.sum("occurrences").alias("occurrences"),
         F.min_by(parsing.place(), F.struct("offset", "number")).alias("first_place"),
@@ -100,7 +106,9 @@ def load_problems(
     return problems.where(F.col("occurrences") > 0)
 
 
-def field_drift(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT) -> DataFrame:
+def field_drift(
+    objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = parsing.as_pieces
+) -> DataFrame:
     """Each declared column and each key found in the waiting files that parse, counted by the kind of its values.
 
     An undeclared field beside a declared one that is absent as often points to a rename; text where numbers are
@@ -112,7 +120,7 @@ def field_drift(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT) -> D
     entries = F.array_append(F.coalesce(fields, F.array()), _entry(F.lit(None).cast("string"), row_kind))
     kinds = (*VALUE_KINDS, "record", "problem")
     by_file = materialize(
-        parsing.json_records(parsing.as_pieces(layout.waiting(objects)))
+        parsing.json_records(read(layout.waiting(objects).where(parsing.has_json_extension(F.col("name")))))
         .select("name", F.inline(entries))
         .groupBy("name", "field")
         .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in kinds)),
@@ -147,13 +155,15 @@ def _kind_of(value: Column) -> Column:
     return F.coalesce(F.try_element_at(known, type_name), F.lit("other"))
 
 
-def audit_archive(objects: DataFrame, log: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT) -> DataFrame:
+def audit_archive(
+    objects: DataFrame, log: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = parsing.as_pieces
+) -> DataFrame:
     """Each archived file's real number of records against the count that its load wrote to the audit log.
 
     A name can be used many times, so a file's load is the last successful one up to the second of its stamp.
     """
     archived = layout.archived(objects)
-    counted = parsing.json_records(parsing.as_pieces(archived)).groupBy("name").agg(
+    counted = parsing.json_records(read(archived)).groupBy("name").agg(
         F.when(F.count("problem") == 0, F.count("keys")).alias("records")
     )
     loads = (

@@ -1,4 +1,7 @@
-"""Reading declared tables from a data folder that holds one ``<table>.parquet`` for each."""
+"""Reading declared tables from a data folder that holds one ``<table>.parquet`` for each.
+
+Wherever a data folder is asked for, ``catalog:<namespace>`` stands for the tables of that namespace instead.
+"""
 
 from __future__ import annotations
 
@@ -14,9 +17,13 @@ from millwright.schema.tables import STAGING_TABLES
 
 Tables = Mapping[str, DataFrame]
 
+IN_CATALOG = "catalog:"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     """Read one table with its declared schema, which spares Spark a job to infer it."""
+    if str(data_dir).startswith(IN_CATALOG):
+        return spark.table(f"{data_dir.removeprefix(IN_CATALOG)}.{table.name}").select(*table.column_names)
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 

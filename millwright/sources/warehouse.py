@@ -21,7 +21,8 @@ from millwright.schema.declaration import TableSpec
 from millwright.sources import folders
 from millwright.sources.scratch import OwnFolders, new_folder, write_new
 
-WAREHOUSE_SETTING = "spark.millwright.warehouse.dir"
+ROOT_SETTING = "spark.millwright.warehouse.dir"
+PREFIX_SETTING = "spark.millwright.warehouse.prefix"
 LOAD_ID = "load_id"
 # A table's current version and those before it that running queries may still be reading.
 VERSIONS_KEPT = 3
@@ -47,8 +48,9 @@ class Warehouse:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Warehouse:
-        """The standard namespaces, stored where the session's setting says or else in the shared working folder."""
-        return cls(spark, spark.conf.get(WAREHOUSE_SETTING, None) or new_folder(spark, "warehouse"))
+        """The warehouse that the session's settings name; by default unprefixed, in the shared working folder."""
+        root = spark.conf.get(ROOT_SETTING, None) or new_folder(spark, "warehouse")
+        return cls(spark, root, spark.conf.get(PREFIX_SETTING, ""))
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:

@@ -1,7 +1,9 @@
 """The command line, and the declarations that it can read."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,11 @@ def test_list_names_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(all_queries())
+
+
 def test_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "share")
     assert main(["query", "kpi_maintenance_type_share", "--data", sample_dir("sf0.001"), "--output", output]) == 0
@@ -42,6 +49,21 @@ def test_exit_status_tells_whether_the_refresh_was_clean(spark, tmp_path):
     assert main(["sql", *storing, "--output", str(tmp_path / "answer"), statement]) == 0
     assert tuples_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Logística", 3)]
 
+    assert main(["query", "fct_tecnicos_performance", *storing, "--output", str(tmp_path / "mart")]) == 0
+    assert tuples_of(spark.read.parquet(str(tmp_path / "mart")), "tecnico_id", "nome_completo") == [(1, "Aaa Um")]
+    assert len(list((tmp_path / "tables" / "cli_marts" / "fct_tecnicos_performance").iterdir())) == 2
+
+
+def test_check_reports_problems_and_moves_nothing(spark, tmp_path, capsys):
+    # The broken file is made up for the test.
+    upload(tmp_path, {"good.json": SOUND, "bad.json": f"{SOUND}\n{{", "table.csv": "id"})
+    before = sorted(tmp_path.rglob("*"))
+    assert main(["check", "--landing", str(tmp_path)]) == 1
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("bad.json", "line 2", "table.csv"))
+    assert "good.json" not in shown
+    assert sorted(tmp_path.rglob("*")) == before
+
 
 def test_load_takes_its_tables_from_a_declaration_file(spark, tmp_path):
     declarations = tmp_path / "tables.json"
