@@ -36,16 +36,6 @@ def has_json_extension(name: Column) -> Column:
     return name.rlike(r"(?i)\.(nd)?json\z")
 
 
-def as_pieces(objects: DataFrame) -> DataFrame:
-    """Objects held in a table, in the shape in which :meth:`FileStore.read` returns files: one piece for each.
-
-    JSON compresses so well that one split of the table holds far more than one task should parse, hence the shuffle.
-    """
-    opening = F.substring(F.btrim(F.col("content").cast("string"), F.lit(" \t\r\n")).cast("binary"), 1, 1)
-    known = {"offset": F.lit(0).cast("long"), "opening": opening, "read_error": F.lit(None).cast("string")}
-    return objects.select("name", "content").repartition("name").withColumns(known)
-
-
 def read_json(files: DataFrame, read: Reader) -> DataFrame:
     """The pieces of the files that are named like JSON, and one without content for each other, which is not opened."""
     is_json = has_json_extension(F.col("name"))

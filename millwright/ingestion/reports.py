@@ -22,7 +22,7 @@ from millwright.operators.asof import asof_join
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.operators.union import union_all
 from millwright.schema import labels
-from millwright.sources.files import FileStore
+from millwright.sources.files import FileStore, as_pieces
 from millwright.sources.scratch import materialize
 from millwright.sources.tables import small_table
 
@@ -89,7 +89,7 @@ def repeated_uploads(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT)
 def load_problems(
     objects: DataFrame,
     layout: LandingLayout = DEFAULT_LAYOUT,
-    read: Reader = parsing.as_pieces,
+    read: Reader = as_pieces,
     policy: NullPolicy = NullPolicy.STRICT,
 ) -> DataFrame:
     """Every different problem of each waiting file that a load would reject, how often it occurs, and where first.
@@ -106,9 +106,7 @@ def load_problems(
     return problems.where(F.col("occurrences") > 0)
 
 
-def field_drift(
-    objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = parsing.as_pieces
-) -> DataFrame:
+def field_drift(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = as_pieces) -> DataFrame:
     """Each declared column and each key found in the waiting files that parse, counted by the kind of its values.
 
     An undeclared field beside a declared one that is absent as often points to a rename; text where numbers are
@@ -156,7 +154,7 @@ def _kind_of(value: Column) -> Column:
 
 
 def audit_archive(
-    objects: DataFrame, log: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = parsing.as_pieces
+    objects: DataFrame, log: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = as_pieces
 ) -> DataFrame:
     """Each archived file's real number of records against the count that its load wrote to the audit log.
 

@@ -12,9 +12,10 @@ from millwright.functions.flags import joined_names_where
 from millwright.ingestion import conform
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
-from millwright.ingestion.parsing import as_pieces, json_records, place
+from millwright.ingestion.parsing import json_records, place
 from millwright.operators.lookup import lookup
 from millwright.schema.declaration import TableSpec
+from millwright.sources.files import as_pieces
 from millwright.sources.scratch import materialize
 
 

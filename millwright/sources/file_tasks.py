@@ -1,43 +1,37 @@
 """The per-file work behind :class:`millwright.sources.files.FileStore`, run on executors with ``mapInArrow``.
 
-These functions only move bytes. Each takes the store's root and batches of rows, and yields plain tuples.
+These functions only move bytes. Each takes the columns of one row, and yields plain tuples.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
-import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
-BLANKS = b" \t\r\n"
+from millwright.sources.pieces import first_visible_byte, piece
+
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 8 << 20
-_SEARCH_BYTES = 64 << 10
-
-# Each pattern captures the byte that separates two records, and no match is longer than _LONGEST_BOUNDARY.
-_BETWEEN_LINES = re.compile(rb"(\n)")
-# The quote cannot be escaped, and what follows it cannot follow the end of a text. So it opens a key, and the comma
-# lies outside any text, which is known without reading the file from its start. Records are flat, so it parts two.
-_BETWEEN_ELEMENTS = re.compile(rb'\}\s{0,300}(,)\s{0,300}\{\s{0,300}"[^\s,:}\]]')
-_LONGEST_BOUNDARY = 1_024
 
 
-def arrow_task(work: Callable[..., Iterable[tuple]], root: str, schema: pa.Schema) -> Callable:
-    """Wrap ``work(store, **row)`` as a ``mapInArrow`` function whose output batches have a bounded size."""
+def arrow_task(work: Callable[..., Iterable[tuple]], schema: pa.Schema, root: str | None = None) -> Callable:
+    """Wrap ``work`` for ``mapInArrow``, with output batches of bounded size. Given a root, it gets that store first."""
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, rows, size = _open_store(root), [], 0
+        run, rows, size = partial(work, _open_store(root)) if root else work, [], 0
         for arguments in (row for batch in batches for row in batch.to_pylist()):
-            for row in work(store, **arguments):
+            for row in run(**arguments):
                 rows.append(row)
                 size += sum(len(value) for value in row if isinstance(value, bytes))
                 if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
@@ -76,43 +70,23 @@ def read_range(store: fs.FileSystem, name: str, path: str, size_bytes: int, modi
     """Yield the piece of a file that belongs to one byte range, or a row that says why it cannot be read."""
     try:
         with io.BufferedReader(store.open_input_file(path)) as file:
-            opening = _first_visible_byte(file)
-            if piece := _piece(file, start, start + length, size_bytes, is_array=opening == b"["):
-                yield name, *piece, opening, None
+            yield from _pieces(name, file, size_bytes, [start], length)
         if not _is_as_listed(store, path, size_bytes, modified):
             yield name, start, None, None, "the file changed while it was being read"
     except OSError as error:
         yield name, start, None, None, f"the file could not be read: {error}"
 
 
-def _first_visible_byte(file: io.BufferedReader) -> bytes:
-    while block := file.read(4_096):
-        if visible := block.lstrip(BLANKS):
-            return visible[:1]
-    return b""
+def cut_content(name: str, content: bytes, length: int):
+    """Yield all pieces of a file whose bytes are at hand."""
+    yield from _pieces(name, io.BytesIO(content), len(content), range(0, len(content) or 1, length), length)
 
 
-def _piece(file: io.BufferedReader, start: int, end: int, size: int, is_array: bool) -> tuple[int, bytes] | None:
-    """The offset and the bytes from the first separator of a range to that of the next; None if the range has none.
-
-    A part of an array is bracketed where it was cut. If all parts are then valid arrays, so is the whole.
-    """
-    boundary, opener, closer = (_BETWEEN_ELEMENTS, b"[", b"]") if is_array else (_BETWEEN_LINES, b"", b"")
-    before = _separator_between(file, boundary, start, end) if start else -1
-    if before is None:
-        return None
-    after = _separator_between(file, boundary, end, size)
-    file.seek(before + 1)
-    content = file.read() if after is None else file.read(after - before - 1) + closer
-    return before + 1, opener + content if start else content
-
-
-def _separator_between(file: io.BufferedReader, boundary: re.Pattern, start: int, end: int) -> int | None:
-    for offset in range(start, end, _SEARCH_BYTES):
-        file.seek(offset)
-        if found := boundary.search(file.read(_SEARCH_BYTES + _LONGEST_BOUNDARY)):
-            return offset + found.start(1) if offset + found.start() < end else None
-    return None
+def _pieces(name: str, file: BinaryIO, size: int, starts: Iterable[int], length: int):
+    opening = first_visible_byte(file)
+    for start in starts:
+        if found := piece(file, start, start + length, size, is_array=opening == b"["):
+            yield name, *found, opening, None
 
 
 def move_file(store: fs.FileSystem, path: str, size_bytes: int, modified: int, target: str):

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millwright.operators.union import union_all
-from millwright.sources import file_tasks, folders
+from millwright.sources import file_tasks, folders, pieces
 from millwright.sources.scratch import new_folder, write_new
 from millwright.sources.tables import small_table
 
 # The tasks travel with the job, so executors need only PyArrow and not this package.
 cloudpickle.register_pickle_by_value(file_tasks)
+cloudpickle.register_pickle_by_value(pieces)
 
 PIECE_BYTES = 4 << 20
 # A task gets about this many bytes, and opening a file counts as reading some.
@@ -34,6 +35,20 @@ _ENTRIES = "path string, size_bytes long, modified long"
 _PIECES = "name string, offset long, content binary, opening binary, read_error string"
 
 
+def as_pieces(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The objects of a snapshot table, in the pieces in which :meth:`FileStore.read` would return them as files.
+
+    JSON compresses so well that one split of the table holds far more than one task should parse, hence the shuffle.
+    """
+    contents = objects.select("name", "content", F.lit(piece_bytes).alias("length"))
+    return _on_executors(file_tasks.cut_content, contents, _PIECES).repartition("name", "offset")
+
+
+def _on_executors(work: Callable, rows: DataFrame, schema: str, root: str | None = None) -> DataFrame:
+    struct = T.StructType.fromDDL(schema)
+    return rows.mapInArrow(file_tasks.arrow_task(work, to_arrow_schema(struct), root), struct)
+
+
 class FileStore:
     """The files under ``root``, a folder or bucket that all executors can reach. Names are relative to it."""
 
@@ -82,8 +97,7 @@ class FileStore:
         return max(math.ceil(work / _TASK_BYTES), to_fill_cluster)
 
     def _run(self, work: Callable, rows: DataFrame, schema: str) -> DataFrame:
-        struct = T.StructType.fromDDL(schema)
-        return rows.mapInArrow(file_tasks.arrow_task(work, self.root, to_arrow_schema(struct)), struct)
+        return _on_executors(work, rows, schema, self.root)
 
 
 class RestoredStore(FileStore):

@@ -6,23 +6,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
-from millwright.sources.file_tasks import read_range
+from millwright.sources.file_tasks import cut_content, read_range
 
 # Texts made of the very characters that separate records.
 TEXTS = st.lists(st.sampled_from(["},{", "}, {", '{"a', '"', "\\", ":", ",", "]", " ", "\n", "é", "a"])).map("".join)
-RECORDS = st.lists(st.dictionaries(TEXTS, TEXTS | st.integers() | st.none(), max_size=3), min_size=1, max_size=8)
+NESTED = st.lists(st.fixed_dictionaries({"a": TEXTS | st.just([{"b": 1}, {"b": 2}])}), max_size=4)
+VALUES = TEXTS | st.integers() | st.none() | NESTED
+RECORDS = st.lists(st.dictionaries(TEXTS, VALUES, max_size=3), min_size=1, max_size=8)
 
 
 def pieces_of(path, text: str, length: int) -> list[bytes]:
     path.write_bytes(text.encode())
     status, store = path.stat(), fs.LocalFileSystem()
-    return [
-        content
-        for start in range(0, status.st_size, length)
-        for _, _, content, _, _ in read_range(
-            store, path.name, str(path), status.st_size, status.st_mtime_ns // 1_000, start, length
-        )
-    ]
+    listed = (path.name, str(path), status.st_size, status.st_mtime_ns // 1_000)
+    rows = [row for start in range(0, status.st_size, length) for row in read_range(store, *listed, start, length)]
+    assert rows == list(cut_content(path.name, text.encode(), length))
+    return [content for _, _, content, _, _ in rows]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)

@@ -3,16 +3,20 @@
 import re
 from collections import Counter
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 
 from millwright.incremental.queries import cost_mart_restatements, merge_equipment_register, merge_work_orders
 from millwright.ingestion import queries
+from millwright.ingestion.reports import field_drift
 from millwright.models.queries import fct_equipamentos_parada, fct_facilities_custos
 from millwright.periods import AS_OF_TIME
 from millwright.plans.queries import refresh_blocking_on_errors, refresh_marts_from_landing
 from millwright.registry import sql_statement
 from millwright.schema.tables import AUDIT_LOG, EQUIPMENT, LANDING_FILES, ORDERS, STAGING_TABLES
+from millwright.sources.files import as_pieces
+from millwright.sources.tables import read_table
 from millwright.streaming.queries import stream_refresh_on_arrival
 from tests import brute_force
 from tests.awkward import RAW, SOUND, STORE, order_json
@@ -164,6 +168,11 @@ def test_drift_counts_each_field_by_kind_of_value(spark, data_dir):
     assert_same_rows(queries.schema_drift_report(spark, data_dir), expected)
 
 
+def test_drift_is_the_same_when_objects_are_parsed_in_small_pieces(spark, awkward_dir):
+    objects = read_table(spark, awkward_dir, LANDING_FILES)
+    assert_same_rows(field_drift(objects, read=partial(as_pieces, piece_bytes=50)), field_drift(objects))
+
+
 def test_archive_is_reconciled_with_the_load_before_its_stamp(spark, data_dir):
     log = [entry for entry in stored_rows(data_dir, AUDIT_LOG) if entry["status"] == "SUCCESS"]
     expected = []
