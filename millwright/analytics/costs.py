@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.analytics.kpis import monthly_sector_cost
 from millwright.functions.orders import is_corrective, order_cost, to_hundredths
-from millwright.models.current import current_equipment, current_orders, with_equipment
+from millwright.models.current import Orders, current_equipment, current_orders, with_equipment
 from millwright.models.history import installations
 from millwright.models.marts import COST_INPUTS
 from millwright.operators.asof import asof_join
@@ -18,7 +18,7 @@ from millwright.periods import REPORTING_PERIOD, Period, shift_month
 from millwright.sources.scratch import materialize
 
 
-def asset_costs(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def asset_costs(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Each asset's cost, the part of it that failures caused, and its share of its sector's cost."""
     assets = (
         current_orders(orders, *COST_INPUTS)
@@ -35,7 +35,7 @@ def asset_costs(orders: DataFrame, equipment: DataFrame) -> DataFrame:
     return compared.select(*assets.columns, F.try_divide("custo_total", "sector_cost").alias("sector_share"))
 
 
-def cost_trend(orders: DataFrame, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+def cost_trend(orders: Orders, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Each sector's cost in every month of the period, beside the month and the year before and the year to date."""
     history = Period(shift_month(period.first_day, -12), period.last_day)
     series = fill_calendar(monthly_sector_cost(orders, equipment), ["setor"], "ano_mes", history.months())
@@ -50,7 +50,7 @@ def cost_trend(orders: DataFrame, equipment: DataFrame, period: Period = REPORTI
     ).where(F.array_contains(period.months(), F.col("ano_mes")))
 
 
-def cube(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def cube(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Orders, assets, cost and downtime for every combination of sector, criticality, maintenance type and year.
 
     ``omitted`` adds 8, 4, 2 and 1 for each of these dimensions that a row sums over.
@@ -95,7 +95,7 @@ def _with_subtotals(rows: DataFrame, **bits: int) -> DataFrame:
     return rows.drop("_bit")
 
 
-def outliers(orders: DataFrame, equipment: DataFrame, spread: int = 3) -> DataFrame:
+def outliers(orders: Orders, equipment: DataFrame, spread: int = 3) -> DataFrame:
     """The orders that cost over ``spread`` interquartile ranges more than the third quartile of their peers.
 
     Peers share the kind of equipment and the maintenance type. Quartiles are exact and computed in cents.
@@ -120,7 +120,7 @@ def outliers(orders: DataFrame, equipment: DataFrame, spread: int = 3) -> DataFr
     )
 
 
-def cost_by_historic_sector(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def cost_by_historic_sector(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Cost by the sector that the asset stood in when each order was opened, against the one it stands in now.
 
     The cost mart labels all of an asset's past with its present sector; rows where the two differ show how much

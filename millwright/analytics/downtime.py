@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import has_valid_span, opening_month, to_hundredths
-from millwright.models.current import current_equipment, current_orders, with_equipment
+from millwright.models.current import Orders, current_equipment, current_orders, with_equipment
 from millwright.operators.intervals import with_chain_start
 from millwright.operators.latest import first_rows
 from millwright.operators.running import Ordering, total_before
@@ -14,7 +14,7 @@ from millwright.operators.union import union_all
 from millwright.periods import REPORTING_PERIOD, Period
 
 
-def monthly_availability(orders: DataFrame, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+def monthly_availability(orders: Orders, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The share of each sector's equipment hours in each month that was not lost to maintenance.
 
     An asset is in service from the month of its installation, or always if that is unknown. It can lose neither
@@ -50,7 +50,7 @@ def monthly_availability(orders: DataFrame, equipment: DataFrame, period: Period
     )
 
 
-def episodes(orders: DataFrame) -> DataFrame:
+def episodes(orders: Orders) -> DataFrame:
     """Each asset's unbroken stretches under maintenance: finished orders chained by the days that they share."""
     days = (
         current_orders(orders, "equipamento_id", "data_abertura", "data_conclusao", "horas_parada", "status")
@@ -71,7 +71,7 @@ def episodes(orders: DataFrame) -> DataFrame:
     )
 
 
-def pareto(orders: DataFrame, vital_percent: int = 80) -> DataFrame:
+def pareto(orders: Orders, vital_percent: int = 80) -> DataFrame:
     """All assets ranked by downtime, marking the few that it takes to reach ``vital_percent`` of the total.
 
     Only orders with positive hours count. The ranking is made slice by slice, never in a single task.
@@ -95,7 +95,7 @@ def pareto(orders: DataFrame, vital_percent: int = 80) -> DataFrame:
     )
 
 
-def worst_assets_by_sector(orders: DataFrame, equipment: DataFrame, count: int = 5) -> DataFrame:
+def worst_assets_by_sector(orders: Orders, equipment: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` assets with the most downtime in each sector and month."""
     monthly = (
         current_orders(orders, "equipamento_id", "data_abertura", "horas_parada")

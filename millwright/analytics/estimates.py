@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import opening_month
-from millwright.models.current import current_orders, with_equipment
+from millwright.models.current import Orders, orders_by_equipment
 
 AMOUNTS = ("horas_parada", "custo_pecas", "custo_mao_obra")
 
@@ -16,10 +16,10 @@ HLL_LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 2_000
 
 
-def monthly_activity_sketches(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def monthly_activity_sketches(orders: Orders, equipment: DataFrame) -> DataFrame:
     """For each sector and month, the number of orders and mergeable sketches of their assets and technicians."""
-    dated = current_orders(orders, "equipamento_id", "tecnico_id", "data_abertura").dropna(subset=["data_abertura"])
-    return with_equipment(dated, equipment, "setor").groupBy("setor", opening_month().alias("ano_mes")).agg(
+    placed = orders_by_equipment(orders, equipment, "setor", "tecnico_id", "data_abertura")
+    return placed.dropna(subset=["data_abertura"]).groupBy("setor", opening_month().alias("ano_mes")).agg(
         F.count("*").alias("total_os"),
         F.hll_sketch_agg("equipamento_id", HLL_LOG_REGISTERS).alias("equipment_sketch"),
         F.hll_sketch_agg("tecnico_id", HLL_LOG_REGISTERS).alias("technician_sketch"),
@@ -40,9 +40,9 @@ def activity_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def amount_quantiles(orders: Orders, equipment: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of downtime and of both costs, for each kind of equipment."""
-    labelled = with_equipment(current_orders(orders, "equipamento_id", *AMOUNTS), equipment, "nome_equipamento")
+    labelled = orders_by_equipment(orders, equipment, "nome_equipamento", *AMOUNTS)
     summaries = (
         F.struct(
             F.lit(amount).alias("measure"),

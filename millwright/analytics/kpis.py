@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import is_corrective, is_finished, opening_month, order_cost, repair_hours
-from millwright.models.current import current_equipment, current_orders, with_equipment, with_technician
+from millwright.models.current import (
+    Orders,
+    current_equipment,
+    current_orders,
+    orders_by_equipment,
+    orders_by_technician,
+)
 from millwright.schema import labels
 
 STATUS_COLUMNS = {
@@ -21,17 +27,16 @@ STATUS_COLUMNS = {
 }
 
 
-def monthly_sector_cost(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def monthly_sector_cost(orders: Orders, equipment: DataFrame) -> DataFrame:
     """``custo_total`` for each ``setor`` and ``ano_mes`` that has an order."""
-    kept = current_orders(orders, "equipamento_id", "data_abertura", "custo_pecas", "custo_mao_obra")
     return (
-        with_equipment(kept, equipment, "setor")
+        orders_by_equipment(orders, equipment, "setor", "data_abertura", "custo_pecas", "custo_mao_obra")
         .groupBy("setor", opening_month().alias("ano_mes"))
         .agg(F.sum(order_cost()).alias("custo_total"))
     )
 
 
-def sector_cost(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def sector_cost(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Each sector's cost by month and by year. ``grain`` tells a yearly row from that of undated orders."""
     monthly = monthly_sector_cost(orders, equipment).withColumns({"ano": F.year("ano_mes"), "mes": F.month("ano_mes")})
     grain = F.when(F.grouping("mes") == 1, "year").otherwise("month")
@@ -42,24 +47,23 @@ def sector_cost(orders: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
-def mean_order_cost_by_sector(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def mean_order_cost_by_sector(orders: Orders, equipment: DataFrame) -> DataFrame:
     """The mean cost of an order in each sector, over the ``costed_os`` orders that have both costs."""
-    kept = current_orders(orders, "equipamento_id", "custo_pecas", "custo_mao_obra")
-    return with_equipment(kept, equipment, "setor").groupBy("setor").agg(
+    return orders_by_equipment(orders, equipment, "setor", "custo_pecas", "custo_mao_obra").groupBy("setor").agg(
         F.count("*").alias("total_os"),
         F.count(order_cost()).alias("costed_os"),
         F.avg(order_cost()).alias("custo_medio_por_os"),
     )
 
 
-def maintenance_type_share(orders: DataFrame) -> DataFrame:
+def maintenance_type_share(orders: Orders) -> DataFrame:
     """Each maintenance type's orders, as a count and as a percentage of all orders."""
     counts = current_orders(orders, "tipo_manutencao").groupBy("tipo_manutencao").agg(F.count("*").alias("total_os"))
     all_orders = counts.select(F.sum("total_os")).scalar()
     return counts.withColumn("percentual", 100.0 * F.col("total_os") / all_orders)
 
 
-def monthly_status_counts(orders: DataFrame) -> DataFrame:
+def monthly_status_counts(orders: Orders) -> DataFrame:
     """Each month's orders by status. ``outros`` holds those whose status is missing or misspelt."""
     status = F.col("status")
     return current_orders(orders, "data_abertura", "status").groupBy(opening_month().alias("ano_mes")).agg(
@@ -69,7 +73,7 @@ def monthly_status_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def equipment_mttr(orders: DataFrame) -> DataFrame:
+def equipment_mttr(orders: Orders) -> DataFrame:
     """Each asset's mean downtime over all its orders, and over the finished ones as in the downtime mart."""
     return current_orders(orders, "equipamento_id", "horas_parada", "status").groupBy("equipamento_id").agg(
         F.avg("horas_parada").alias("mttr_todas"),
@@ -77,7 +81,7 @@ def equipment_mttr(orders: DataFrame) -> DataFrame:
     )
 
 
-def downtime_rollup(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def downtime_rollup(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Downtime of each asset, each sector and the whole plant. ``grain`` tells subtotals from null keys."""
     assets = (
         current_orders(orders, "equipamento_id", "horas_parada")
@@ -97,7 +101,7 @@ def downtime_rollup(orders: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
-def monthly_failures(orders: DataFrame) -> DataFrame:
+def monthly_failures(orders: Orders) -> DataFrame:
     """The number of corrective orders of each asset, in each month in which it has an order of any type."""
     return (
         current_orders(orders, "equipamento_id", "tipo_manutencao", "data_abertura")
@@ -106,7 +110,7 @@ def monthly_failures(orders: DataFrame) -> DataFrame:
     )
 
 
-def slowest_critical_repairs(orders: DataFrame, equipment: DataFrame, count: int = 10) -> DataFrame:
+def slowest_critical_repairs(orders: Orders, equipment: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` most critical assets with the highest mean time to repair.
 
     The ranking compares eight decimals, so that noise from the order of summation cannot break a tie.
@@ -127,7 +131,7 @@ def slowest_critical_repairs(orders: DataFrame, equipment: DataFrame, count: int
     return top.select(place.alias("place"), "equipamento_id", *attributes, "mttr")
 
 
-def monthly_completions(orders: DataFrame) -> DataFrame:
+def monthly_completions(orders: Orders) -> DataFrame:
     """The number of finished orders of each technician, in each month in which they have an order."""
     return (
         current_orders(orders, "tecnico_id", "data_abertura", "status")
@@ -136,12 +140,12 @@ def monthly_completions(orders: DataFrame) -> DataFrame:
     )
 
 
-def labour_cost_by_specialty(orders: DataFrame, technicians: DataFrame) -> DataFrame:
+def labour_cost_by_specialty(orders: Orders, technicians: DataFrame) -> DataFrame:
     """The mean labour cost of an order for each specialty."""
     return _mean_by_technician_attribute(orders, technicians, "especialidade", "custo_mao_obra", "custo_mao_obra_medio")
 
 
-def service_time_by_seniority(orders: DataFrame, technicians: DataFrame) -> DataFrame:
+def service_time_by_seniority(orders: Orders, technicians: DataFrame) -> DataFrame:
     """The mean downtime of an order for each seniority level."""
     return _mean_by_technician_attribute(
         orders, technicians, "nivel_experiencia", "horas_parada", "tempo_medio_atendimento"
@@ -149,7 +153,7 @@ def service_time_by_seniority(orders: DataFrame, technicians: DataFrame) -> Data
 
 
 def _mean_by_technician_attribute(
-    orders: DataFrame, technicians: DataFrame, attribute: str, amount: str, mean: str
+    orders: Orders, technicians: DataFrame, attribute: str, amount: str, mean: str
 ) -> DataFrame:
-    labelled = with_technician(current_orders(orders, "tecnico_id", amount), technicians, attribute)
+    labelled = orders_by_technician(orders, technicians, attribute, amount)
     return labelled.groupBy(attribute).agg(F.count("*").alias("total_os"), F.avg(amount).alias(mean))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import has_valid_span, is_corrective, is_failure, is_service, repair_hours
-from millwright.models.current import current_equipment, current_orders
+from millwright.models.current import Orders, current_equipment, current_orders
 from millwright.operators.asof import asof_join
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.operators.quantiles import interpolated, value_positions
@@ -23,7 +23,7 @@ from millwright.sources.scratch import materialize
 ASSET_DAY = ("equipamento_id", "data_abertura")
 
 
-def failures(orders: DataFrame, *columns: str) -> DataFrame:
+def failures(orders: Orders, *columns: str) -> DataFrame:
     """The named columns, the asset and the day of each current corrective order, whatever its status."""
     kept = current_orders(orders, *columns, *ASSET_DAY, "tipo_manutencao")
     return kept.where(is_failure()).drop("tipo_manutencao")
@@ -34,7 +34,7 @@ def _with_next_failure(failure_days: DataFrame) -> DataFrame:
     return failure_days.withColumn("next_failure", F.lead("data_abertura").over(timeline))
 
 
-def time_between_failures(orders: DataFrame) -> DataFrame:
+def time_between_failures(orders: Orders) -> DataFrame:
     """Each asset's mean, shortest and longest gap between days with a failure."""
     gap = F.datediff("next_failure", "data_abertura")
     return _with_next_failure(failures(orders).distinct()).groupBy("equipamento_id").agg(
@@ -47,7 +47,7 @@ def time_between_failures(orders: DataFrame) -> DataFrame:
     )
 
 
-def recent_failure_counts(orders: DataFrame, spans: Sequence[int] = (30, 90)) -> DataFrame:
+def recent_failure_counts(orders: Orders, spans: Sequence[int] = (30, 90)) -> DataFrame:
     """For each failure, how often its asset failed in each span of days that ends with that whole day."""
     failed = materialize(failures(orders, "id"), "failures")
     timeline = Window.partitionBy("equipamento_id").orderBy(F.unix_date("data_abertura").cast("long"))
@@ -58,7 +58,7 @@ def recent_failure_counts(orders: DataFrame, spans: Sequence[int] = (30, 90)) ->
     return lookup(failed, daily, ASSET_DAY)
 
 
-def last_service_before_failure(orders: DataFrame) -> DataFrame:
+def last_service_before_failure(orders: Orders) -> DataFrame:
     """Each failure with the last preventive service finished on its asset by that day, however long ago."""
     kept = current_orders(orders, "id", *ASSET_DAY, "tipo_manutencao", "data_conclusao", "status")
     relevant = materialize(kept.where(is_failure() | is_service()), "failures-and-services")
@@ -76,7 +76,7 @@ def last_service_before_failure(orders: DataFrame) -> DataFrame:
     )
 
 
-def overdue_services(orders: DataFrame, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
+def overdue_services(orders: Orders, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """The registered assets that have gone without preventive service for longer than is usual for their kind.
 
     ``usual_days`` is the kind's median gap between days of service. An asset that has never been serviced counts
@@ -104,7 +104,7 @@ def overdue_services(orders: DataFrame, equipment: DataFrame, as_of: date = AS_O
     )
 
 
-def rework_by_technician(orders: DataFrame, within_days: int = 30) -> DataFrame:
+def rework_by_technician(orders: Orders, within_days: int = 30) -> DataFrame:
     """The share of each technician's repairs after which the asset failed again 1 to ``within_days`` days later."""
     failed = materialize(failures(orders, "tecnico_id", "data_conclusao", "status"), "failures")
     repairs = (
@@ -122,7 +122,7 @@ def rework_by_technician(orders: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
-def reliability_by_manufacturer(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def reliability_by_manufacturer(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Failures per installed asset and repair time of each manufacturer, against others of the same kind.
 
     Assets without orders count as installed, so a manufacturer whose equipment never fails looks as good as it is.
@@ -159,7 +159,7 @@ def reliability_by_manufacturer(orders: DataFrame, equipment: DataFrame) -> Data
     )
 
 
-def spell_counts(orders: DataFrame, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
+def spell_counts(orders: Orders, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """How many failure-free spells of each length each kind of equipment has had.
 
     Each failure day before ``as_of`` starts a spell. ``failures`` counts the spells that ended in the next

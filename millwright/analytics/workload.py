@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import has_valid_span, is_finished, is_open, opening_month
-from millwright.models.current import current_orders, with_equipment
+from millwright.models.current import Orders, current_orders, with_equipment
 from millwright.operators.calendar import fill_calendar
 from millwright.operators.quantiles import interpolated, value_positions
 from millwright.operators.union import union_all
@@ -17,7 +17,7 @@ from millwright.periods import AS_OF_DATE, REPORTING_PERIOD, Period
 from millwright.schema import labels
 
 
-def order_spans(orders: DataFrame, *columns: str) -> DataFrame:
+def order_spans(orders: Orders, *columns: str) -> DataFrame:
     """The named columns of each current order, with the days on which it was ``opened`` and ``completed``, if it was.
 
     Cancelled and undated orders are left out. A finished order completes on the later of its two dates, so a
@@ -30,7 +30,7 @@ def order_spans(orders: DataFrame, *columns: str) -> DataFrame:
     return live.withColumns({"opened": F.col("data_abertura"), "completed": completed})
 
 
-def backlog_by_day(orders: DataFrame, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+def backlog_by_day(orders: Orders, equipment: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The orders opened, completed and still open in each sector on every day of the period.
 
     Each of the :func:`order_spans` adds two events, not a row for each day.
@@ -50,7 +50,7 @@ def backlog_by_day(orders: DataFrame, equipment: DataFrame, period: Period = REP
     )
 
 
-def peak_workloads(orders: DataFrame) -> DataFrame:
+def peak_workloads(orders: Orders) -> DataFrame:
     """The most orders that each technician has had in hand on one day, the first such day, and how many remain.
 
     An order is in hand from its opening through the day of its completion.
@@ -72,7 +72,7 @@ def peak_workloads(orders: DataFrame) -> DataFrame:
     )
 
 
-def completion_rates(orders: DataFrame, spans: Sequence[int] = (7, 30, 90), as_of: date = AS_OF_DATE) -> DataFrame:
+def completion_rates(orders: Orders, spans: Sequence[int] = (7, 30, 90), as_of: date = AS_OF_DATE) -> DataFrame:
     """For each opening month and priority, the share of orders that was completed within each span of days.
 
     Only orders that are at least that old count towards a share, so a recent month does not look slower than it is.
@@ -87,7 +87,7 @@ def completion_rates(orders: DataFrame, spans: Sequence[int] = (7, 30, 90), as_o
     return cohorts.agg(F.count("*").alias("total_os"), *shares)
 
 
-def open_order_ages(orders: DataFrame, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
+def open_order_ages(orders: Orders, equipment: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """How many days the open orders have been waiting, by criticality of the asset, priority and status."""
     age = F.datediff(F.lit(as_of), "data_abertura")
     waiting = current_orders(orders, "equipamento_id", "prioridade", "data_abertura", "status").where(
@@ -102,7 +102,7 @@ def open_order_ages(orders: DataFrame, equipment: DataFrame, as_of: date = AS_OF
     )
 
 
-def lead_times(orders: DataFrame) -> DataFrame:
+def lead_times(orders: Orders) -> DataFrame:
     """Exact percentiles of the days from opening to closing, for each priority and maintenance type."""
     groups = ["prioridade", "tipo_manutencao"]
     finished = current_orders(orders, *groups, "data_abertura", "data_conclusao", "status").where(has_valid_span())

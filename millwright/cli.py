@@ -14,8 +14,9 @@ from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.loader import Loader
 from millwright.ingestion.reports import load_problems
 from millwright.ingestion.staging import STAGING_LAYER, StagingArea
-from millwright.models.catalog import MODELS
 from millwright.plans.build import build_from_passing_rows, build_models
+from millwright.plans.kpi_tables import PROJECT_WITH_KPIS
+from millwright.plans.project import STANDARD_PROJECT
 from millwright.plans.refresh import refresh
 from millwright.registry import all_queries
 from millwright.schema.declaration import read_declarations
@@ -49,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check, _landing_options, _output_options)
     command(_load, _landing_options, _warehouse_options)
-    command(_build, _warehouse_options).add_argument(
+    command(_build, _warehouse_options, _build_options).add_argument(
         "--on-failure",
         choices=["skip", "warn", "quarantine"],
         default="skip",
@@ -80,7 +81,19 @@ def _warehouse_options(parser: argparse.ArgumentParser, required: bool = True) -
     parser.add_argument("--namespace-prefix", default="", help="goes before staging, intermediate and marts")
 
 
+def _build_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--with-kpis",
+        dest="project",
+        action="store_const",
+        const=PROJECT_WITH_KPIS,
+        default=STANDARD_PROJECT,
+        help="also publish the headline indicators as tables",
+    )
+
+
 def _refresh_options(parser: argparse.ArgumentParser) -> None:
+    _build_options(parser)
     parser.add_argument("--keep-going", action="store_true", help="build despite bad files and failed checks")
 
 
@@ -136,19 +149,21 @@ def _build(options: argparse.Namespace) -> bool:
     warehouse = _warehouse(options)
     staged = StagingArea(warehouse).read()
     if options.on_failure == "quarantine":
-        return not build_from_passing_rows(warehouse, staged).failed_checks
-    return not build_models(warehouse, staged, gated=options.on_failure == "skip").failed_checks
+        return not build_from_passing_rows(warehouse, staged, options.project).failed_checks
+    gated = options.on_failure == "skip"
+    return not build_models(warehouse, staged, gated, options.project).failed_checks
 
 
 def _refresh(options: argparse.Namespace) -> bool:
     """Load, and then build."""
-    report = refresh(_loader(options), options.keep_going)
+    report = refresh(_loader(options), options.keep_going, project=options.project)
     return not report.load.files_failed and not report.build.failed_checks
 
 
 def _watch(options: argparse.Namespace) -> bool:
     """Refresh whenever files arrive, until stopped."""
-    job = RefreshOnArrival(_loader(options), f"{options.warehouse}/{options.namespace_prefix}watch", options.keep_going)
+    folder = f"{options.warehouse}/{options.namespace_prefix}watch"
+    job = RefreshOnArrival(_loader(options), folder, options.keep_going, options.project)
     job.writer().trigger(processingTime=f"{options.seconds} seconds").start().awaitTermination()
     return True
 
@@ -175,7 +190,7 @@ def _opened_warehouse(options: argparse.Namespace) -> Warehouse:
     """The warehouse with its stored tables in the catalog, which may be one that starts empty in every session."""
     warehouse = _warehouse(options)
     StagingArea(warehouse)
-    for model in MODELS.values():
+    for model in PROJECT_WITH_KPIS.models.values():
         warehouse.reopen(model.layer, model.name, model.table_description)
     return warehouse
 

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.text import words
-from millwright.models.current import current_orders
+from millwright.models.current import Orders, current_orders
 from millwright.schema import labels
 
 # Words are hashed, so the model's size does not depend on the vocabulary.
 WORD_BUCKETS = 1 << 16
 
 
-def described_orders(orders: DataFrame) -> DataFrame:
+def described_orders(orders: Orders) -> DataFrame:
     """The current orders whose description holds something besides spaces."""
     kept = current_orders(orders, "id", "tipo_manutencao", "data_abertura", "descricao_servico")
     return kept.where(F.trim("descricao_servico") != "")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import repair_hours
-from millwright.models.current import current_orders, enrich
+from millwright.models.current import Orders, current_orders, enrich
 from millwright.operators.lookup import lookup
 from millwright.sources.scratch import materialize, temporary_results, write_new
 
@@ -26,7 +26,7 @@ SHRINKAGE = {"equipamento_id": 5, "tecnico_id": 10}
 _LOG_LIMIT = 700.0
 
 
-def timed_repairs(orders: DataFrame, equipment: DataFrame, technicians: DataFrame) -> DataFrame:
+def timed_repairs(orders: Orders, equipment: DataFrame, technicians: DataFrame) -> DataFrame:
     """The finished, dated orders with a positive downtime, each with everything that the model may look at."""
     facts = ("id", *SHRINKAGE, "data_abertura", "horas_parada")
     kept = current_orders(orders, *facts, "tipo_manutencao", "prioridade", "status")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import repair_hours
-from millwright.models.current import current_orders
+from millwright.models.current import Orders, current_orders
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.sources.scratch import materialize
 
 MAX_ITERATIONS = 500
 
 
-def technician_time_factors(orders: DataFrame, penalty: float = 10.0) -> DataFrame:
+def technician_time_factors(orders: Orders, penalty: float = 10.0) -> DataFrame:
     """By what factor each technician's repairs take longer than peers would on the same assets; below 1 is faster.
 
     The logarithm of the hours, less its mean for the maintenance type, is split into an effect of the asset and one

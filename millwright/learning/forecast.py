@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import opening_month, order_cost
-from millwright.models.current import current_orders, with_equipment
-from millwright.models.marts import COST_INPUTS
+from millwright.models.current import Orders, orders_by_equipment
 from millwright.operators.lookup import lookup
 from millwright.periods import shift_month
 
@@ -29,10 +28,10 @@ MONTHLY_NOISE = 0.01
 MAX_SWING = 2.0
 
 
-def monthly_costs(orders: DataFrame, equipment: DataFrame) -> DataFrame:
+def monthly_costs(orders: Orders, equipment: DataFrame) -> DataFrame:
     """Each sector's cost in each month. For orders that come independently, the sum of squares is its ``variance``."""
     return (
-        with_equipment(current_orders(orders, *COST_INPUTS), equipment, "setor")
+        orders_by_equipment(orders, equipment, "setor", "data_abertura", "custo_pecas", "custo_mao_obra")
         .groupBy("setor", opening_month().alias("ano_mes"))
         .agg(F.sum(order_cost()).alias("custo_total"), F.sum(order_cost() ** 2).alias("variance"))
     )

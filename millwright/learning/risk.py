@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import is_corrective
-from millwright.models.current import current_orders
+from millwright.models.current import Orders, current_orders
 from millwright.periods import shift_month
 from millwright.sources.tables import small_table
 
@@ -22,7 +22,7 @@ FEATURES = ("past_failures", "recent_failures", "past_orders")
 RECENT_MONTHS = 3
 
 
-def month_start_states(orders: DataFrame, month: date, earlier_months: int = 3) -> DataFrame:
+def month_start_states(orders: Orders, month: date, earlier_months: int = 3) -> DataFrame:
     """For the start of ``month`` and of some earlier ones: each asset's past, and whether it ``failed`` in that month.
 
     An asset appears from the first start before which it had an order. All starts are counted in one aggregation.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import is_corrective, order_cost
-from millwright.models.current import current_orders
+from millwright.models.current import Orders, current_orders
 from millwright.models.marts import COST_INPUTS
 from millwright.session import run_together
 from millwright.sources.scratch import materialize
@@ -18,7 +18,7 @@ from millwright.sources.scratch import materialize
 FEATURES = ("log_orders", "failure_share", "log_downtime", "log_cost")
 
 
-def asset_profiles(orders: DataFrame) -> DataFrame:
+def asset_profiles(orders: Orders) -> DataFrame:
     """Each asset's workload, failure share, downtime and cost. Logarithms rein in a catch-all asset."""
 
     def log_total(amount: Column) -> Column:

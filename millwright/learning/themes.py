@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.orders import is_corrective
 from millwright.functions.text import phrases
-from millwright.models.current import current_orders, with_equipment
+from millwright.models.current import Orders, current_orders, with_equipment
 from millwright.operators.latest import first_rows
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.sources.scratch import materialize
@@ -21,7 +21,7 @@ from millwright.sources.scratch import materialize
 KIND = "nome_equipamento"
 
 
-def downtime_by_theme(orders: DataFrame, equipment: DataFrame, min_mentions: int = 3) -> DataFrame:
+def downtime_by_theme(orders: Orders, equipment: DataFrame, min_mentions: int = 3) -> DataFrame:
     """One row for each kind of equipment and theme, with its failures, assets and downtime.
 
     ``lift`` says how many times more often the kind's failures mention the theme than failures in general, and

@@ -5,6 +5,8 @@ Staging is append-only, so a key may have many rows. Business dates decide which
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from millwright.operators.latest import keep_latest
@@ -16,13 +18,25 @@ EQUIPMENT_ATTRIBUTES = ("nome_equipamento", "setor", "criticidade", "tag_ativo")
 TECHNICIAN_ATTRIBUTES = ("nome_completo", "especialidade", "nivel_experiencia")
 
 
+@dataclass(frozen=True)
+class Enriched:
+    """The stored :func:`enriched_orders`. A report given these in place of staged orders need not deduplicate again."""
+
+    rows: DataFrame
+
+
+Orders = DataFrame | Enriched
+
+
 def current_rows(staged: DataFrame, table: TableSpec, *columns: str) -> DataFrame:
     """The named columns, or all, of the current row of each key of a declared table."""
     return keep_latest(staged.select(*table.column_names), table.keys, table.newest_by, columns)
 
 
-def current_orders(orders: DataFrame, *columns: str) -> DataFrame:
+def current_orders(orders: Orders, *columns: str) -> DataFrame:
     """One row for each order: the latest opening wins, then the latest closing, and an open version comes last."""
+    if isinstance(orders, Enriched):
+        return orders.rows.select(*(columns or ORDERS.column_names))
     return current_rows(orders, ORDERS, *columns)
 
 
@@ -48,6 +62,20 @@ def with_technician(rows: DataFrame, technicians: DataFrame, *attributes: str) -
     return lookup(rows, current_technicians(technicians, *attributes), ["tecnico_id"])
 
 
+def orders_by_equipment(orders: Orders, equipment: DataFrame, attribute: str, *columns: str) -> DataFrame:
+    """The named columns of each current order, and the attribute of its asset by which a report groups."""
+    if isinstance(orders, Enriched):
+        return orders.rows.select("equipamento_id", *columns, attribute)
+    return with_equipment(current_orders(orders, "equipamento_id", *columns), equipment, attribute)
+
+
+def orders_by_technician(orders: Orders, technicians: DataFrame, attribute: str, *columns: str) -> DataFrame:
+    """The named columns of each current order, and the attribute of its technician by which a report groups."""
+    if isinstance(orders, Enriched):
+        return orders.rows.select("tecnico_id", *columns, attribute)
+    return with_technician(current_orders(orders, "tecnico_id", *columns), technicians, attribute)
+
+
 def enrich(rows: DataFrame, equipment: DataFrame, technicians: DataFrame) -> DataFrame:
     """Add the asset and technician attributes that the marts group by."""
     return with_technician(with_equipment(rows, equipment, *EQUIPMENT_ATTRIBUTES), technicians, *TECHNICIAN_ATTRIBUTES)

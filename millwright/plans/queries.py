@@ -8,6 +8,7 @@ from millwright.ingestion.loader import Loader
 from millwright.models.catalog import DOWNTIME_MART, TECHNICIAN_MART
 from millwright.models.marts import worst_downtime_first
 from millwright.plans.build import build_from_passing_rows, build_models, describe_published, row_counts
+from millwright.plans.kpi_tables import KPI_MODELS, PROJECT_WITH_KPIS
 from millwright.plans.refresh import refresh
 from millwright.schema.tables import LANDING_FILES
 from millwright.sources.files import RestoredStore
@@ -31,6 +32,14 @@ def publish_documented_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_published(warehouse)
 
 
+def publish_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, publish the eleven KPIs from the stored enriched orders, and count each KPI table's rows."""
+    warehouse = Warehouse.of_session(spark)
+    built = build_models(warehouse, read_staging(spark, data_dir), gated=False, project=PROJECT_WITH_KPIS).built
+    counts = row_counts({warehouse.table_name(model.layer, model.name): built[model.name] for model in KPI_MODELS})
+    return small_table(spark, counts.items(), "table_name string, row_count long")
+
+
 def quarantine_then_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that would block the build, build from the rest, and return the technician mart."""
     report = build_from_passing_rows(Warehouse.of_session(spark), read_staging(spark, data_dir))

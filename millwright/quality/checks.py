@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.lookup import lookup
@@ -38,9 +38,9 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """One row for each failure."""
 
-    def failure_count(self, tables: Tables) -> DataFrame:
-        """A single row with the number of ``failures``."""
-        return self.violations(tables).agg(F.count("*").alias("failures"))
+    def failure_counts(self, tables: Tables) -> DataFrame:
+        """Rows whose ``failures`` add up to the number of violations, which can be cheaper than finding each."""
+        return self.violations(tables).select(F.lit(1).alias("failures"))
 
     def value_counts(self, tables: Tables) -> DataFrame:
         """Each non-null value of the column, with its ``occurrences``."""
@@ -81,9 +81,9 @@ class Relationship(RowCheck):
         matched = lookup(rows, self._parent_keys(tables).withColumn(name, F.lit(False)), [self.column])
         return matched.withColumn(name, F.coalesce(name, F.col(self.column).isNotNull()))
 
-    def failure_count(self, tables: Tables) -> DataFrame:
+    def failure_counts(self, tables: Tables) -> DataFrame:
         orphans = self.value_counts(tables).join(self._parent_keys(tables), self.column, "left_anti")
-        return orphans.agg(F.zeroifnull(F.sum("occurrences")).alias("failures"))
+        return orphans.select(F.col("occurrences").alias("failures"))
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
         return tables[self.parent.table].select(F.col(self.parent.column).alias(self.column)).distinct()
@@ -111,18 +111,15 @@ class AcceptedValues(Check):
 
 
 def count_failures(checks: Sequence[Check], tables: Tables) -> dict[Check, int]:
-    """Run all checks as one query, whether or not some fail. A table's null checks share one scan."""
-    counts, null_counts = [], {}
-    for number, check in enumerate(checks):
-        if isinstance(check, NotNull):
-            nulls = F.struct(F.lit(number).alias("number"), F.count_if(F.isnull(check.column)).alias("failures"))
-            null_counts.setdefault(check.table, []).append(nulls)
-        else:
-            counts.append(check.failure_count(tables).withColumn("number", F.lit(number)))
-    for table, nulls in null_counts.items():
-        counts.append(tables[table].agg(F.array(*nulls).alias("counts")).select(F.inline("counts")))
-    failures = dict(union_all(counts).select("number", "failures").collect()) if counts else {}
-    return {check: failures[number] for number, check in enumerate(checks)}
+    """Run all checks as one query, whether or not some fail.
+
+    Each reads only its own column, and a null check skips the row groups whose statistics show no null.
+    """
+    if not checks:
+        return {}
+    counts = (check.failure_counts(tables).withColumn("number", F.lit(number)) for number, check in enumerate(checks))
+    failures = dict(union_all(counts).groupBy("number").sum("failures").collect())
+    return {check: failures.get(number, 0) for number, check in enumerate(checks)}
 
 
 def store_violations(warehouse: Warehouse, checks: Iterable[Check], tables: Tables) -> DataFrame:

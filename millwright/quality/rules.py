@@ -80,9 +80,9 @@ def _count_key_rules(spec: TableSpec, tables: Tables) -> Iterator[DataFrame]:
     for column in spec.columns:
         if column.primary_key:
             repeated = Unique(spec.name, column.name).violations(tables)
-            yield repeated.agg(*_name(column, "primary_key"), F.sum("occurrences").alias("failures"))
+            yield repeated.select(*_name(column, "primary_key"), F.col("occurrences").alias("failures"))
         if column.foreign_key:
-            orphans = Relationship(spec.name, column.name, column.foreign_key).failure_count(tables)
+            orphans = Relationship(spec.name, column.name, column.foreign_key).failure_counts(tables)
             yield orphans.select(*_name(column, "foreign_key"), "failures")
 
 

@@ -18,18 +18,22 @@ from pyarrow import fs
 
 from millwright.sources.pieces import first_visible_byte, piece
 
+Store = fs.FileSystem
+Rows = Iterator[tuple]
+
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 8 << 20
 
 
-def arrow_task(work: Callable[..., Iterable[tuple]], schema: pa.Schema, root: str | None = None) -> Callable:
+def arrow_task(work: Callable[..., Rows], schema: pa.Schema, root: str | None = None) -> Callable:
     """Wrap ``work`` for ``mapInArrow``, with output batches of bounded size. Given a root, it gets that store first."""
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, rows, size = partial(work, _open_store(root)) if root else work, [], 0
+        run = partial(work, _open_store(root)) if root else work
+        rows, size = [], 0
         for arguments in (row for batch in batches for row in batch.to_pylist()):
             for row in run(**arguments):
                 rows.append(row)
@@ -43,13 +47,13 @@ def arrow_task(work: Callable[..., Iterable[tuple]], schema: pa.Schema, root: st
     return task
 
 
-def _open_store(root: str) -> fs.FileSystem:
+def _open_store(root: str) -> Store:
     scheme, _, rest = root.partition(":")
     file_system, folder = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
     return fs.SubTreeFileSystem(folder, file_system)
 
 
-def list_entry(store: fs.FileSystem, path: str, size_bytes: int | None, modified: int | None, recursive: bool):
+def list_entry(store: Store, path: str, size_bytes: int | None, modified: int | None, recursive: bool) -> Rows:
     """Replace a folder, which is an entry without a size, by what it holds. A file passes through."""
     if size_bytes is not None:
         yield path, size_bytes, modified
@@ -57,16 +61,16 @@ def list_entry(store: fs.FileSystem, path: str, size_bytes: int | None, modified
     for entry in store.get_file_info(fs.FileSelector(path.rstrip("/"), allow_not_found=True, recursive=recursive)):
         if entry.is_file:
             yield entry.path, entry.size, entry.mtime_ns // 1_000
-        elif not recursive:
+        elif entry.type == fs.FileType.Directory and not recursive:
             yield entry.path, None, None
 
 
-def _is_as_listed(store: fs.FileSystem, path: str, size_bytes: int, modified: int) -> bool:
+def _is_as_listed(store: Store, path: str, size_bytes: int, modified: int) -> bool:
     entry = store.get_file_info(path)
     return entry.is_file and (entry.size, entry.mtime_ns // 1_000) == (size_bytes, modified)
 
 
-def read_range(store: fs.FileSystem, name: str, path: str, size_bytes: int, modified: int, start: int, length: int):
+def read_range(store: Store, name: str, path: str, size_bytes: int, modified: int, start: int, length: int) -> Rows:
     """Yield the piece of a file that belongs to one byte range, or a row that says why it cannot be read."""
     try:
         with io.BufferedReader(store.open_input_file(path)) as file:
@@ -77,19 +81,19 @@ def read_range(store: fs.FileSystem, name: str, path: str, size_bytes: int, modi
         yield name, start, None, None, f"the file could not be read: {error}"
 
 
-def cut_content(name: str, content: bytes, length: int):
+def cut_content(name: str, content: bytes, length: int) -> Rows:
     """Yield all pieces of a file whose bytes are at hand."""
     yield from _pieces(name, io.BytesIO(content), len(content), range(0, len(content) or 1, length), length)
 
 
-def _pieces(name: str, file: BinaryIO, size: int, starts: Iterable[int], length: int):
+def _pieces(name: str, file: BinaryIO, size: int, starts: Iterable[int], length: int) -> Rows:
     opening = first_visible_byte(file)
     for start in starts:
         if found := piece(file, start, start + length, size, is_array=opening == b"["):
             yield name, *found, opening, None
 
 
-def move_file(store: fs.FileSystem, path: str, size_bytes: int, modified: int, target: str):
+def move_file(store: Store, path: str, size_bytes: int, modified: int, target: str) -> Rows:
     """Move a file, unless it has been replaced since it was listed or the target exists. Yield whether it is gone.
 
     A task that is retried after its executor was lost finds some of its files gone already.
@@ -101,7 +105,7 @@ def move_file(store: fs.FileSystem, path: str, size_bytes: int, modified: int, t
     yield (not store.get_file_info(path).is_file,)
 
 
-def write_file(store: fs.FileSystem, name: str, path: str, uploaded: int, content: bytes):
+def write_file(store: Store, name: str, path: str, uploaded: int, content: bytes) -> Rows:
     """Write one file exactly as given, and pass on what is known about it."""
     if folder := posixpath.dirname(path):
         store.create_dir(folder)

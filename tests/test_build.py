@@ -11,14 +11,17 @@ from millwright.models.catalog import MODELS, Model, derive_from_enriched
 from millwright.models.current import current_orders, enrich
 from millwright.models.queries import fct_equipamentos_parada
 from millwright.plans.build import build_from_passing_rows, build_models
+from millwright.plans.kpi_tables import KPI_MODELS, PROJECT_WITH_KPIS
 from millwright.plans.project import STANDARD_PROJECT
 from millwright.quality.checks import AcceptedValues, NotNull, Unique, count_failures
 from millwright.quality.queries import data_tests_report
 from millwright.quality.reconciliation import reconcile_marts
+from millwright.registry import all_queries, sql_statement
 from millwright.schema.tables import ORDERS
+from millwright.sources.tables import read_staging
 from millwright.sources.warehouse import VERSIONS_KEPT, Warehouse
 from tests import plant
-from tests.support import rows_of, tuples_of
+from tests.support import assert_same_rows, duckdb_over, rows_of, tuples_of
 
 
 def test_marts_of_the_small_plant(spark, warehouse):
@@ -171,3 +174,13 @@ def test_a_model_added_in_sql_is_built_checked_described_and_gated(spark, wareho
     assert report.failures[NotNull("fct_setores", "setor")] == 1
     assert spark.catalog.getTable(name).description == "Orders by sector. Made from fct_facilities_custos."
     assert all(column.description for column in spark.catalog.listColumns(name))
+
+
+def test_published_kpis_equal_the_reports_without_reading_staged_orders(spark, warehouse, awkward_dir):
+    staged = read_staging(spark, awkward_dir)
+    built = build_models(warehouse, staged, gated=False, project=PROJECT_WITH_KPIS).built
+    for model in KPI_MODELS:
+        stored, statement = warehouse.read(model.layer, model.name), sql_statement(all_queries()[model.name])
+        assert_same_rows(stored, duckdb_over(awkward_dir).sql(statement).to_arrow_table())
+        assert all(column.metadata.get("comment") for column in stored.schema)
+        assert not set(model.rows({**staged, **built}).inputFiles()) & set(staged[ORDERS.name].inputFiles())
