@@ -6,7 +6,7 @@ month or technician like a busy one. An order belongs to the month in which it w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.orders import is_corrective, is_finished, opening_month, order_cost, repair_hours
@@ -17,6 +17,7 @@ from millwright.models.current import (
     orders_by_equipment,
     orders_by_technician,
 )
+from millwright.operators.latest import first_rows
 from millwright.schema import labels
 
 STATUS_COLUMNS = {
@@ -126,9 +127,8 @@ def slowest_critical_repairs(orders: Orders, equipment: DataFrame, count: int =
         .agg(F.avg("horas_parada").alias("mttr"))
     )
     slowest_first = [F.round("mttr", 8).desc(), F.col("equipamento_id")]
-    top = repairs.join(critical, "equipamento_id").orderBy(slowest_first).limit(count)
-    place = F.row_number().over(Window.orderBy(slowest_first))
-    return top.select(place.alias("place"), "equipamento_id", *attributes, "mttr")
+    top = first_rows(repairs.join(critical, "equipamento_id"), ["criticidade"], slowest_first, count)
+    return top.select("place", "equipamento_id", *attributes, "mttr")
 
 
 def monthly_completions(orders: Orders) -> DataFrame:

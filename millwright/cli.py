@@ -164,7 +164,7 @@ def _watch(options: argparse.Namespace) -> bool:
     """Refresh whenever files arrive, until stopped."""
     folder = f"{options.warehouse}/{options.namespace_prefix}watch"
     job = RefreshOnArrival(_loader(options), folder, options.keep_going, options.project)
-    job.writer().trigger(processingTime=f"{options.seconds} seconds").start().awaitTermination()
+    job.polling_writer().trigger(processingTime=f"{options.seconds} seconds").start().awaitTermination()
     return True
 
 

@@ -69,12 +69,21 @@ class Loader:
             log.log(logging.WARNING if table.files_failed else logging.INFO, "%s: %s", name, table)
         return report
 
-    def stage(self) -> StagedLoad:
-        """Validate the files that no earlier run has loaded, and write the rows of the accepted ones."""
+    def has_untried_uploads(self) -> bool:
+        """Whether a file waits that no run has attempted as it is now. One that was rejected does not count."""
+        with temporary_results(self.store.spark):
+            return not self._manifest().where("NOT loaded AND failed_attempts = 0").isEmpty()
+
+    def _manifest(self) -> DataFrame:
+        """The files that wait at this moment, with what the audit log knows about each."""
         self.staging.publish_committed()
         listed = self.layout.waiting(self.store.list(self.layout.table_folders.values()))
         waiting = materialize(listed.withColumn("source_file", self.layout.source_file(F.col("name"))), "listing")
-        manifest = materialize(with_load_history(waiting, self.staging.log.read()), "manifest")
+        return materialize(with_load_history(waiting, self.staging.log.read()), "manifest")
+
+    def stage(self) -> StagedLoad:
+        """Validate the files that no earlier run has loaded, and write the rows of the accepted ones."""
+        manifest = self._manifest()
         pending = manifest.where("NOT loaded")
         load_id = new_load_id()
 

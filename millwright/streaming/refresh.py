@@ -32,14 +32,19 @@ class RefreshOnArrival:
     def writer(self, notifications: DataFrame | None = None) -> DataStreamWriter:
         """React to the store's ``notifications``, or else to new files in the watched folder.
 
-        Notifications are better where the store sends them: watching lists the folder at every trigger, and does not
-        notice a new upload under an old name until some other file arrives.
+        Notifications are best where the store sends them. Spark's file source lists the folder at every trigger and
+        reports only names that it has not seen, so where senders reuse names, take :meth:`polling_writer` instead.
         """
         if notifications is None:
             return for_each_batch(self._new_files(), self.folder, self._refresh_always)
         watched = Coalescing(self.loader.layout.watched_prefix).watched(notifications)
         return for_each_batch(watched, self.folder, self._refresh_if_any)
 
+    def polling_writer(self) -> DataStreamWriter:
+        """Refresh at the start, and then at each trigger at which an upload waits that no load has attempted."""
+        clock = self.loader.store.spark.readStream.format("rate").load()
+        return for_each_batch(clock, self.folder, self._refresh_if_untried)
+
     def refresh(self) -> RefreshReport:
         """Load what is waiting and rebuild the models now."""
         self.last_report = refresh(self.loader, self.keep_going, project=self.project)
@@ -59,3 +64,7 @@ class RefreshOnArrival:
     def _refresh_if_any(self, batch_id: int, notifications: DataFrame) -> None:
         if not notifications.isEmpty():
             self.refresh()
+
+    def _refresh_if_untried(self, batch_id: int, ticks: DataFrame) -> None:
+        if self.last_report is None or self.loader.has_untried_uploads():
+            self.refresh()

@@ -3,6 +3,7 @@
 The broken file contents and the crashes are made up for the tests.
 """
 
+import time
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -165,6 +166,24 @@ def test_new_files_start_a_refresh_and_archived_ones_do_not(spark, warehouse, tm
     assert tuples_of(warehouse.read("marts", "fct_facilities_custos"), "total_os") == [(2,)]
 
 
+def test_polling_notices_a_reused_name_but_not_a_file_that_it_has_rejected(spark, warehouse, tmp_path, folder):
+    job = RefreshOnArrival(Loader(FileStore(spark, str(tmp_path / "store")), warehouse), folder)
+
+    def report_after_next_look():
+        time.sleep(1.1)
+        drain(job.polling_writer())
+        return job.last_report
+
+    upload(tmp_path / "store", {"a.json": SOUND, "bad.json": "{"})
+    first = report_after_next_look()
+    assert first.load.files_failed == 1
+    assert report_after_next_look() is first
+
+    upload(tmp_path / "store", {"a.json": order_json(id="2")})
+    assert report_after_next_look() is not first
+    assert tuples_of(job.loader.staging.read()[ORDERS.name], "id") == [(1,), (2,)]
+
+
 def test_only_watched_notifications_start_a_refresh(spark, warehouse, tmp_path, arrivals, folder):
     job = RefreshOnArrival(Loader(FileStore(spark, str(tmp_path / "store")), warehouse), folder)
     upload(tmp_path / "store", {"a.json": "{"})
