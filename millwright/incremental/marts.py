@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from millwright.functions.orders import is_corrective, opening_month, order_cost, repair_hours
 from millwright.incremental.merge import CurrentRecords
 from millwright.incremental.totals import RetractableTotals, count_of, mean_of, sum_of
-from millwright.models.current import current_equipment
+from millwright.ingestion.staging import StagingArea
 from millwright.models.marts import COST_INPUTS, DOWNTIME_INPUTS
 from millwright.operators.lookup import lookup
-from millwright.schema.tables import ORDERS
-from millwright.sources.keyed import KeyedTable
+from millwright.schema.tables import EQUIPMENT, ORDERS
+from millwright.sources.keyed import SIGN
 from millwright.sources.scratch import temporary_results
 
 
@@ -41,6 +41,18 @@ class IncrementalMart(ABC):
             with temporary_results(orders.sparkSession):
                 self.totals.apply(batch_id, self._with_groups_and_amounts(self.orders.merge(batch_id, orders)))
 
+    def catch_up(self, staging: StagingArea) -> None:
+        """Apply the loads that staging has gained since the last call. A mart fed this way takes no other batches."""
+        handlers = self._handlers()
+        loads = staging.loads(handlers)
+        for batch_id in range(self.next_batch(), len(loads)):
+            load_id, table = loads[batch_id]
+            handlers[table](batch_id, staging.tables[table].read(load_id))
+
+    def _handlers(self) -> dict[str, Callable[[int, DataFrame], None]]:
+        """For each staging table that the mart follows, the method that applies a batch of its rows."""
+        return {ORDERS.name: self.apply}
+
     @abstractmethod
     def _with_groups_and_amounts(self, orders: DataFrame) -> DataFrame:
         """Add the columns that the totals group by and sum."""
@@ -51,17 +63,43 @@ class IncrementalMart(ABC):
 
 
 class IncrementalCostMart(IncrementalMart):
-    """The cost mart. The assets' sectors are stored on first use, so an order always leaves the group it entered."""
+    """The cost mart. It keeps its own register of assets, so that an order always leaves the group that it entered.
+
+    ``equipment`` fills that register on first use only; later records go through :meth:`apply_equipment`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, equipment: DataFrame):
         groups = "setor string, ano_mes date, tipo_manutencao string"
         super().__init__(spark, folder, COST_INPUTS, groups, ["custo_pecas", "custo_mao_obra", "cost"])
-        self.sectors = KeyedTable(spark, f"{folder}/sectors", "equipamento_id long, setor string", ["equipamento_id"])
-        self.sectors.upsert(0, current_equipment(equipment, "setor"))
+        self.assets = CurrentRecords(spark, f"{folder}/assets", EQUIPMENT, ["setor"])
+        self.assets.merge(0, equipment)
+
+    def apply_equipment(self, batch_id: int, equipment: DataFrame) -> None:
+        """Apply a batch of equipment records: an asset that changes its sector takes all its orders along."""
+        if batch_id < self.next_batch():
+            return
+        leaving, entering = (F.max(F.when(F.col(SIGN) == sign, F.col("setor"))) for sign in (-1, 1))
+        moves = (
+            self.assets.merge(batch_id + 1, equipment)
+            .groupBy(F.col("id").alias("equipamento_id"))
+            .agg(leaving.alias("leaving"), entering.alias("entering"))
+            .where(~F.col("leaving").eqNullSafe(F.col("entering")))
+        )
+        sides = F.explode(F.create_map(F.lit(-1), "leaving", F.lit(1), "entering")).alias(SIGN, "setor")
+        moved = lookup(self.orders.read(), moves, ["equipamento_id"], "inner").select("*", sides)
+        with temporary_results(equipment.sparkSession):
+            self.totals.apply(batch_id, self._with_month_and_cost(moved))
+
+    def _handlers(self) -> dict[str, Callable[[int, DataFrame], None]]:
+        return {**super()._handlers(), EQUIPMENT.name: self.apply_equipment}
 
     def _with_groups_and_amounts(self, orders: DataFrame) -> DataFrame:
-        placed = lookup(orders, self.sectors.read(), ["equipamento_id"])
-        return placed.withColumns({"ano_mes": opening_month(), "cost": order_cost()})
+        sectors = self.assets.read().select(F.col("id").alias("equipamento_id"), "setor")
+        return self._with_month_and_cost(lookup(orders, sectors, ["equipamento_id"]))
+
+    @staticmethod
+    def _with_month_and_cost(orders: DataFrame) -> DataFrame:
+        return orders.withColumns({"ano_mes": opening_month(), "cost": order_cost()})
 
     def read(self) -> DataFrame:
         return self.totals.table.read().select(

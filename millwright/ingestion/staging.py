@@ -78,6 +78,11 @@ class StagingArea:
         """Each staging table by name, with its declared columns."""
         return {name: table.read().drop(_ORIGIN.name) for name, table in self.tables.items()}
 
+    def loads(self, tables: Iterable[str]) -> list[tuple[str, str]]:
+        """The id of each published load with each of the tables that it wrote to, oldest first."""
+        committed = self.log.published_loads()
+        return sorted((load, name) for name in tables for load in committed & self.tables[name].published_loads())
+
     def adopt(self, tables: Tables, history: DataFrame | None = None) -> None:
         """Take over rows, and the audit log, of a system that loaded before this one."""
         load_id = new_load_id()

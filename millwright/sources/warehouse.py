@@ -179,6 +179,7 @@ class AppendOnlyTable:
         if partitions := " ".join(f"PARTITION ({LOAD_ID} = '{load_id}')" for load_id in sorted(load_ids)):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
-    def read(self) -> DataFrame:
-        """The rows of all published loads."""
-        return self.spark.table(self.name).select(*self.spec.column_names)
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """The rows of all published loads, or of one."""
+        rows = self.spark.table(self.name)
+        return (rows.where(F.col(LOAD_ID) == load_id) if load_id else rows).select(*self.spec.column_names)

@@ -9,11 +9,14 @@ from hypothesis import strategies as st
 
 from millwright.incremental.marts import IncrementalCostMart, IncrementalDowntime
 from millwright.incremental.merge import CurrentRecords
-from millwright.models.current import current_orders
-from millwright.models.marts import asset_downtime
+from millwright.ingestion.staging import StagingArea
+from millwright.models.current import current_orders, with_equipment
+from millwright.models.marts import asset_downtime, cost_mart
+from millwright.operators.batches import split_into_batches
 from millwright.schema.tables import EQUIPMENT, ORDERS
 from millwright.sources.keyed import KeyedTable
 from millwright.sources.scratch import new_folder
+from millwright.sources.tables import read_tables
 from tests.support import assert_same_rows, frame, tuples_of
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -96,6 +99,31 @@ def test_taking_back_an_absurd_amount_restores_the_cents(spark, tmp_path, typo):
     assert mart.read().first().custo_total == 0.03
 
 
+def test_marts_that_follow_the_loads_equal_a_full_rebuild(spark, warehouse, awkward_dir, tmp_path):
+    orders, equipment = read_tables(spark, awkward_dir, ORDERS, EQUIPMENT)
+    staging = StagingArea(warehouse)
+    halves = (split_into_batches(table, 2, *table.columns) for table in (orders, equipment))
+    for new_orders, new_equipment in zip(*halves, strict=True):
+        staging.adopt({ORDERS.name: new_orders, EQUIPMENT.name: new_equipment})
+        costs = IncrementalCostMart(spark, str(tmp_path / "costs"), staging.read()[EQUIPMENT.name])
+        costs.catch_up(staging)
+    costs.catch_up(staging)
+    assert_same_rows(costs.read(), cost_mart(with_equipment(current_orders(orders), equipment, "setor")))
+
+    downtime = IncrementalDowntime(spark, str(tmp_path / "downtime"))
+    downtime.catch_up(staging)
+    assert_same_rows(downtime.read(), asset_downtime(current_orders(orders)))
+
+
+def test_a_moved_or_newly_registered_asset_takes_its_orders_along(spark, tmp_path):
+    mart = IncrementalCostMart(spark, str(tmp_path), frame(spark, EQUIPMENT, [{"id": 1, "setor": "Produção"}]))
+    mart.apply(0, frame(spark, ORDERS, [order(1, JANUARY, 5.0), order(2, JANUARY, 7.0, equipamento_id=2)]))
+    records = [{"id": 1, "setor": "Logística", "data_instalacao": MARCH}, {"id": 2, "setor": "Utilidades"}]
+    for _ in range(2):
+        mart.apply_equipment(1, frame(spark, EQUIPMENT, records))
+    assert tuples_of(mart.read(), "setor", "custo_total") == [("Logística", 5.0), ("Utilidades", 7.0)]
+
+
 ORDER_VERSIONS = st.fixed_dictionaries(
     {
         "id": st.sampled_from([None, 1, 2, 3]),
