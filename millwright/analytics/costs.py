@@ -12,7 +12,7 @@ from millwright.models.history import installations
 from millwright.models.marts import COST_INPUTS
 from millwright.operators.asof import asof_join
 from millwright.operators.calendar import fill_calendar
-from millwright.operators.lookup import lookup, with_group_totals
+from millwright.operators.lookup import lookup, measured, with_group_totals
 from millwright.operators.quantiles import nearest_rank, value_positions
 from millwright.periods import REPORTING_PERIOD, Period, shift_month
 from millwright.sources.scratch import materialize
@@ -114,7 +114,7 @@ def outliers(orders: Orders, equipment: DataFrame, spread: int = 3) -> DataFrame
         .withColumn("fence", F.col("q3") + (F.col("q3") - F.col("q1")) * spread)
     )
     return (
-        lookup(costed, fences, peers, "inner", match_nulls=True)
+        lookup(costed, measured(fences), peers, "inner", match_nulls=True)
         .where(F.col("custo_total") > F.col("fence"))
         .select("id", *peers, *(F.col(amount).cast("double") for amount in ("custo_total", "q1", "q3", "fence")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.orders import opening_month, to_hundredths
 from millwright.models.current import current_orders, with_equipment
 from millwright.models.marts import COST_INPUTS
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, measured
 from millwright.operators.union import union_all
 from millwright.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def cost_changes(orders: DataFrame, equipment: DataFrame, new_orders: DataFrame,
     """
     delivered_assets = new_equipment.select(F.col("id").alias("equipamento_id")).distinct()
     on_delivered_assets = lookup(orders, delivered_assets, ["equipamento_id"], "left_semi")
-    ids = union_all([new_orders.select("id"), on_delivered_assets.select("id")]).distinct()
+    ids = measured(union_all([new_orders.select("id"), on_delivered_assets.select("id")]).distinct())
     affected = materialize(lookup(orders, ids, ["id"], "left_semi", match_nulls=True), "affected-orders")
 
     def counted(staged: DataFrame, assets: DataFrame, sign: int) -> DataFrame:

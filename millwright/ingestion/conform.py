@@ -44,13 +44,16 @@ def conform_json(records: DataFrame, spec: TableSpec) -> DataFrame:
         F.struct(*records.drop("keys", "values").columns, undeclared).alias("parsed"),
         F.when(irregular, F.transform(declared, value_of)).otherwise(F.col("values")).alias("values"),
     )
-    values, texts = F.col("values"), F.col("texts")
-    typed = (_from_json_value(values[at], texts[at], c.data_type).alias(c.name) for at, c in enumerate(spec.columns))
-    delivered = (texts[at].alias(name) for at, name in enumerate(spec.column_names))
-    return aligned.withColumn("texts", values.cast("array<string>")).select(
+    texts = [F.get("texts", place) for place in range(len(spec.columns))]
+    typed = (
+        _from_json_value(F.get("values", place), texts[place], column.data_type).alias(column.name)
+        for place, column in enumerate(spec.columns)
+    )
+    delivered = (text.alias(name) for text, name in zip(texts, spec.column_names, strict=True))
+    return aligned.withColumn("texts", F.col("values").cast("array<string>")).select(
         "parsed",
         F.struct(*typed).alias("typed"),
-        F.when(texts.isNotNull(), F.struct(*delivered)).alias("delivered"),
+        F.when(F.isnotnull("texts"), F.struct(*delivered)).alias("delivered"),
     )
 
 
@@ -89,7 +92,7 @@ def _failed(column: ColumnSpec) -> Column:
 
 
 def _is_null(struct: str, column: ColumnSpec) -> Column:
-    return F.col(struct)[column.name].isNull()
+    return F.isnull(f"{struct}.`{column.name}`")
 
 
 def _is_date(column: ColumnSpec) -> bool:

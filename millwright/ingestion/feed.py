@@ -14,7 +14,7 @@ from millwright.ingestion import conform
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT
 from millwright.ingestion.staging import LoadReport, StagingArea
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, measured
 from millwright.quality.quarantine import Split, split_table
 from millwright.schema import labels
 from millwright.schema.declaration import TableSpec
@@ -79,7 +79,7 @@ def load_deliveries(
 ) -> LoadReport:
     """Append the records of the files that :func:`assess_deliveries` accepts under a policy, and audit all files."""
     accepted = F.col(f"{policy.value}_status") == labels.SUCCESS
-    rows = lookup(records, assessed.where(accepted).select("source_file"), ["source_file"], "left_semi")
+    rows = lookup(records, measured(assessed.where(~accepted).select("source_file")), ["source_file"], "left_anti")
     load_id = new_load_id()
     staging.tables[spec.name].write(load_id, conform.conform_text(rows, spec).select("typed.*", "source_file"))
 

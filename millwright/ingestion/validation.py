@@ -13,7 +13,7 @@ from millwright.ingestion import conform
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.parsing import json_records, place
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, measured
 from millwright.schema.declaration import TableSpec
 from millwright.sources.files import as_pieces
 from millwright.sources.scratch import materialize
@@ -53,7 +53,7 @@ def validate_files(
         first_problem.alias("error_message"),
     )
     verdicts = materialize(by_file, f"verdicts-{spec.name}")
-    rejected = verdicts.dropna(subset=["error_message"]).select("source_file")
+    rejected = measured(verdicts.dropna(subset=["error_message"]).select("source_file"))
     rows = records.dropna(subset=["nulled"]).select("typed.*", source_file)
     return ValidatedFiles(lookup(rows, rejected, ["source_file"], "left_anti"), verdicts)
 

@@ -33,8 +33,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a lookup table that is usually far smaller than what it is computed from.
+
+    Spark would learn that only after shuffling the other side of the join. Now it can check the size beforehand.
+    """
+    return materialize(table, "lookup")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, null keys included, without gathering the group as a window would."""
     stored = materialize(rows, "groups")
     totals = stored.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return lookup(stored, totals, keys, match_nulls=True)
+    return lookup(stored, measured(totals), keys, match_nulls=True)

@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, measured
 from millwright.operators.union import union_all
 from millwright.schema.declaration import ForeignKey
 from millwright.sources.tables import Tables, small_table
@@ -72,21 +72,24 @@ class NotNull(RowCheck):
 
 @dataclass(frozen=True)
 class Relationship(RowCheck):
-    """Fails once for each row whose value is missing from the parent table."""
+    """Fails once for each row whose value is missing from the parent table.
+
+    Rows are matched against the unknown values, which are few, and not against the parent, which grows with them.
+    """
 
     kind = "relationships"
     parent: ForeignKey
 
     def flag(self, rows: DataFrame, name: str, tables: Tables) -> DataFrame:
-        matched = lookup(rows, self._parent_keys(tables).withColumn(name, F.lit(False)), [self.column])
-        return matched.withColumn(name, F.coalesce(name, F.col(self.column).isNotNull()))
+        unknown = measured(self._unknown_values(tables).select(self.column, F.lit(True).alias(name)))
+        return lookup(rows, unknown, [self.column]).fillna({name: False})
 
     def failure_counts(self, tables: Tables) -> DataFrame:
-        orphans = self.value_counts(tables).join(self._parent_keys(tables), self.column, "left_anti")
-        return orphans.select(F.col("occurrences").alias("failures"))
+        return self._unknown_values(tables).select(F.col("occurrences").alias("failures"))
 
-    def _parent_keys(self, tables: Tables) -> DataFrame:
-        return tables[self.parent.table].select(F.col(self.parent.column).alias(self.column)).distinct()
+    def _unknown_values(self, tables: Tables) -> DataFrame:
+        known = tables[self.parent.table].select(F.col(self.parent.column).alias(self.column)).distinct()
+        return self.value_counts(tables).join(known, self.column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millwright.functions.flags import joined_names_where, names_where
 from millwright.functions.orders import is_finished, is_open, order_cost
 from millwright.models.current import current_orders, with_equipment
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, measured
 from millwright.periods import AS_OF_DATE
 from millwright.schema.tables import ORDERS
 from millwright.sources.scratch import materialize
@@ -84,7 +84,7 @@ def double_entries(orders: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        lookup(entries, repeated, [*job, "description"], "inner")
+        lookup(entries, measured(repeated), [*job, "description"], "inner")
         .where(F.col("id") != F.col("original_id"))
         .select("id", "equipamento_id", "data_abertura", "original_id", "group_size")
     )

@@ -13,7 +13,7 @@ from millwright.operators.asof import asof_join
 from millwright.operators.components import component_roots
 from millwright.operators.intervals import with_chain_start
 from millwright.operators.latest import keep_latest
-from millwright.operators.lookup import lookup
+from millwright.operators.lookup import lookup, with_group_totals
 from millwright.operators.quantiles import interpolated, nearest_rank, value_positions
 from millwright.operators.running import Ordering, last_before, max_before, total_before
 from millwright.schema.tables import EQUIPMENT, ORDERS, TECHNICIANS
@@ -82,6 +82,14 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark)
         assert "skew=true" in executed_plan(lookup(facts, table, ["k"]).groupBy("k").agg(F.max("payload"), F.max("id")))
 
 
+def test_rows_are_not_shuffled_to_meet_a_few_group_totals(spark):
+    rows = spark.range(100_000).select((F.col("id") % 3).alias("k"), F.xxhash64("id").alias("payload"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = executed_plan(with_group_totals(rows, ["k"], highest=F.max("payload")).where("payload = highest - 1"))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     rows = spark.createDataFrame([(None,), (1,)], "k int")
     table = spark.createDataFrame([(None, "none"), (1, "one")], "k int, word string")
