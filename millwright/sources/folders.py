@@ -31,6 +31,13 @@ def rename(spark: SparkSession, folder: str, target: str) -> None:
         raise OSError(f"could not rename {folder} to {target}")
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly inside one, which need not exist."""
+    file_system, path = resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that Spark wrote to the end and marked with ``_SUCCESS``."""
     file_system, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
