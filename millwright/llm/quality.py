@@ -52,8 +52,9 @@ _BINS_PER_UNIT = 200
 
 def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
     """A row for each text: its length, its mix of bytes, the lengths of its words, and how much of it repeats."""
-    histograms = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts], np.float32)
-    shares = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
+    histograms = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    sizes = np.maximum(histograms.sum(axis=1), 1)
+    shares = histograms / sizes[:, None]
     words = Words(texts)
     owners, hashes, counts = words.owners(), words.hashes(), np.maximum(words.counts, 1)
 
@@ -74,7 +75,7 @@ def text_statistics(texts: Sequence[bytes]) -> np.ndarray:
     columns = [
         np.log1p(words.counts),
         -(shares * np.log2(shares, where=shares > 0, out=np.zeros_like(shares))).sum(axis=1),
-        *(shares[:, list(kind)].sum(axis=1) for kind in _BYTE_KINDS),
+        *(histograms[:, list(kind)].sum(axis=1) / sizes for kind in _BYTE_KINDS),
         np.log1p(mean(words.lengths)),
         mean(words.lengths <= 3),
         mean(words.lengths >= 20),
@@ -142,7 +143,9 @@ class Ranker:
         return map_batches(measured, weigh_statistics, "doc_id long, strength double")
 
 
-def preference_pairs(measured: DataFrame, verdicts: DataFrame, max_labelled: int) -> tuple[np.ndarray, np.ndarray] | None:
+def preference_pairs(
+    measured: DataFrame, verdicts: DataFrame, max_labelled: int
+) -> tuple[np.ndarray, np.ndarray] | None:
     """The statistics of good documents, each paired with those of several bad ones; None unless there are both.
 
     At most ``max_labelled`` documents of each label take part, chosen by a hash of their ids.
@@ -172,11 +175,13 @@ def strength_quantile(ranked: DataFrame, verdicts: DataFrame, reject_share: floa
     edges, *counts = np.array(sorted(histogram)).T
     rejected, good_rejected, bad_rejected = map(offsets_of, counts)
     shares = rejected / rejected[-1]
+    quantiles = np.concatenate([edges[:1] - 1, (edges[:-1] + 1 + edges[1:]) / 2, edges[-1:] + 2]) / _BINS_PER_UNIT
     if reject_share is None:
         errors = good_rejected - bad_rejected
-        reject_share = np.median(shares[errors == errors.min()])
-    cuts = np.concatenate([edges[:1] - 1, (edges[:-1] + 1 + edges[1:]) / 2, edges[-1:] + 2]) / _BINS_PER_UNIT
-    return float(cuts[np.abs(shares - reject_share).argmin()])
+        best = np.flatnonzero(errors == errors.min())
+        # Of equally good shares, the one whose quantile leaves the widest margin on both sides.
+        reject_share = shares[best[np.abs(quantiles[best] - quantiles[best[[0, -1]]].mean()).argmin()]]
+    return float(quantiles[np.abs(shares - reject_share).argmin()])
 
 
 def classify_quality(
