@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.analytics.kpis import monthly_sector_cost
-from millwright.functions.orders import is_corrective, order_cost, to_hundredths
-from millwright.models.current import Orders, current_equipment, current_orders, with_equipment
+from millwright.functions.amounts import ExactAmounts
+from millwright.functions.orders import is_corrective, order_cost
+from millwright.models.current import Orders, all_versions, current_equipment, current_orders, with_equipment
 from millwright.models.history import installations
 from millwright.models.marts import COST_INPUTS
 from millwright.operators.asof import asof_join
@@ -101,7 +102,8 @@ def outliers(orders: Orders, equipment: DataFrame, spread: int = 3) -> DataFrame
     Peers share the kind of equipment and the maintenance type. Quartiles are exact and computed in cents.
     """
     peers = ["nome_equipamento", "tipo_manutencao"]
-    cost = to_hundredths("custo_pecas") + to_hundredths("custo_mao_obra")
+    exact = ExactAmounts.wide_enough_for(all_versions(orders), "custo_pecas", "custo_mao_obra")
+    cost = exact.of("custo_pecas", "custo_mao_obra")
     kept = current_orders(orders, "id", *COST_INPUTS).where(order_cost().isNotNull())
     costed = materialize(
         with_equipment(kept, equipment, "nome_equipamento").select("id", *peers, cost.alias("custo_total")),
@@ -111,12 +113,12 @@ def outliers(orders: Orders, equipment: DataFrame, spread: int = 3) -> DataFrame
         value_positions(costed, peers, F.col("custo_total"))
         .groupBy(*peers)
         .agg(nearest_rank(0.25).alias("q1"), nearest_rank(0.75).alias("q3"))
-        .withColumn("fence", F.col("q3") + (F.col("q3") - F.col("q1")) * spread)
+        .withColumn("fence", exact.combination((1 + spread, F.col("q3")), (-spread, F.col("q1"))))
     )
     return (
         lookup(costed, measured(fences), peers, "inner", match_nulls=True)
         .where(F.col("custo_total") > F.col("fence"))
-        .select("id", *peers, *(F.col(amount).cast("double") for amount in ("custo_total", "q1", "q3", "fence")))
+        .select("id", *peers, *(exact.to_double(F.col(c)).alias(c) for c in ("custo_total", "q1", "q3", "fence")))
     )
 
 

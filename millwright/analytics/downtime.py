@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.orders import has_valid_span, opening_month, to_hundredths
-from millwright.models.current import Orders, current_equipment, current_orders, with_equipment
+from millwright.functions.amounts import ExactAmounts
+from millwright.functions.orders import has_valid_span, opening_month
+from millwright.models.current import Orders, all_versions, current_equipment, current_orders, with_equipment
 from millwright.operators.intervals import with_chain_start
 from millwright.operators.latest import first_rows
 from millwright.operators.running import Ordering, total_before
@@ -76,34 +77,42 @@ def pareto(orders: Orders, vital_percent: int = 80) -> DataFrame:
 
     Only orders with positive hours count. The ranking is made slice by slice, never in a single task.
     """
-    hours = to_hundredths("horas_parada")
+    exact, hours = ExactAmounts.wide_enough_for(all_versions(orders), "horas_parada"), F.col("hours")
     assets = (
         current_orders(orders, "equipamento_id", "horas_parada")
-        .where(F.col("equipamento_id").isNotNull() & (hours > 0))
+        .where(F.col("equipamento_id").isNotNull() & (F.round("horas_parada", 2) > 0))
+        .withColumn("hours", exact.of("horas_parada"))
         .groupBy("equipamento_id")
-        .agg(F.sum(hours).alias("hours"), (-F.sum(hours)).alias("most_first"))
+        .agg(exact.total(hours).alias("hours"), exact.total(hours, -1).alias("most_first"))
     )
     ranking = Ordering([], ["most_first", "equipamento_id"])
     sliced = ranking.slice(assets)
-    ranked = ranking.running(sliced, assets_ahead=total_before(F.lit(1)), hours_ahead=total_before(F.col("hours")))
-    return ranked.withColumn("all_hours", sliced.select(F.sum("hours")).scalar()).select(
+    ahead = {f"ahead_{place}": total_before(part) for place, part in enumerate(exact.split(hours))}
+    ranked = ranking.running(sliced, assets_ahead=total_before(F.lit(1)), **ahead).withColumns(
+        {"hours_ahead": exact.join(map(F.col, ahead)), "all_hours": sliced.select(exact.total(hours)).scalar()}
+    )
+    hours_ahead, all_hours = F.col("hours_ahead"), F.col("all_hours")
+    so_far = exact.combination((1, hours_ahead), (1, hours))
+    return ranked.select(
         "equipamento_id",
-        F.col("hours").cast("double").alias("horas_parada_total"),
+        exact.to_double(hours).alias("horas_parada_total"),
         (F.col("assets_ahead") + 1).alias("place"),
-        ((F.col("hours_ahead") + F.col("hours")).cast("double") / F.col("all_hours")).alias("cumulative_share"),
-        (F.col("hours_ahead") * 100 < F.col("all_hours") * vital_percent).alias("vital_few"),
+        (exact.to_double(so_far) / exact.to_double(all_hours)).alias("cumulative_share"),
+        (exact.combination((100, hours_ahead)) < exact.combination((vital_percent, all_hours))).alias("vital_few"),
     )
 
 
 def worst_assets_by_sector(orders: Orders, equipment: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` assets with the most downtime in each sector and month."""
+    exact = ExactAmounts.wide_enough_for(all_versions(orders), "horas_parada")
     monthly = (
         current_orders(orders, "equipamento_id", "data_abertura", "horas_parada")
         .dropna()
+        .withColumn("hours", exact.of("horas_parada"))
         .groupBy("equipamento_id", opening_month().alias("ano_mes"))
-        .agg(F.count("*").alias("total_os"), F.sum(to_hundredths("horas_parada")).alias("hours"))
+        .agg(F.count("*").alias("total_os"), exact.total(F.col("hours")).alias("hours"))
     )
     worst_first = [F.desc("hours"), F.asc("equipamento_id")]
     worst = first_rows(with_equipment(monthly, equipment, "setor"), ["setor", "ano_mes"], worst_first, count)
-    hours = F.col("hours").cast("double").alias("horas_parada_total")
+    hours = exact.to_double(F.col("hours")).alias("horas_parada_total")
     return worst.select("setor", "ano_mes", "place", "equipamento_id", "total_os", hours)

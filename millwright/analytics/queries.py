@@ -175,10 +175,10 @@ def idle_equipment_and_technicians(spark: SparkSession, data_dir: str) -> DataFr
     return workload.idle_resources(*read_tables(spark, data_dir, ORDERS, EQUIPMENT, TECHNICIANS))
 
 
-def approx_assets_served(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_assets_served(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store monthly sketches of active assets and technicians, and estimate months and years from them."""
     sketches = estimates.monthly_activity_sketches(*read_tables(spark, data_dir, ORDERS, EQUIPMENT))
-    return estimates.activity_estimates(write_new(sketches, new_folder(spark, "activity-sketches")))
+    return estimates.activity_estimates(write_new(sketches, location or new_folder(spark, "activity-sketches")))
 
 
 def approx_downtime_and_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

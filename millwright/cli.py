@@ -6,27 +6,32 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.ingestion.conform import NullPolicy
+from millwright.ingestion.conform import LoadRules, NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.loader import Loader
 from millwright.ingestion.reports import load_problems
+from millwright.ingestion.restore import restore_staging
 from millwright.ingestion.staging import STAGING_LAYER, StagingArea
 from millwright.plans.build import build_from_passing_rows, build_models
 from millwright.plans.kpi_tables import PROJECT_WITH_KPIS
 from millwright.plans.project import STANDARD_PROJECT
+from millwright.plans.recovery import Recovery
 from millwright.plans.refresh import refresh
+from millwright.plans.verification import check_warehouse
 from millwright.registry import all_queries
-from millwright.schema.declaration import read_declarations
+from millwright.schema.declaration import TableSpec, read_declarations
 from millwright.session import build_session, overridden
 from millwright.sources.files import FileStore
 from millwright.sources.scratch import materialize, temporary_results
 from millwright.sources.tables import IN_CATALOG
-from millwright.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, Warehouse
+from millwright.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, VERSIONS_KEPT, Warehouse
 from millwright.streaming.notifications import DEFAULT_COALESCING
 from millwright.streaming.refresh import RefreshOnArrival
+from millwright.streaming.replay import start
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,12 +49,16 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        if option_groups:
+            added.add_argument("--declarations", help="YAML or JSON file that declares further staging tables")
         for add_options in option_groups:
             add_options(added)
         return added
 
     command(_check, _landing_options, _output_options)
-    command(_load, _landing_options, _warehouse_options)
+    command(_load, _landing_options, _warehouse_options).add_argument(
+        "--arrivals", help="Parquet table whose column 'name' lists the new files, so that no folder is listed"
+    )
     command(_build, _warehouse_options, _build_options).add_argument(
         "--on-failure",
         choices=["skip", "warn", "quarantine"],
@@ -60,6 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_watch, _landing_options, _warehouse_options, _refresh_options).add_argument(
         "--seconds", type=int, default=DEFAULT_COALESCING.seconds, help="arrivals within this time share one refresh"
     )
+    command(_recover, _landing_options, _warehouse_options)
+    command(_restore, _landing_options, _warehouse_options).add_argument(
+        "--until", type=datetime.fromisoformat, required=True, help="last archive time to restore, in UTC by default"
+    )
+    command(_test, _warehouse_options, _output_options)
+    command(_stale, _warehouse_options)
     command(_query, _query_options, _output_options)
     command(_sql, _warehouse_options, _output_options).add_argument("statement")
     command(_list)
@@ -71,8 +86,8 @@ def _landing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--domain", default=DEFAULT_LAYOUT.domain, help="folder between --incoming and the table")
     parser.add_argument("--incoming", default=DEFAULT_LAYOUT.incoming, help="folder in which files wait")
     parser.add_argument("--archive", default=DEFAULT_LAYOUT.archive, help="folder to which loaded files move")
-    parser.add_argument("--store-uri", default=DEFAULT_LAYOUT.store_uri, help="how the audit log names the store")
-    parser.add_argument("--declarations", help="YAML or JSON file that declares the tables to load")
+    parser.add_argument("--store-uri", help="how the audit log names the store, if not by the URI of --landing")
+    parser.add_argument("--date-format", action="append", default=[], help="a format besides yyyy-MM-dd; repeatable")
     parser.add_argument("--relaxed", action="store_true", help="load nulls into required columns")
 
 
@@ -115,10 +130,13 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), options.warehouse, options.namespace_prefix)
 
 
+def _tables(options: argparse.Namespace) -> tuple[TableSpec, ...]:
+    return DEFAULT_LAYOUT.with_tables(*read_declarations(options.declarations) if options.declarations else ()).tables
+
+
 def _layout(options: argparse.Namespace) -> LandingLayout:
-    tables = read_declarations(options.declarations) if options.declarations else DEFAULT_LAYOUT.tables
-    incoming, archive, uri = (f"{name.rstrip('/')}/" for name in (options.incoming, options.archive, options.store_uri))
-    return LandingLayout(options.domain, incoming, archive, uri, tables)
+    names = (options.incoming, options.archive, options.store_uri)
+    return LandingLayout(options.domain, *(name and f"{name.rstrip('/')}/" for name in names), _tables(options))
 
 
 def _policy(options: argparse.Namespace) -> NullPolicy:
@@ -126,32 +144,33 @@ def _policy(options: argparse.Namespace) -> NullPolicy:
 
 
 def _loader(options: argparse.Namespace) -> Loader:
-    return Loader(FileStore(_session(), options.landing), _warehouse(options), _layout(options), _policy(options))
+    store = FileStore(_session(), options.landing)
+    return Loader(store, _warehouse(options), _layout(options), _policy(options), options.date_format)
 
 
 def _check(options: argparse.Namespace) -> bool:
     """Say what is wrong with the waiting files, without loading or moving any."""
     store, layout = FileStore(_session(), options.landing), _layout(options)
     with temporary_results(store.spark):
-        files = materialize(store.list(layout.table_folders.values()), "listing")
-        problems = materialize(load_problems(files, layout, store.read, _policy(options)), "problems")
+        files, rules = store.list(layout.table_folders.values()), LoadRules(_policy(options), tuple(options.date_format))
+        problems = materialize(load_problems(files, layout, store.read, rules), "problems")
         _deliver(problems, options)
         return problems.isEmpty()
 
 
 def _load(options: argparse.Namespace) -> bool:
     """Load the waiting files into staging."""
-    return not _loader(options).run().files_failed
+    arrivals = _session().read.parquet(options.arrivals) if options.arrivals else None
+    return not _loader(options).run(arrivals=arrivals).files_failed
 
 
 def _build(options: argparse.Namespace) -> bool:
     """Check staging and rebuild the models from it."""
-    warehouse = _warehouse(options)
-    staged = StagingArea(warehouse).read()
+    warehouse, tables = _warehouse(options), _tables(options)
+    staged, project = StagingArea(warehouse, tables).read(), options.project.with_sources(tables)
     if options.on_failure == "quarantine":
-        return not build_from_passing_rows(warehouse, staged, options.project).failed_checks
-    gated = options.on_failure == "skip"
-    return not build_models(warehouse, staged, gated, options.project).failed_checks
+        return not build_from_passing_rows(warehouse, staged, project).failed_checks
+    return not build_models(warehouse, staged, options.on_failure == "skip", project).failed_checks
 
 
 def _refresh(options: argparse.Namespace) -> bool:
@@ -164,7 +183,37 @@ def _watch(options: argparse.Namespace) -> bool:
     """Refresh whenever files arrive, until stopped."""
     folder = f"{options.warehouse}/{options.namespace_prefix}watch"
     job = RefreshOnArrival(_loader(options), folder, options.keep_going, options.project)
-    job.polling_writer().trigger(processingTime=f"{options.seconds} seconds").start().awaitTermination()
+    start(job.writer().trigger(processingTime=f"{options.seconds} seconds")).awaitTermination()
+    return True
+
+
+def _recover(options: argparse.Namespace) -> bool:
+    """Unblock the refresh: set rejected files and failing rows aside, and release the rows that pass by now."""
+    for table, count in Recovery(_loader(options)).recover().items():
+        print(f"{table}: {count} row(s) released")
+    return True
+
+
+def _restore(options: argparse.Namespace) -> bool:
+    """Restore the staging tables from the archive, as they were at a point in time."""
+    point = options.until if options.until.tzinfo else options.until.replace(tzinfo=timezone.utc)
+    store, rules = FileStore(_session(), options.landing), LoadRules(_policy(options), tuple(options.date_format))
+    staging = restore_staging(store, _warehouse(options), point, _layout(options), rules)
+    return staging.last_attempts().dropna(subset=["error_message"]).isEmpty()
+
+
+def _test(options: argparse.Namespace) -> bool:
+    """Test the stored staging tables and marts, without rebuilding any."""
+    report = check_warehouse(_warehouse(options), sources=_tables(options))
+    _deliver(report.orderBy("passed", "table_name"), options)
+    return report.where("NOT passed").isEmpty()
+
+
+def _stale(options: argparse.Namespace) -> bool:
+    """Print the folders of the models' superseded versions, which earlier runs left and which can be removed."""
+    for model in PROJECT_WITH_KPIS.models.values():
+        for location in _warehouse(options).versions(model.layer, model.name)[:-VERSIONS_KEPT]:
+            print(location)
     return True
 
 
@@ -189,7 +238,7 @@ def _sql(options: argparse.Namespace) -> bool:
 def _opened_warehouse(options: argparse.Namespace) -> Warehouse:
     """The warehouse with its stored tables in the catalog, which may be one that starts empty in every session."""
     warehouse = _warehouse(options)
-    StagingArea(warehouse)
+    StagingArea(warehouse, _tables(options))
     for model in PROJECT_WITH_KPIS.models.values():
         warehouse.reopen(model.layer, model.name, model.table_description)
     return warehouse

@@ -27,10 +27,18 @@ def to_integer(text: Column) -> Column:
 
 
 def to_whole_number(text: Column) -> Column:
-    """Any spelling of a whole number within 64 bits, such as ``7``, ``7.00`` or ``7e3``."""
-    exact = text.try_cast("decimal(38,19)")
-    spelled_otherwise = F.when(text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast("long"))
-    return F.coalesce(to_integer(text), spelled_otherwise)
+    """Any spelling of a whole number within 64 bits, such as ``7``, ``7.00`` or ``7e3``.
+
+    The digits and the exponent decide, and nothing is rounded: the point must not fall before a significant digit.
+    """
+    spelled = F.lower(F.trim(text))
+    mantissa = F.substring_index(spelled, "e", 1)
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    exponent = F.when(spelled.contains("e"), F.substring_index(spelled, "e", -1).try_cast("double")).otherwise(0)
+    zeros = F.length(F.substring_index(mantissa, ".", 1)) + exponent - F.length(digits)
+    written_out = F.concat(digits, F.repeat(F.lit("0"), F.when(zeros.between(0, 18), zeros).cast("int")))
+    whole = F.when(digits.isin("", "+", "-"), F.lit("0")).otherwise(written_out).try_cast("long")
+    return F.coalesce(to_integer(text), F.when(text.rlike(_NUMBER), whole))
 
 
 def to_number(text: Column) -> Column:
@@ -50,6 +58,8 @@ def to_lenient_date(text: Column, formats: Sequence[str] = OTHER_DATE_FORMATS) -
 
 
 def _to_formatted_date(text: Column, form: str) -> Column:
+    if sorted(re.findall("y+|M+|d+", form)) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"a date format needs yyyy, MM and dd once each, unlike {form!r}")
     shape = re.sub("[yMd]", "[0-9]", re.escape(form))
     parts = [F.substring(text, form.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
     return F.when(text.rlike(rf"\A{shape}\z"), to_iso_date(F.concat_ws("-", *parts)))

@@ -51,8 +51,3 @@ def has_valid_span() -> Column:
 def repair_hours() -> Column:
     """The downtime of a finished order of any type, and null for others. Its mean is the MTTR."""
     return F.when(is_finished(), F.col("horas_parada"))
-
-
-def to_hundredths(amount: str) -> Column:
-    """An amount rounded half up to a decimal, for rankings that must not depend on the order of summation."""
-    return F.col(amount).cast("decimal(32,2)")

@@ -39,7 +39,8 @@ class IncrementalMart(ABC):
         """Apply a batch of staged order rows, unless a batch of that number has been applied."""
         if batch_id >= self.next_batch():
             with temporary_results(orders.sparkSession):
-                self.totals.apply(batch_id, self._with_groups_and_amounts(self.orders.merge(batch_id, orders)))
+                changes = self._with_groups_and_amounts(self.orders.merge(batch_id, orders))
+                self.totals.apply(batch_id, changes, self._present_rows)
 
     def catch_up(self, staging: StagingArea) -> None:
         """Apply the loads that staging has gained since the last call. A mart fed this way takes no other batches."""
@@ -53,6 +54,9 @@ class IncrementalMart(ABC):
         """For each staging table that the mart follows, the method that applies a batch of its rows."""
         return {ORDERS.name: self.apply}
 
+    def _present_rows(self) -> DataFrame:
+        return self._with_groups_and_amounts(self.orders.read())
+
     @abstractmethod
     def _with_groups_and_amounts(self, orders: DataFrame) -> DataFrame:
         """Add the columns that the totals group by and sum."""
@@ -88,7 +92,7 @@ class IncrementalCostMart(IncrementalMart):
         sides = F.explode(F.create_map(F.lit(-1), "leaving", F.lit(1), "entering")).alias(SIGN, "setor")
         moved = lookup(self.orders.read(), moves, ["equipamento_id"], "inner").select("*", sides)
         with temporary_results(equipment.sparkSession):
-            self.totals.apply(batch_id, self._with_month_and_cost(moved))
+            self.totals.apply(batch_id, self._with_month_and_cost(moved), self._present_rows)
 
     def _handlers(self) -> dict[str, Callable[[int, DataFrame], None]]:
         return {**super()._handlers(), EQUIPMENT.name: self.apply_equipment}

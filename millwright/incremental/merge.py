@@ -12,6 +12,7 @@ from millwright.operators.latest import deciding_columns, first_rows, keep_lates
 from millwright.operators.lookup import lookup
 from millwright.schema.declaration import TableSpec
 from millwright.sources.keyed import BATCH_ID, SIGN, KeyedTable
+from millwright.sources.scratch import temporary_results
 
 
 class CurrentRecords:
@@ -32,7 +33,8 @@ class CurrentRecords:
     def merge(self, batch_id: int, delivered: DataFrame) -> DataFrame:
         """Upsert a batch, and return what it changed: each new row with sign 1, each replaced one with sign -1."""
         if not self.table.has_batch(batch_id):
-            self.table.commit(batch_id, self._improvements(delivered.select(*self.columns)))
+            with temporary_results(delivered.sparkSession):
+                self.table.commit(batch_id, self._improvements(delivered.select(*self.columns)))
         return self.table.batch(batch_id)
 
     def _improvements(self, delivered: DataFrame) -> DataFrame:

@@ -1,19 +1,24 @@
-"""Merges and incremental builds, run on the tables of a data folder. Each stores its target in a new folder."""
+"""Merges and incremental builds, run on the tables of a data folder.
+
+Each stores its target in the new folder that ``location`` names, by default one in the shared working folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.incremental.closes import close_months
 from millwright.incremental.compaction import HISTORY_LAYER, compact
 from millwright.incremental.marts import IncrementalCostMart
 from millwright.incremental.merge import CurrentRecords
 from millwright.incremental.restatements import cost_changes
+from millwright.ingestion.feed import conforming_records
 from millwright.ingestion.validation import accepted_records
 from millwright.models.history import attribute_periods
 from millwright.operators.batches import split_into_batches
 from millwright.schema.declaration import TableSpec
-from millwright.schema.tables import EQUIPMENT, LANDING_FILES, ORDERS
+from millwright.schema.tables import EQUIPMENT, LANDING_FILES, ORDERS, RAW_ORDER_RECORDS
 from millwright.session import run_together
 from millwright.sources.scratch import new_folder, temporary_results
 from millwright.sources.tables import read_table, read_tables
@@ -22,10 +27,12 @@ from millwright.sources.warehouse import Warehouse
 BATCHES = 3
 
 
-def _merge_waiting_files(spark: SparkSession, data_dir: str, spec: TableSpec, batch_count: int) -> DataFrame:
+def _merge_waiting_files(
+    spark: SparkSession, data_dir: str, spec: TableSpec, batch_count: int, location: str | None
+) -> DataFrame:
     """Start a target from staging, merge the accepted files in batches, and then deliver the first batch again."""
     staged, objects = read_tables(spark, data_dir, spec, LANDING_FILES)
-    target = CurrentRecords(spark, new_folder(spark, f"current-{spec.name}"), spec)
+    target = CurrentRecords(spark, location or new_folder(spark, f"current-{spec.name}"), spec)
     target.merge(0, staged)
     with temporary_results(spark):
         batches = split_into_batches(accepted_records(objects, spec), batch_count, "source_file")
@@ -34,22 +41,22 @@ def _merge_waiting_files(spark: SparkSession, data_dir: str, spec: TableSpec, ba
     return target.with_outcomes(since=1)
 
 
-def merge_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_work_orders(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the waiting order files into the current orders, and return each order with what happened to it."""
-    return _merge_waiting_files(spark, data_dir, ORDERS, BATCHES).drop("previous")
+    return _merge_waiting_files(spark, data_dir, ORDERS, BATCHES, location).drop("previous")
 
 
-def merge_equipment_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_equipment_register(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the waiting equipment files into the register, and return each asset with its outcome and old sector."""
-    merged = _merge_waiting_files(spark, data_dir, EQUIPMENT, 1)
+    merged = _merge_waiting_files(spark, data_dir, EQUIPMENT, 1, location)
     return merged.withColumn("previous_setor", F.col("previous.setor")).drop("previous")
 
 
-def incremental_cost_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_cost_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the cost mart batch by batch, through a stop in the middle of one batch and a replay of another."""
     orders, equipment = read_tables(spark, data_dir, ORDERS, EQUIPMENT)
     batches = split_into_batches(orders, BATCHES, "id", *ORDERS.newest_by)
-    folder = new_folder(spark, "cost-mart")
+    folder = location or new_folder(spark, "cost-mart")
 
     stopped = IncrementalCostMart(spark, folder, equipment)
     stopped.apply(0, batches[0])
@@ -68,6 +75,12 @@ def cost_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_changes(orders, equipment, *delivered)
 
 
+def month_end_cost_closes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Freeze the cost mart at the end of every month in which order records were received, and return all closes."""
+    records, equipment = read_tables(spark, data_dir, RAW_ORDER_RECORDS, EQUIPMENT)
+    return close_months(warehouse or Warehouse.sandbox(spark), conforming_records(records, ORDERS), equipment)
+
+
 def compact_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's current row and, apart from it, the versions that it supersedes. Return the current rows."""
     return compact(Warehouse.of_session(spark), read_table(spark, data_dir, ORDERS), ORDERS).current

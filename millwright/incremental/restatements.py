@@ -5,37 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.orders import opening_month, to_hundredths
+from millwright.functions.amounts import ExactAmounts
+from millwright.functions.flags import any_of
+from millwright.functions.orders import opening_month
 from millwright.models.current import current_orders, with_equipment
 from millwright.models.marts import COST_INPUTS
-from millwright.operators.lookup import lookup, measured
 from millwright.operators.union import union_all
-from millwright.sources.scratch import materialize
+
+# Each summed column of the mart, with the costs that enter it.
+_SUMS = {
+    "custo_pecas_total": ("custo_pecas",),
+    "custo_mao_obra_total": ("custo_mao_obra",),
+    "custo_total": ("custo_pecas", "custo_mao_obra"),
+}
 
 
 def cost_changes(orders: DataFrame, equipment: DataFrame, new_orders: DataFrame, new_equipment: DataFrame) -> DataFrame:
-    """The rows of the cost mart that the new records would change, and by how many orders and how much money.
+    """The rows of the cost mart that the new records would change in any measure, with the change of each.
 
-    An order can only change if it or its asset was delivered, so only those orders are deduplicated: once as they
-    count now, and once as they would. Costs are added in whole cents, so what stays the same cancels exactly.
+    Costs are added in whole cents, so what stays the same cancels exactly. A measure that gains or loses its only values
+    has changed, even if they are 0; for the size of the change, a missing measure counts as 0.
     """
-    delivered_assets = new_equipment.select(F.col("id").alias("equipamento_id")).distinct()
-    on_delivered_assets = lookup(orders, delivered_assets, ["equipamento_id"], "left_semi")
-    ids = measured(union_all([new_orders.select("id"), on_delivered_assets.select("id")]).distinct())
-    affected = materialize(lookup(orders, ids, ["id"], "left_semi", match_nulls=True), "affected-orders")
-
-    def counted(staged: DataFrame, assets: DataFrame, sign: int) -> DataFrame:
-        return with_equipment(current_orders(staged, *COST_INPUTS), assets, "setor").withColumn("sign", F.lit(sign))
-
-    now = counted(affected, equipment, -1)
-    afterwards = counted(union_all([affected, new_orders]), union_all([equipment, new_equipment]), 1)
-    cost = to_hundredths("custo_pecas") + to_hundredths("custo_mao_obra")
-    return (
-        union_all([now, afterwards])
-        .groupBy("setor", opening_month().alias("ano_mes"), "tipo_manutencao")
-        .agg(
-            F.sum("sign").alias("total_os_change"),
-            F.zeroifnull(F.sum(cost * F.col("sign"))).cast("double").alias("custo_total_change"),
-        )
-        .where((F.col("total_os_change") != 0) | (F.col("custo_total_change") != 0))
+    all_orders = union_all([orders, new_orders])
+    exact = ExactAmounts.wide_enough_for(all_orders, "custo_pecas", "custo_mao_obra")
+    sides = {"now": (orders, equipment), "then": (all_orders, union_all([equipment, new_equipment]))}
+    counted = union_all(
+        with_equipment(current_orders(staged, *COST_INPUTS), assets, "setor").withColumn("side", F.lit(side))
+        for side, (staged, assets) in sides.items()
+    ).withColumns({name: exact.of(*costs) for name, costs in _SUMS.items()})
+
+    totals, sign = [], F.when(F.col("side") == "now", -1).otherwise(1)
+    for side in sides:
+        own = {name: F.when(F.col("side") == side, F.col(name)) for name in _SUMS}
+        totals += [exact.total(value).alias(f"{name}_{side}") for name, value in own.items()]
+        totals.append(F.count(own["custo_total"]).alias(f"costed_{side}"))
+    groups = counted.groupBy("setor", opening_month().alias("ano_mes"), "tipo_manutencao").agg(
+        F.sum(sign).alias("total_os_change"), *totals, *(exact.total(F.col(name), sign).alias(name) for name in _SUMS)
+    )
+
+    now, then = (F.try_divide(exact.to_double(F.col(f"custo_total_{side}")), f"costed_{side}") for side in sides)
+    sums_differ = (~F.col(f"{name}_now").eqNullSafe(F.col(f"{name}_then")) for name in _SUMS)
+    return groups.where(any_of([F.col("total_os_change") != 0, *sums_differ, ~now.eqNullSafe(then)])).select(
+        *groups.columns[:4],
+        *(F.zeroifnull(exact.to_double(F.col(name))).alias(f"{name}_change") for name in _SUMS),
+        (F.zeroifnull(then) - F.zeroifnull(now)).alias("custo_medio_por_os_change"),
     )

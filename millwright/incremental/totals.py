@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millwright.functions.flags import any_of
+from millwright.operators.lookup import lookup
 from millwright.sources.keyed import SIGN, KeyedTable
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import materialize_with
 
 # Amounts below this limit are summed as decimals, with room left for ten trillion of them in one group.
 _EXACT_LIMIT = 1e13
 _EXACT_TYPE = "decimal(38,12)"
-_PARTS = {"count": "long", "exact": _EXACT_TYPE, "oversized_count": "long", "oversized": "double"}
+_PARTS = {"count": "long", "exact": _EXACT_TYPE, "oversized": "double"}
 
 
 class RetractableTotals:
     """For each group, its ``rows`` and the count and sum of each amount. A group without rows is removed.
 
     Subtracting doubles would leave rounding errors behind that grow with every batch, and one absurd amount would
-    wipe out the cents of its group for good. Sums are therefore kept as decimals, and amounts too large for that
-    are summed apart, so that taking a row back restores the total.
+    wipe out the rest of its group for good. Sums are therefore kept as decimals. Amounts too large for that are summed
+    apart and never subtracted: a group that loses one has them added up afresh from its present rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key_schema: str, amounts: Sequence[str]):
@@ -31,29 +33,39 @@ class RetractableTotals:
         parts = (f"{amount}_{part} {data_type}" for amount in amounts for part, data_type in _PARTS.items())
         self.table = KeyedTable(spark, folder, ", ".join([key_schema, "rows long", *parts]), self.keys)
 
-    def apply(self, batch_id: int, signed_rows: DataFrame) -> None:
-        """Add the rows with sign 1 and take back those with sign -1. Only the groups among them are rewritten."""
+    def apply(self, batch_id: int, signed_rows: DataFrame, present_rows: Callable[[], DataFrame]) -> None:
+        """Add the rows with sign 1 and take back those with sign -1. Only the groups among them are rewritten.
+
+        ``present_rows`` returns all rows as they are after the batch. It is called only if an oversized amount leaves.
+        """
         parts = [part for amount in self.amounts for part in _signed_parts(amount)]
-        differences = materialize(self._sum(signed_rows.select(*self.keys, F.col(SIGN).alias("rows"), *parts)), "delta")
-        updated = self._sum(self.table.rows_with_keys_of(differences).unionByName(differences))
-        settled = {
-            f"{amount}_oversized": F.when(F.col(f"{amount}_oversized_count") > 0, F.col(f"{amount}_oversized"))
-            for amount in self.amounts
-        }
-        self.table.commit(batch_id, updated.withColumns({**settled, SIGN: F.when(F.col("rows") > 0, 1).otherwise(-1)}))
+        losses = F.when((F.col(SIGN) < 0) & self._has_oversized(), 1).alias("losses")
+        summed = self._sum(signed_rows.select(*self.keys, F.col(SIGN).alias("rows"), *parts, losses))
+        differences, (losing,) = materialize_with(summed, "delta", F.count("losses"))
+        updated = self._sum(self.table.rows_with_keys_of(differences).unionByName(differences, allowMissingColumns=True))
+        if losing:
+            sums = {f"{amount}_oversized": _oversized(amount) for amount in self.amounts}
+            afresh = present_rows().where(self._has_oversized()).withColumns(sums).select(*self.keys, *sums)
+            updated = lookup(updated.drop(*sums), self._sum(afresh), self.keys, match_nulls=True)
+        self.table.commit(batch_id, updated.withColumn(SIGN, F.when(F.col("rows") > 0, 1).otherwise(-1)))
+
+    def _has_oversized(self) -> Column:
+        return any_of((F.col(a) >= _EXACT_LIMIT) | (F.col(a) <= -_EXACT_LIMIT) for a in self.amounts)
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in self.keys))
 
 
+def _oversized(amount: str) -> Column:
+    return F.when(F.abs(amount) >= _EXACT_LIMIT, F.col(amount).cast("double"))
+
+
 def _signed_parts(amount: str) -> list[Column]:
     value, sign = F.col(amount), F.col(SIGN)
-    fits = F.abs(value) < _EXACT_LIMIT
     return [
         F.when(value.isNotNull(), sign).alias(f"{amount}_count"),
-        F.when(fits, (value * sign).cast(_EXACT_TYPE)).alias(f"{amount}_exact"),
-        F.when(~fits, sign).alias(f"{amount}_oversized_count"),
-        F.when(~fits, value.cast("double") * sign).alias(f"{amount}_oversized"),
+        F.when(F.abs(value) < _EXACT_LIMIT, (value * sign).cast(_EXACT_TYPE)).alias(f"{amount}_exact"),
+        F.when(sign > 0, _oversized(amount)).alias(f"{amount}_oversized"),
     ]
 
 

@@ -6,14 +6,16 @@ text that each arrived as. Comparing the two tells a value that was missing from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millwright.functions.casts import to_declared_type, to_whole_number
-from millwright.ingestion.parsing import value_of
+from millwright.functions.casts import to_declared_type, to_lenient_date, to_whole_number
+from millwright.ingestion.parsing import is_nested, kind_of, text_of, value_of
 from millwright.schema.declaration import ColumnSpec, TableSpec
 
 
@@ -27,6 +29,17 @@ class NullPolicy(Enum):
     """The file loads, and the audit log names the columns that had to become nullable."""
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """What a load accepts beyond the declaration: nulls in required columns, and dates in further formats."""
+
+    nulls: NullPolicy = NullPolicy.STRICT
+    date_formats: tuple[str, ...] = ()
+
+
+STRICT_RULES = LoadRules()
+
+
 def conform_text(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform records whose fields are text columns with the declared names. Other columns stay."""
     typed = (to_declared_type(F.col(column.name), column.data_type).alias(column.name) for column in spec.columns)
@@ -34,7 +47,7 @@ def conform_text(records: DataFrame, spec: TableSpec) -> DataFrame:
     return records.select(*others, F.struct(*typed).alias("typed"), F.struct(*spec.column_names).alias("delivered"))
 
 
-def conform_json(records: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_json(records: DataFrame, spec: TableSpec, date_formats: Sequence[str] = ()) -> DataFrame:
     """Conform the output of :func:`json_records`. The rest of it, and any ``undeclared`` keys, go into ``parsed``."""
     declared = F.lit(spec.column_names)
     # Most records have exactly the declared keys in order, and need no search for each.
@@ -44,26 +57,27 @@ def conform_json(records: DataFrame, spec: TableSpec) -> DataFrame:
         F.struct(*records.drop("keys", "values").columns, undeclared).alias("parsed"),
         F.when(irregular, F.transform(declared, value_of)).otherwise(F.col("values")).alias("values"),
     )
-    texts = [F.get("texts", place) for place in range(len(spec.columns))]
+    values = {f"text_{place}": F.get("values", place) for place in range(len(spec.columns))}
     typed = (
-        _from_json_value(F.get("values", place), texts[place], column.data_type).alias(column.name)
-        for place, column in enumerate(spec.columns)
+        _from_json_value(value, F.col(text), column.data_type, date_formats).alias(column.name)
+        for (text, value), column in zip(values.items(), spec.columns, strict=True)
     )
-    delivered = (text.alias(name) for text, name in zip(texts, spec.column_names, strict=True))
-    return aligned.withColumn("texts", F.col("values").cast("array<string>")).select(
+    delivered = (F.col(text).alias(name) for text, name in zip(values, spec.column_names, strict=True))
+    return aligned.withColumns({text: text_of(value) for text, value in values.items()}).select(
         "parsed",
         F.struct(*typed).alias("typed"),
-        F.when(F.isnotnull("texts"), F.struct(*delivered)).alias("delivered"),
+        F.when(F.isnotnull("values"), F.struct(*delivered)).alias("delivered"),
     )
 
 
-def _from_json_value(value: Column, text: Column, data_type: T.DataType) -> Column:
+def _from_json_value(value: Column, text: Column, data_type: T.DataType, date_formats: Sequence[str]) -> Column:
     """Quoted numbers convert and any whole number is an integer, but an object or an array is never text."""
     if data_type == T.LongType():
         return to_whole_number(text)
     if data_type == T.StringType():
-        looks_nested = text.startswith("{") | text.startswith("[")
-        return F.when(~looks_nested | (F.schema_of_variant(value) == "STRING"), text)
+        return F.when(~is_nested(value), text)
+    if data_type == T.DateType():
+        return F.when(kind_of(value) == "text", to_lenient_date(text, date_formats))
     return to_declared_type(text, data_type)
 
 

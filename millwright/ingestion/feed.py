@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.casts import OTHER_DATE_FORMATS, to_lenient_date
 from millwright.functions.flags import any_of, joined_names_where
+from millwright.functions.times import MICROS_PER_SECOND
 from millwright.ingestion import conform
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT
@@ -18,7 +20,7 @@ from millwright.operators.lookup import lookup, measured
 from millwright.quality.quarantine import Split, split_table
 from millwright.schema import labels
 from millwright.schema.declaration import TableSpec
-from millwright.sources.warehouse import Warehouse, new_load_id
+from millwright.sources.warehouse import Warehouse
 
 
 def cast_dates(records: DataFrame, columns: Sequence[str], formats: Sequence[str] = OTHER_DATE_FORMATS) -> DataFrame:
@@ -29,6 +31,16 @@ def cast_dates(records: DataFrame, columns: Sequence[str], formats: Sequence[str
     return converted.withColumn("dates_lost", F.col("_delivered") - filled).drop("_delivered")
 
 
+def conforming_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """The records that a strict load would take, with their declared columns typed."""
+    conforming = conform.conform_text(records, spec).where(_conforms(spec))
+    return conforming.select(*conforming.drop("typed", "delivered").columns, "typed.*")
+
+
+def _conforms(spec: TableSpec) -> Column:
+    return ~any_of([*conform.unloadable(spec).values(), *conform.nulled(spec).values()])
+
+
 def sort_records(warehouse: Warehouse, table: str, records: DataFrame, spec: TableSpec) -> Split:
     """Type each record by itself: conforming ones go to ``clean.<table>`` and the others to ``quarantine.<table>``.
 
@@ -41,7 +53,7 @@ def sort_records(warehouse: Warehouse, table: str, records: DataFrame, spec: Tab
         "typed.*",
         joined_names_where(conform.failed(spec)).alias("failed_columns"),
         joined_names_where(conform.missing(spec)).alias("missing_columns"),
-        (~any_of([*conform.unloadable(spec).values(), *conform.nulled(spec).values()])).alias("conforms"),
+        _conforms(spec).alias("conforms"),
     )
     evidence = assessed.withColumn("delivered", F.when(~F.col("conforms"), F.col("delivered")))
     return split_table(warehouse, table, evidence, F.col("conforms"), ["delivered"])
@@ -80,7 +92,7 @@ def load_deliveries(
     """Append the records of the files that :func:`assess_deliveries` accepts under a policy, and audit all files."""
     accepted = F.col(f"{policy.value}_status") == labels.SUCCESS
     rows = lookup(records, measured(assessed.where(~accepted).select("source_file")), ["source_file"], "left_anti")
-    load_id = new_load_id()
+    load_id = staging.new_load_id(math.ceil(run_ts.timestamp()) * MICROS_PER_SECOND)
     staging.tables[spec.name].write(load_id, conform.conform_text(rows, spec).select("typed.*", "source_file"))
 
     reason = F.format_string("%d record(s) with a bad value, %d lacking a required one", "bad_records", "null_records")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import STAGING_TABLES
+from millwright.sources.files import SNAPSHOT_URI
 
 _STAMP = r"(?!0000)[0-9]{8}T(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
 
@@ -19,18 +21,25 @@ _STAMP = r"(?!0000)[0-9]{8}T(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
 class LandingLayout:
     """Files wait under ``<incoming><domain>/<table>/`` and are archived at the same place under ``<archive>``.
 
-    The audit log names a file by ``store_uri`` followed by its name.
+    Files that are set aside go under ``<rejected>`` likewise. The audit log names a file by ``store_uri`` followed by
+    its name; where that is not given, a loader takes the URI of its store.
     """
 
     domain: str = "gestao_manutencao_industrial"
     incoming: str = "raw/"
     archive: str = "processed/"
-    store_uri: str = "store://landing/"
+    store_uri: str | None = None
     tables: tuple[TableSpec, ...] = STAGING_TABLES
+    rejected: str = "rejected/"
 
     def __post_init__(self) -> None:
-        if f"{self.archive}{self.domain}/".startswith(self.watched_prefix):
-            raise ValueError(f"files archived under {self.archive} would be loaded again from {self.watched_prefix}")
+        for folder in (self.archive, self.rejected):
+            if f"{folder}{self.domain}/".startswith(self.watched_prefix):
+                raise ValueError(f"files moved to {folder} would be loaded again from {self.watched_prefix}")
+
+    def with_tables(self, *declared: TableSpec) -> LandingLayout:
+        """The layout with more tables. One that has the name of a present table takes its place."""
+        return replace(self, tables=tuple({table.name: table for table in (*self.tables, *declared)}.values()))
 
     @property
     def watched_prefix(self) -> str:
@@ -41,9 +50,14 @@ class LandingLayout:
     def table_folders(self) -> dict[str, str]:
         return {table.name: f"{self.watched_prefix}{table.name}/" for table in self.tables}
 
-    def table_of(self, name: Column) -> Column:
-        """The table in whose folder an object lies, at any depth; null for every other object."""
-        return F.coalesce(*(F.when(name.startswith(folder), table) for table, folder in self.table_folders.items()))
+    @property
+    def archive_folders(self) -> dict[str, str]:
+        return {table.name: f"{self.archive}{self.domain}/{table.name}/" for table in self.tables}
+
+    def table_of(self, name: Column, folders: Mapping[str, str] | None = None) -> Column:
+        """The table in whose folder, by default its incoming one, an object lies; null for every other object."""
+        folders = folders or self.table_folders
+        return F.coalesce(*(F.when(name.startswith(folder), table) for table, folder in folders.items()))
 
     def waiting(self, objects: DataFrame) -> DataFrame:
         """The objects that lie in a table's folder and are no folder placeholder, with their ``table_name``."""
@@ -52,13 +66,20 @@ class LandingLayout:
         return watched.withColumn("table_name", self.table_of(name)).where(F.col("table_name").isNotNull())
 
     def source_file(self, name: Column) -> Column:
-        return F.concat(F.lit(self.store_uri), name)
+        return F.concat(F.lit(self.store_uri or SNAPSHOT_URI), name)
 
     def archive_name(self, name: Column, archived_at: datetime) -> Column:
         """Where a waiting file is archived: its path under the archive, with the UTC time before its extension."""
-        stamp = f"{archived_at.astimezone(timezone.utc):%Y%m%dT%H%M%S}"
+        return self._stamped(name, self.archive, archived_at)
+
+    def rejected_name(self, name: Column, set_aside_at: datetime) -> Column:
+        """Where a rejected file is set aside, stamped like an archived one."""
+        return self._stamped(name, self.rejected, set_aside_at)
+
+    def _stamped(self, name: Column, folder: str, moment: datetime) -> Column:
+        stamp = f"{moment.astimezone(timezone.utc):%Y%m%dT%H%M%S}"
         relative = F.substr(name, F.lit(len(self.incoming) + 1))
-        return F.concat(F.lit(self.archive), F.regexp_replace(relative, r"(?s)\A(.*?)(\.[^./]*)?\z", f"$1_{stamp}$2"))
+        return F.concat(F.lit(folder), F.regexp_replace(relative, r"(?s)\A(.*?)(\.[^./]*)?\z", f"$1_{stamp}$2"))
 
     def archived(self, objects: DataFrame) -> DataFrame:
         """The objects that bear an archive name, with the ``source_file`` and ``archived_ts`` that it stands for."""

@@ -3,40 +3,77 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.ingestion.conform import NullPolicy
+from millwright.ingestion.conform import LoadRules, NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.parsing import read_json
-from millwright.ingestion.staging import LoadReport, StagingArea, TableLoad, with_load_history
-from millwright.ingestion.validation import validate_files
-from millwright.operators.union import union_all
-from millwright.schema import labels
+from millwright.ingestion.staging import NEVER_TRIED, LoadReport, StagingArea, TableLoad, with_load_history
+from millwright.ingestion.validation import ValidatedFiles, validate_files
+from millwright.operators.lookup import lookup
+from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import AUDIT_LOG
 from millwright.session import run_together
-from millwright.sources.files import FileStore
-from millwright.sources.scratch import materialize, temporary_results
+from millwright.sources.files import FileStore, Workload
+from millwright.sources.scratch import materialize_with, temporary_results
 from millwright.sources.tables import Tables, empty_table
-from millwright.sources.warehouse import Warehouse, new_load_id
+from millwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """Stored ``files`` with their ``table_name`` and whether they are ``loaded``, and figures of those that are not."""
+
+    files: DataFrame
+    workloads: Mapping[TableSpec, Workload]
+    latest_upload: int | None
+
+    @classmethod
+    def of(cls, files: DataFrame, tables: Sequence[TableSpec]) -> Manifest:
+        pending = ~F.col("loaded")
+        sizes = (F.when(pending & (F.col("table_name") == table.name), F.col("size_bytes")) for table in tables)
+        latest = F.max(F.when(pending, F.unix_micros("updated_ts")))
+        stored, (latest, *workloads) = materialize_with(files, "manifest", latest, *map(Workload.aggregate, sizes))
+        return cls(stored, {table: Workload(*load) for table, load in zip(tables, workloads) if load[0]}, latest)
+
+    def validate(self, store: FileStore, rules: LoadRules) -> ValidatedFiles:
+        """Read and judge the pending files, of which there must be some."""
+        pending = self.files.where("NOT loaded")
+        pieces = {
+            table: read_json(pending.where(F.col("table_name") == table.name), partial(store.read, workload=workload))
+            for table, workload in self.workloads.items()
+        }
+        return validate_files(pieces, rules)
+
+    def with_verdicts(self, validated: ValidatedFiles) -> DataFrame:
+        """The verdicts as the audit log takes them: each with its file's ``source_file`` and ``uploaded_ts``."""
+        uploads = self.files.select("name", "source_file", F.col("updated_ts").alias("uploaded_ts"))
+        return validated.verdicts.join(uploads, "name")
+
+
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load whose rows are written but not yet recorded. ``verdicts`` is None if no file was pending."""
+    """A load whose rows are written but not yet recorded. ``validated`` is None if no file was pending."""
 
     load_id: str
-    manifest: DataFrame
-    verdicts: DataFrame | None
+    manifest: Manifest
+    validated: ValidatedFiles | None
 
 
 class Loader:
-    """Loads each waiting file of each table of the layout exactly once. Rejected files stay and are tried again."""
+    """Loads each waiting file of each table of the layout exactly once. Rejected files stay and are tried again.
+
+    Dates are read as ``yyyy-MM-dd`` and in any further ``date_formats``. Unless the layout names the store otherwise,
+    the audit log has each file under the URI that it was read from.
+    """
 
     def __init__(
         self,
@@ -44,27 +81,32 @@ class Loader:
         warehouse: Warehouse,
         layout: LandingLayout = DEFAULT_LAYOUT,
         policy: NullPolicy = NullPolicy.STRICT,
+        date_formats: Sequence[str] = (),
     ):
         self.store = store
         self.warehouse = warehouse
-        self.layout = layout
-        self.policy = policy
+        self.layout = replace(layout, store_uri=layout.store_uri or store.uri)
+        self.rules = LoadRules(policy, tuple(date_formats))
         self.staging = StagingArea(warehouse, layout.tables)
 
     @classmethod
-    def in_sandbox(cls, store: FileStore, staged: Tables) -> Loader:
+    def in_sandbox(cls, store: FileStore, staged: Tables, layout: LandingLayout = DEFAULT_LAYOUT) -> Loader:
         """A loader with a warehouse of its own, whose staging tables start as copies of the given ones."""
-        loader = cls(store, Warehouse.sandbox(store.spark))
+        loader = cls(store, Warehouse.sandbox(store.spark), layout)
         loader.staging.adopt(staged)
         return loader
 
-    def run(self, run_ts: datetime | None = None) -> LoadReport:
-        """Load, audit and archive. Rejected files are reported at the very end, and never stop the others."""
+    def run(self, run_ts: datetime | None = None, arrivals: DataFrame | None = None) -> LoadReport:
+        """Load, audit and archive. Rejected files are reported at the very end, and never stop the others.
+
+        Given ``arrivals``, a table with the ``name`` of new objects such as the store's notifications or its inventory,
+        no folder is listed. The run then takes those files and the ones that the last load rejected.
+        """
         run_ts = run_ts or datetime.now(timezone.utc)
         with temporary_results(self.store.spark):
-            staged = self.stage()
+            staged = self.stage(arrivals)
             report = self.record(staged, run_ts)
-            self.archive(staged, report, run_ts)
+            self.archive(staged, run_ts)
         for name, table in report.tables.items():
             log.log(logging.WARNING if table.files_failed else logging.INFO, "%s: %s", name, table)
         return report
@@ -72,46 +114,57 @@ class Loader:
     def has_untried_uploads(self) -> bool:
         """Whether a file waits that no run has attempted as it is now. One that was rejected does not count."""
         with temporary_results(self.store.spark):
-            return not self._manifest().where("NOT loaded AND failed_attempts = 0").isEmpty()
-
-    def _manifest(self) -> DataFrame:
-        """The files that wait at this moment, with what the audit log knows about each."""
-        self.staging.publish_committed()
-        listed = self.layout.waiting(self.store.list(self.layout.table_folders.values()))
-        waiting = materialize(listed.withColumn("source_file", self.layout.source_file(F.col("name"))), "listing")
-        return materialize(with_load_history(waiting, self.staging.log.read()), "manifest")
-
-    def stage(self) -> StagedLoad:
+            return not self.waiting_files().where("NOT loaded AND failed_attempts = 0").isEmpty()
+
+    def waiting_files(self, arrivals: DataFrame | None = None) -> DataFrame:
+        """The files that wait at this moment, with what the loads since the oldest of them came have logged."""
+        last_load = self.staging.publish_committed()
+        if arrivals is None:
+            listed = self.store.list(self.layout.table_folders.values())
+        else:
+            named = self.layout.waiting(arrivals.select("name").union(self.last_rejections().select("name")))
+            listed = self.store.look_up(named)
+        files = self.layout.waiting(listed).withColumn("source_file", self.layout.source_file(F.col("name")))
+        oldest = files.agg(F.min(F.unix_micros("updated_ts"))).first()[0] if last_load else None
+        if oldest is None:
+            return files.withColumns({name: F.lit(value) for name, value in NEVER_TRIED.items()})
+        return with_load_history(files, self.staging.attempts_since(oldest))
+
+    def last_rejections(self) -> DataFrame:
+        """The audit rows of this store's files that the last load rejected, each with the file's ``name``."""
+        own = self.staging.last_attempts().where(F.col("source_file").startswith(self.layout.store_uri))
+        name = F.substr("source_file", F.lit(len(self.layout.store_uri) + 1))
+        return own.dropna(subset=["error_message"]).withColumn("name", name)
+
+    def stage(self, arrivals: DataFrame | None = None) -> StagedLoad:
         """Validate the files that no earlier run has loaded, and write the rows of the accepted ones."""
-        manifest = self._manifest()
-        pending = manifest.where("NOT loaded")
-        load_id = new_load_id()
-
-        def stage_table(name: str) -> DataFrame:
-            pieces = read_json(pending.where(F.col("table_name") == name), self.store.read)
-            validated = validate_files(pieces, self.staging.specs[name], self.policy, self.layout)
-            self.staging.tables[name].write(load_id, validated.rows)
-            return validated.verdicts
-
-        tables = [row.table_name for row in pending.select("table_name").distinct().collect()]
-        if not tables:
+        manifest = Manifest.of(self.waiting_files(arrivals), self.layout.tables)
+        load_id = self.staging.new_load_id(manifest.latest_upload)
+        if not manifest.workloads:
             return StagedLoad(load_id, manifest, None)
-        verdicts = union_all(run_together(self.store.spark, stage_table, tables))
-        uploads = pending.select("source_file", "table_name", F.col("updated_ts").alias("uploaded_ts"))
-        return StagedLoad(load_id, manifest, verdicts.join(uploads, "source_file"))
+        validated = manifest.validate(self.store, self.rules)
+        source_file = self.layout.source_file(F.col("name")).alias("source_file")
+
+        def write(table: TableSpec) -> None:
+            self.staging.tables[table.name].write(load_id, validated.rows(table.name).select("typed.*", source_file))
+
+        run_together(self.store.spark, write, manifest.workloads)
+        return StagedLoad(load_id, manifest, validated)
 
     def record(self, staged: StagedLoad, run_ts: datetime) -> LoadReport:
         """Write one audit row for each attempted file, which commits the load."""
-        if staged.verdicts is None:
+        if staged.validated is None:
             return LoadReport(empty_table(self.store.spark, AUDIT_LOG), dict.fromkeys(self.staging.specs, TableLoad()))
-        return self.staging.commit(staged.load_id, staged.verdicts, self.layout.domain, run_ts)
-
-    def archive(self, staged: StagedLoad, report: LoadReport, run_ts: datetime) -> None:
-        """Move loaded files out of the watched folder, those that an earlier run left behind included."""
-        files, accepted = staged.manifest, report.audit.where(F.col("status") == labels.SUCCESS)
-        loaded = union_all([files.where("loaded"), files.join(accepted, "source_file", "left_semi")])
-        if stayed := self.store.move(loaded.withColumn("target", self.layout.archive_name(F.col("path"), run_ts))):
-            log.warning("%d loaded file(s) could not be archived; the next run will try again", stayed)
+        verdicts = staged.manifest.with_verdicts(staged.validated)
+        return self.staging.commit(staged.load_id, verdicts, self.layout.domain, run_ts)
+
+    def archive(self, staged: StagedLoad, run_ts: datetime) -> None:
+        """Move the files of a recorded load out of the watched folder, and those that an earlier run left behind."""
+        loaded = staged.manifest.files
+        if staged.validated:
+            loaded = lookup(loaded, staged.validated.rejected, ["name"], "left_anti")
+        if stayed := self.store.move(loaded.withColumn("target", self.layout.archive_name(F.col("name"), run_ts))):
+            log.warning("%d loaded file(s) could not be archived; the next run that lists them will try again", stayed)
 
 
 def backfill(store: FileStore, warehouse: Warehouse, layout: LandingLayout = DEFAULT_LAYOUT) -> Tables:

@@ -7,8 +7,7 @@ of untyped values here, and every irregularity becomes a ``problem`` at a known
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ BAD_EXTENSION = "bad_extension"
 UNREADABLE = "unreadable"
 BAD_ENCODING = "bad_encoding"
 EMPTY = "empty"
+OF_A_RECORD = 3
 
 _REASONS = {
     BAD_EXTENSION: "the name does not end in .json or .ndjson",
@@ -30,6 +30,14 @@ _REASONS = {
 }
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+# From the end of one text or number value: all that comes before the next, and then that text or that number.
+_NEXT_VALUE = (
+    rf'\G((?:[^"0-9-]++|"{_INSIDE_QUOTES}"(?=\s*+:))*+)(?:"({_INSIDE_QUOTES})"|((?>{_JSON_NUMBER}))(?!\s*+:))'
+)
+# Goes before each text and after each number while they are parsed, both as text. So neither is lost: not the kind of
+# a value, and not a digit of a number.
+_MARK = "'"
 
 
 def has_json_extension(name: Column) -> Column:
@@ -54,17 +62,17 @@ def triage_verdict() -> Column:
     )
 
 
-def json_records(pieces: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
+def json_records(pieces: DataFrame) -> DataFrame:
     """One row for each record, with its ``keys`` and ``values`` as written, and at least one row for each piece.
 
     Rows that stand for no record have null keys. ``problem`` is set wherever the file is malformed, and ``layout``
     is its triage verdict. ``number`` counts the lines or elements from the piece's ``offset``, and is null where a
-    problem concerns the whole piece. A number under one of the ``text_keys`` is read as text, to keep its spelling.
+    problem concerns the whole file. Values are read with :func:`text_of` and :func:`kind_of`.
     """
     layout, text = F.col("layout"), F.col("text")
     in_lines, in_array = layout == NDJSON, layout == ARRAY
     triaged = pieces.withColumn("layout", triage_verdict())
-    content = _quote_numbers(F.col("content").cast("string"), text_keys)
+    content = F.col("content").cast("string")
     documents = F.when(in_lines, F.split(content, "\n")).when(in_array, F.array(content))
     about_piece = ["name", "offset", "layout", "read_error"]
     lines = triaged.select(*about_piece, F.posexplode_outer(documents).alias("line", "text"))
@@ -94,10 +102,27 @@ def json_records(pieces: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
 
 
 def value_of(key: Column) -> Column:
-    """In :func:`json_records`, the last variant that the record holds under a key; null if it has no such key."""
+    """In :func:`json_records`, the last value that the record holds under a key; null if it has no such key."""
     return F.get("values", F.size("values") - F.array_position(F.reverse("keys"), key).cast("int"))
 
 
+def text_of(value: Column) -> Column:
+    """A parsed text with its escapes resolved, and any other value as it was written."""
+    text, number = F.substr(value, F.lit(2)), F.substring_index(value, _MARK, 1)
+    return F.when(value.startswith(_MARK), text).when(value.endswith(_MARK), number).otherwise(value)
+
+
+def kind_of(value: Column) -> Column:
+    """Whether a parsed value is ``null``, a ``text``, a ``number`` or ``other``."""
+    marked = F.when(value.startswith(_MARK), "text").when(value.endswith(_MARK), "number")
+    return marked.when(value.isNull(), "null").otherwise("other")
+
+
+def is_nested(value: Column) -> Column:
+    """Whether a parsed value is an object or an array."""
+    return value.startswith("{") | value.startswith("[")
+
+
 def place() -> Column:
     """In words, the line or array element that ``layout``, ``offset`` and ``number`` point to; null if to none."""
     unit = F.when(F.col("layout") == NDJSON, "line ").otherwise("element ")
@@ -105,10 +130,11 @@ def place() -> Column:
     return F.concat(unit, F.col("number").cast("string"), origin)
 
 
-def _quote_numbers(text: Column, keys: Sequence[str]) -> Column:
-    if not keys:
-        return text
-    return F.regexp_replace(text, rf'("(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+def precedence() -> Column:
+    """Orders a file's problems. One that concerns the whole file, below :data:`OF_A_RECORD`, hides all later ones."""
+    layout = F.col("layout")
+    whole_file = F.when(layout == UNREADABLE, 0).when(layout == BAD_ENCODING, 1).when(F.isnull("number"), 2)
+    return whole_file.otherwise(OF_A_RECORD)
 
 
 def _parse_array_of_objects(rows: DataFrame) -> DataFrame:
@@ -117,8 +143,9 @@ def _parse_array_of_objects(rows: DataFrame) -> DataFrame:
     ``from_json`` stops after the first value, so trailing junk would go unnoticed. The text is therefore followed
     by a seal made from its own hash, and counts only if the parser got as far as that seal.
     """
-    sealed = F.concat(F.lit("["), "text", F.lit(',[{"'), "seal", F.lit('":0}]]'))
-    parts = F.from_json(sealed, "array<array<map<string,variant>>>", _STANDARD_JSON_ONLY)
+    marked = F.regexp_replace("text", _NEXT_VALUE, f'$1"$3{_MARK}$2"')
+    sealed = F.concat(F.lit("["), marked, F.lit(',[{"'), "seal", F.lit('":0}]]'))
+    parts = F.from_json(sealed, "array<array<map<string,string>>>", _STANDARD_JSON_ONLY)
     reached_seal = F.map_contains_key(F.get(F.get("parts", 1), 0), F.col("seal"))
     return (
         rows.withColumn("seal", F.xxhash64("text").cast("string"))

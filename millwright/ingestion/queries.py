@@ -16,6 +16,7 @@ from millwright.ingestion import feed, reports
 from millwright.ingestion.conform import NullPolicy
 from millwright.ingestion.layout import LandingLayout
 from millwright.ingestion.loader import Loader
+from millwright.ingestion.restore import restore_staging
 from millwright.ingestion.staging import StagingArea
 from millwright.operators.union import union_all
 from millwright.periods import AS_OF_TIME
@@ -53,7 +54,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, run_ts: datetim
     store, warehouse = RestoredStore.of(snapshot), Warehouse.sandbox(spark)
     stopped = Loader(store, warehouse)
     stopped.staging.adopt({}, history)
-    files = stopped.stage().manifest
+    files = stopped.stage().manifest.files
 
     restarted = Loader(store, warehouse)
     second_run = restarted.run(run_ts).audit.select("source_file", "status")
@@ -72,6 +73,13 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, run_ts: datetim
     )
 
 
+def restore_staging_from_archive(spark: SparkSession, data_dir: str, point: datetime = AS_OF_TIME) -> DataFrame:
+    """Restore all four staging tables from the archive, and return the orders with the file and position of each."""
+    store = RestoredStore.of(read_table(spark, data_dir, LANDING_FILES))
+    orders = restore_staging(store, Warehouse.sandbox(spark), point).tables[ORDERS.name].read()
+    return orders.select("archive_name", "record_no", "source_file", "archived_ts", *ORDERS.column_names)
+
+
 def landing_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the whole landing store and classify each object before anything is parsed.
 
@@ -80,7 +88,7 @@ def landing_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_table(spark, data_dir, LANDING_FILES)
     store = RestoredStore.of(snapshot)
     placeholders = snapshot.where(F.col("name").endswith("/")).select("name", F.length("content").alias("size_bytes"))
-    return reports.triage(store, materialize(union_all([store.list(levels=4), placeholders]), "listing"))
+    return reports.triage(store, materialize(union_all([store.list(), placeholders]), "listing"))
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:

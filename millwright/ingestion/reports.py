@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from millwright.functions.times import MICROS_PER_SECOND
 from millwright.ingestion import parsing
-from millwright.ingestion.conform import NullPolicy
+from millwright.ingestion.conform import STRICT_RULES, LoadRules
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
 from millwright.ingestion.parsing import Reader
 from millwright.ingestion.staging import with_load_history
-from millwright.ingestion.validation import check_records, tally_findings
+from millwright.ingestion.validation import check_records
 from millwright.operators.asof import asof_join
 from millwright.operators.lookup import lookup, with_group_totals
 from millwright.operators.union import union_all
@@ -90,20 +90,32 @@ def load_problems(
     objects: DataFrame,
     layout: LandingLayout = DEFAULT_LAYOUT,
     read: Reader = as_pieces,
-    policy: NullPolicy = NullPolicy.STRICT,
+    rules: LoadRules = STRICT_RULES,
 ) -> DataFrame:
     """Every different problem of each waiting file that a load would reject, how often it occurs, and where first.
 
-    The audit log names only a file's first problem, so without this a sender mends one and fails on the next.
+    The audit log names only a file's first problem, so without this a sender mends one and fails on the next. A
+    problem of the whole file counts once, and stands alone.
     """
     waiting = layout.waiting(objects)
     pieces = {spec: parsing.read_json(waiting.where(F.col("table_name") == spec.name), read) for spec in layout.tables}
-    findings = union_all(tally_findings(check_records(pieces[spec], spec, policy)) for spec in layout.tables)
-    problems = findings.groupBy("name", layout.table_of(F.col("name")).alias("table_name"), "problem").agg(
+    findings = union_all(
+        check_records(pieces[spec], spec, rules).select("name", "layout", "offset", "number", "problems")
+        for spec in layout.tables
+    )
+    in_pieces = findings.withColumn("problem", F.explode("problems")).groupBy("name", "layout", "offset", "problem")
+    counted = in_pieces.agg(F.count("*").alias("occurrences"), F.min("number").alias("number"))
+    in_files = counted.groupBy("name", "problem", parsing.precedence().alias("precedence")).agg(
         F.sum("occurrences").alias("occurrences"),
         F.min_by(parsing.place(), F.struct("offset", "number")).alias("first_place"),
     )
-    return problems.where(F.col("occurrences") > 0)
+    return with_group_totals(in_files, ["name"], first=F.min("precedence")).where("precedence = first").select(
+        "name",
+        layout.table_of(F.col("name")).alias("table_name"),
+        "problem",
+        F.when(F.col("precedence") == parsing.OF_A_RECORD, F.col("occurrences")).otherwise(1).alias("occurrences"),
+        "first_place",
+    )
 
 
 def field_drift(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = as_pieces) -> DataFrame:
@@ -113,7 +125,7 @@ def field_drift(objects: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read
     expected points to a changed type.
     """
     # Each parsed row also yields an entry without a field, which counts the file's records and problems.
-    fields = F.transform(F.array_distinct("keys"), lambda key: _entry(key, _kind_of(parsing.value_of(key))))
+    fields = F.transform(F.array_distinct("keys"), lambda key: _entry(key, parsing.kind_of(parsing.value_of(key))))
     row_kind = F.when(F.isnotnull("problem"), "problem").when(F.isnotnull("keys"), "record")
     entries = F.array_append(F.coalesce(fields, F.array()), _entry(F.lit(None).cast("string"), row_kind))
     kinds = (*VALUE_KINDS, "record", "problem")
@@ -146,13 +158,6 @@ def _entry(field: Column, kind: Column) -> Column:
     return F.struct(field.alias("field"), kind.alias("kind"))
 
 
-def _kind_of(value: Column) -> Column:
-    kinds = {"VOID": "null", "STRING": "text", "BIGINT": "number", "DECIMAL": "number", "DOUBLE": "number"}
-    type_name = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "(", 1)
-    known = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(F.try_element_at(known, type_name), F.lit("other"))
-
-
 def audit_archive(
     objects: DataFrame, log: DataFrame, layout: LandingLayout = DEFAULT_LAYOUT, read: Reader = as_pieces
 ) -> DataFrame:
@@ -182,3 +187,17 @@ def audit_archive(
         .join(counted, "name")
         .select("name", "source_file", "archived_ts", "records", "logged_rows", verdict.alias("verdict"))
     )
+
+
+def delivered_dates(audit: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each audited order file, its stored rows and the span of their dates; a misread format shows at a glance."""
+    stored = orders.groupBy("source_file").agg(
+        F.count("*").alias("rows_ingested"),
+        F.min("data_abertura").alias("first_opening"),
+        F.max("data_abertura").alias("last_opening"),
+        F.count("data_conclusao").alias("closing_dates"),
+        F.max("data_conclusao").alias("last_closing"),
+    )
+    accepted = F.col("status") == labels.SUCCESS
+    counts = {count: F.when(accepted, F.zeroifnull(count)) for count in ("rows_ingested", "closing_dates")}
+    return audit.select("source_file", "status").join(stored, "source_file", "left").withColumns(counts)

@@ -3,6 +3,9 @@
 A load first writes its rows where no table shows them, then writes its audit rows, and only then publishes both.
 The completed audit write is the moment of commit. A run that stops before it has changed nothing, and one that
 stops after it is published by the next. One job at a time may load into a staging area.
+
+What a run costs does not depend on how many came before it. A note beside the audit log names the only load that can
+be unfinished, and a load's id is no earlier than any upload that it logs, so older loads need not be read.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.lookup import lookup
@@ -19,10 +22,13 @@ from millwright.schema import labels
 from millwright.schema.declaration import ColumnSpec, TableSpec
 from millwright.schema.tables import AUDIT_LOG, INSTANT, STAGING_TABLES, TEXT
 from millwright.session import run_together
+from millwright.sources import folders
+from millwright.sources.scratch import observed
 from millwright.sources.tables import Tables, empty_table
-from millwright.sources.warehouse import AppendOnlyTable, Warehouse, new_load_id
+from millwright.sources.warehouse import AppendOnlyTable, Warehouse, load_id_at, new_load_id
 
 STAGING_LAYER = "staging"
+NEVER_TRIED = {"loaded": False, "failed_attempts": 0, "name_loaded_before": False}
 
 _ORIGIN = ColumnSpec("source_file", TEXT, "URI of the file that delivered the row.", required=False)
 LOAD_LOG = AUDIT_LOG.with_columns(
@@ -72,6 +78,9 @@ class StagingArea:
             for name, spec in self.specs.items()
         }
         self.log = AppendOnlyTable(warehouse, STAGING_LAYER, LOAD_LOG)
+        self._note = f"{self.log.folder}/_last_loads"
+        if any(table.is_new for table in (*self.tables.values(), self.log)):
+            self._publish_all()
         self.publish_committed()
 
     def read(self) -> dict[str, DataFrame]:
@@ -79,21 +88,42 @@ class StagingArea:
         return {name: table.read().drop(_ORIGIN.name) for name, table in self.tables.items()}
 
     def loads(self, tables: Iterable[str]) -> list[tuple[str, str]]:
-        """The id of each published load with each of the tables that it wrote to, oldest first."""
-        committed = self.log.published_loads()
-        return sorted((load, name) for name in tables for load in committed & self.tables[name].published_loads())
+        """The id of each committed load with each of the tables that it wrote to, oldest first."""
+        committed = self.log.written_loads()
+        return sorted((load, name) for name in tables for load in committed & self.tables[name].written_loads())
+
+    def attempts_since(self, micros: int) -> DataFrame:
+        """A part of the audit log that holds all attempts on the files that were uploaded from that instant on."""
+        return self.log.read(since=load_id_at(micros))
+
+    def last_attempts(self) -> DataFrame:
+        """The audit rows of the last load that tried any files."""
+        return self.log.read(self.publish_committed() or "none")
+
+    def new_load_id(self, latest_upload: int | None = None) -> str:
+        """The id of a load that logs uploads up to an instant, in microseconds."""
+        return new_load_id(latest_upload, after=self.publish_committed())
 
     def adopt(self, tables: Tables, history: DataFrame | None = None) -> None:
         """Take over rows, and the audit log, of a system that loaded before this one."""
-        load_id = new_load_id()
+        entries = (empty_table(self.spark, AUDIT_LOG) if history is None else history).to(LOAD_LOG.schema)
+        latest = F.max(F.unix_micros(F.coalesce("uploaded_ts", "run_ts")))
+        load_id = self.new_load_id(None if history is None else entries.agg(latest).first()[0])
         run_together(self.spark, lambda name: self.tables[name].write(load_id, tables[name]), tables)
-        self.log.write(load_id, empty_table(self.spark, AUDIT_LOG) if history is None else history)
-        self.publish_committed()
+        self._write_log(load_id, entries)
+
+    def commit_rewrite(self, load_id: str) -> None:
+        """Commit a load that only rearranges staged rows. It logs no file, and leaves the last attempts as they are."""
+        last = self.publish_committed()
+        folders.write_note(self.spark, self._note, [])
+        self.log.write(load_id, empty_table(self.spark, AUDIT_LOG))
+        self._publish_all()
+        folders.write_note(self.spark, self._note, [last or load_id])
 
     def commit(self, load_id: str, verdicts: DataFrame, domain: str, run_ts: datetime) -> LoadReport:
         """Audit a load whose rows are written, and publish it.
 
-        ``verdicts`` are those of :class:`ValidatedFiles` for all tables, with ``table_name`` and ``uploaded_ts``.
+        ``verdicts`` are those of :class:`ValidatedFiles` with ``source_file`` and ``uploaded_ts``.
         """
         accepted = F.col("error_message").isNull()
         entries = verdicts.withColumns(
@@ -105,29 +135,41 @@ class StagingArea:
                 "relaxed_columns": F.when(accepted, F.col("relaxed_columns")),
             }
         )
+        totals = [total for name in self.specs for total in _totals(F.col("table_name") == name)]
+        logged, values = observed(entries, totals, lambda watched: self._write_log(load_id, watched))
+        tables = {}
+        for number, spec in enumerate(self.specs.values()):
+            *counts, relaxed = values[4 * number : 4 * number + 4]
+            tables[spec.name] = TableLoad(*counts, tuple(c for c in spec.column_names if c in relaxed.split(",")))
+        return LoadReport(logged.select(*AUDIT_LOG.column_names), tables)
+
+    def publish_committed(self) -> str | None:
+        """Publish every committed load that the audit table does not show yet, and return the id of the last one."""
+        noted = [load for load in folders.read_note(self.spark, self._note) if self.log.is_written(load)]
+        if not noted or (len(noted) > 1 and not self.log.is_published(noted[0])):
+            return max(self._publish_all(), default=None)
+        if not self.log.is_published(noted[-1]):
+            for table in (*self.tables.values(), self.log):
+                table.publish(noted[-1:] if table.is_written(noted[-1]) else [])
+        return noted[-1]
+
+    def _write_log(self, load_id: str, entries: DataFrame) -> DataFrame:
+        folders.write_note(self.spark, self._note, [*filter(None, [self.publish_committed()]), load_id])
         logged = self.log.write(load_id, entries)
         self.publish_committed()
-        return LoadReport(logged.select(*AUDIT_LOG.column_names), self._summarise(logged))
-
-    def publish_committed(self) -> None:
-        """Publish every committed load that the audit table does not show yet, and that table last."""
-        if committed := self.log.written_loads() - self.log.published_loads():
-            for table in self.tables.values():
-                table.publish(committed & table.written_loads())
-            self.log.publish(committed)
-
-    def _summarise(self, logged: DataFrame) -> dict[str, TableLoad]:
-        totals = logged.groupBy("table_name").agg(
-            F.count("rows_ingested"),
-            F.count("error_message"),
-            F.zeroifnull(F.sum("rows_ingested")),
-            F.concat_ws(",", F.collect_set("relaxed_columns")),
-        )
-        summary = {name: TableLoad() for name in self.specs}
-        for name, loaded, failed, rows, relaxed in totals.collect():
-            columns = tuple(column for column in self.specs[name].column_names if column in relaxed.split(","))
-            summary[name] = TableLoad(loaded, failed, rows, columns)
-        return summary
+        return logged
+
+    def _publish_all(self) -> set[str]:
+        """Bring a catalog that has missed any number of loads up to date, the audit table last."""
+        if committed := self.log.written_loads():
+            for table in (*self.tables.values(), self.log):
+                table.show_only(committed)
+        return committed
+
+
+def _totals(in_table: Column) -> list[Column]:
+    rows, error, relaxed = (F.when(in_table, F.col(c)) for c in ("rows_ingested", "error_message", "relaxed_columns"))
+    return [F.count(rows), F.count(error), F.coalesce(F.sum(rows), F.lit(0)), F.concat_ws(",", F.collect_set(relaxed))]
 
 
 def with_load_history(files: DataFrame, log: DataFrame) -> DataFrame:
@@ -147,5 +189,4 @@ def with_load_history(files: DataFrame, log: DataFrame) -> DataFrame:
         F.count_if((F.col("status") == labels.ERROR) & this_upload).alias("failed_attempts"),
         F.bool_or(succeeded & ~this_upload).alias("name_loaded_before"),
     )
-    never_tried = {"loaded": False, "failed_attempts": 0, "name_loaded_before": False}
-    return files.join(history, "source_file", "left").fillna(never_tried)
+    return files.join(history, "source_file", "left").fillna(NEVER_TRIED)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millwright.functions.flags import joined_names_where
 from millwright.ingestion import conform
-from millwright.ingestion.conform import NullPolicy
+from millwright.ingestion.conform import STRICT_RULES, LoadRules, NullPolicy
 from millwright.ingestion.layout import DEFAULT_LAYOUT, LandingLayout
-from millwright.ingestion.parsing import json_records, place
+from millwright.ingestion.parsing import json_records, place, precedence
 from millwright.operators.lookup import lookup, measured
+from millwright.operators.union import union_all
 from millwright.schema.declaration import TableSpec
 from millwright.sources.files import as_pieces
 from millwright.sources.scratch import materialize
@@ -21,75 +22,77 @@ from millwright.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ValidatedFiles:
-    """The outcome of validating one table's files.
+    """The outcome of validating the files of one or more tables.
 
-    ``rows`` holds the typed records of the accepted files, with their ``source_file``. ``verdicts`` has one row for
-    each file: ``source_file``, ``records``, ``relaxed_columns``, and an ``error_message`` if it is rejected.
+    ``verdicts`` has one row for each file: ``table_name``, ``name``, ``records``, ``relaxed_columns``, and an
+    ``error_message`` if it is rejected.
     """
 
-    rows: DataFrame
+    records: DataFrame
     verdicts: DataFrame
+    rejected: DataFrame
 
+    def rows(self, table: str) -> DataFrame:
+        """Each ``typed`` record of a table's accepted files, with its file's ``name``, ``offset`` and ``number``."""
+        own = self.records.where((F.col("table_name") == table) & F.isnotnull("nulled"))
+        rows = own.select(F.col(f"`typed_{table}`").alias("typed"), "name", "offset", "number")
+        return lookup(rows, self.rejected, ["name"], "left_anti")
 
-def validate_files(
-    pieces: DataFrame,
-    spec: TableSpec,
-    policy: NullPolicy = NullPolicy.STRICT,
-    layout: LandingLayout = DEFAULT_LAYOUT,
-) -> ValidatedFiles:
-    """Parse the pieces of JSON files against a table's declaration, and decide on each file.
 
-    The records are parsed once and stored. Only summaries are grouped by file, so a file of any size is fine.
+def validate_files(pieces: Mapping[TableSpec, DataFrame], rules: LoadRules = STRICT_RULES) -> ValidatedFiles:
+    """Parse the pieces of each table's JSON files against its declaration, and decide on each file.
+
+    The records of all tables are parsed once and stored together. Only summaries are grouped by file, so a file of any
+    size is fine.
     """
-    records = materialize(check_records(pieces, spec, policy), f"parsed-{spec.name}")
-    source_file = layout.source_file(F.col("name")).alias("source_file")
-    first_problem = F.min_by(
-        F.concat_ws(": ", place(), "problem"), F.when(F.isnotnull("problem"), F.struct("offset", "number", "problem"))
+    checked = (
+        check_records(own, spec, rules)
+        .withColumns({"table_name": F.lit(spec.name), "problem": F.get("problems", 0)})
+        .withColumnRenamed("typed", f"typed_{spec.name}")
+        for spec, own in pieces.items()
+    )
+    records = materialize(union_all(checked).drop("problems"), "parsed", "table_name")
+    findings = records.groupBy("table_name", "name", "layout", "offset", "nulled", "problem").agg(
+        F.count("nulled").alias("records"), F.min("number").alias("number")
     )
-    relaxed = {c.name: F.bool_or(F.find_in_set(F.lit(c.name), "nulled") > 0) for c in spec.columns if c.required}
-    by_file = tally_findings(records).groupBy(source_file).agg(
+    order = F.when(F.isnotnull("problem"), F.struct(precedence(), "offset", "number", "problem"))
+    relaxed = F.array_remove(F.array_distinct(F.split(F.concat_ws(",", F.collect_set("nulled")), ",")), "")
+    by_file = findings.groupBy("table_name", "name").agg(
         F.sum("records").alias("records"),
-        joined_names_where(relaxed).alias("relaxed_columns"),
-        first_problem.alias("error_message"),
+        F.array_join(F.sort_array(relaxed), ",").alias("relaxed_columns"),
+        F.min_by(F.concat_ws(": ", place(), "problem"), order).alias("error_message"),
     )
-    verdicts = materialize(by_file, f"verdicts-{spec.name}")
-    rejected = measured(verdicts.dropna(subset=["error_message"]).select("source_file"))
-    rows = records.dropna(subset=["nulled"]).select("typed.*", source_file)
-    return ValidatedFiles(lookup(rows, rejected, ["source_file"], "left_anti"), verdicts)
+    verdicts = materialize(by_file, "verdicts")
+    return ValidatedFiles(records, verdicts, measured(verdicts.dropna(subset=["error_message"]).select("name")))
 
 
 def accepted_records(objects: DataFrame, spec: TableSpec, layout: LandingLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The rows that a strict load would add to one table, from a snapshot of the landing store."""
+    """The rows that a strict load would add to one table, with their ``source_file``, from a snapshot of the store."""
     files = layout.waiting(objects).where(F.col("table_name") == spec.name)
-    return validate_files(as_pieces(files), spec, layout=layout).rows
+    rows = validate_files({spec: as_pieces(files)}).rows(spec.name)
+    return rows.select("typed.*", layout.source_file(F.col("name")).alias("source_file"))
 
 
-def check_records(pieces: DataFrame, spec: TableSpec, policy: NullPolicy = NullPolicy.STRICT) -> DataFrame:
-    """The rows of :func:`json_records`, each with its ``typed`` values and the ``problem`` that rejects it, if any.
+def check_records(pieces: DataFrame, spec: TableSpec, rules: LoadRules = STRICT_RULES) -> DataFrame:
+    """The rows of :func:`json_records`, each with its ``typed`` values and all the ``problems`` that reject it, if any.
 
     ``nulled`` names a record's required columns without a value, and is null in rows that stand for no record.
     """
-    text_keys = [column.name for column in spec.columns if column.data_type == T.StringType()]
-    findings = conform.conform_json(json_records(pieces, text_keys), spec).select(
+    findings = conform.conform_json(json_records(pieces), spec, rules.date_formats).select(
         "parsed.*",
         "typed",
         joined_names_where(conform.unloadable(spec)).alias("unloadable"),
         F.when(F.isnotnull("delivered"), joined_names_where(conform.nulled(spec))).alias("nulled"),
     )
-    problem = F.coalesce("problem", _record_problem(policy))
-    return findings.withColumn("problem", problem).drop("undeclared", "unloadable")
-
-
-def tally_findings(records: DataFrame) -> DataFrame:
-    """Reduce :func:`check_records` to each piece's different findings, with the first ``number`` that has each."""
-    return records.groupBy("name", "layout", "offset", "nulled", "problem").agg(
-        F.count("nulled").alias("records"), F.count("problem").alias("occurrences"), F.min("number").alias("number")
-    )
-
-
-def _record_problem(policy: NullPolicy) -> Column:
-    problem = F.when(F.size("undeclared") > 0, F.concat(F.lit("undeclared keys "), F.to_json("undeclared")))
-    problem = problem.when(F.col("unloadable") != "", F.concat(F.lit("a value of the wrong type in "), "unloadable"))
-    if policy is NullPolicy.STRICT:
-        problem = problem.when(F.col("nulled") != "", F.concat(F.lit("no valid value in required "), "nulled"))
-    return problem
+    problems = [
+        F.col("problem"),
+        F.when(F.size("undeclared") > 0, F.concat(F.lit("undeclared keys "), F.to_json("undeclared"))),
+        _naming("a value of the wrong type in ", "unloadable"),
+        *([_naming("no valid value in required ", "nulled")] if rules.nulls is NullPolicy.STRICT else []),
+    ]
+    found = F.when(F.isnotnull(F.coalesce(*problems)), F.array_except(F.array(*problems), F.array(F.lit(None))))
+    return findings.withColumn("problems", found).drop("problem", "undeclared", "unloadable")
+
+
+def _naming(problem: str, columns: str) -> Column:
+    return F.when(F.col(columns) != "", F.concat(F.lit(problem), columns))

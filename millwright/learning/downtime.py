@@ -1,15 +1,14 @@
 """Predicting how long a work order will keep its asset down, from what is known when it is opened.
 
 Downtime is multiplicative and skewed, so the model works on its logarithm, whose mean gives the median that
-minimises the absolute error. A linear regression learns the effect of each label. What it leaves unexplained is then
-averaged for each asset and each technician; there are too many of those for a coefficient vector, so they are tables.
+minimises the absolute error. It is a sum of effects, fitted stage by stage: each is the shrunken mean of what the
+earlier ones leave unexplained. Effects are tables, so there may be any number of labels, assets and technicians.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,50 +18,67 @@ from millwright.operators.lookup import lookup
 from millwright.sources.scratch import materialize, temporary_results, write_new
 
 LABELS = ("tipo_manutencao", "prioridade", "nome_equipamento", "criticidade", "especialidade", "nivel_experiencia")
-MAX_LABELS = 512
-# Each id's average is taken as if it had this many more orders that went exactly as predicted.
-SHRINKAGE = {"equipamento_id": 5, "tecnico_id": 10}
+IDS = ("equipamento_id", "tecnico_id")
+# The columns of each stage. A mean is taken as if its group had so many more orders that went exactly as predicted.
+# Priority depends much on the type, so the two also get a stage together.
+STAGES = {
+    ("everything",): 0,
+    **{(label,): 20 for label in LABELS},
+    ("tipo_manutencao", "prioridade"): 50,
+    ("equipamento_id",): 5,
+    ("tecnico_id",): 10,
+}
 # Keeps the exponential of any prediction finite and above zero.
 _LOG_LIMIT = 700.0
 
 
 def timed_repairs(orders: Orders, equipment: DataFrame, technicians: DataFrame) -> DataFrame:
     """The finished, dated orders with a positive downtime, each with everything that the model may look at."""
-    facts = ("id", *SHRINKAGE, "data_abertura", "horas_parada")
+    facts = ("id", *IDS, "data_abertura", "horas_parada")
     kept = current_orders(orders, *facts, "tipo_manutencao", "prioridade", "status")
     timed = kept.where((repair_hours() > 0) & F.col("data_abertura").isNotNull())
     return enrich(timed, equipment, technicians).select(*facts, *LABELS)
 
 
 def train(repairs: DataFrame, folder: str) -> None:
-    """Fit the model to one or more :func:`timed_repairs` and store it."""
-    log_hours = F.ln("horas_parada")
-    examples = _with_labels(repairs).withColumn("label", log_hours).where(log_hours < float("inf"))
-    stages = [
-        CountVectorizer(inputCol="labels", outputCol="features", vocabSize=MAX_LABELS),
-        LinearRegression(solver="normal", regParam=0.001, standardization=False),
-    ]
-    regression = Pipeline(stages=stages).fit(examples)
-    regression.save(f"{folder}/regression")
+    """Fit the model to one or more :func:`timed_repairs` and store it.
+
+    The labels' stages work on one row for each combination of labels, and only those of the ids on all orders.
+    """
+    examples = repairs.withColumns({"everything": F.lit(True), "orders": F.lit(1), "log_hours": F.ln("horas_parada")})
+    examples = examples.where(F.col("log_hours") < float("inf")).withColumn("prediction", F.lit(0.0))
+    combinations = examples.groupBy("everything", *LABELS, "prediction").agg(
+        F.count("*").alias("orders"), F.avg("log_hours").alias("log_hours")
+    )
+
+    def fit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        unexplained = F.sum((F.col("log_hours") - F.col("prediction")) * F.col("orders"))
+        effects = rows.groupBy(*columns).agg((unexplained / (F.sum("orders") + STAGES[columns])).alias("effect"))
+        return _with_effect(rows, write_new(effects, _location(folder, columns)), columns)
 
     with temporary_results(repairs.sparkSession):
-        residual = (F.col("label") - F.col("prediction")).alias("residual")
-        unexplained = materialize(regression.transform(examples).select(*SHRINKAGE, residual), "residuals")
-        for key, shrinkage in SHRINKAGE.items():
-            means = unexplained.groupBy(key).agg((F.sum("residual") / (F.count("*") + shrinkage)).alias("effect"))
-            explained = lookup(unexplained, write_new(means, f"{folder}/{key}"), [key])
-            unexplained = explained.withColumn("residual", F.col("residual") - F.zeroifnull("effect")).drop("effect")
+        for columns in (columns for columns in STAGES if columns[0] not in IDS):
+            combinations = fit(materialize(combinations, "label-combinations"), columns)
+        explained = combinations.select(*LABELS, "prediction")
+        examples = materialize(lookup(examples.drop("prediction"), explained, LABELS, match_nulls=True), "residuals")
+        for key in IDS:
+            examples = fit(examples, (key,))
 
 
 def score(orders: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_hours`` from the stored model. Unknown labels, assets and technicians count as average."""
-    scored = PipelineModel.load(f"{folder}/regression").transform(_with_labels(orders))
-    for key in SHRINKAGE:
-        scored = lookup(scored, orders.sparkSession.read.parquet(f"{folder}/{key}"), [key])
-        scored = scored.withColumn("prediction", F.col("prediction") + F.zeroifnull("effect")).drop("effect")
+    scored = orders.withColumns({"everything": F.lit(True), "prediction": F.lit(0.0)})
+    for columns in STAGES:
+        schema = scored.select(*columns, F.col("prediction").alias("effect")).schema
+        scored = _with_effect(scored, orders.sparkSession.read.schema(schema).parquet(_location(folder, columns)), columns)
     log_hours = F.least(F.greatest("prediction", F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
     return scored.select(*orders.columns, F.exp(log_hours).alias("predicted_hours"))
 
 
-def _with_labels(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("labels", F.array(*(F.concat_ws("=", F.lit(column), column) for column in LABELS)))
+def _with_effect(rows: DataFrame, effects: DataFrame, columns: Sequence[str]) -> DataFrame:
+    joined = lookup(rows, effects, columns, match_nulls=True)
+    return joined.withColumn("prediction", F.col("prediction") + F.zeroifnull("effect")).drop("effect")
+
+
+def _location(folder: str, columns: Sequence[str]) -> str:
+    return f"{folder}/{'-'.join(columns)}"

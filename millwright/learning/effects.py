@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.orders import repair_hours
 from millwright.models.current import Orders, current_orders
 from millwright.operators.lookup import lookup, with_group_totals
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import materialize, temporary_results
 
 MAX_ITERATIONS = 500
 
@@ -26,9 +26,10 @@ def technician_time_factors(orders: Orders, penalty: float = 10.0) -> DataFrame:
         .select("equipamento_id", "tecnico_id", "tipo_manutencao", F.ln("horas_parada").alias("log_hours"))
         .where(F.col("log_hours") < float("inf"))
     )
-    centred = with_group_totals(repairs, ["tipo_manutencao"], usual=F.avg("log_hours"))
-    excess = centred.withColumn("excess", F.col("log_hours") - F.col("usual"))
-    effects = crossed_effects(excess, "tecnico_id", "equipamento_id", "excess", penalty)
+    with temporary_results(repairs.sparkSession) as keep:
+        centred = with_group_totals(repairs, ["tipo_manutencao"], usual=F.avg("log_hours"))
+        excess = centred.withColumn("excess", F.col("log_hours") - F.col("usual"))
+        effects = keep(crossed_effects(excess, "tecnico_id", "equipamento_id", "excess", penalty), "time-factors")
     return effects.select("tecnico_id", F.col("rows").alias("total_os"), F.exp("effect").alias("time_factor"))
 
 

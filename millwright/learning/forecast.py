@@ -2,13 +2,16 @@
 
 The level is the sector's own mean month of the last year. A sector has seen each month of the year only once or
 twice, which is too noisy to learn from, so season and growth come from one smooth curve through the whole plant's
-months. The fewer and the more uneven the orders behind those months, the closer that curve stays to flat.
+months. The fewer and the more uneven the orders behind those months, the closer that curve stays to flat. Every
+month counts, with a weight that falls smoothly with its age and with its distance from the curve. What a month of the
+year shows again and again beyond the curve, such as a yearly shutdown, is added to its season.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -24,8 +27,14 @@ from millwright.periods import shift_month
 PRIOR_SPREADS = np.array([0.05, 0.1, 0.1, 0.025, 0.025])
 # Holidays and weather move a month by about this share, however many orders it has.
 MONTHLY_NOISE = 0.01
-# A month that differs from the median month by more than this factor is taken for a gap or a typo in the data.
-MAX_SWING = 2.0
+# A month has half its weight when its logarithm lies this far from the curve, or when it is this many years old.
+USUAL_SWING = 0.3
+MEMORY_YEARS = 4.0
+
+
+class _Curve(NamedTuple):
+    slopes: np.ndarray
+    peaks: np.ndarray
 
 
 def monthly_costs(orders: Orders, equipment: DataFrame) -> DataFrame:
@@ -41,14 +50,15 @@ def fit(costs: DataFrame, cut_off: date, months_ahead: int = 3) -> DataFrame:
     """The ``baseline``, ``season`` and ``growth`` of each sector in each month ahead, from the months before them."""
     month = F.col("ano_mes")
     history = costs.where(month < F.lit(cut_off))
-    two_years = history.where(month >= F.lit(shift_month(cut_off, -24)))
-    plant = two_years.groupBy("ano_mes").agg(F.sum("custo_total").alias("cost"), F.sum("variance").alias("variance"))
-    curve = _fit_curve(plant.where((F.col("cost") > 0) & (F.col("variance") < float("inf"))).collect())
+    plant = history.groupBy(F.year(month) * 12 + F.month(month) - 1).agg(
+        F.sum("custo_total").alias("cost"), F.sum("variance").alias("variance")
+    )
+    curve = _fit_curve(plant.where((F.col("cost") > 0) & (F.col("variance") < float("inf"))).collect(), cut_off)
 
     last_year = [shift_month(cut_off, back) for back in range(-12, 0)]
     ahead = [shift_month(cut_off, step) for step in range(months_ahead)]
-    past_seasons, past_growth = _factors(curve, last_year)
-    seasons, growth = _factors(curve, ahead)
+    past_seasons, past_growth = _factors(curve, _numbers(last_year))
+    seasons, growth = _factors(curve, _numbers(ahead))
     factors = F.arrays_zip(
         F.lit(ahead).alias("ano_mes"),
         F.lit((seasons / past_seasons.mean()).tolist()).alias("season"),
@@ -58,33 +68,52 @@ def fit(costs: DataFrame, cut_off: date, months_ahead: int = 3) -> DataFrame:
     return history.groupBy("setor").agg(baseline.alias("baseline")).select("*", F.inline(factors))
 
 
-def _fit_curve(plant: Sequence[Row]) -> np.ndarray:
-    """Ridge regression of the logarithm of the daily cost on :func:`_terms`, over at most 24 monthly totals."""
+def _fit_curve(plant: Sequence[Row], cut_off: date) -> _Curve:
+    """Robust ridge regression of the logarithm of the daily cost on :func:`_terms`, over one total for each month."""
     if not plant:
-        return np.zeros_like(PRIOR_SPREADS)
+        return _Curve(np.zeros_like(PRIOR_SPREADS), np.zeros(12))
     months, cost, variance = map(np.array, zip(*sorted(plant)))
-    plausible = np.abs(np.log(cost / np.quantile(cost, 0.5, method="higher"))) <= np.log(MAX_SWING)
-    weights = plausible / (variance / cost**2 + MONTHLY_NOISE**2)
-    terms = _terms(months)
-    centred = terms - np.average(terms, axis=0, weights=weights)
-    weighted = centred.T * weights
-    return np.linalg.solve(weighted @ centred + np.diag(PRIOR_SPREADS**-2), weighted @ np.log(cost / _days(months)))
+    age = (_numbers([cut_off]) - months) / 12
+    precision = 1 / (variance / cost / cost + MONTHLY_NOISE**2) / (1 + (age / MEMORY_YEARS) ** 4)
+    terms, logs = _terms(months), np.log(cost / _days(months))
+    ascending = np.argsort(logs)
+    residuals = logs - logs[ascending][np.searchsorted(precision[ascending].cumsum(), precision.sum() / 2)]
+    for _ in range(20):
+        weights = precision / (1 + (residuals / USUAL_SWING) ** 4)
+        centred = terms - np.average(terms, axis=0, weights=weights)
+        weighted = centred.T * weights
+        slopes = np.linalg.solve(weighted @ centred + np.diag(PRIOR_SPREADS**-2), weighted @ logs)
+        residuals = logs - centred @ slopes - np.average(logs, weights=weights)
+    return _Curve(slopes, np.array([_recurring(residuals[months % 12 == n], precision[months % 12 == n]) for n in range(12)]))
+
+
+def _recurring(residuals: np.ndarray, precision: np.ndarray) -> float:
+    """The mean residual of one month of the year, as far as different years agree on it beyond their noise."""
+    shares = residuals * precision / (precision.sum() or 1)
+    agreement = max(shares.sum() ** 2 - (shares**2).sum(), 0)
+    return shares.sum() * agreement / (agreement + 9 / (precision.sum() or 1))
+
+
+def _factors(curve: _Curve, months: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The curve's season, which includes the month's length, and its growth, each up to a constant factor."""
+    effects = _terms(months) * curve.slopes
+    return _days(months) * np.exp(effects[:, 1:].sum(axis=1) + curve.peaks[months % 12]), np.exp(effects[:, 0])
 
 
-def _factors(curve: np.ndarray, months: Sequence[date]) -> tuple[np.ndarray, np.ndarray]:
-    """The curve's season, which includes the month's length, and its growth, each up to a constant factor."""
-    effects = _terms(months) * curve
-    return _days(months) * np.exp(effects[:, 1:].sum(axis=1)), np.exp(effects[:, 0])
+def _numbers(months: Sequence[date]) -> np.ndarray:
+    """Months counted from the year 0."""
+    return np.array([month.year * 12 + month.month - 1 for month in months])
 
 
-def _terms(months: Sequence[date]) -> np.ndarray:
-    years = np.array([month.year - 2000 + (month.month - 1) / 12 for month in months])
+def _terms(months: np.ndarray) -> np.ndarray:
+    years = months / 12 - 2000
     waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos)]
     return np.column_stack([years, *waves])
 
 
-def _days(months: Sequence[date]) -> np.ndarray:
-    return np.array([(shift_month(month, 1) - month).days for month in months])
+def _days(months: np.ndarray) -> np.ndarray:
+    starts = np.datetime64("0000-01") + months
+    return ((starts + 1).astype("datetime64[D]") - starts).astype(int)
 
 
 def forecast_against_actuals(parameters: DataFrame, costs: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The models, trained on the earlier part of a data folder's history and applied to the part that they never saw."""
+"""The models, trained on the earlier part of a data folder's history and applied to the part that they never saw.
+
+A model is stored in the new folder that ``location`` names, by default one in the shared working folder.
+"""
 
 from __future__ import annotations
 
@@ -18,49 +21,62 @@ LAST_QUARTER = shift_month(AS_OF_DATE, -3)
 LAST_MONTH = shift_month(AS_OF_DATE, -1)
 
 
-def predict_downtime_hours(spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER) -> DataFrame:
+def predict_downtime_hours(
+    spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER, location: str | None = None
+) -> DataFrame:
     """Learn downtime from the orders opened before the cut-off, and predict it for the later ones."""
     repairs = downtime.timed_repairs(*read_tables(spark, data_dir, ORDERS, EQUIPMENT, TECHNICIANS))
     repairs = materialize(repairs, "timed-repairs")
     is_past = F.col("data_abertura") < F.lit(cut_off)
     if repairs.where(is_past).isEmpty():
         return repairs.select("id", "horas_parada", F.lit(None).cast("double").alias("predicted_hours"))
-    folder = new_folder(spark, "downtime-model")
+    folder = location or new_folder(spark, "downtime-model")
     downtime.train(repairs.where(is_past), folder)
     return downtime.score(repairs.where(~is_past), folder).select("id", "horas_parada", "predicted_hours")
 
 
-def predict_failure_risk(spark: SparkSession, data_dir: str, month: date = LAST_MONTH) -> DataFrame:
-    """Each asset's learned chance of failing in a month, beside its earlier failures and what really happened."""
-    states = materialize(risk.month_start_states(read_table(spark, data_dir, ORDERS), month), "asset-states")
-    folder = new_folder(spark, "risk-model")
+def predict_failure_risk(
+    spark: SparkSession, data_dir: str, month: date = LAST_MONTH, earlier_months: int = 3, location: str | None = None
+) -> DataFrame:
+    """Each asset's learned chance of failing in a month, beside its earlier failures and what really happened.
+
+    The classifier is fitted on one labelled row for each asset and each of so many ``earlier_months``. The features of
+    those rows count the asset's whole history.
+    """
+    orders = read_table(spark, data_dir, ORDERS)
+    states = materialize(risk.month_start_states(orders, month, earlier_months), "asset-states")
+    folder = location or new_folder(spark, "risk-model")
     risk.train(states.where(F.col("month") < F.lit(month)), folder)
     scored = risk.score(states.where(F.col("month") == F.lit(month)), folder)
     return scored.select("equipamento_id", "past_failures", "failed", "risk")
 
 
-def classify_maintenance_type(spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER) -> DataFrame:
+def classify_maintenance_type(
+    spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER, location: str | None = None
+) -> DataFrame:
     """Learn the type from descriptions before the cut-off, and suggest one for every other described order."""
     orders = materialize(classification.described_orders(read_table(spark, data_dir, ORDERS)), "described-orders")
     is_example = (classification.has_valid_type() & (F.col("data_abertura") < F.lit(cut_off))).eqNullSafe(True)
     if orders.where(is_example).isEmpty():
         return orders.select("id", "tipo_manutencao", F.lit(None).cast("string").alias("predicted_type"))
-    folder = new_folder(spark, "type-model")
+    folder = location or new_folder(spark, "type-model")
     classification.train(orders.where(is_example), folder)
     return classification.score(orders.where(~is_example), folder).select("id", "tipo_manutencao", "predicted_type")
 
 
-def equipment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def equipment_segments(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Put each asset into one of four maintenance profiles, and store each profile's size and mean features."""
     segmented = segments.assign_segments(segments.asset_profiles(read_table(spark, data_dir, ORDERS)))
-    write_new(segments.describe_segments(segmented), new_folder(spark, "segment-profiles"))
+    write_new(segments.describe_segments(segmented), location or new_folder(spark, "segment-profiles"))
     return segmented.select("equipamento_id", "total_os", "segment")
 
 
-def forecast_sector_cost(spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER) -> DataFrame:
+def forecast_sector_cost(
+    spark: SparkSession, data_dir: str, cut_off: date = LAST_QUARTER, location: str | None = None
+) -> DataFrame:
     """Forecast each sector's cost in the three months from the cut-off, and compare it with what was spent."""
     monthly = materialize(forecast.monthly_costs(*read_tables(spark, data_dir, ORDERS, EQUIPMENT)), "monthly-costs")
-    parameters = write_new(forecast.fit(monthly, cut_off), new_folder(spark, "cost-forecast"))
+    parameters = write_new(forecast.fit(monthly, cut_off), location or new_folder(spark, "cost-forecast"))
     return forecast.forecast_against_actuals(parameters, monthly)
 
 

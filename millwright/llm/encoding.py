@@ -28,7 +28,7 @@ BATCH_BYTES = 4 << 20
 
 _CACHED_FRAGMENTS = 600_000
 _LONGEST_CACHED = 64
-_FRAGMENTS_PER_CALL = 4_096
+_FRAGMENTS_PER_CALL = 256
 
 # The settings under which cuts are certain: the pre-tokenizer of byte-level BPE, or that of BPE with word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -40,6 +40,9 @@ _WORD_NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SP
 
 # The bytes with which a white-space or control character can begin in UTF-8.
 _BLANK_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The UTF-8 of a space and a word that normalising leaves equally long: Latin-1, Cyrillic or common Chinese characters.
+_PLAIN_WORD = r"^ (?:[A-Za-z0-9.,]|[\xC3\xD0\xD1][\x80-\xBF]|[\xE4-\xE9][\x80-\xBF]{2})+$"
+_PLAIN_STARTS = bytes([*(string.ascii_letters + string.digits + ".,").encode(), 0xC3, 0xD0, 0xD1, *range(0xE4, 0xEA)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,8 +78,10 @@ def _certain_cuts(settings: dict) -> list[tuple[set[int], set[int]]]:
     blanks = set(string.whitespace.encode())
     if not is_known or looks_around or reserved & blanks:
         return [(set(), set()), (set(), set())]
+    # An added token ends the text before it, and blanks at the end of a text form one pre-token.
+    openers = {token["content"].encode()[0] for token in added}
     return [
-        (blanks, set(range(256)) - set(_BLANK_STARTS) - reserved),
+        (blanks, set(range(256)) - set(_BLANK_STARTS) - openers),
         (set(string.ascii_letters.encode()), set(string.punctuation.encode()) - reserved),
     ]
 
@@ -86,10 +91,9 @@ class SharedTokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
-        self._cuts = [
-            [bytes(byte in members for byte in range(256)) for members in pair]
-            for pair in _certain_cuts(json.loads(definition))
-        ]
+        cuts = _certain_cuts(json.loads(definition))
+        self._cuts = [[bytes(byte in members for byte in range(256)) for members in pair] for pair in cuts]
+        self._is_joinable = cuts[0][1] >= set(_PLAIN_STARTS)
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def split(self, texts: Sequence[bytes]) -> Fragments:
@@ -126,36 +130,59 @@ class SharedTokenizer:
     def _cache(self) -> _WorkerCache:
         state = self._shared.value
         if "cache" not in state:
-            state["cache"] = _WorkerCache(state["definition"])
+            state["cache"] = _WorkerCache(state["definition"], self._is_joinable)
         return state["cache"]
 
 
 class _WorkerCache:
     """The library behind a bounded memory of the fragments that it has encoded."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, is_joinable: bool):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        # In a byte-level vocabulary, each character of a token stands for one byte of text.
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(token.removesuffix(self._word_end)) for token in vocabulary]
+        self._is_joinable = is_joinable
 
     def encode(self, distinct: pa.Array) -> pa.Array:
         """The ids of each fragment as packed 32-bit integers."""
         self._make_room()
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            unknown = [fragments[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                packed[place] = array("i", encoding.ids).tobytes()
-                if len(fragments[place]) <= _LONGEST_CACHED:
-                    self._known[fragments[place]] = packed[place]
+        fragments = distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, fragments), object, len(fragments))
+        missing = np.flatnonzero(np.equal(packed, None))
+        is_plain = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain &= self._is_joinable
+        for places, encode in ((missing[is_plain], self._encode_joined), (missing[~is_plain], self._encode_each)):
+            for first in range(0, len(places), _FRAGMENTS_PER_CALL):
+                some = places[first : first + _FRAGMENTS_PER_CALL]
+                packed[some] = np.fromiter(encode(fragments[some]), object, len(some))
+        short = missing[pc.binary_length(distinct).to_numpy()[missing] <= _LONGEST_CACHED]
+        self._known.update(zip(fragments[short], packed[short]))
         return pa.array(packed, pa.large_binary())
 
+    def _encode_each(self, fragments: Sequence[bytes]) -> list[bytes]:
+        texts = [fragment.decode(errors="replace") for fragment in fragments]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_joined(self, words: Sequence[bytes]) -> list[bytes]:
+        """Encode plain words as one text, which halves the cost, and part the ids by how many bytes each stands for."""
+        (packed,) = self._encode_each([b"".join(words)])
+        covered = offsets_of(self._token_bytes[np.frombuffer(packed, np.int32)])
+        # A tokenizer that marks word ends drops the space before a word.
+        borders = offsets_of(np.fromiter(map(len, words), np.int64) - bool(self._word_end))
+        if covered[-1] != borders[-1]:
+            return self._encode_each(words)
+        cuts = (4 * np.searchsorted(covered, borders)).tolist()
+        return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
     def _make_room(self) -> None:
         """Forget the newest quarter of a full cache. Frequent fragments were met early, so these are the rare ones."""
         if len(self._known) > _CACHED_FRAGMENTS:

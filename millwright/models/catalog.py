@@ -72,10 +72,6 @@ class Model:
         return f"{self.description} Made from {', '.join(self.inputs)}."
 
 
-def _labelled_downtime(downtime: DataFrame, enriched: DataFrame) -> DataFrame:
-    return marts.downtime_mart(downtime, enriched.select("equipamento_id", *marts.ASSET_LABELS).distinct())
-
-
 ENRICHED_ORDERS = Model(
     "int_ordens_servico_enriched",
     INTERMEDIATE,
@@ -101,8 +97,8 @@ DOWNTIME_MART = Model(
     "fct_equipamentos_parada",
     MARTS,
     "Which equipment is down the most, and how long its repairs take.",
-    (ASSET_DOWNTIME.name, ENRICHED_ORDERS.name),
-    _labelled_downtime,
+    (ENRICHED_ORDERS.name,),
+    lambda enriched: marts.asset_downtime(enriched, *marts.ASSET_LABELS),
 )
 COST_MART = Model(
     "fct_facilities_custos",
@@ -122,8 +118,7 @@ TECHNICIAN_MART = Model(
 # Each step reads only staging and the steps before it, so the models of one step can be built together.
 BUILD_STEPS = (
     (ENRICHED_ORDERS, TYPE_LOOKUP),
-    (ASSET_DOWNTIME, COST_MART, TECHNICIAN_MART),
-    (DOWNTIME_MART,),
+    (ASSET_DOWNTIME, COST_MART, TECHNICIAN_MART, DOWNTIME_MART),
 )
 MODELS = {model.name: model for step in BUILD_STEPS for model in step}
 

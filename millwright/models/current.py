@@ -28,6 +28,11 @@ class Enriched:
 Orders = DataFrame | Enriched
 
 
+def all_versions(orders: Orders) -> DataFrame:
+    """Every row at hand, current or not, for bounds that hold for all orders."""
+    return orders.rows if isinstance(orders, Enriched) else orders
+
+
 def current_rows(staged: DataFrame, table: TableSpec, *columns: str) -> DataFrame:
     """The named columns, or all, of the current row of each key of a declared table."""
     return keep_latest(staged.select(*table.column_names), table.keys, table.newest_by, columns)

@@ -20,10 +20,10 @@ TECHNICIAN_INPUTS = ("tecnico_id", "horas_parada", "custo_mao_obra", "status")
 MART_INPUTS = tuple(dict.fromkeys(DOWNTIME_INPUTS + COST_INPUTS + TECHNICIAN_INPUTS))
 
 
-def asset_downtime(orders: DataFrame) -> DataFrame:
-    """Orders, failures, downtime, mean time to repair and failure recurrence of each asset that has orders."""
+def asset_downtime(orders: DataFrame, *attributes: str) -> DataFrame:
+    """Orders, failures, downtime, mean time to repair and recurrence of each asset, keeping attributes they carry."""
     failures = F.count_if(is_corrective())
-    return orders.groupBy("equipamento_id").agg(
+    return orders.groupBy("equipamento_id", *attributes).agg(
         F.count("*").alias("total_os"),
         failures.alias("total_os_corretivas"),
         F.sum("horas_parada").alias("horas_parada_total"),

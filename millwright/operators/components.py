@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.lookup import lookup
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import materialize, temporary_results
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     The roots themselves, and nodes without a link, have no row.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with temporary_results(links.sparkSession) as keep:
+        edges = materialize(ends.where(F.col("high") != F.col("low")).distinct(), "edges")
+        while not _only_stars(edges):
+            edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        return keep(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), "components")
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

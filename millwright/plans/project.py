@@ -6,8 +6,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from millwright.models.catalog import BUILD_STEPS, Model
-from millwright.quality.checks import Check
+from millwright.quality.checks import Check, key_checks
 from millwright.quality.suite import ALL_CHECKS
+from millwright.schema.declaration import TableSpec
 
 
 @dataclass(frozen=True)
@@ -36,5 +37,10 @@ class Project:
         """The project with more checks, and with a last step of models that don't read each other."""
         return Project((*self.steps, models), (*self.checks, *checks))
 
+    def with_sources(self, tables: Iterable[TableSpec]) -> Project:
+        """The project with the checks that the keys of declared staging tables ask for, where it lacks them."""
+        declared = (check for table in tables for check in key_checks(table))
+        return Project(self.steps, tuple(dict.fromkeys((*self.checks, *declared))))
+
 
 STANDARD_PROJECT = Project(BUILD_STEPS, ALL_CHECKS)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.ingestion.layout import DEFAULT_LAYOUT
 from millwright.ingestion.loader import Loader
 from millwright.models.catalog import DOWNTIME_MART, TECHNICIAN_MART
 from millwright.models.marts import worst_downtime_first
 from millwright.plans.build import build_from_passing_rows, build_models, describe_published, row_counts
 from millwright.plans.kpi_tables import KPI_MODELS, PROJECT_WITH_KPIS
+from millwright.plans.recovery import Recovery
 from millwright.plans.refresh import refresh
-from millwright.schema.tables import LANDING_FILES
+from millwright.schema.declaration import TableSpec
+from millwright.schema.tables import FORMER_ORDERS, LANDING_FILES
 from millwright.sources.files import RestoredStore
 from millwright.sources.tables import read_staging, read_table, small_table
 from millwright.sources.warehouse import Warehouse
@@ -71,3 +74,42 @@ def refresh_marts_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = RestoredStore.of(read_table(spark, data_dir, LANDING_FILES))
     loader = Loader.in_sandbox(store, read_staging(spark, data_dir))
     return worst_downtime_first(refresh(loader, keep_going=True).build.built[DOWNTIME_MART.name])
+
+
+def refresh_with_added_table(spark: SparkSession, data_dir: str, added: TableSpec = FORMER_ORDERS) -> DataFrame:
+    """Refresh on copies with one more declared table, and report every source check beside its table's load."""
+    store = RestoredStore.of(read_table(spark, data_dir, LANDING_FILES))
+    loader = Loader.in_sandbox(store, read_staging(spark, data_dir), DEFAULT_LAYOUT.with_tables(added))
+    report = refresh(loader, keep_going=True)
+    sizes, rows = row_counts(loader.staging.read()), []
+    for check in report.build.project.source_checks:
+        load, failures = report.load.tables[check.table], report.build.failures[check]
+        counts = load.files_loaded, load.files_failed, sizes[check.table], failures
+        rows.append((check.table, check.column, check.kind, *counts, not failures))
+    return small_table(
+        spark,
+        rows,
+        "table_name string, column_name string, test_name string, files_loaded long, files_failed long, "
+        "rows_checked long, failures long, passed boolean",
+    )
+
+
+def recover_blocked_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On copies: let a refresh be blocked, hold back what blocks it, refresh again, and count what ends up where."""
+    store = RestoredStore.of(read_table(spark, data_dir, LANDING_FILES))
+    loader = Loader.in_sandbox(store, read_staging(spark, data_dir))
+    recovery = Recovery(loader)
+    recovery.sort_rows()
+    refresh(loader)
+    released = recovery.recover()
+    built = refresh(loader).build.built
+
+    files = dict(recovery.files_set_aside().collect())
+    held = row_counts({name: table.read() for name, table in recovery.quarantine.items()})
+    recovered = {name: (files.get(name, 0), released[name], held[name]) for name in held}
+    sizes = row_counts({**loader.staging.read(), **built})
+    return small_table(
+        spark,
+        ((name, size, *recovered.get(name, [None] * 3)) for name, size in sizes.items()),
+        "table_name string, row_count long, files_set_aside long, rows_released long, rows_quarantined long",
+    )

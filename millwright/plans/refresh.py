@@ -6,6 +6,8 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from millwright.ingestion.loader import Loader
 from millwright.ingestion.staging import LoadReport
 from millwright.plans.build import BuildReport, build_models
@@ -23,15 +25,20 @@ class RefreshReport:
 
 
 def refresh(
-    loader: Loader, keep_going: bool = False, run_ts: datetime | None = None, project: Project = STANDARD_PROJECT
+    loader: Loader,
+    keep_going: bool = False,
+    run_ts: datetime | None = None,
+    project: Project = STANDARD_PROJECT,
+    arrivals: DataFrame | None = None,
 ) -> RefreshReport:
     """Run a load and then a build in the loader's warehouse.
 
     By default the marts are never rebuilt from data known to be incomplete: a rejected file stops the refresh
     once everything else is loaded and audited, and a failed source check skips the models behind it. With
-    ``keep_going`` both are only reported, and the marts are as fresh as the sound files allow.
+    ``keep_going`` both are only reported, and the marts are as fresh as the sound files allow. The keys of every
+    table that the loader knows are checked, added ones included. For ``arrivals`` see :meth:`Loader.run`.
     """
-    load = loader.run(run_ts)
+    load, project = loader.run(run_ts, arrivals), project.with_sources(loader.layout.tables)
     if load.files_failed and not keep_going:
         log.error("the models were not rebuilt, because %d file(s) were rejected", load.files_failed)
         return RefreshReport(load, None)

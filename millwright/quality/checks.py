@@ -6,22 +6,27 @@ Null fails only :class:`NotNull`, so that one defect is reported once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.flags import any_of
 from millwright.operators.lookup import lookup, measured
 from millwright.operators.union import union_all
-from millwright.schema.declaration import ForeignKey
-from millwright.sources.tables import Tables, small_table
+from millwright.schema.declaration import ForeignKey, TableSpec
+from millwright.session import run_together
+from millwright.sources.scratch import observed, temporary_results
+from millwright.sources.tables import Tables
 from millwright.sources.warehouse import Warehouse
 
 QUALITY_LAYER = "quality"
 VIOLATIONS_TABLE = "test_violations"
 
+_CHECK_NAME = "struct<table_name: string, column_name: string, test_name: string>"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -116,34 +121,69 @@ class AcceptedValues(Check):
 def count_failures(checks: Sequence[Check], tables: Tables) -> dict[Check, int]:
     """Run all checks as one query, whether or not some fail.
 
-    Each reads only its own column, and a null check skips the row groups whose statistics show no null.
+    Each reads only its own column. The null checks of a table share one scan, which skips the row groups whose
+    statistics show no null.
     """
-    if not checks:
-        return {}
-    counts = (check.failure_counts(tables).withColumn("number", F.lit(number)) for number, check in enumerate(checks))
-    failures = dict(union_all(counts).groupBy("number").sum("failures").collect())
+    counts = [rows.select("_check", F.lit(1).alias("failures")) for rows in _null_violations(checks, tables)]
+    counts += [check.failure_counts(tables).withColumn("_check", F.lit(n)) for n, check in _other_checks(checks)]
+    failures = dict(union_all(counts).groupBy("_check").sum("failures").collect()) if checks else {}
     return {check: failures.get(number, 0) for number, check in enumerate(checks)}
 
 
-def store_violations(warehouse: Warehouse, checks: Iterable[Check], tables: Tables) -> DataFrame:
-    """Replace ``quality.test_violations`` with the checks' violations: which check, and the violating row as JSON."""
-    none = small_table(warehouse.spark, [], "table_name string, column_name string, test_name string, violation string")
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    found = (
-        check.violations(tables).select(*map(F.lit, (check.table, check.column, check.kind)), as_json)
-        for check in checks
-    )
-    violations = union_all([none, *(rows.toDF(*none.columns) for rows in found)])
-    description = "The violating rows of each check that failed in the last run."
-    return warehouse.replace(QUALITY_LAYER, VIOLATIONS_TABLE, violations, description)
+def record_failures(warehouse: Warehouse, checks: Sequence[Check], tables: Tables) -> dict[Check, int]:
+    """Like :func:`count_failures`, but also replace ``quality.test_violations`` with each violating row as JSON.
+
+    The violations are counted where they are stored, so no check is evaluated twice.
+    """
+    names = [(check.table, check.column, check.kind) for check in checks]
+    name = F.array(*(F.struct(*map(F.lit, own)) for own in names)).cast(f"array<{_CHECK_NAME}>")[F.col("_check")]
+
+    def as_json(rows: DataFrame) -> DataFrame:
+        row = F.to_json(F.struct(*rows.drop("_check")), {"ignoreNullFields": "false"})
+        return rows.select("_check", row.alias("violation"))
+
+    def find(numbered: tuple[int, Check]) -> DataFrame:
+        return numbered[1].violations(tables).withColumn("_check", F.lit(numbered[0]))
+
+    def write(found: DataFrame) -> DataFrame:
+        violations = found.select(name.alias("name"), "violation").select("name.*", "violation")
+        description = "The violating rows of each check that failed in the last run."
+        return warehouse.replace(QUALITY_LAYER, VIOLATIONS_TABLE, violations, description)
+
+    with temporary_results(warehouse.spark):
+        found = [*_null_violations(checks, tables), *run_together(warehouse.spark, find, _other_checks(checks))]
+        counts = (F.count(F.when(F.col("_check") == number, 1)) for number in range(len(checks)))
+        return dict(zip(checks, observed(union_all(map(as_json, found)), counts, write)[1], strict=True))
+
+
+def _null_violations(checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
+    """For each table, the rows that fail its null checks, once for each with that check's number in ``_check``."""
+    for table in dict.fromkeys(check.table for check in checks if isinstance(check, NotNull)):
+        fails = {n: F.isnull(c.column) for n, c in enumerate(checks) if isinstance(c, NotNull) and c.table == table}
+        numbers = F.explode(F.array(*(F.when(is_null, number) for number, is_null in fails.items())))
+        yield tables[table].where(any_of(fails.values())).withColumn("_check", numbers).dropna(subset=["_check"])
+
+
+def _other_checks(checks: Sequence[Check]) -> list[tuple[int, Check]]:
+    return [(number, check) for number, check in enumerate(checks) if not isinstance(check, NotNull)]
+
+
+def key_checks(table: TableSpec) -> list[Check]:
+    """What a declaration's keys ask for: none is null, and every foreign key is found in its table."""
+    keys = [column for column in table.columns if column.primary_key or column.foreign_key]
+    references = (Relationship(table.name, key.name, key.foreign_key) for key in keys if key.foreign_key)
+    return [*(NotNull(table.name, key.name) for key in keys), *references]
 
 
-def with_failed_checks(table: str, checks: Iterable[RowCheck], tables: Tables) -> DataFrame:
-    """A table's rows, each with ``failed_checks``: the ``test_name`` and ``column_name`` of the checks it fails."""
-    rows, failed = tables[table], []
+def with_failed_checks(
+    table: str, checks: Iterable[RowCheck], tables: Tables, rows: DataFrame | None = None
+) -> DataFrame:
+    """A table's rows, or other ``rows`` meant for it, with the ``test_name`` and ``column_name`` of ``failed_checks``."""
+    rows = tables[table] if rows is None else rows
+    columns, failed = rows.columns, []
     for number, check in enumerate(check for check in checks if check.table == table):
         rows = check.flag(rows, f"_fails_{number}", tables)
         name = F.struct(F.lit(check.kind).alias("test_name"), F.lit(check.column).alias("column_name"))
         failed.append(F.array_repeat(name, F.col(f"_fails_{number}").cast("int")))
     none = F.array().cast("array<struct<test_name: string, column_name: string>>")
-    return rows.select(*tables[table].columns, F.concat(none, *failed).alias("failed_checks"))
+    return rows.select(*columns, F.concat(none, *failed).alias("failed_checks"))

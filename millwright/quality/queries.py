@@ -10,7 +10,7 @@ from millwright.models.current import current_orders, enrich, with_equipment
 from millwright.models.marts import COST_INPUTS, MART_INPUTS, cost_mart
 from millwright.operators.frequent import frequent_values
 from millwright.quality import identity, orders, profile, rules, spelling
-from millwright.quality.checks import count_failures, store_violations, with_failed_checks
+from millwright.quality.checks import record_failures, with_failed_checks
 from millwright.quality.reconciliation import reconcile_marts
 from millwright.quality.suite import ALL_CHECKS, SOURCE_CHECKS
 from millwright.schema.tables import EQUIPMENT, ORDERS, STAGING_TABLES, TECHNICIANS
@@ -38,8 +38,7 @@ def data_tests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_staging(spark, data_dir)
     with temporary_results(spark):
         tables = {**staged, **_unpublished_marts(current_orders(staged[ORDERS.name], *MART_INPUTS), staged)}
-        failures = count_failures(ALL_CHECKS, tables)
-        store_violations(Warehouse.of_session(spark), [check for check in failures if failures[check]], tables)
+        failures = record_failures(Warehouse.of_session(spark), ALL_CHECKS, tables)
     return small_table(
         spark,
         ((check.table, check.column, check.kind, count, count == 0) for check, count in failures.items()),

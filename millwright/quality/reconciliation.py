@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from millwright.functions.orders import is_corrective, is_finished, order_cost
 from millwright.models.catalog import COST_MART, DOWNTIME_MART, TECHNICIAN_MART
+from millwright.models.current import current_orders
 from millwright.operators.union import union_all
+from millwright.schema.tables import ORDERS
 from millwright.sources.tables import Tables
 
 # Sums of doubles depend on their order, so two totals may differ by half a cent plus a billionth of their size.
@@ -52,6 +54,17 @@ def reconcile_marts(current_orders: DataFrame, marts: Tables) -> DataFrame:
     )
 
 
+def count_differences(tables: Tables) -> dict[tuple[str, str], int]:
+    """For one count of orders in each mart: by how much its sum differs from what the staged orders give."""
+    counts = {DOWNTIME_MART.name: "total_os", COST_MART.name: "total_os", TECHNICIAN_MART.name: "total_os_concluidas"}
+    expected = [_control_totals()[mart][column] for mart, column in counts.items()]
+    staged = current_orders(tables[ORDERS.name], "status").agg(*expected).first()
+    return {
+        (mart, column): abs((tables[mart].agg(F.sum(column)).first()[0] or 0) - wanted)
+        for (mart, column), wanted in zip(counts.items(), staged, strict=True)
+    }
+
+
 def _entry(mart: str, measure: str, total: Column, name: str) -> Column:
     value = F.zeroifnull(total).cast("double")
     return F.struct(F.lit(mart).alias("mart"), F.lit(measure).alias("measure"), value.alias(name))

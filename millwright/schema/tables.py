@@ -1,5 +1,7 @@
 """The declared tables: four staging tables, and the operational records around them."""
 
+from dataclasses import replace
+
 from pyspark.sql import types as T
 
 from millwright.schema import labels
@@ -71,6 +73,14 @@ MAINTENANCE_TYPES = TableSpec(
 
 STAGING_TABLES = (EQUIPMENT, TECHNICIANS, ORDERS, MAINTENANCE_TYPES)
 
+# Not a standard table: it shows how a team declares one of its own.
+FORMER_ORDERS = TableSpec(
+    "ordens_servico_antigas",
+    "Work orders from a former system, which always have a description.",
+    tuple(replace(column, required=column.name != "data_conclusao") for column in ORDERS.columns),
+    ORDERS.newest_by,
+)
+
 AUDIT_LOG = TableSpec(
     "ingestion_logs",
     "One row for each finished attempt to load a file.",

@@ -6,8 +6,10 @@ These functions only move bytes. Each takes the columns of one row, and yields p
 from __future__ import annotations
 
 import io
+import os
 import posixpath
-from collections.abc import Callable, Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
@@ -16,13 +18,50 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
-from millwright.sources.pieces import first_visible_byte, piece
+from millwright.sources.pieces import Context, Effect, contexts, effect, first_visible_byte, piece
 
-Store = fs.FileSystem
 Rows = Iterator[tuple]
 
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 8 << 20
+# Listing a folder takes about as long as returning this many entries.
+_FOLDER_ENTRIES = 100
+
+
+class Store:
+    """A folder of any file system. PyArrow only ever gets whole paths, which it cannot mistake for URIs."""
+
+    def __init__(self, root: str):
+        scheme, _, rest = root.partition(":")
+        uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+        self.files, folder = fs.FileSystem.from_uri(uri)
+        self.folder = f"{folder.rstrip('/')}/"
+
+    def status(self, path: str) -> tuple[int, int] | None:
+        """The size and modification time of a file, or None if there is none at that path."""
+        entry = self.files.get_file_info(self.folder + path)
+        return (entry.size, entry.mtime_ns // 1_000) if entry.is_file else None
+
+    def open(self, path: str) -> BinaryIO:
+        return io.BufferedReader(self.files.open_input_file(self.folder + path))
+
+    def make_room_for(self, path: str) -> str:
+        """Create the folder of a file, and return the file's whole path."""
+        self.files.create_dir(posixpath.dirname(self.folder + path))
+        return self.folder + path
+
+    def entries(self, path: str) -> Rows:
+        """What a folder holds, as path, size and time; a subfolder has neither. A mounted folder is never held whole."""
+        folder = (self.folder + path).rstrip("/")
+        if isinstance(self.files, fs.LocalFileSystem):
+            found = (self.files.get_file_info(entry.path) for entry in os.scandir(folder)) if os.path.isdir(folder) else ()
+        else:
+            found = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        for entry in found:
+            if entry.is_file:
+                yield entry.path.removeprefix(self.folder), entry.size, entry.mtime_ns // 1_000
+            elif entry.type == fs.FileType.Directory:
+                yield entry.path.removeprefix(self.folder), None, None
 
 
 def arrow_task(work: Callable[..., Rows], schema: pa.Schema, root: str | None = None) -> Callable:
@@ -32,7 +71,7 @@ def arrow_task(work: Callable[..., Rows], schema: pa.Schema, root: str | None =
         return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = partial(work, _open_store(root)) if root else work
+        run = partial(work, Store(root)) if root else work
         rows, size = [], 0
         for arguments in (row for batch in batches for row in batch.to_pylist()):
             for row in run(**arguments):
@@ -47,35 +86,43 @@ def arrow_task(work: Callable[..., Rows], schema: pa.Schema, root: str | None =
     return task
 
 
-def _open_store(root: str) -> Store:
-    scheme, _, rest = root.partition(":")
-    file_system, folder = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-    return fs.SubTreeFileSystem(folder, file_system)
+def list_folder(store: Store, path: str, effort: int) -> Rows:
+    """Yield the files under a folder, level by level. After about ``effort`` entries, yield the unvisited folders."""
+    waiting = deque([path])
+    while waiting and effort > 0:
+        effort -= _FOLDER_ENTRIES
+        for entry in store.entries(waiting.popleft()):
+            effort -= 1
+            if entry[1] is None and effort > 0:
+                waiting.append(entry[0])
+            else:
+                yield entry
+    yield from ((folder, None, None) for folder in waiting)
 
 
-def list_entry(store: Store, path: str, size_bytes: int | None, modified: int | None, recursive: bool) -> Rows:
-    """Replace a folder, which is an entry without a size, by what it holds. A file passes through."""
-    if size_bytes is not None:
-        yield path, size_bytes, modified
-        return
-    for entry in store.get_file_info(fs.FileSelector(path.rstrip("/"), allow_not_found=True, recursive=recursive)):
-        if entry.is_file:
-            yield entry.path, entry.size, entry.mtime_ns // 1_000
-        elif entry.type == fs.FileType.Directory and not recursive:
-            yield entry.path, None, None
+def look_up(store: Store, path: str) -> Rows:
+    """Yield the entry that a listing would have for a file, if there is such a file."""
+    if status := store.status(path):
+        yield path, *status
 
 
-def _is_as_listed(store: Store, path: str, size_bytes: int, modified: int) -> bool:
-    entry = store.get_file_info(path)
-    return entry.is_file and (entry.size, entry.mtime_ns // 1_000) == (size_bytes, modified)
+def survey_range(store: Store, name: str, path: str, size_bytes: int, modified: int, start: int, length: int) -> Rows:
+    """Yield a byte range with its effect. Files of lines need none, and an error will show again when it is read."""
+    found = Effect(False, 0, 0)
+    with suppress(OSError), store.open(path) as file:
+        if first_visible_byte(file) != b"{":
+            found = effect(file, start, min(start + length, size_bytes))
+    yield name, path, size_bytes, modified, start, *found
 
 
-def read_range(store: Store, name: str, path: str, size_bytes: int, modified: int, start: int, length: int) -> Rows:
+def read_range(
+    store: Store, name: str, path: str, size_bytes: int, modified: int, start: int, length: int, **context: int
+) -> Rows:
     """Yield the piece of a file that belongs to one byte range, or a row that says why it cannot be read."""
     try:
-        with io.BufferedReader(store.open_input_file(path)) as file:
-            yield from _pieces(name, file, size_bytes, [start], length)
-        if not _is_as_listed(store, path, size_bytes, modified):
+        with store.open(path) as file:
+            yield from _piece(name, file, size_bytes, start, length, Context(**context))
+        if store.status(path) != (size_bytes, modified):
             yield name, start, None, None, "the file changed while it was being read"
     except OSError as error:
         yield name, start, None, None, f"the file could not be read: {error}"
@@ -83,14 +130,17 @@ def read_range(store: Store, name: str, path: str, size_bytes: int, modified: in
 
 def cut_content(name: str, content: bytes, length: int) -> Rows:
     """Yield all pieces of a file whose bytes are at hand."""
-    yield from _pieces(name, io.BytesIO(content), len(content), range(0, len(content) or 1, length), length)
+    file, starts = io.BytesIO(content), range(0, len(content) or 1, length)
+    needs_contexts = len(starts) > 1 and first_visible_byte(file) != b"{"
+    effects = (effect(file, start, start + length * needs_contexts) for start in starts)
+    for start, context in zip(starts, contexts(effects)):
+        yield from _piece(name, file, len(content), start, length, context)
 
 
-def _pieces(name: str, file: BinaryIO, size: int, starts: Iterable[int], length: int) -> Rows:
+def _piece(name: str, file: BinaryIO, size: int, start: int, length: int, context: Context) -> Rows:
     opening = first_visible_byte(file)
-    for start in starts:
-        if found := piece(file, start, start + length, size, is_array=opening == b"["):
-            yield name, *found, opening, None
+    if found := piece(file, start, start + length, size, None if opening == b"{" else context):
+        yield name, *found, opening, None
 
 
 def move_file(store: Store, path: str, size_bytes: int, modified: int, target: str) -> Rows:
@@ -99,16 +149,13 @@ def move_file(store: Store, path: str, size_bytes: int, modified: int, target: s
     A task that is retried after its executor was lost finds some of its files gone already.
     """
     with suppress(OSError):
-        if _is_as_listed(store, path, size_bytes, modified) and not store.get_file_info(target).is_file:
-            store.create_dir(posixpath.dirname(target))
-            store.move(path, target)
-    yield (not store.get_file_info(path).is_file,)
+        if store.status(path) == (size_bytes, modified) and not store.status(target):
+            store.files.move(store.folder + path, store.make_room_for(target))
+    yield (not store.status(path),)
 
 
 def write_file(store: Store, name: str, path: str, uploaded: int, content: bytes) -> Rows:
     """Write one file exactly as given, and pass on what is known about it."""
-    if folder := posixpath.dirname(path):
-        store.create_dir(folder)
-    with store.open_output_stream(path, compression=None) as file:
+    with store.files.open_output_stream(store.make_room_for(path), compression=None) as file:
         file.write(content)
     yield name, path, uploaded

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millwright.operators.union import union_all
 from millwright.sources import file_tasks, folders, pieces
-from millwright.sources.scratch import new_folder, write_new
+from millwright.sources.scratch import materialize, materialize_with, new_folder, write_new
 from millwright.sources.tables import small_table
 
 # The tasks travel with the job, so executors need only PyArrow and not this package.
@@ -27,12 +28,31 @@ cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(pieces)
 
 PIECE_BYTES = 4 << 20
+# How audit logs name the store of which a snapshot table was taken.
+SNAPSHOT_URI = "store://landing/"
+
 # A task gets about this many bytes, and opening a file counts as reading some.
 _TASK_BYTES = 128 << 20
 _OPEN_BYTES = 64 << 10
 
+_HANDLE = ("name", "path", "size_bytes", "modified")
 _ENTRIES = "path string, size_bytes long, modified long"
 _PIECES = "name string, offset long, content binary, opening binary, read_error string"
+_EFFECTS = f"name string, {_ENTRIES}, start long, odd_quotes boolean, if_unquoted long, if_quoted long"
+# No file system holds a name with an empty or dotted segment, or a null character.
+_NOT_A_PATH = r"(\A|/)\.{0,2}(/|\z)|\x00"
+
+
+class Workload(NamedTuple):
+    """How much there is to read in some files, and the size of the longest."""
+
+    work: int
+    longest: int
+
+    @staticmethod
+    def aggregate(size_bytes: Column) -> Column:
+        """The workload of the files with these sizes, as an array; its values are null without files."""
+        return F.array(F.sum(size_bytes + _OPEN_BYTES), F.max(size_bytes))
 
 
 def as_pieces(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -55,51 +75,91 @@ class FileStore:
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
         self.spark = spark
         self.root = folders.qualify(spark, root)
+        self.uri = f"{self.root.rstrip('/')}/"
         self.piece_bytes = piece_bytes
 
-    def list(self, prefixes: Iterable[str] = ("",), levels: int = 2) -> DataFrame:
+    def list(self, prefixes: Iterable[str] = ("",), task_entries: int = 50_000) -> DataFrame:
         """Every file at any depth under the given folders: ``name``, ``updated_ts``, ``size_bytes``, and its handle.
 
-        The handle is ``path`` and ``modified``, which :meth:`read` and :meth:`move` need. The first ``levels`` of
-        folders are spread over tasks. A missing folder counts as empty.
+        The handle is ``path`` and ``modified``, which :meth:`read` and :meth:`move` need. A task descends until it has
+        seen about ``task_entries``, and the folders that it leaves are dealt to other tasks. The listing is stored, so
+        it does not change when files do. A missing folder counts as empty.
         """
-        entries = small_table(self.spark, ((prefix, None, None) for prefix in prefixes), _ENTRIES)
-        for _ in range(levels - 1):
-            entries = self._run(file_tasks.list_entry, entries.withColumn("recursive", F.lit(False)), _ENTRIES)
-            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
-        files = self._run(file_tasks.list_entry, entries.withColumn("recursive", F.lit(True)), _ENTRIES)
-        return files.withColumns({"name": F.col("path"), "updated_ts": F.timestamp_micros("modified")})
-
-    def read(self, files: DataFrame) -> DataFrame:
+        waiting, found = small_table(self.spark, ((prefix,) for prefix in prefixes), "path string"), []
+        while True:
+            entries = self._run(file_tasks.list_folder, waiting.withColumn("effort", F.lit(task_entries)), _ENTRIES)
+            entries, (unvisited,) = materialize_with(entries, "listing", F.count_if(F.isnull("size_bytes")))
+            found.append(entries.dropna())
+            if not unvisited:
+                return self._named(union_all(found))
+            waiting = self._spread(entries.where(F.isnull("size_bytes")).select("path"))
+
+    def look_up(self, names: DataFrame) -> DataFrame:
+        """Like :meth:`list`, for the files with a ``name`` from notifications or an inventory; nothing is listed.
+
+        Only one task can list a folder, so this is the way for a flat one of millions of files. Names may repeat, and
+        those of no file are ignored.
+        """
+        paths = self._spread(self._paths_of(names.select("name")).where(~F.col("path").rlike(_NOT_A_PATH)).distinct())
+        return self._named(materialize(self._run(file_tasks.look_up, paths, _ENTRIES), "listing"))
+
+    def read(self, files: DataFrame, workload: Workload | None = None) -> DataFrame:
         """The ``content`` of listed JSON files, in pieces of about ``piece_bytes`` that each parse by themselves.
 
         A long file is read by many tasks at once, whether it holds lines or one array. ``opening`` is the file's
         first visible byte and ``offset`` where the piece starts. A file that cannot be read gives a row with a
-        ``read_error`` and does not fail the job.
+        ``read_error`` and does not fail the job. A caller who knows the ``workload`` saves a query.
         """
+        work, longest = workload or files.agg(Workload.aggregate(F.col("size_bytes"))).first()[0]
+        to_fill_cluster = min(self.spark.sparkContext.defaultParallelism, math.ceil((work or 1) / self.piece_bytes))
+        tasks = max(math.ceil((work or 1) / _TASK_BYTES), to_fill_cluster)
+
+        def for_each(ranges: DataFrame, work: Callable, schema: str) -> DataFrame:
+            spread = ranges.repartition(tasks, "path", "start")
+            return self._run(work, spread.withColumn("length", F.lit(self.piece_bytes)), schema)
+
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self.piece_bytes))
-        ranges = files.select("name", "path", "size_bytes", "modified", F.explode(starts).alias("start"))
-        spread = ranges.repartition(self._task_count(files), "path", "start")
-        return self._run(file_tasks.read_range, spread.withColumn("length", F.lit(self.piece_bytes)), _PIECES)
+        ranges, is_long = files.select(*_HANDLE, F.explode(starts).alias("start")), F.col("size_bytes") > self.piece_bytes
+        placed = ranges.where(~is_long).withColumns({"quoted": F.lit(False), "depth": F.lit(0)})
+        if (longest or 0) > self.piece_bytes:
+            placed = placed.unionByName(_in_context(for_each(ranges.where(is_long), file_tasks.survey_range, _EFFECTS)))
+        return for_each(placed, file_tasks.read_range, _PIECES)
 
     def move(self, files: DataFrame) -> int:
-        """Move listed files to the path in their ``target`` column, and return how many had to stay.
+        """Give listed files the name in their ``target`` column, and return how many had to stay.
 
         A file stays if it was uploaded again after it was listed, or if something is already at the target.
         """
-        moves = files.select("path", "size_bytes", "modified", "target")
-        spread = moves.repartition(self.spark.sparkContext.defaultParallelism, "path")
-        return self._run(file_tasks.move_file, spread, "moved boolean").where("NOT moved").count()
+        moves = self._spread(files.select("path", "size_bytes", "modified", self._path(F.col("target")).alias("target")))
+        moved = self._run(file_tasks.move_file, moves, "moved boolean")
+        return materialize_with(moved.where("NOT moved"), "unmoved", F.count("*"))[1][0]
 
-    def _task_count(self, files: DataFrame) -> int:
-        work = files.agg(F.sum(F.col("size_bytes") + _OPEN_BYTES)).first()[0] or 1
-        to_fill_cluster = min(self.spark.sparkContext.defaultParallelism, math.ceil(work / self.piece_bytes))
-        return max(math.ceil(work / _TASK_BYTES), to_fill_cluster)
+    def _named(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumns({"name": F.col("path"), "updated_ts": F.timestamp_micros("modified")})
+
+    def _paths_of(self, names: DataFrame) -> DataFrame:
+        return names.toDF("path")
+
+    @staticmethod
+    def _path(name: Column) -> Column:
+        return name
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, "path")
 
     def _run(self, work: Callable, rows: DataFrame, schema: str) -> DataFrame:
         return _on_executors(work, rows, schema, self.root)
 
 
+def _in_context(effects: DataFrame) -> DataFrame:
+    """:func:`pieces.contexts` as a window. It sees one small row for each piece of a file."""
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    step = F.when(F.col("quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
+    return effects.withColumn("quoted", F.count_if("odd_quotes").over(earlier) % 2 == 1).select(
+        *_HANDLE, "start", "quoted", F.zeroifnull(F.sum(step).over(earlier)).alias("depth")
+    )
+
+
 class RestoredStore(FileStore):
     """A store in a folder of its own, filled from a snapshot table, for rehearsing jobs that move files.
 
@@ -107,13 +167,15 @@ class RestoredStore(FileStore):
     restored file under the name and upload time that it had in the snapshot.
     """
 
-    # Names with an empty, dotted or overlong segment, or a control character.
-    _UNFIT_FOR_PATH = r"(\A|/)\.{0,2}(/|\z)|[^/]{56}|[\x00-\x1f]"
+    # The limits of common file systems, in bytes. The second leaves room for the store's own folder.
+    _LONGEST_SEGMENT = 255
+    _LONGEST_PATH = 3_500
 
     def __init__(self, spark: SparkSession, piece_bytes: int = PIECE_BYTES):
         self._folder = new_folder(spark, "landing")
         self._restored: list[DataFrame] = []
         super().__init__(spark, f"{self._folder}/files", piece_bytes)
+        self.uri = SNAPSHOT_URI
         folders.create(spark, self.root)
 
     @classmethod
@@ -127,27 +189,24 @@ class RestoredStore(FileStore):
     def with_paths(cls, snapshot: DataFrame) -> DataFrame:
         """The snapshot without its folder placeholders, each object with the ``path`` at which to restore it.
 
-        That is its name, unless the name cannot be a path or is also a folder. Such an object goes under a digest
-        of its name into the deepest plainly named folder of that name, and so can never leave the store.
+        That is its name, unless a file system cannot hold the name or it is also that of a folder.
         """
         name = F.col("name")
         depths = F.sequence(F.lit(0), F.regexp_count(name, F.lit("/")))
         parents = F.transform(depths, lambda depth: F.call_function("substring_index", name, F.lit("/"), depth))
         folder_names = snapshot.select(F.explode(parents).alias("name"), F.lit(True).alias("is_folder")).distinct()
-        stand_in = F.concat(F.regexp_extract(name, r"\A(\w{1,55}/)*+", 0), F.sha2(name, 256))
-        path = F.when(F.col("is_folder") | name.rlike(cls._UNFIT_FOR_PATH), stand_in).otherwise(name)
+        path = F.when(F.col("is_folder"), cls._stand_in(name)).otherwise(cls._path(name))
         files = snapshot.where(~name.endswith("/")).join(folder_names, "name", "left")
         return files.select("name", path.alias("path"), "updated_ts", "content")
 
     def restore(self, files: DataFrame) -> None:
         """Write objects chosen from :meth:`with_paths` as files."""
-        rows = files.select("name", "path", F.unix_micros("updated_ts").alias("uploaded"), "content")
-        spread = rows.repartition(self.spark.sparkContext.defaultParallelism, "path")
-        written = self._run(file_tasks.write_file, spread, "original_name string, path string, uploaded long")
+        rows = self._spread(files.select("name", "path", F.unix_micros("updated_ts").alias("uploaded"), "content"))
+        written = self._run(file_tasks.write_file, rows, "original_name string, path string, uploaded long")
         self._restored.append(write_new(written, f"{self._folder}/restored-{len(self._restored)}"))
 
-    def list(self, prefixes: Iterable[str] = ("",), levels: int = 2) -> DataFrame:
-        files = super().list(prefixes, levels)
+    def _named(self, entries: DataFrame) -> DataFrame:
+        files = super()._named(entries)
         if not self._restored:
             return files
         as_in_snapshot = {
@@ -155,3 +214,18 @@ class RestoredStore(FileStore):
             "updated_ts": F.coalesce(F.timestamp_micros("uploaded"), "updated_ts"),
         }
         return files.join(union_all(self._restored), "path", "left").withColumns(as_in_snapshot).select(*files.columns)
+
+    def _paths_of(self, names: DataFrame) -> DataFrame:
+        return names.select(F.explode(F.array(self._path(F.col("name")), self._stand_in(F.col("name")))).alias("path"))
+
+    @classmethod
+    def _path(cls, name: Column) -> Column:
+        too_long = F.exists(F.split(name, "/"), lambda segment: F.octet_length(segment) > cls._LONGEST_SEGMENT)
+        is_unfit = name.rlike(_NOT_A_PATH) | too_long | (F.octet_length(name) > cls._LONGEST_PATH)
+        return F.when(is_unfit, cls._stand_in(name)).otherwise(name)
+
+    @staticmethod
+    def _stand_in(name: Column) -> Column:
+        """A digest of the name with its extension, in the name's plain top folders, which it can never leave."""
+        folder, extension = (F.regexp_extract(name, part, 0) for part in (r"\A(\w{1,255}/){0,8}+", r"\.\w{1,8}\z"))
+        return F.concat(folder, F.sha2(name, 256), extension)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -18,6 +20,11 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are missing."""
     file_system, path = resolve(spark, folder)
@@ -31,14 +38,42 @@ def rename(spark: SparkSession, folder: str, target: str) -> None:
         raise OSError(f"could not rename {folder} to {target}")
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted relative paths under a folder that match a glob. They leave the JVM in one call, however many."""
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    file_system, path = resolve(spark, f"{literal}/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0") if paths else ""
+    return sorted("/".join(found.split("/")[-1 - pattern.count("/") :]) for found in joined.split("\0") if found)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders directly inside one, which need not exist."""
-    file_system, path = resolve(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else ()
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    """The sorted names in a folder that holds only folders, and need not exist."""
+    return matching(spark, folder, "*")
 
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that Spark wrote to the end and marked with ``_SUCCESS``."""
-    file_system, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+    return sorted(marker.removesuffix("/_SUCCESS") for marker in matching(spark, folder, "*/_SUCCESS"))
+
+
+def write_note(spark: SparkSession, location: str, words: list[str]) -> None:
+    """Write a few words to a file, closed by a line feed so that a torn write can be told from a whole one."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(f"{' '.join(words)}\n".encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, location: str) -> list[str]:
+    """The words of a note; none if it is missing or was not written to its end."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return []
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode().rpartition("\n")[0].split()
+    finally:
+        stream.close()

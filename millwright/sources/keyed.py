@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +13,7 @@ from millwright.operators.latest import first_rows
 from millwright.operators.lookup import lookup
 from millwright.operators.union import union_all
 from millwright.sources import folders
-from millwright.sources.scratch import OwnFolders, write_new
+from millwright.sources.scratch import OwnFolders, materialize_with, write_new
 
 # In a batch of changes, a row with sign 1 enters the table and a row with sign -1 leaves it.
 SIGN = "sign"
@@ -20,15 +21,29 @@ BATCH_ID = "batch_id"
 
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
+_RANGE = "key_range"
+# The width of a key range: about a million ids, or about three months.
+_RANGE_BITS = {T.LongType(): 20, T.IntegerType(): 20, T.DateType(): 7, T.TimestampType(): 43}
+
+
+class _Stored(NamedTuple):
+    """The rows that one batch, or the snapshot after it, holds of one key range."""
+
+    batch_id: int
+    key_range: int
+    location: str
 
 
 class KeyedTable:
     """A stored table with one row for each key, changed by numbered batches.
 
     A batch counts only once it is written completely, so a job that stops leaves the last complete state readable,
-    and a batch that is replayed is recognised by its number. Writing costs as much as the batch and not as much as
-    the table. Every ``snapshot_every`` batches the whole table is written out, which keeps reading cheap. History
-    reaches back to the snapshot before the latest; a job removes what it has itself written before that.
+    and a batch that is replayed is recognised by its number.
+
+    Rows are partitioned by ranges of the first key that is a number or a time, and ranges far apart share one of so many
+    ``partitions``. A lookup reads only the partitions of its keys. Every ``snapshot_every`` batches, those that have
+    changed are written out whole, which keeps reading cheap. History reaches back to the snapshot before the latest; a
+    job removes what it has itself written and no longer needs.
     """
 
     def __init__(
@@ -38,14 +53,17 @@ class KeyedTable:
         schema: T.StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        partitions: int = 256,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.partitions = partitions
+        self._ranged_by = next((key for key in keys if self.schema[key].dataType in _RANGE_BITS), None)
         self._stored_schema = T.StructType([*self.schema]).add(SIGN, "integer").add(BATCH_ID, "long")
-        self._own_folders = OwnFolders(spark)
+        self._own_folders = OwnFolders()
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
@@ -65,44 +83,59 @@ class KeyedTable:
         self._write(_CHANGES, batch_id, changes)
         last_snapshot = max(self._written(_SNAPSHOTS), default=0)
         if batch_id - last_snapshot >= self.snapshot_every:
-            self._write(_SNAPSHOTS, batch_id, self.read().withColumn(SIGN, F.lit(1)))
-            for kind in (_CHANGES, _SNAPSHOTS):
-                self._own_folders.discard(self._written(kind, before=last_snapshot).values())
+            changed = {stored.key_range for stored in self._layers()[1]}
+            # Recent removals are kept, so that a partition which has lost all its rows still shows in the snapshot.
+            self._write(_SNAPSHOTS, batch_id, self._resolved(*self._layers(ranges=changed)))
+            self._discard_before(last_snapshot)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The signed rows of one batch; none if it is no longer kept."""
-        written = self._written(_CHANGES)
-        return self._read([written[batch_id]] if batch_id in written else [])
+        return self._read([stored for stored in self._stored(_CHANGES) if stored.batch_id == batch_id])
 
     def changes(self, since: int) -> DataFrame:
         """The signed rows of all batches from ``since`` on, each with its ``batch_id``."""
         self._require_history(since)
-        return self._read([location for batch_id, location in self._written(_CHANGES).items() if batch_id >= since])
+        return self._read([stored for stored in self._stored(_CHANGES) if stored.batch_id >= since])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch. Only the recent changes are shuffled to resolve it."""
         if before is not None:
             self._require_history(before)
-        base, recent = self._layers(before)
-        if not recent:
-            return self._present(self._read(base))
-        changes = self._read(recent)
-        untouched = lookup(self._read(base), changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-        return self._present(union_all([untouched, self._last_change_of_each_key(changes)]))
+        return self._present(self._resolved(*self._layers(before)))
 
     def rows_with_keys_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in a batch. Only those are resolved, and not the whole table."""
-        base, recent = self._layers()
-        wanted = batch.select(*self.keys).distinct()
+        """The stored rows whose keys occur in a batch. The keys are stored first, so Spark knows how few they are."""
+        distinct = batch.select(*self.keys).distinct()
+        wanted, (ranges,) = materialize_with(distinct, "wanted-keys", F.collect_set(self._key_range()))
+        base, recent = self._layers(ranges=set(ranges))
         found = lookup(self._read(base + recent), wanted, self.keys, "left_semi", match_nulls=True)
         return self._present(self._last_change_of_each_key(found) if recent else found)
 
-    def _layers(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        """The location of the latest snapshot, if anything is stored, and those of the batches after it."""
-        changes = self._written(_CHANGES, before)
-        # The first batch found nothing to replace, so it serves as the first snapshot.
-        bases = self._written(_SNAPSHOTS, before) or dict(list(changes.items())[:1])
-        return list(bases.values())[-1:], [location for batch_id, location in changes.items() if batch_id > max(bases)]
+    def _key_range(self) -> Column:
+        if self._ranged_by is None:
+            return F.lit(0)
+        data_type = self.schema[self._ranged_by].dataType
+        number = {T.DateType(): F.unix_date, T.TimestampType(): F.unix_micros}.get(data_type, F.col)(self._ranged_by)
+        return F.pmod(F.shiftright(F.coalesce(number, F.lit(0)), _RANGE_BITS[data_type]), F.lit(self.partitions))
+
+    def _layers(
+        self, before: int | None = None, ranges: Collection[int] | None = None
+    ) -> tuple[list[_Stored], list[_Stored]]:
+        """The latest snapshot of each partition, and the batches since the latest of all."""
+        changes, snapshots = self._stored(_CHANGES, before), self._stored(_SNAPSHOTS, before)
+        # The first batch with rows found nothing to replace, so it serves as the first snapshot.
+        bases = [stored for stored in changes if stored.batch_id == changes[0].batch_id] + snapshots
+        latest = {stored.key_range: stored for stored in bases if ranges is None or stored.key_range in ranges}
+        recent = [stored for stored in changes if stored.batch_id > bases[-1].batch_id]
+        return list(latest.values()), [stored for stored in recent if ranges is None or stored.key_range in ranges]
+
+    def _resolved(self, base: list[_Stored], recent: list[_Stored]) -> DataFrame:
+        present = self._read(base).where(F.col(SIGN) > 0)
+        if not recent:
+            return present
+        changes = self._read(recent)
+        untouched = lookup(present, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        return union_all([untouched, self._last_change_of_each_key(changes)])
 
     def _last_change_of_each_key(self, changes: DataFrame) -> DataFrame:
         return first_rows(changes, self.keys, [F.desc(BATCH_ID), F.desc(SIGN)], 1)
@@ -114,14 +147,29 @@ class KeyedTable:
         if sum(snapshot >= batch_id for snapshot in self._written(_SNAPSHOTS)) > 1:
             raise ValueError(f"the history of {self.folder} no longer reaches back to batch {batch_id}")
 
+    def _discard_before(self, snapshot: int) -> None:
+        needed = {stored.location for stored in self._layers(snapshot + 1)[0]}
+        in_use = {location.rpartition("/")[0] for location in needed}
+        for kind in (_CHANGES, _SNAPSHOTS):
+            self._own_folders.discard(self.spark, set(self._written(kind, snapshot).values()) - in_use)
+            self._own_folders.discard(self.spark, {stored.location for stored in self._stored(kind, snapshot)} - needed)
+
     def _written(self, kind: str, before: int | None = None) -> dict[int, str]:
         names = folders.finished_writes(self.spark, f"{self.folder}/{kind}")
         written = {int(name.partition("-")[0]): f"{self.folder}/{kind}/{name}" for name in names}
         return {batch_id: location for batch_id, location in written.items() if before is None or batch_id < before}
 
+    def _stored(self, kind: str, before: int | None = None) -> list[_Stored]:
+        batches = {location: batch_id for batch_id, location in self._written(kind, before).items()}
+        names = folders.matching(self.spark, f"{self.folder}/{kind}", f"*/{_RANGE}=*") if batches else []
+        found = (f"{self.folder}/{kind}/{name}".rpartition(f"/{_RANGE}=") for name in names)
+        return [_Stored(batches[path[0]], int(path[2]), "".join(path)) for path in found if path[0] in batches]
+
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        stored = rows.withColumn(BATCH_ID, F.lit(batch_id)).to(self._stored_schema)
-        write_new(stored, self._own_folders.new(f"{self.folder}/{kind}/{batch_id:012d}"))
+        stored = rows.withColumn(BATCH_ID, F.lit(batch_id)).to(self._stored_schema).withColumn(_RANGE, self._key_range())
+        gathered = stored.hint("rebalance", _RANGE) if self._ranged_by else stored
+        write_new(gathered, self._own_folders.new(f"{self.folder}/{kind}/{batch_id:012d}"), _RANGE)
 
-    def _read(self, locations: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*locations)
+    def _read(self, stored: list[_Stored]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*(part.location for part in stored), recursiveFileLookup=True)

@@ -1,69 +1,169 @@
-"""Cutting a long JSON file between its records, given any byte range of it and without reading it from its start."""
+"""Cutting a long JSON file between its records, so that each byte range of it can be read by a task of its own.
+
+Lines are cut at line feeds. An array is cut at the commas that lie directly inside it, and a task can only tell those
+if it knows its :class:`Context`. So every range first reports its :func:`effect`, and these add up to the contexts.
+"""
 
 from __future__ import annotations
 
-import json
+import codecs
 import re
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO, NamedTuple
+
+import numpy as np
 
 _BLANKS = b" \t\r\n"
-_SEARCH_BYTES = 64 << 10
-# A record with a longer array of objects inside it may be cut in two, which makes its file count as malformed.
-_LONGEST_INNER_ARRAY = 1 << 20
+_BLOCK_BYTES = 256 << 10
+_DEPTH_STEPS = bytes(1 if byte in b"[{" else 255 if byte in b"]}" else 0 for byte in range(256))
+# What may lie between two separators once the inside of its record is left out.
+_LINE_OUTLINE = re.compile(rb"(\{\})?")
+_ELEMENT_OUTLINE = re.compile(rb"\[?(\{\}|null)?\]?")
+_LONGEST_OUTLINE = len(b"[null]")
+# A value of Spark's has under 2 GB, and parsing makes a record somewhat longer.
+_LONGEST_VALUE = 1 << 30
+
+
+class Context(NamedTuple):
+    """Where a byte stands in a JSON text: whether inside quotes, and inside how many brackets."""
+
+    quoted: bool = False
+    depth: int = 0
+
+
+class Effect(NamedTuple):
+    """What a range does to the context: its change of depth depends on whether it begins inside quotes."""
 
-# Each pattern captures the byte that separates two records, and no match is longer than _LONGEST_BOUNDARY.
-_BETWEEN_LINES = re.compile(rb"(\n)")
-# The quote cannot be escaped, and what follows it cannot follow the end of a text. So it opens a key, and the comma
-# lies outside any text.
-_BETWEEN_OBJECTS = re.compile(rb'\}\s{0,300}(,)\s{0,300}\{\s{0,300}"[^\s,:}\]]')
-_LONGEST_BOUNDARY = 1_024
+    odd_quotes: bool
+    depth_if_unquoted: int
+    depth_if_quoted: int
 
 
 def first_visible_byte(file: BinaryIO) -> bytes:
     """The byte that tells a file's layout; none if the file is blank."""
+    file.seek(0)
     while block := file.read(4_096):
         if visible := block.lstrip(_BLANKS):
             return visible[:1]
     return b""
 
 
-def piece(file: BinaryIO, start: int, end: int, size: int, is_array: bool) -> tuple[int, bytes] | None:
+def effect(file: BinaryIO, start: int, end: int) -> Effect:
+    """The effect of a byte range, for which nothing before it need be known."""
+    context, all_steps = Context(), 0
+    for _, block, quoted, depths in _structure(file, start, end, context):
+        context = Context(bool(quoted[-1]), int(depths[-1]))
+        all_steps += sum(map(block.count, b"[{")) - sum(map(block.count, b"]}"))
+    return Effect(context.quoted, context.depth, all_steps - context.depth)
+
+
+def contexts(effects: Iterable[Effect]) -> Iterator[Context]:
+    """The context at the start of each range of a file, given the effects of all its ranges in order."""
+    quoted, depth = Context()
+    for odd_quotes, if_unquoted, if_quoted in effects:
+        yield Context(quoted, depth)
+        quoted, depth = quoted != odd_quotes, depth + (if_quoted if quoted else if_unquoted)
+
+
+def piece(file: BinaryIO, start: int, end: int, size: int, context: Context | None) -> tuple[int, bytes] | None:
     """The offset and the bytes from the first separator of a range to that of the next; None if the range has none.
 
-    A part of an array is bracketed where it was cut. If all parts are then valid arrays, so is the whole.
+    ``context`` is None for a file of lines. A part of an array is bracketed where it was cut. If all parts are then valid
+    arrays, so is the whole.
     """
-    before = _first_separator(file, start, end, is_array) if start else -1
-    if before is None:
-        return None
-    after = _first_separator(file, end, size, is_array)
-    opener, closer = (b"[", b"]") if is_array else (b"", b"")
-    file.seek(before + 1)
-    content = file.read() if after is None else file.read(after - before - 1) + closer
-    return before + 1, opener + content if start else content
-
-
-def _first_separator(file: BinaryIO, start: int, end: int, is_array: bool) -> int | None:
-    boundary = _BETWEEN_OBJECTS if is_array else _BETWEEN_LINES
-    while start < end:
-        file.seek(start)
-        found = boundary.search(file.read(_SEARCH_BYTES + _LONGEST_BOUNDARY))
-        if not found:
-            start += _SEARCH_BYTES
-        elif start + found.start() >= end:
+    if not start and end >= size:
+        return 0, _read(file, 0, size)
+    first = last = None if start else -1
+    after = size
+    for reached, separators in _separators(file, start, size, context):
+        if len(own := separators[separators < end]):
+            first, last = int(own[0]) if first is None else first, int(own[-1])
+        if first is None and reached >= end:
+            return None
+        if len(own) < len(separators):
+            after = int(separators[len(own)])
             break
-        elif is_array and (inner_end := _end_of_inner_array(file, start + found.start(1))):
-            start = inner_end
-        else:
-            return start + found.start(1)
-    return None
+    if after - last > end - start:
+        content = _read(file, first + 1, last + 1) + _long_record(file, last + 1, after, is_array=context is not None)
+    else:
+        content = _read(file, first + 1, after)
+    if context is None or (first < 0 and after == size):
+        return first + 1, content
+    bracketed = b"[" * (first >= 0) + content + b"]" * (after < size)
+    # Next to a comma there must be an element.
+    return first + 1, b"[,]" if re.fullmatch(rb"\s*\[\s*\]\s*", bracketed) else bracketed
 
 
-def _end_of_inner_array(file: BinaryIO, comma: int) -> int | None:
-    """Where the array around a comma ends, if more text follows it there. Such an array lies inside a record."""
-    file.seek(comma + 1)
-    rest = "[" + file.read(_LONGEST_INNER_ARRAY).decode("latin-1")
+def _long_record(file: BinaryIO, start: int, end: int, is_array: bool) -> bytes:
+    """A long stretch without a separator, if it can be one record; else a few bytes that are just as malformed.
+
+    Only the stretch's outline is held until that is known, so a broken upload of any size is rejected like a small one.
+    """
+    outline, places, outermost, depth = b"", [], int(is_array), int(is_array and start > 0)
+    for offset, block, _, depths in _structure(file, start, end, Context(depth=depth)):
+        codes = np.frombuffer(block, np.uint8)
+        outside = np.minimum(depths, np.append(depth, depths[:-1])) <= outermost
+        shown, depth = np.flatnonzero(outside & ~np.isin(codes, list(_BLANKS)))[: _LONGEST_OUTLINE + 1], depths[-1]
+        outline, places = outline + codes[shown].tobytes(), [*places, *(shown + offset).tolist()]
+        if len(outline) > _LONGEST_OUTLINE:
+            break
+    if not (_ELEMENT_OUTLINE if is_array else _LINE_OUTLINE).fullmatch(outline):
+        return b"?" if _is_utf8(file, start, end) else b"\xff"
+    if (brace := outline.find(b"{")) < 0:
+        return outline
+    if places[brace + 1] - places[brace] > _LONGEST_VALUE:
+        raise OSError(f"the record at byte {places[brace]} is larger than any value that Spark can hold")
+    return outline[:brace] + _read(file, places[brace], places[brace + 1]) + outline[brace + 1 :]
+
+
+def _separators(file: BinaryIO, start: int, end: int, context: Context | None) -> Iterator[tuple[int, np.ndarray]]:
+    """Block by block: how far the search has come, and the places of the separators found."""
+    if context is None:
+        for offset, block in _blocks(file, start, end):
+            yield offset + len(block), offset + np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
+        return
+    for offset, block, quoted, depths in _structure(file, start, end, context):
+        commas = np.frombuffer(block, np.uint8) == ord(",")
+        yield offset + len(block), offset + np.flatnonzero(commas & ~quoted & (depths == 1))
+
+
+def _structure(
+    file: BinaryIO, start: int, end: int, context: Context
+) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+    """Block by block: its offset, its bytes without escaped quotes, and the context after each byte."""
+    is_escaped = _is_escaped(file, start)
+    for offset, block in _blocks(file, start, end):
+        block = (b"\\" * is_escaped + block).replace(b"\\\\", b"__").replace(b'\\"', b"__")[is_escaped:]
+        quoted = np.logical_xor.accumulate(np.frombuffer(block, np.uint8) == ord('"')) ^ context.quoted
+        depths = np.cumsum(np.frombuffer(block.translate(_DEPTH_STEPS), np.int8) * ~quoted) + context.depth
+        yield offset, block, quoted, depths
+        is_escaped, context = block.endswith(b"\\"), Context(quoted[-1], depths[-1])
+
+
+def _is_escaped(file: BinaryIO, place: int) -> bool:
+    """Whether an odd number of backslashes comes right before a byte."""
+    first = place
+    while first:
+        block = _read(file, max(first - 4_096, 0), first)
+        first -= len(block) - len(rest := block.rstrip(b"\\"))
+        if rest:
+            break
+    return (place - first) % 2 == 1
+
+
+def _is_utf8(file: BinaryIO, start: int, end: int) -> bool:
     try:
-        _, length = json.JSONDecoder().raw_decode(rest)
-    except (ValueError, RecursionError):
-        return None
-    return comma + length if rest[length:].strip() else None
+        return all(codecs.iterdecode((block for _, block in _blocks(file, start, end)), "utf-8"))
+    except UnicodeDecodeError:
+        return False
+
+
+def _blocks(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    for offset in range(start, end, _BLOCK_BYTES):
+        if block := _read(file, offset, min(offset + _BLOCK_BYTES, end)):
+            yield offset, block
+
+
+def _read(file: BinaryIO, start: int, end: int) -> bytes:
+    file.seek(start)
+    return file.read(end - start)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from millwright.sources import folders
 
@@ -42,21 +43,37 @@ def write_new(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read several times.
 
     A written table survives lost executors, is read column by column, and tells the optimizer its real size.
     """
-    temporary = _temporary_folder.get()
+    return _materialize_in(_temporary_folder.get(), rows, label, *partition_by)
+
+
+def _materialize_in(temporary: str | None, rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     folder = f"{temporary}/{label}-{uuid.uuid4().hex}" if temporary else new_folder(rows.sparkSession, label)
-    return write_new(rows, folder)
+    return write_new(rows, folder, *partition_by)
+
+
+def materialize_with(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, with aggregates of all the rows that are taken as they are written and so cost no job."""
+    return observed(rows, aggregates, lambda watched: materialize(watched, label))
+
+
+def observed(
+    rows: DataFrame, aggregates: Iterable[Column], write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, list]:
+    """What ``write`` returns for the rows, and the values that the aggregates took on the way."""
+    observation = Observation()
+    stored = write(rows.observe(observation, *(value.alias(f"_{n}") for n, value in enumerate(aggregates))))
+    return stored, [value for _, value in sorted((int(name[1:]), value) for name, value in observation.get.items())]
 
 
 class OwnFolders:
     """Hands out new, uniquely named folders and remembers them. These are the only folders that it can remove."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self) -> None:
         self._made: set[str] = set()
 
     def new(self, stem: str) -> str:
@@ -65,25 +82,27 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
-    def discard(self, locations: Iterable[str]) -> None:
-        """Remove those of the locations that :meth:`new` handed out, and leave all others."""
-        for folder in self._made.intersection(locations):
-            file_system, path = folders.resolve(self._spark, folder)
-            file_system.delete(path, True)
-            self._made.remove(folder)
+    def discard(self, spark: SparkSession, locations: Iterable[str]) -> None:
+        """Remove those of the locations that :meth:`new` handed out, or that lie directly in one, and no others."""
+        for location in locations:
+            if location in self._made or location.rpartition("/")[0] in self._made:
+                file_system, path = folders.resolve(spark, location)
+                file_system.delete(path, True)
+                self._made.discard(location)
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Collect what :func:`materialize` writes inside the block in a new folder, and remove that folder afterwards.
 
-    Loads and stream batches use this, so that a job which runs for months does not fill the shared folder.
+    Loads, iterations and stream batches use this, so that a job which runs for months does not fill the shared folder.
+    The block is given a function like ``materialize`` for the results that must outlast it.
     """
-    own = OwnFolders(spark)
+    own, keep = OwnFolders(), partial(_materialize_in, _temporary_folder.get())
     folder = own.new(f"{shared_folder(spark)}/millwright/temporary")
     token = _temporary_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _temporary_folder.reset(token)
-        own.discard([folder])
+        own.discard(spark, [folder])

@@ -1,16 +1,18 @@
 """Described catalog tables in one namespace for each layer: replaced whole, or appended to load by load.
 
 Data always goes to a new folder, and the catalog is pointed at it only when the write is complete. A job that
-dies half way therefore leaves every table as it was.
+dies half way therefore leaves every table as it was. Only a change that drops, moves or retypes columns has to create
+the catalog's entry anew, and should a job die just then, :meth:`Warehouse.read` finds the table again.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +29,27 @@ LOAD_ID = "load_id"
 # A table's current version and those before it that running queries may still be reading.
 VERSIONS_KEPT = 3
 
+_REPLACED = "_replaced_loads"
+_TIME_FORMAT = "%Y%m%dt%H%M%S%f"
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
+_LAST_MICROS = (datetime(9999, 1, 1) - _EPOCH) // _MICROSECOND
 
-def _timestamp() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dt%H%M%S%f}"
+# The versions that this process has written, through whichever Warehouse object. It removes no others.
+_own_versions = OwnFolders()
 
 
-def new_load_id() -> str:
-    """A unique name for one load. Later names sort after earlier ones."""
-    return f"{_timestamp()}-{uuid.uuid4().hex[:8]}"
+def load_id_at(micros: int) -> str:
+    """A text that sorts before the ids of all loads from that instant on."""
+    return f"{_EPOCH + min(max(micros, 0), _LAST_MICROS) * _MICROSECOND:{_TIME_FORMAT}}"
+
+
+def new_load_id(not_before: int | None = None, after: str | None = None) -> str:
+    """A unique name for one load, which sorts by the present time, or a later instant, and ``after`` another name."""
+    times = [load_id_at(time.time_ns() // 1_000), load_id_at(not_before or 0)]
+    if after:
+        times.append(f"{datetime.strptime(after.partition('-')[0], _TIME_FORMAT) + _MICROSECOND:{_TIME_FORMAT}}")
+    return f"{max(times)}-{uuid.uuid4().hex[:8]}"
 
 
 class Warehouse:
@@ -44,12 +59,11 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.prefix = prefix
-        self._own_versions = OwnFolders(spark)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Warehouse:
-        """The warehouse that the session's settings name; by default unprefixed, in the shared working folder."""
-        root = spark.conf.get(ROOT_SETTING, None) or new_folder(spark, "warehouse")
+        """The warehouse that the session's settings name; by default unprefixed, in Spark's warehouse folder."""
+        root = spark.conf.get(ROOT_SETTING, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/millwright"
         return cls(spark, root, spark.conf.get(PREFIX_SETTING, ""))
 
     @classmethod
@@ -76,10 +90,13 @@ class Warehouse:
         """Register a replaced table's latest stored version where the catalog lacks it, as a new in-memory one does."""
         if self.spark.catalog.tableExists(self.table_name(layer, table)):
             return
+        if versions := self.versions(layer, table):
+            self.create(layer, table, self.spark.read.parquet(versions[-1]).schema, description, versions[-1])
+
+    def versions(self, layer: str | None, table: str) -> list[str]:
+        """The locations of a replaced table's stored versions, oldest first. All but the last few can be removed."""
         folder = self.folder(layer, table)
-        if versions := [name for name in folders.finished_writes(self.spark, folder) if not name.startswith(LOAD_ID)]:
-            location = f"{folder}/{versions[-1]}"
-            self.create(layer, table, self.spark.read.parquet(location).schema, description, location)
+        return [f"{folder}/{name}" for name in folders.finished_writes(self.spark, folder) if name[0].isdigit()]
 
     def replace(
         self,
@@ -101,14 +118,13 @@ class Warehouse:
     @contextmanager
     def new_version(self, layer: str | None, table: str) -> Iterator[str]:
         """A location to write and register a table at. If that succeeds, this job's own old versions are removed."""
-        folder = self.folder(layer, table)
-        location = self._own_versions.new(f"{folder}/{_timestamp()}")
+        location = _own_versions.new(f"{self.folder(layer, table)}/{load_id_at(time.time_ns() // 1_000)}")
         yield location
-        versions = (f"{folder}/{name}" for name in folders.finished_writes(self.spark, folder))
-        self._own_versions.discard([version for version in versions if version <= location][:-VERSIONS_KEPT])
+        earlier = [version for version in self.versions(layer, table) if version <= location]
+        _own_versions.discard(self.spark, earlier[:-VERSIONS_KEPT])
 
     def register(self, layer: str | None, table: str, schema: T.StructType, description: str, location: str) -> None:
-        """Point a table at written data. Unless its columns or descriptions change, this is one atomic step.
+        """Point a table at written data. New descriptions and added columns leave it in the catalog throughout.
 
         A managed table or a view of that name is somebody else's, and is refused: dropping it would delete data.
         """
@@ -117,12 +133,23 @@ class Warehouse:
             existing = catalog.getTable(name)
             if existing.tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table; rename it or use a namespace prefix")
-            if self.spark.table(name).schema == schema and existing.description == description:
+            columns = self.spark.table(name).schema
+            if columns.simpleString() == schema[: len(columns)].simpleString():
+                self._describe(name, columns, schema, None if existing.description == description else description)
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
                 return
             self.spark.sql(f"DROP TABLE {name}")
         self.create(layer, table, schema, description, location)
 
+    def _describe(self, name: str, present: T.StructType, wanted: T.StructType, description: str | None) -> None:
+        if description is not None:
+            self.spark.sql(f"COMMENT ON TABLE {name} IS :text", {"text": description})
+        for old, new in zip(present, wanted):
+            if (text := new.metadata.get("comment", "")) != old.metadata.get("comment", ""):
+                self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{new.name}` COMMENT :text", {"text": text})
+        if added := wanted[len(present) :]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+
     def create(
         self,
         layer: str | None,
@@ -153,7 +180,8 @@ class AppendOnlyTable:
         self.spec = spec
         self.name = warehouse.table_name(layer, spec.name)
         self.folder = warehouse.folder(layer, spec.name)
-        if not self.spark.catalog.tableExists(self.name):
+        self.is_new = not self.spark.catalog.tableExists(self.name)
+        if self.is_new:
             folders.create(self.spark, self.folder)
             warehouse.create(layer, spec.name, spec.schema, spec.description, self.folder, partitioned_by=LOAD_ID)
             return
@@ -161,25 +189,49 @@ class AppendOnlyTable:
         if self.folder not in (folders.qualify(self.spark, spelling) for spelling in (location, unquote(location))):
             raise ValueError(f"{self.name} is stored at {location}, so it would never show loads into {self.folder}")
 
-    def write(self, load_id: str, rows: DataFrame) -> DataFrame:
-        """Store the rows of one load without showing them in the table. Columns that they lack are null."""
-        return write_new(rows.to(self.spec.schema), f"{self.folder}/{LOAD_ID}={load_id}")
+    def write(self, load_id: str, rows: DataFrame, replacing: Iterable[str] = ()) -> DataFrame:
+        """Store the rows of one load without showing them in the table. Columns that they lack are null.
+
+        :meth:`show_only` shows them instead of the rows of the loads that they are ``replacing``, which stay stored.
+        """
+        stored = write_new(rows.to(self.spec.schema), self._location(load_id))
+        if replaced := sorted(replacing):
+            folders.write_note(self.spark, f"{self._location(load_id)}/{_REPLACED}", replaced)
+        return stored
+
+    def is_written(self, load_id: str) -> bool:
+        return folders.exists(self.spark, f"{self._location(load_id)}/_SUCCESS")
+
+    def is_published(self, load_id: str) -> bool:
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name} {_partitions([load_id], '')}").collect())
 
     def written_loads(self) -> set[str]:
         """The loads whose rows are completely stored, published or not."""
         return {name.removeprefix(f"{LOAD_ID}=") for name in folders.finished_writes(self.spark, self.folder)}
 
-    def published_loads(self) -> set[str]:
-        """The loads that the table shows."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.removeprefix(f"{LOAD_ID}=") for row in partitions}
-
     def publish(self, load_ids: Iterable[str]) -> None:
         """Show written loads in the table. Publishing a load again changes nothing."""
-        if partitions := " ".join(f"PARTITION ({LOAD_ID} = '{load_id}')" for load_id in sorted(load_ids)):
+        if partitions := _partitions(load_ids, " "):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
-    def read(self, load_id: str | None = None) -> DataFrame:
-        """The rows of all published loads, or of one."""
+    def show_only(self, committed: set[str]) -> None:
+        """Publish all that the committed loads have written, except the loads that one of them replaces."""
+        notes = folders.matching(self.spark, self.folder, f"*/{_REPLACED}")
+        valid = (note for note in notes if note.partition("/")[0].removeprefix(f"{LOAD_ID}=") in committed)
+        replaced = {load for note in valid for load in folders.read_note(self.spark, f"{self.folder}/{note}")}
+        self.publish(committed & self.written_loads() - replaced)
+        if replaced:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partitions(replaced, ', ')}")
+
+    def read(self, load_id: str | None = None, since: str | None = None) -> DataFrame:
+        """The rows of all published loads, of one, or of those whose ids sort no earlier than ``since``."""
         rows = self.spark.table(self.name)
+        rows = rows.where(F.col(LOAD_ID) >= since) if since else rows
         return (rows.where(F.col(LOAD_ID) == load_id) if load_id else rows).select(*self.spec.column_names)
+
+    def _location(self, load_id: str) -> str:
+        return f"{self.folder}/{LOAD_ID}={load_id}"
+
+
+def _partitions(load_ids: Iterable[str], separator: str) -> str:
+    return separator.join(f"PARTITION ({LOAD_ID} = '{load_id}')" for load_id in sorted(load_ids))

@@ -1,7 +1,8 @@
 """Structured Streaming jobs on file notifications, audit rows and work orders.
 
 Each job keeps its checkpoint and its output under one folder, and resumes from there after a stop. ``writer``
-returns an unstarted stream writer, so the caller picks the trigger; ``read`` returns what is stored so far.
+returns an unstarted stream writer, so the caller picks the trigger and passes it to ``replay.start``; ``read`` returns
+what is stored so far.
 
 By default no row is too late. Jobs whose state would then grow for ever take a ``lateness`` such as ``"30 days"``,
 which sets a watermark: state older than that is dropped, and so are rows that arrive later than that.

@@ -107,10 +107,7 @@ class UploadBursts:
         gap = self.coalescing.seconds
         moments = batch.withColumns({"burst_start": F.col("ts"), "burst_end": F.col("ts"), "notifications": F.lit(1)})
         spans = materialize(_merge_spans(moments, window_number("ts", gap)), "spans")
-        in_reach = self.table.read().where(
-            (plus_seconds("burst_end", gap) >= spans.select(F.min("burst_start")).scalar())
-            & (plus_seconds("burst_start", -gap) <= spans.select(F.max("burst_end")).scalar())
-        )
+        in_reach = materialize(_within(gap, self.table.read(), spans), "neighbours")
         candidates = _merge_spans(union_all([spans, in_reach]), F.col("burst_start"))
         chained = with_chain_start(candidates, [], "burst_start", plus_seconds("burst_end", gap))
         # No pause within a burst is long enough to skip a window, so it touches every one between its ends.
@@ -119,6 +116,18 @@ class UploadBursts:
         self.table.commit(batch_id, merged.unionByName(in_reach.withColumn(SIGN, F.lit(-1))))
 
 
+def _within(seconds: int, bursts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The bursts that come that close to a span. Both are matched by stretches of time, so few pairs are compared."""
+
+    def in_stretches(rows: DataFrame, first: str, last: str) -> DataFrame:
+        stretches = F.sequence(*(window_number(instant, 64 * seconds) for instant in (first, last)))
+        return rows.withColumn("stretch", F.explode(stretches))
+
+    reach = spans.select(plus_seconds("burst_start", -seconds).alias("low"), plus_seconds("burst_end", seconds).alias("high"))
+    pairs = in_stretches(bursts, "burst_start", "burst_end").join(in_stretches(reach, "low", "high"), "stretch")
+    return pairs.where("burst_end >= low AND burst_start <= high").select(*bursts.columns).distinct()
+
+
 def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
     merged = spans.groupBy(group.alias("group")).agg(
         F.min("burst_start").alias("burst_start"),

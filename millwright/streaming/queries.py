@@ -1,4 +1,8 @@
-"""The streaming jobs, replayed over the tables of a data folder in several batches with restarts between them."""
+"""The streaming jobs, replayed over the tables of a data folder in several batches with restarts between them.
+
+A job keeps its checkpoint and its output in the new folder that ``location`` names, by default one in the shared
+working folder.
+"""
 
 from __future__ import annotations
 
@@ -18,65 +22,62 @@ from millwright.streaming.refresh import RefreshOnArrival
 from millwright.streaming.replay import BATCHES, drain, replay
 
 
-def stream_trigger_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trigger_windows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """One scheduled refresh for each 30-second window in which a file was uploaded."""
-    job = TriggerWindows(spark, new_folder(spark, "trigger-windows"))
+    job = TriggerWindows(spark, location or new_folder(spark, "trigger-windows"))
     replay(job.writer, read_tables(spark, data_dir, FILE_ARRIVALS))
     return job.read()
 
 
-def stream_first_arrival_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_arrival_per_window(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The one notification that is passed on for each 30-second window."""
-    job = FirstArrivals(spark, new_folder(spark, "first-arrivals"))
+    job = FirstArrivals(spark, location or new_folder(spark, "first-arrivals"))
     replay(job.writer, read_tables(spark, data_dir, FILE_ARRIVALS))
     return job.read()
 
 
-def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_bursts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The bursts in which files were uploaded, and the number of refreshes that each triggered."""
-    job = UploadBursts(spark, new_folder(spark, "upload-bursts"))
+    job = UploadBursts(spark, location or new_folder(spark, "upload-bursts"))
     replay(job.writer, read_tables(spark, data_dir, FILE_ARRIVALS))
     return job.read()
 
 
-def stream_load_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_error_rate(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each table's share of failing loads, over an hour that slides by 15 minutes."""
-    job = LoadErrorRates(spark, new_folder(spark, "load-error-rates"))
+    job = LoadErrorRates(spark, location or new_folder(spark, "load-error-rates"))
     replay(job.writer, read_tables(spark, data_dir, AUDIT_LOG))
     return job.read()
 
 
-def stream_arrivals_matched_to_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrivals_matched_to_attempts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each upload with the attempts to load it within 30 minutes, or with nulls if there was none."""
-    job = ArrivalAttempts(spark, new_folder(spark, "arrival-attempts"))
+    job = ArrivalAttempts(spark, location or new_folder(spark, "arrival-attempts"))
     replay(job.writer, read_tables(spark, data_dir, FILE_ARRIVALS, AUDIT_LOG))
     return job.read()
 
 
-def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_orders(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every staged order row with attributes of its asset and its technician."""
     orders, equipment, technicians = read_tables(spark, data_dir, ORDERS, EQUIPMENT, TECHNICIANS)
-    job = OrderEnrichment(spark, new_folder(spark, "order-enrichment"), equipment, technicians)
+    job = OrderEnrichment(spark, location or new_folder(spark, "order-enrichment"), equipment, technicians)
     replay(job.writer, [orders])
     return job.read()
 
 
-def stream_equipment_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_equipment_downtime(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each asset's downtime and repair time, kept current while order versions replace each other."""
-    job = LiveDowntime(spark, new_folder(spark, "live-downtime"))
+    job = LiveDowntime(spark, location or new_folder(spark, "live-downtime"))
     replay(job.writer, read_tables(spark, data_dir, ORDERS))
     return job.read()
 
 
 def stream_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload the landing files in waves to a watched folder, refresh copies of the tables, and return the cost mart.
-
-    Spark's file source overlooks some names, so a last wave that triggers nothing is followed by a direct refresh.
-    """
+    """Upload the landing files in waves to a watched folder, refresh copies of the tables, and return the cost mart."""
     store, folder = RestoredStore(spark), new_folder(spark, "refresh-on-arrival")
     warehouse = Loader.in_sandbox(store, read_staging(spark, data_dir)).warehouse
     for wave in split_into_batches(store.with_paths(read_table(spark, data_dir, LANDING_FILES)), BATCHES, "name"):
         store.restore(wave)
         job = RefreshOnArrival(Loader(store, warehouse), folder, keep_going=True)
         drain(job.writer())
-    return (job.last_report or job.refresh()).build.built[COST_MART.name]
+    return job.last_report.build.built[COST_MART.name]

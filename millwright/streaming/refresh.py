@@ -12,8 +12,6 @@ from millwright.sources import folders
 from millwright.streaming.notifications import Coalescing
 from millwright.streaming.sinks import for_each_batch
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 class RefreshOnArrival:
     """Runs one refresh for each batch of arrivals. A processing-time trigger makes a burst of them one batch.
@@ -30,41 +28,30 @@ class RefreshOnArrival:
         self.last_report: RefreshReport | None = None
 
     def writer(self, notifications: DataFrame | None = None) -> DataStreamWriter:
-        """React to the store's ``notifications``, or else to new files in the watched folder.
+        """React to the store's ``notifications``, or else look at the watched folder at every trigger.
 
-        Notifications are best where the store sends them. Spark's file source lists the folder at every trigger and
-        reports only names that it has not seen, so where senders reuse names, take :meth:`polling_writer` instead.
+        Notifications are best where the store sends them, because they name the files and nothing need be listed.
+        Without them the job refreshes when it first starts, and then whenever an upload waits that no load has tried.
         """
         if notifications is None:
-            return for_each_batch(self._new_files(), self.folder, self._refresh_always)
+            clock = self.loader.store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            return for_each_batch(clock, self.folder, self._refresh_if_untried)
         watched = Coalescing(self.loader.layout.watched_prefix).watched(notifications)
         return for_each_batch(watched, self.folder, self._refresh_if_any)
 
-    def polling_writer(self) -> DataStreamWriter:
-        """Refresh at the start, and then at each trigger at which an upload waits that no load has attempted."""
-        clock = self.loader.store.spark.readStream.format("rate").load()
-        return for_each_batch(clock, self.folder, self._refresh_if_untried)
-
-    def refresh(self) -> RefreshReport:
-        """Load what is waiting and rebuild the models now."""
-        self.last_report = refresh(self.loader, self.keep_going, project=self.project)
+    def refresh(self, arrivals: DataFrame | None = None) -> RefreshReport:
+        """Load what is waiting, or the named ``arrivals``, and rebuild the models now."""
+        self.last_report = refresh(self.loader, self.keep_going, project=self.project, arrivals=arrivals)
         return self.last_report
 
-    def _new_files(self) -> DataFrame:
-        store = self.loader.store
-        watched = f"{store.root}/{self.loader.layout.watched_prefix}"
-        folders.create(store.spark, watched)
-        reader = store.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return reader.load(watched, recursiveFileLookup=True).select("path")
-
-    def _refresh_always(self, batch_id: int, files: DataFrame) -> None:
-        """A file source starts a batch only for new files, which an earlier refresh may have archived by now."""
-        self.refresh()
-
     def _refresh_if_any(self, batch_id: int, notifications: DataFrame) -> None:
+        """The first refresh of a job lists the folder, for files that came while nothing listened."""
         if not notifications.isEmpty():
-            self.refresh()
+            self.refresh(notifications if self.last_report else None)
 
     def _refresh_if_untried(self, batch_id: int, ticks: DataFrame) -> None:
-        if self.last_report is None or self.loader.has_untried_uploads():
+        """A note of the last load that was followed through makes a job that stopped before its build try again."""
+        spark, note, staging = self.loader.store.spark, f"{self.folder}/refreshed", self.loader.staging
+        if folders.read_note(spark, note) != [str(staging.publish_committed())] or self.loader.has_untried_uploads():
             self.refresh()
+            folders.write_note(spark, note, [str(staging.publish_committed())])

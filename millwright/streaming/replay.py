@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millwright.operators.batches import batch_number
-from millwright.session import overridden
+from millwright.session import STATE_SETTINGS, overridden
 from millwright.sources import folders
 from millwright.sources.scratch import new_folder
 
@@ -17,9 +17,15 @@ BATCHES = 3
 ROWS_PER_PARTITION = 2_000_000
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state in RocksDB, off the heap, whatever the session's own default is."""
+    with overridden(writer._spark, STATE_SETTINGS):
+        return writer.start()
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process everything that has arrived, and stop it."""
-    _await(writer.trigger(availableNow=True).start())
+    _await(start(writer.trigger(availableNow=True)))
 
 
 def _await(query: StreamingQuery) -> None:
@@ -54,5 +60,5 @@ def replay(writer: Callable[..., DataStreamWriter], tables: Sequence[DataFrame],
         )
         resumed = writer(*streams).trigger(availableNow=True)
         with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
-            query = resumed.start()
+            query = start(resumed)
         _await(query)
