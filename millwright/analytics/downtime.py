@@ -83,7 +83,8 @@ def pareto(orders: Orders, vital_percent: int = 80) -> DataFrame:
         .where(F.col("equipamento_id").isNotNull() & (F.round("horas_parada", 2) > 0))
         .withColumn("hours", exact.of("horas_parada"))
         .groupBy("equipamento_id")
-        .agg(exact.total(hours).alias("hours"), exact.total(hours, -1).alias("most_first"))
+        .agg(exact.total(hours).alias("hours"))
+        .withColumn("most_first", exact.combination((-1, hours)))
     )
     ranking = Ordering([], ["most_first", "equipamento_id"])
     sliced = ranking.slice(assets)

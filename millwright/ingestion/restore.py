@@ -38,7 +38,7 @@ def restore_staging(
     """Load every file that was archived up to ``point``, and trace each row to its file, position and load time.
 
     Files stay where they are. Each is restored whole or not at all, and the audit log has it under its archived name,
-    with the reason if it was rejected. A file that the log shows as restored is skipped, so a second run adds no row.
+    with the reason if it was rejected. A second run tries only the rejected files again, so it doubles no row.
     """
     layout = replace(layout, store_uri=layout.store_uri or store.uri)
     staging = StagingArea(warehouse, [table.with_columns(*LINEAGE) for table in layout.tables])

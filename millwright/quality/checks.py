@@ -86,15 +86,15 @@ class Relationship(RowCheck):
     parent: ForeignKey
 
     def flag(self, rows: DataFrame, name: str, tables: Tables) -> DataFrame:
-        unknown = measured(self._unknown_values(tables).select(self.column, F.lit(True).alias(name)))
+        unknown = measured(self._unknown_values(rows, tables).select(self.column, F.lit(True).alias(name)))
         return lookup(rows, unknown, [self.column]).fillna({name: False})
 
     def failure_counts(self, tables: Tables) -> DataFrame:
-        return self._unknown_values(tables).select(F.col("occurrences").alias("failures"))
+        return self._unknown_values(tables[self.table], tables).select(F.col("occurrences").alias("failures"))
 
-    def _unknown_values(self, tables: Tables) -> DataFrame:
+    def _unknown_values(self, rows: DataFrame, tables: Tables) -> DataFrame:
         known = tables[self.parent.table].select(F.col(self.parent.column).alias(self.column)).distinct()
-        return self.value_counts(tables).join(known, self.column, "left_anti")
+        return self.value_counts({self.table: rows}).join(known, self.column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,8 @@ def all_queries() -> dict[str, Query]:
 
 def sql_statement(query: Query) -> str | None:
     """The self-contained SQL that gives the same rows as a query, or None if it has none."""
-    return _read_sql(query.__module__.split(".")[1], query.__name__)
+    module = re.fullmatch(r"millwright\.(\w+)\.queries", query.__module__)
+    return module and _read_sql(module[1], query.__name__)
 
 
 def _read_sql(package: str, name: str) -> str | None:

@@ -43,7 +43,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     file_system, path = resolve(spark, f"{literal}/{pattern}")
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
-    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0") if paths else ""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
     return sorted("/".join(found.split("/")[-1 - pattern.count("/") :]) for found in joined.split("\0") if found)
 
 

@@ -78,11 +78,12 @@ def piece(file: BinaryIO, start: int, end: int, size: int, context: Context | No
     for reached, separators in _separators(file, start, size, context):
         if len(own := separators[separators < end]):
             first, last = int(own[0]) if first is None else first, int(own[-1])
-        if first is None and reached >= end:
-            return None
         if len(own) < len(separators):
             after = int(separators[len(own)])
+        if after < size or (first is None and reached >= end):
             break
+    if first is None:
+        return None
     if after - last > end - start:
         content = _read(file, first + 1, last + 1) + _long_record(file, last + 1, after, is_array=context is not None)
     else:
