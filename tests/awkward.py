@@ -71,6 +71,8 @@ SOUND = order_json()
 
 # Order files that load, by name.
 ACCEPTED_FILES = {
+    "id with an exponent.json": order_json(id="9.007199254740993e15"),
+    "sent at 10:30.json": SOUND,
     "lines.json": f"{SOUND}\n{SOUND}\n",
     "array.ndjson": f"[{SOUND},\n {order_json(id='2')}]",
     "UPPER.JSON": f"\r\n \t{SOUND}\r\n\r\n{order_json(id='3')}",
@@ -92,6 +94,8 @@ ACCEPTED_FILES = {
 
 # Order files that are rejected, by name.
 REJECTED_FILES = {
+    "id next to zero.json": order_json(id="1e-25"),
+    "nested repeated key.json": '{"id":1,"meta":{"a":1,"a":2}}',
     "table.csv": SOUND,
     "packed.json.gz": SOUND,
     "no extension": SOUND,

@@ -5,14 +5,15 @@ from __future__ import annotations
 import json
 import math
 import re
-from datetime import date
+from collections.abc import Iterator
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import types as T
 
 from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import LANDING_FILES, STAGING_TABLES
-from tests.awkward import RAW
+from tests.awkward import RAW, STORE
 from tests.support import stored_rows
 
 
@@ -30,6 +31,17 @@ def waiting_files(data_dir: str) -> list[tuple[TableSpec, dict]]:
     ]
 
 
+def archived_files(data_dir: str) -> Iterator[tuple[dict, str, datetime]]:
+    """Each file with an archive name, with the URI under which it was delivered and the time of its stamp."""
+    for file in stored_rows(data_dir, LANDING_FILES):
+        parts = re.fullmatch(r"processed/(.*)_(\d{8}T\d{6})\.([^.]*)", file["name"], re.DOTALL)
+        try:
+            stamp = datetime.strptime(parts[2] if parts else "", "%Y%m%dT%H%M%S").replace(tzinfo=timezone.utc)
+        except ValueError:
+            continue
+        yield file, f"{STORE}raw/{parts[1]}.{parts[3]}", stamp
+
+
 def accepted_rows(data_dir: str, table: TableSpec) -> list[dict]:
     """The typed records of all accepted files of a table."""
     return [row for spec, file in waiting_files(data_dir) if spec == table for row in load(file, spec) or ()]

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import EQUIPMENT, MAINTENANCE_TYPES, ORDERS, TECHNICIANS
 from tests.support import frame
 
@@ -45,10 +46,12 @@ ROWS = {
 }
 
 
+def tables() -> dict[TableSpec, list[dict]]:
+    """The rows of each staging table as dictionaries."""
+    return {spec: [dict(zip(spec.column_names, row, strict=True)) for row in rows] for spec, rows in ROWS.items()}
+
+
 def staged(spark: SparkSession, with_orphan: bool = True) -> dict[str, DataFrame]:
     """The four staging tables by name. Without the order on the unregistered asset, every check passes."""
-    tables = {
-        spec.name: frame(spark, spec, (dict(zip(spec.column_names, row, strict=True)) for row in rows))
-        for spec, rows in ROWS.items()
-    }
-    return tables if with_orphan else tables | {ORDERS.name: tables[ORDERS.name].where("id != 5")}
+    frames = {spec.name: frame(spark, spec, rows) for spec, rows in tables().items()}
+    return frames if with_orphan else frames | {ORDERS.name: frames[ORDERS.name].where("id != 5")}

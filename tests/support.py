@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,11 +18,13 @@ from millwright.models.queries import int_ordens_servico_enriched
 from millwright.registry import sql_statement
 from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import ALL_TABLES
-from tests.awkward import RAW, as_bytes
+from tests.awkward import NOON, RAW, as_bytes
 
 
 def sample_dir(scale: str) -> str:
     """One of the folders of sample data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -49,6 +52,11 @@ def upload(root: Path, files: Mapping[str, str | bytes], table: str = "ordens_se
         path.write_bytes(as_bytes(content))
 
 
+def landing_objects(files: Mapping[str, str | bytes], prefix: str = RAW) -> list[dict]:
+    """The rows of a snapshot of the landing store that holds some files."""
+    return [{"name": prefix + name, "updated_ts": NOON, "content": as_bytes(content)} for name, content in files.items()]
+
+
 def stored_rows(data_dir: str, spec: TableSpec) -> list[dict]:
     return pq.read_table(f"{data_dir}/{spec.name}.parquet").to_pylist()
 

@@ -143,18 +143,33 @@ def test_a_table_can_change_shape_and_outlives_the_catalog(spark, tmp_path):
 
 
 def test_a_job_removes_its_own_old_versions_and_nobody_elses(spark, tmp_path):
-    Warehouse(spark, str(tmp_path), prefix="kept_").replace("marts", "numbers", spark.range(1), "Numbers.")
-    folder = tmp_path / "kept_marts" / "numbers"
-    (of_earlier_job,) = folder.iterdir()
+    of_earlier_job = tmp_path / "kept_marts" / "numbers" / "20250101t000000000000-0"
+    spark.range(1).write.parquet(str(of_earlier_job))
 
-    warehouse = Warehouse(spark, str(tmp_path), prefix="kept_")
     for count in range(VERSIONS_KEPT + 2):
+        warehouse = Warehouse(spark, str(tmp_path), prefix="kept_")
         warehouse.replace("marts", "numbers", spark.range(count), "Numbers.")
     assert of_earlier_job.exists()
-    assert len(list(folder.iterdir())) == 1 + VERSIONS_KEPT
+    assert len(list(of_earlier_job.parent.iterdir())) == 1 + VERSIONS_KEPT
     assert warehouse.read("marts", "numbers").count() == VERSIONS_KEPT + 1
 
 
+def test_published_tables_lie_in_the_warehouse_folder_by_default(spark):
+    assert Warehouse.of_session(spark).root.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_a_new_description_and_column_leave_the_table_in_the_catalog(spark, warehouse):
+    name = warehouse.table_name("marts", "numbers")
+    warehouse.replace("marts", "numbers", spark.range(1), "Numbers.")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (steward = 'planning')")
+    warehouse.replace("marts", "numbers", spark.range(1).withColumn("one", F.lit(1)), "More.", {"id": "A number."})
+
+    assert ("steward", "planning") in tuples_of(spark.sql(f"SHOW TBLPROPERTIES {name}"))
+    assert spark.catalog.getTable(name).description == "More."
+    assert spark.table(name).schema["id"].metadata["comment"] == "A number."
+    assert tuples_of(spark.table(name)) == [(0, 1)]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.range(2).write.saveAsTable("managed_numbers")
     with pytest.raises(ValueError, match="not an external table"):

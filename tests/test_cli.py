@@ -74,6 +74,27 @@ def test_load_takes_its_tables_from_a_declaration_file(spark, tmp_path):
     assert tuples_of(spark.table("declared_staging.meters"), "reading") == [(None,), (1.5,)]
 
 
+def test_a_declared_table_joins_the_refresh_and_a_stale_mart_is_found_without_a_build(spark, tmp_path):
+    reference = {"dtype": "int", "foreign_key": {"table": "equipamentos", "column": "id"}}
+    (declarations := tmp_path / "tables.json").write_text(json.dumps({"tables": {"meters": {"columns": {"asset": reference}}}}))
+    storing = ["--warehouse", str(tmp_path / "tables"), "--namespace-prefix", "fifth_", "--declarations", str(declarations)]
+    upload(tmp_path, {"a.json": '{"asset": 1}\n{"asset": 2}'}, "meters")
+    upload(tmp_path, {"a.json": json.dumps(EQUIPMENT_RECORD)}, "equipamentos")
+    upload(tmp_path, {"a.json": json.dumps(TECHNICIAN_RECORD)}, "tecnicos")
+    assert main(["refresh", *storing, "--landing", str(tmp_path)]) == 1
+    upload(tmp_path, {"a.json": SOUND})
+    assert main(["load", *storing, "--landing", str(tmp_path)]) == 0
+
+    assert main(["test", *storing, "--output", str(tmp_path / "report")]) == 1
+    failed = spark.read.parquet(str(tmp_path / "report")).where("NOT passed")
+    assert tuples_of(failed, "table_name", "test_name", "rows_checked", "failures") == [
+        ("fct_equipamentos_parada", "matches_staging", 0, 1),
+        ("fct_facilities_custos", "matches_staging", 0, 1),
+        ("fct_tecnicos_performance", "matches_staging", 0, 1),
+        ("meters", "relationships", 2, 1),
+    ]
+
+
 def test_relative_bounds_count_from_the_as_of_date(spark):
     bounds = ["today", "-30d", "-1m", "-1M", "+2y", "2020-02-02"]
     resolved = spark.range(1).select(*(resolve_bound(bound, date(2024, 3, 31)) for bound in bounds)).first()

@@ -1,12 +1,14 @@
-"""Cutting a JSON file at any byte ranges loses, repeats and changes no record."""
+"""Cutting a JSON file at any byte ranges loses, repeats and changes no record. Broken files are made up for the tests."""
 
 import json
+import tracemalloc
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyarrow import fs
 
-from millwright.sources.file_tasks import cut_content, read_range
+from millwright.sources.file_tasks import Store, cut_content, read_range, survey_range
+from millwright.sources.pieces import contexts
 
 # Texts made of the very characters that separate records.
 TEXTS = st.lists(st.sampled_from(["},{", "}, {", '{"a', '"', "\\", ":", ",", "]", " ", "\n", "é", "a"])).map("".join)
@@ -15,15 +17,28 @@ VALUES = TEXTS | st.integers() | st.none() | NESTED
 RECORDS = st.lists(st.dictionaries(TEXTS, VALUES, max_size=3), min_size=1, max_size=8)
 
 
+def read_in_ranges(path, length: int) -> list[tuple]:
+    store = Store(f"file:{path.parent}")
+    listed = (store, path.name, path.name, *store.status(path.name))
+    starts = range(0, path.stat().st_size, length)
+    placed = zip(starts, contexts(next(survey_range(*listed, start, length))[-3:] for start in starts))
+    return [row for start, context in placed for row in read_range(*listed, start, length, **context._asdict())]
+
+
 def pieces_of(path, text: str, length: int) -> list[bytes]:
     path.write_bytes(text.encode())
-    status, store = path.stat(), fs.LocalFileSystem()
-    listed = (path.name, str(path), status.st_size, status.st_mtime_ns // 1_000)
-    rows = [row for start in range(0, status.st_size, length) for row in read_range(store, *listed, start, length)]
+    rows = read_in_ranges(path, length)
     assert rows == list(cut_content(path.name, text.encode(), length))
     return [content for _, _, content, _, _ in rows]
 
 
+def is_array_of_objects(text: str | bytes) -> bool:
+    try:
+        return isinstance(parsed := json.loads(text), list) and all(isinstance(record, dict) for record in parsed)
+    except ValueError:
+        return False
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(records=RECORDS, indent=st.sampled_from([None, 0, 2]), length=st.integers(1, 90))
 def test_the_pieces_of_an_array_are_arrays_of_its_records(tmp_path_factory, records, indent, length):
@@ -34,6 +49,36 @@ def test_the_pieces_of_an_array_are_arrays_of_its_records(tmp_path_factory, reco
 
 @settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(records=RECORDS, ending=st.sampled_from(["\n", "\r\n", "\n\n"]), length=st.integers(1, 90))
-def test_the_pieces_of_a_file_of_lines_are_its_lines(tmp_path_factory, records, ending, length):
+def test_the_pieces_of_a_file_of_lines_are_its_lines_but_for_outer_blanks(tmp_path_factory, records, ending, length):
     text = "".join(json.dumps(record, ensure_ascii=False) + ending for record in records)
-    assert b"\n".join(pieces_of(tmp_path_factory.getbasetemp() / "lines.json", text, length)) == text.encode()
+    lines = b"\n".join(pieces_of(tmp_path_factory.getbasetemp() / "lines.json", text, length)).split(b"\n")
+    assert [line.strip() for line in lines] == [line.strip() for line in text.encode().split(b"\n")]
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(records=RECORDS, place=st.integers(0), junk=st.sampled_from(["", *',"[]{}\\x']), length=st.integers(5, 90))
+def test_a_damaged_array_has_a_damaged_piece(records, place, junk, length):
+    sound = json.dumps(records)
+    place = 1 + place % (len(sound) - 1)
+    text = sound[:place] + junk + sound[place + 1 :]
+    pieces = [content for _, _, content, _, _ in cut_content("a.json", text.encode(), length)]
+    assert all(map(is_array_of_objects, pieces)) == is_array_of_objects(text)
+
+
+@pytest.mark.parametrize("length", [1 << 20, 4 << 20])
+def test_no_cut_falls_inside_a_nested_array_of_many_megabytes(tmp_path, length):
+    records = [{"id": 1}, {"id": 2, "parts": [{"code": "x" * 30}] * 250_000}, {"id": 3}]
+    pieces = pieces_of(tmp_path / "array.json", json.dumps(records), length)
+    assert [record for piece in pieces for record in json.loads(piece)] == records
+
+
+@pytest.mark.parametrize(("opening", "unit"), [(b"", b'{"id": 1}'), (b"[", b'{"id": 1}'), (b'{"id": "', b"unclosed ")])
+def test_a_long_broken_line_is_never_held_whole(tmp_path, opening, unit):
+    (path := tmp_path / "broken.json").write_bytes(opening + unit * 3_000_000)
+    tracemalloc.start()
+    try:
+        rows, (_, peak) = read_in_ranges(path, 1 << 20), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [content for _, _, content, _, _ in rows] == [b"?"]
+    assert peak < path.stat().st_size / 2

@@ -62,6 +62,19 @@ def test_keyed_table_keeps_a_bounded_history_and_says_where_it_ends(spark, tmp_p
         table.changes(3)
 
 
+def test_a_batch_of_one_key_reads_and_compacts_one_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], snapshot_every=1)
+    table.upsert(0, spark.range(0, 5 << 20, 1 << 18))
+    one_key = spark.range(3 << 20, (3 << 20) + 1)
+    found = table.rows_with_keys_of(one_key)
+    assert tuples_of(found) == [(3 << 20,)]
+    assert {file.split("/")[-2] for file in found.inputFiles() if "/changes/" in file} == {"key_range=3"}
+
+    table.upsert(1, one_key.selectExpr("id + 1 AS id"))
+    assert [folder.name for folder in tmp_path.glob("snapshots/*/key_range=*")] == ["key_range=3"]
+    assert table.read().count() == 21
+
+
 def test_a_merge_that_dies_leaves_the_last_complete_target(spark, tmp_path):
     target = CurrentRecords(spark, str(tmp_path), ORDERS)
     target.merge(0, frame(spark, ORDERS, [order(1, JANUARY)]))
@@ -99,6 +112,13 @@ def test_taking_back_an_absurd_amount_restores_the_cents(spark, tmp_path, typo):
     assert mart.read().first().custo_total == 0.03
 
 
+def test_correcting_an_absurd_amount_keeps_a_large_one_of_its_group(spark, tmp_path):
+    mart = IncrementalCostMart(spark, str(tmp_path), frame(spark, EQUIPMENT, []))
+    mart.apply(0, frame(spark, ORDERS, [order(1, JANUARY, 2e13), order(2, JANUARY, 1e30)]))
+    mart.apply(1, frame(spark, ORDERS, [order(2, JANUARY, 5.0, data_conclusao=MARCH)]))
+    assert mart.read().first().custo_total == 2e13 + 5
+
+
 def test_marts_that_follow_the_loads_equal_a_full_rebuild(spark, warehouse, awkward_dir, tmp_path):
     orders, equipment = read_tables(spark, awkward_dir, ORDERS, EQUIPMENT)
     staging = StagingArea(warehouse)

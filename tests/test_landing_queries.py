@@ -1,15 +1,14 @@
 """The queries that parse files, against a plain Python reading of the same files."""
 
-import re
-from collections import Counter
-from datetime import datetime, timezone
+from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
 
 from millwright.incremental.queries import cost_mart_restatements, merge_equipment_register, merge_work_orders
+from millwright.incremental.restatements import cost_changes
 from millwright.ingestion import queries
-from millwright.ingestion.reports import field_drift
+from millwright.ingestion.reports import field_drift, load_problems
 from millwright.models.queries import fct_equipamentos_parada, fct_facilities_custos
 from millwright.periods import AS_OF_TIME
 from millwright.plans.queries import refresh_blocking_on_errors, refresh_marts_from_landing
@@ -21,7 +20,17 @@ from millwright.streaming.queries import stream_refresh_on_arrival
 from tests import brute_force
 from tests.awkward import RAW, SOUND, STORE, order_json
 from tests.brute_force import accepted_rows, waiting_files
-from tests.support import assert_same_rows, duckdb_over, over_enriched, rows_of, stored_rows, tuples_of, write_data_dir
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    frame,
+    landing_objects,
+    over_enriched,
+    rows_of,
+    stored_rows,
+    tuples_of,
+    write_data_dir,
+)
 
 
 def test_each_waiting_file_gets_one_audit_row(spark, data_dir):
@@ -97,19 +106,32 @@ def test_refreshed_mart_covers_old_and_delivered_rows(spark, data_dir, tmp_path,
 def test_restatements_are_the_difference_of_two_full_builds(spark, data_dir, tmp_path):
     all_rows = {spec: stored_rows(data_dir, spec) + accepted_rows(data_dir, spec) for spec in STAGING_TABLES}
     in_cents = """
-        SELECT setor, date_trunc('month', data_abertura)::DATE, tipo_manutencao, count(*),
-            sum(custo_pecas::VARCHAR::DECIMAL(30, 2) + custo_mao_obra::VARCHAR::DECIMAL(30, 2))
-        FROM enriched GROUP BY ALL
+        SELECT setor, date_trunc('month', data_abertura)::DATE, tipo_manutencao,
+            count(*), sum(spares), sum(labour), sum(spares + labour), count(spares + labour)
+        FROM (
+            SELECT *, custo_pecas::VARCHAR::DECIMAL(30, 2) AS spares, custo_mao_obra::VARCHAR::DECIMAL(30, 2) AS labour
+            FROM enriched
+        ) GROUP BY ALL
     """
-    orders, cost = Counter(), Counter()
-    for sign, folder in [(-1, data_dir), (1, write_data_dir(tmp_path, all_rows))]:
-        for *group, count, total in map(dict.values, over_enriched(folder, in_cents).to_pylist()):
-            orders[tuple(group)] += sign * count
-            cost[tuple(group)] += sign * (total or 0)
-    expected = [(*group, orders[group], float(cost[group])) for group in orders if orders[group] or cost[group]]
+    now, then = (defaultdict(lambda: [None] * 5) for _ in range(2))
+    for mart, folder in [(now, data_dir), (then, write_data_dir(tmp_path, all_rows))]:
+        for *values, total, costed in map(dict.values, over_enriched(folder, in_cents).to_pylist()):
+            mart[tuple(values[:3])] = [*values[3:], total, float(total) / costed if costed else None]
+    expected = [
+        (*group, *(float((after or 0) - (before or 0)) for before, after in zip(now[group], then[group])))
+        for group in {*now, *then}
+        if now[group] != then[group]
+    ]
     assert Counter(tuples_of(cost_mart_restatements(spark, data_dir))) == Counter(expected)
 
 
+def test_moving_a_cost_from_spares_to_labour_is_a_restatement(spark):
+    versions = [{"id": 1, "custo_pecas": 500.0, "custo_mao_obra": 0.0}, {"id": 1, "custo_pecas": 100.0, "custo_mao_obra": 400.0}]
+    old, new = (frame(spark, ORDERS, [version]) for version in versions)
+    equipment = frame(spark, EQUIPMENT, [])
+    assert tuples_of(cost_changes(old, equipment, new, equipment)) == [(None, None, None, 0, -400, 400, 0, 0)]
+
+
 def test_the_dry_run_finds_problems_in_exactly_the_rejected_files(spark, data_dir):
     waiting = waiting_files(data_dir)
     rejected = {(file["name"], spec.name) for spec, file in waiting if brute_force.load(file, spec) is None}
@@ -129,6 +151,18 @@ def test_the_dry_run_lists_every_problem_of_a_file(spark, tmp_path):
     ]
 
 
+def test_the_dry_run_lists_every_problem_of_a_record_and_that_of_a_whole_file_once(spark):
+    # The broken files are made up for the test.
+    files = {"a.json": order_json(turno="1", custo_pecas='"abc"', status="null"), "b.json": f"{SOUND}\n".encode("latin-1") * 9}
+    objects = frame(spark, LANDING_FILES, landing_objects(files, f"{RAW}ordens_servico/"))
+    assert tuples_of(load_problems(objects, read=partial(as_pieces, piece_bytes=500)), "problem", "occurrences") == [
+        ("a value of the wrong type in custo_pecas", 1),
+        ("no valid value in required status", 1),
+        ("the content is not valid UTF-8", 1),
+        ('undeclared keys ["turno"]', 1),
+    ]
+
+
 def best_rows(rows, spec):
     def rank(row):
         dates = [(row[name] is None, -row[name].toordinal() if row[name] else 0) for name in spec.newest_by]
@@ -176,13 +210,8 @@ def test_drift_is_the_same_when_objects_are_parsed_in_small_pieces(spark, awkwar
 def test_archive_is_reconciled_with_the_load_before_its_stamp(spark, data_dir):
     log = [entry for entry in stored_rows(data_dir, AUDIT_LOG) if entry["status"] == "SUCCESS"]
     expected = []
-    for file in stored_rows(data_dir, LANDING_FILES):
-        parts = re.fullmatch(r"processed/(.*)_(\d{8}T\d{6})\.([^.]*)", file["name"], re.DOTALL)
-        try:
-            stamp = datetime.strptime(parts[2] if parts else "", "%Y%m%dT%H%M%S").replace(tzinfo=timezone.utc)
-        except ValueError:
-            continue
-        source, objects = f"{STORE}raw/{parts[1]}.{parts[3]}", brute_force.parse(file)
+    for file, source, stamp in brute_force.archived_files(data_dir):
+        objects = brute_force.parse(file)
         records = None if objects is None else len(objects)
         loads = [e for e in log if e["source_file"] == source and e["run_ts"].replace(microsecond=0) <= stamp]
         loads.sort(key=lambda e: (e["run_ts"], e["rows_ingested"] is not None, e["rows_ingested"] or 0))

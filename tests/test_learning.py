@@ -7,8 +7,9 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from millwright.learning import queries
+from millwright.learning import downtime, queries
 from millwright.learning.effects import crossed_effects
 from millwright.learning.forecast import fit, forecast_against_actuals
 from millwright.learning.themes import downtime_by_theme
@@ -114,6 +115,15 @@ def test_predicted_downtime_beats_the_median_of_similar_orders(spark):
     assert (predicted.horas_parada - predicted.predicted_hours).abs().mean() <= 0.95 * yardstick
 
 
+def test_every_label_keeps_its_effect_however_many_there_are(spark, tmp_path):
+    is_rare = F.col("id") >= 60_000
+    unknown = {name: F.lit("same") for name in downtime.LABELS} | {name: F.lit(1) for name in downtime.IDS}
+    repairs = spark.range(60_060).withColumns(unknown | {"horas_parada": F.when(is_rare, 16.0).otherwise(1.0)})
+    repairs = repairs.withColumn("nome_equipamento", F.when(is_rare, -1).otherwise(F.col("id") % 600).cast("string"))
+    downtime.train(repairs, str(tmp_path))
+    assert downtime.score(repairs.where(is_rare), str(tmp_path)).first().predicted_hours == pytest.approx(8, rel=0.02)
+
+
 def test_risk_covers_each_asset_with_a_history(spark, data_dir):
     scored = queries.predict_failure_risk(spark, data_dir)
     expected = over_enriched(
@@ -183,7 +193,7 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, tmp_path):
         assert_same_rows(query(spark, changed_dir).drop(actual), query(spark, data_dir).drop(actual))
 
 
-def test_segments_are_compact_and_settled(spark, data_dir):
+def test_segments_are_compact_and_settled(spark, data_dir, tmp_path):
     profiles = over_enriched(
         data_dir,
         """SELECT equipamento_id, count(*) AS total_os, ln(count(*)) AS a,
@@ -191,7 +201,7 @@ def test_segments_are_compact_and_settled(spark, data_dir):
             ln(1 + greatest(sum(horas_parada), 0)) AS c, ln(1 + greatest(sum(custo_pecas + custo_mao_obra), 0)) AS d
         FROM enriched WHERE equipamento_id IS NOT NULL GROUP BY equipamento_id""",
     )
-    segmented = queries.equipment_segments(spark, data_dir)
+    segmented = queries.equipment_segments(spark, data_dir, str(tmp_path / "profiles"))
     assert_same_rows(segmented.drop("segment"), profiles.select(["equipamento_id", "total_os"]))
     if len(profiles) < 40:
         return
@@ -200,6 +210,8 @@ def test_segments_are_compact_and_settled(spark, data_dir):
     points = (features - features.mean()) / features.std(ddof=0)
     centres = points.groupby(assets.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
+    stored = pd.read_parquet(tmp_path / "profiles").set_index("segment").sort_index()
+    assert stored.to_numpy() == pytest.approx(np.c_[assets.groupby("segment").size(), features.groupby(assets.segment).mean()])
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == assets.segment).mean() >= 0.98
     assert distances[assets.index, assets.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
@@ -243,6 +255,19 @@ def test_forecast_recovers_a_planted_curve_despite_a_mistyped_month(spark):
     assert list(result.forecast) == pytest.approx(list(result.custo_total), rel=0.005)
 
 
+def test_forecast_expects_a_yearly_peak_and_heeds_months_long_past(spark):
+    def forecast(cost_three_years_ago):
+        spent = {step: 3_000.0 if step % 12 == 1 else 1_000.0 for step in range(-48, 0)} | {-36: cost_three_years_ago}
+        rows = [("a", shift_month(cut_off, step), cost, 0.0) for step, cost in spent.items()]
+        costs = spark.createDataFrame(rows, "setor string, ano_mes date, custo_total double, variance double")
+        return [cost for _, cost in tuples_of(forecast_against_actuals(fit(costs, cut_off), costs), "ano_mes", "forecast")]
+
+    cut_off = date(2025, 10, 1)
+    usual = forecast(1_000.0)
+    assert usual == pytest.approx([1_000, 3_000, 1_000], rel=0.05)
+    assert forecast(1_100.0)[0] > usual[0]
+
+
 def test_themes_find_planted_phrases_and_pass_over_boilerplate(spark):
     texts = {
         1: ["Chamado aberto: VÁLVULA DE ALÍVIO travou", "Chamado aberto; trinca no refratário"],

@@ -18,13 +18,15 @@ from millwright.ingestion.staging import RejectedFilesError, StagingArea, TableL
 from millwright.periods import AS_OF_TIME
 from millwright.plans.refresh import refresh
 from millwright.schema.declaration import TableSpec
-from millwright.schema.tables import ORDERS
-from millwright.sources.files import FileStore
+from millwright.schema.tables import LANDING_FILES, ORDERS
+from millwright.sources import folders
+from millwright.sources.files import FileStore, RestoredStore
 from millwright.sources.scratch import shared_folder
+from millwright.sources.tables import small_table
 from millwright.sources.warehouse import Warehouse
 from tests import brute_force, plant
-from tests.awkward import ACCEPTED_FILES, PROCESSED, RAW, REJECTED_FILES, SOUND, STORE, as_bytes, order_json
-from tests.support import assert_same_rows, tuples_of, upload
+from tests.awkward import ACCEPTED_FILES, PROCESSED, RAW, REJECTED_FILES, SOUND, as_bytes, order_json
+from tests.support import assert_same_rows, frame, landing_objects, tuples_of, upload
 
 ORDER_FOLDER = f"{RAW}ordens_servico/"
 
@@ -43,7 +45,7 @@ def staged_ids(loader: Loader) -> list[int]:
 
 
 def errors_by_name(report) -> dict[str, str | None]:
-    return {row.source_file.removeprefix(STORE + ORDER_FOLDER): row.error_message for row in report.audit.collect()}
+    return {row.source_file.partition(ORDER_FOLDER)[2]: row.error_message for row in report.audit.collect()}
 
 
 def test_the_plain_reader_agrees_with_the_listed_cases():
@@ -114,7 +116,8 @@ def test_a_file_uploaded_again_during_its_load_is_not_archived_unread(loader, tm
     upload(tmp_path, {"a.json": SOUND})
     staged = loader.stage()
     upload(tmp_path, {"a.json": order_json(id="22")})
-    loader.archive(staged, loader.record(staged, AS_OF_TIME), AS_OF_TIME)
+    loader.record(staged, AS_OF_TIME)
+    loader.archive(staged, AS_OF_TIME)
 
     loader.run()
     assert staged_ids(loader) == [1, 22]
@@ -234,3 +237,50 @@ def test_a_rejected_file_blocks_the_build_until_it_is_mended(spark, loader, tmp_
     upload(tmp_path, {"bad.json": "[]"})
     assert not refresh(loader).build.failed_checks
     assert date(2025, 3, 1) in months()
+
+
+def test_a_restored_file_is_archived_under_its_own_long_name(spark, warehouse):
+    stem = "part-00000-3f2b8c1e-7a4d-4e0b-9c55-0d6e1f2a3b4c-c000"
+    objects = landing_objects({f"{stem}.json": SOUND}, ORDER_FOLDER) + landing_objects({"backup-10:30.json": SOUND}, "")
+    store = RestoredStore.of(frame(spark, LANDING_FILES, objects))
+    Loader(store, warehouse).run(AS_OF_TIME)
+    assert tuples_of(store.list(), "path") == [
+        ("backup-10:30.json",),
+        (f"{PROCESSED}ordens_servico/{stem}_20260101T000000.json",),
+    ]
+
+
+def test_listed_date_formats_load_and_the_audit_has_the_real_uri(spark, loader, tmp_path):
+    upload(tmp_path, {"a.json": order_json(data_abertura='"03/02/2024"', data_conclusao="20240305")})
+    assert loader.run().files_failed == 1
+
+    lenient = Loader(loader.store, loader.warehouse, date_formats=["MM/dd/yyyy", "yyyyMMdd"])
+    assert tuples_of(lenient.run().audit, "source_file") == [(f"file:{tmp_path}/{ORDER_FOLDER}a.json",)]
+    assert tuples_of(lenient.staging.read()[ORDERS.name], "data_abertura", "data_conclusao") == [(date(2024, 3, 2), None)]
+
+
+def test_nested_folders_are_listed_by_many_tasks(spark, tmp_path):
+    upload(tmp_path, {f"2025/{month}/{day}/a.json": "[]" for month in range(12) for day in range(9)})
+    listing = FileStore(spark, str(tmp_path)).list(task_entries=600)
+    assert [name for (name,) in tuples_of(listing, "name")] == files_under(tmp_path)
+    assert len(listing.inputFiles()) > 2
+
+
+def test_named_arrivals_and_earlier_rejections_load_without_any_listing(spark, loader, tmp_path, monkeypatch):
+    upload(tmp_path, {"old.json": SOUND, "bad.json": "{"})
+    loader.run()
+    upload(tmp_path, {"new.json": order_json(id="2"), "unannounced.json": order_json(id="3")})
+    monkeypatch.delattr(FileStore, "list")
+    monkeypatch.delattr(folders, "matching")
+
+    names = [(ORDER_FOLDER + name,) for name in ("new.json", "new.json", "gone.json", "../../x.json")]
+    assert errors_by_name(loader.run(arrivals=small_table(spark, names, "name string"))).keys() == {"new.json", "bad.json"}
+    assert staged_ids(loader) == [1, 2]
+
+
+def test_loads_before_the_oldest_waiting_upload_are_not_consulted(loader, tmp_path):
+    upload(tmp_path, {"a.json": SOUND})
+    loader.run()
+    upload(tmp_path, {"b.json": SOUND})
+    assert loader.staging.attempts_since(0).count() == 1
+    assert loader.staging.attempts_since((tmp_path / ORDER_FOLDER / "b.json").stat().st_mtime_ns // 1_000).count() == 0

@@ -3,7 +3,6 @@
 The broken file contents and the crashes are made up for the tests.
 """
 
-import time
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -13,6 +12,7 @@ import pytest
 from millwright.ingestion.loader import Loader
 from millwright.schema.declaration import TableSpec
 from millwright.schema.tables import AUDIT_LOG, FILE_ARRIVALS, ORDERS
+from millwright.session import STATE_SETTINGS
 from millwright.sources.files import FileStore
 from millwright.streaming.audit import ArrivalAttempts, LoadErrorRates
 from millwright.streaming.deduplication import first_seen
@@ -133,6 +133,25 @@ def test_a_late_notification_joins_two_bursts(spark, arrivals, folder):
     assert tuples_of(job.read()) == [(at(10), at(70), 3, 3), (at(100.000001), at(100.000001), 1, 1)]
 
 
+def test_a_batch_rewrites_only_the_bursts_that_it_touches(spark, arrivals, folder):
+    job = UploadBursts(spark, folder)
+    drain(job.writer(arrivals.send(notified(*range(0, 10_000, 100)))))
+    drain(job.writer(arrivals.send(notified(5, 9_950))))
+    assert tuples_of(job.table.changes(1), "burst_start", "sign") == [(at(0), -1), (at(0), 1), (at(9_950), 1)]
+
+
+def test_audit_streams_keep_their_state_off_the_heap_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    for setting in STATE_SETTINGS:
+        plain.conf.unset(setting)
+    arrivals, log = Feed(plain, tmp_path / "arrivals", FILE_ARRIVALS), Feed(plain, tmp_path / "log", AUDIT_LOG)
+    drain(LoadErrorRates(plain, str(tmp_path / "rates")).writer(log.send(attempted(5))))
+    drain(ArrivalAttempts(plain, str(tmp_path / "matches")).writer(arrivals.send(notified(1)), log.stream))
+    for job in ("rates", "matches"):
+        assert "RocksDBStateStoreProvider" in (tmp_path / job / "checkpoint" / "offsets" / "0").read_text()
+    assert "HDFSBacked" in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 @pytest.mark.parametrize("lateness", [None, "1 day"])
 def test_an_unmatched_arrival_is_withdrawn_when_its_attempt_comes(spark, arrivals, log, folder, lateness):
     job = ArrivalAttempts(spark, folder)
@@ -170,8 +189,7 @@ def test_polling_notices_a_reused_name_but_not_a_file_that_it_has_rejected(spark
     job = RefreshOnArrival(Loader(FileStore(spark, str(tmp_path / "store")), warehouse), folder)
 
     def report_after_next_look():
-        time.sleep(1.1)
-        drain(job.polling_writer())
+        drain(job.writer())
         return job.last_report
 
     upload(tmp_path / "store", {"a.json": SOUND, "bad.json": "{"})
