@@ -30,6 +30,8 @@ MONTHLY_NOISE = 0.01
 # A month has half its weight when its logarithm lies this far from the curve, or when it is this many years old.
 USUAL_SWING = 0.3
 MEMORY_YEARS = 4.0
+# A recurring peak counts half when its square is this many times the variance of its estimate.
+PEAK_EVIDENCE = 18
 
 
 class _Curve(NamedTuple):
@@ -84,14 +86,14 @@ def _fit_curve(plant: Sequence[Row], cut_off: date) -> _Curve:
         weighted = centred.T * weights
         slopes = np.linalg.solve(weighted @ centred + np.diag(PRIOR_SPREADS**-2), weighted @ logs)
         residuals = logs - centred @ slopes - np.average(logs, weights=weights)
-    return _Curve(slopes, np.array([_recurring(residuals[months % 12 == n], precision[months % 12 == n]) for n in range(12)]))
+    of_each_year = (months % 12 == month for month in range(12))
+    return _Curve(slopes, np.array([_recurring(residuals[same], precision[same]) for same in of_each_year]))
 
 
 def _recurring(residuals: np.ndarray, precision: np.ndarray) -> float:
-    """The mean residual of one month of the year, as far as different years agree on it beyond their noise."""
-    shares = residuals * precision / (precision.sum() or 1)
-    agreement = max(shares.sum() ** 2 - (shares**2).sum(), 0)
-    return shares.sum() * agreement / (agreement + 9 / (precision.sum() or 1))
+    """The residual that most years, and at least two, reach in one month of the year, shrunk by their noise."""
+    agreed = np.median([*residuals, *[0] * (1 + len(residuals) % 2)])
+    return agreed**3 / (agreed**2 + PEAK_EVIDENCE / (precision.sum() or 1))
 
 
 def _factors(curve: _Curve, months: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
