@@ -7,6 +7,7 @@ once. A fragment is one pre-token, or a few where the cuts between them are not
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import string
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from millwright.llm.tasks import offsets_of
 
@@ -40,9 +42,12 @@ _WORD_NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SP
 
 # The bytes with which a white-space or control character can begin in UTF-8.
 _BLANK_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# The UTF-8 of a space and a word that normalising leaves equally long: Latin-1, Cyrillic or common Chinese characters.
-_PLAIN_WORD = r"^ (?:[A-Za-z0-9.,]|[\xC3\xD0\xD1][\x80-\xBF]|[\xE4-\xE9][\x80-\xBF]{2})+$"
-_PLAIN_STARTS = bytes([*(string.ascii_letters + string.digits + ".,").encode(), 0xC3, 0xD0, 0xD1, *range(0xE4, 0xEA)])
+# A plain word is one pre-token. It is the UTF-8 of Latin-1, Cyrillic or common Chinese letters, and nothing else.
+_PLAIN_LETTERS = r"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xD0\xD1][\x80-\xBF]|[\xE5-\xE8][\x80-\xBF]{2})+"
+_PLAIN_STARTS = bytes([*string.ascii_letters.encode(), 0xC3, 0xD0, 0xD1, *range(0xE5, 0xE9)])
+# A byte-level vocabulary spells each byte as its Latin-1 character, and these invisible ones as those from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLINGS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -143,6 +148,10 @@ class _WorkerCache:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        blank = " " if self._tokenizer.normalizer is None else r"[ \n]"
+        self._plain_word = f"^{blank}?{_PLAIN_LETTERS}$"
         self._known: dict[bytes, bytes] = {}
         # In a byte-level vocabulary, each character of a token stands for one byte of text.
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
@@ -157,7 +166,7 @@ class _WorkerCache:
         fragments = distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, fragments), object, len(fragments))
         missing = np.flatnonzero(np.equal(packed, None))
-        is_plain = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(distinct.take(missing), self._plain_word).to_numpy(zero_copy_only=False)
         is_plain &= self._is_joinable
         for places, encode in ((missing[is_plain], self._encode_joined), (missing[~is_plain], self._encode_each)):
             for first in range(0, len(places), _FRAGMENTS_PER_CALL):
@@ -173,11 +182,14 @@ class _WorkerCache:
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     def _encode_joined(self, words: Sequence[bytes]) -> list[bytes]:
-        """Encode plain words as one text, which halves the cost, and part the ids by how many bytes each stands for."""
-        (packed,) = self._encode_each([b"".join(words)])
+        """Give plain words straight to the BPE model as one text, and part the ids by how many bytes each stands for."""
+        joined = b"\0".join([*words, b""])
+        if self._tokenizer.normalizer is not None:
+            joined = joined.decode().lower().encode().translate(None, b" \n")
+        spelled, _ = codecs.charmap_decode(joined, "strict", f" {_SPELLINGS[1:]}")
+        packed = array("i", self._model.encode_batch_fast([spelled])[0].ids).tobytes()
         covered = offsets_of(self._token_bytes[np.frombuffer(packed, np.int32)])
-        # A tokenizer that marks word ends drops the space before a word.
-        borders = offsets_of(np.fromiter(map(len, words), np.int64) - bool(self._word_end))
+        borders = offsets_of([len(word) for word in joined.split(b"\0")[:-1]])
         if covered[-1] != borders[-1]:
             return self._encode_each(words)
         cuts = (4 * np.searchsorted(covered, borders)).tolist()

@@ -39,6 +39,13 @@ def test_fragments_encode_like_whole_texts_even_when_the_cache_overflows(spark,
     assert encoded(tokenizer, ["", ""]) == [[], []]
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, TRAINING_TOKENIZER])
+def test_every_letter_of_a_plain_word_encodes_as_in_the_library(spark, name):
+    letters = map(chr, [*range(0x20, 0x500), *range(0x4D00, 0xA000, 7)])
+    texts, path = [f"{letter}a x{letter}\n{letter}{letter}" for letter in letters], tokenizer_path(name)
+    assert encoded(SharedTokenizer(spark, path), texts) == library_ids(path, texts)
+
+
 def test_ordinary_text_is_cut_into_single_pre_tokens(spark):
     fragments = SharedTokenizer(spark, tokenizer_path(COUNTING_TOKENIZER)).split([b"the end of text, next <|endoftext|>"])
     assert fragments.column().to_pylist() == [b"the", b" end", b" of", b" text", b",", b" next <|endoftext|>"]
