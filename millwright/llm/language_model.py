@@ -137,7 +137,7 @@ class LanguageModel:
             start = spark.sparkContext.broadcast(weights)
 
             def descend_locally(batches: Batches) -> Iterator[Update]:
-                lookup, network = _Lookup(arrays.value), Network(shape, biases, start.value.copy())
+                lookup, network = _Lookup(arrays.value), Network(shape, biases, start.value).copy()
                 steps = np.zeros(len(start.value), np.float32)
                 for _, some in text_batches(batches):
                     tokens = _Tokens.of(some)
@@ -188,7 +188,7 @@ class LanguageModel:
         log_masses = np.log(np.maximum(self.unit_masses, SMOOTHING))
 
         def score_texts(batches: Batches) -> Iterator[list]:
-            lookup, network = _Lookup(arrays.value), Network(shape, *parameters.value)
+            lookup, network = _Lookup(arrays.value), Network(shape, *parameters.value).copy()
             for rows, some in text_batches(batches):
                 words, spellings, offsets = _Tokens.of(some)
                 units, counts = lookup(words, spellings)

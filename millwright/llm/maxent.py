@@ -15,7 +15,9 @@ import numpy as np
 from millwright.llm.tasks import expand
 from millwright.llm.words import combine
 
-_MINI_BATCH = 2_048
+# The rows of so many tokens stay in a core's own cache between being read and being written back.
+_MINI_BATCH = 512
+_CACHE_LINE = 64
 _IMPOSSIBLE = -60.0
 
 # The rows that a task changed, how often it changed each, and by how much in all.
@@ -54,7 +56,7 @@ class Architecture:
         distances = {distance for template in self.templates for distance in template}
         earlier = {n: np.where(places >= n, np.roll(units, n), self.units).astype(np.uint64) for n in distances}
         hashes = [combine(map(earlier.get, template), seed=n + 1) for n, template in enumerate(self.templates)]
-        return (np.array(hashes) % np.uint64(self.table_rows)).view(np.int64)
+        return np.array([(own >> 32) * np.uint64(self.table_rows) >> 32 for own in hashes]).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,13 @@ class Network:
     biases: np.ndarray
     weights: np.ndarray
 
+    def copy(self) -> Network:
+        """A network with weights of its own. Fetching rows takes most of the time, so they begin on cache lines."""
+        memory = np.empty(self.weights.nbytes + _CACHE_LINE, np.uint8)
+        weights = np.ndarray(self.weights.shape, self.weights.dtype, memory, -memory.ctypes.data % _CACHE_LINE)
+        weights[:] = self.weights
+        return Network(self.shape, self.biases, weights)
+
     def log_probabilities(self, units: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The natural logarithm of each unit's probability in its context."""
         totals = np.zeros(len(units))
