@@ -30,6 +30,8 @@ SMOOTHING = 0.1
 
 _END = 0
 _COUNTED_AT_ONCE = 1 << 20
+# However little a task reads, its update is nearly as large as the model. So small partitions are trained together.
+_TOKENS_PER_UPDATE = 1 << 24
 
 
 class _Tokens(NamedTuple):
@@ -150,9 +152,10 @@ class LanguageModel:
             start.unpersist()
             return update
 
+        tasks = max(spark.sparkContext.defaultParallelism, train_tokens // max(len(rates), 1) // _TOKENS_PER_UPDATE)
         for number, rate in enumerate(rates):
             share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(rates))) == number).select("text")
-            if update := descend(share, rate):
+            if update := descend(share.coalesce(tasks), rate):
                 rows, _, changes = update
                 weights[rows] += changes
         return cls(vocabulary, train_tokens, distinct_tokens, lexicon, masses, Network(shape, biases, weights))
