@@ -24,7 +24,7 @@ def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Rows without an id are left out, rows that share one are one document with the greatest of their texts, and a null
     text is empty. A span may begin or end inside a character, so what is kept need not be valid UTF-8.
     """
-    marked = one_per_id(texts_of(docs), "doc_id").join(spans, "doc_id", "left")
+    marked = _with_spans(one_per_id(texts_of(docs), "doc_id"), spans)
     return marked.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -40,7 +40,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     null stays so. Rows without an id are left out, and of rows that share one, that with the greatest text stays.
     """
     rows = distinct_documents(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    marked = rows.join(repeated_spans(rows, length), "doc_id", "left")
+    marked = _with_spans(rows, repeated_spans(rows, length))
     is_covered = F.get("spans", 0)["end"] - F.get("spans", 0)["start"] == F.octet_length("text")
     kept = F.when(F.col("text").isNotNull(), _outside(utf8("text"), F.col("spans"), whole_characters=True))
     return marked.where(~is_covered.eqNullSafe(True)).select(
@@ -48,6 +48,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
+    return rows.join(spans.hint("shuffle_hash"), "doc_id", "left")
+
+
 def _outside(text: Column, spans: Column, whole_characters: bool) -> Column:
     def cut(data: bytes, runs: list[dict]) -> bytes:
         parts, resume = [], 0
