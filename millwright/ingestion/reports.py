@@ -103,7 +103,9 @@ def load_problems(
         check_records(pieces[spec], spec, rules).select("name", "layout", "offset", "number", "problems")
         for spec in layout.tables
     )
-    in_pieces = findings.withColumn("problem", F.explode("problems")).groupBy("name", "layout", "offset", "problem")
+    # For a plain explode Spark would infer a filter, and copy the whole parse into it many times over.
+    each = findings.withColumn("problem", F.explode_outer("problems")).dropna(subset=["problem"])
+    in_pieces = each.groupBy("name", "layout", "offset", "problem")
     counted = in_pieces.agg(F.count("*").alias("occurrences"), F.min("number").alias("number"))
     in_files = counted.groupBy("name", "problem", parsing.precedence().alias("precedence")).agg(
         F.sum("occurrences").alias("occurrences"),
