@@ -108,7 +108,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             (F.col("first_sequence") + F.call_function("div", slot, F.col("each"))).alias("sequence_id"),
             (F.col("first_offset") + slot % F.col("each") * F.col("length")).alias("offset"),
         )
-        return stored.join(store_result(places, "places"), "key").select("row.*", "sequence_id", "offset")
+        # There is a place for every piece, so places are never broadcast. Hashing them spares the tokens a sort.
+        placed = stored.join(store_result(places, "places").hint("shuffle_hash"), "key")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
