@@ -35,7 +35,7 @@ def one_per_id(rows: DataFrame, key: str, by: Sequence[str] | None = None) -> Da
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns: none without an id, and of those that share one that with the greatest text."""
+    """Whole rows: none without an id, and of those that share one that with the greatest text."""
     rows = one_per_id(docs.select("doc_id", "text", F.struct("*").alias("row")), "doc_id", ["text"])
     return rows.select("row.*")
 

@@ -129,8 +129,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """The pairs of ``doc_id`` and ``item_id`` that overlap, with where and how closely.
 
     ``first_word`` and ``end_word`` bound the overlapping words of the document, and ``substitutions`` is the fewest in
-    any window. Case and punctuation are ignored. A passage that several items share is credited to the smallest id among
-    them. Null and empty texts overlap nothing; ids that are null or repeated are reported once, for all their rows.
+    any window. Case and punctuation are ignored. A passage that several items share is credited to the smallest id
+    among them. Null and empty texts overlap nothing; ids that are null or repeated are reported once, for all their
+    rows.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text"))

@@ -182,7 +182,7 @@ class _WorkerCache:
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     def _encode_joined(self, words: Sequence[bytes]) -> list[bytes]:
-        """Give plain words straight to the BPE model as one text, and part the ids by how many bytes each stands for."""
+        """Give plain words straight to the BPE model as one text, and part the ids by the bytes they stand for."""
         joined = b"\0".join([*words, b""])
         if self._tokenizer.normalizer is not None:
             joined = joined.decode().lower().encode().translate(None, b" \n")

@@ -1,8 +1,8 @@
 """The main text of web pages, with each site's boilerplate found by suffix arrays over the site's pages.
 
 What a page's markup declares to be furniture goes first (see ``html_blocks``). The remaining blocks become a stream of
-tokens. The streams of a host are concatenated, and their suffix array shows which long substrings recur on many distinct
-pages: that is the site's template. What it covers is removed, and the unique runs stay.
+tokens. The streams of a host are concatenated, and their suffix array shows which long substrings recur on many
+distinct pages: that is the site's template. What it covers is removed, and the unique runs stay.
 
 A large host is cut into slices of bounded size. A substring that is on some share of all the host's pages has at least
 that share in one slice, so the slices' suffix arrays miss none, and their finds are then counted over the whole host.
@@ -180,8 +180,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), sli
     """For every row of ``page_id``, ``url`` and ``html``: the first two, and the main ``text``, a block on each line.
 
     The text is empty if the page is null, empty or all furniture, and broken markup is read as far as it goes. Pages
-    without a host are judged by their markup alone. Copies of a page count as one page, so they do not erase each other,
-    and every row gets its result, whether its id is null or repeated. ``slice_bytes`` does not affect the result.
+    without a host are judged by their markup alone. Copies of a page count as one page, so they do not erase each
+    other, and every row gets its result, whether its id is null or repeated. ``slice_bytes`` does not affect the
+    result.
     """
     candidates_schema, counts_schema, texts_schema = map(arrow_schema, (_CANDIDATES, _COUNTS, _TEXTS))
 

@@ -58,7 +58,7 @@ class Lexicon(NamedTuple):
 
     @classmethod
     def of(cls, head: pa.Table, units: int) -> Lexicon:
-        """Give half of the units to single words, cut the rest by spelling into equal masses, and order all by spelling."""
+        """Give half of the units to single words and the rest to equal masses of others, all in spelling order."""
         head = head.sort_by([("count", "descending"), ("word", "ascending")])
         words, spellings, counts = (head[name].to_numpy() for name in ("word", "spelling", "count"))
         single = min(len(words), units // 2)
@@ -112,9 +112,9 @@ class LanguageModel:
     ) -> LanguageModel:
         """Count all tokens, then make one pass of gradient descent over all of them.
 
-        The documents are dealt into one share for each of ``rates``. Every task descends through its part of a share from
-        the same weights, and the tasks' changes are averaged before the next share. Each row is a document, a null text
-        an empty one. Without documents, every token is the unknown one and has probability 1.
+        The documents are dealt into one share for each of ``rates``. Every task descends through its part of a share
+        from the same weights, and the tasks' changes are averaged before the next share. Each row is a document, a null
+        text an empty one. Without documents, every token is the unknown one and has probability 1.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
         vocabulary = store(_count_words(texts.select("text")), "vocabulary")

@@ -87,8 +87,8 @@ class Network:
     def descend(self, units: np.ndarray, features: np.ndarray, steps: np.ndarray, rate: float) -> None:
         """One pass of stochastic gradient descent, in place. ``steps`` counts the updates of each row.
 
-        A row's rate falls as it is updated. Where tokens of one mini-batch share a row, one of their updates wins, as in
-        lock-free descent; a run of one repeated word thus cannot throw the weights off.
+        A row's rate falls as it is updated. Where tokens of one mini-batch share a row, one of their updates wins, as
+        in lock-free descent; a run of one repeated word thus cannot throw the weights off.
         """
         whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
         stride = max(1, len(units) // _MINI_BATCH)

@@ -84,7 +84,7 @@ class CirculantMinHash:
         return initial, np.resize(circulant, self.universe + self.bands * self.rows)
 
     def sign(self, texts: DataFrame, shingle_words: int) -> DataFrame:
-        """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the whole set, and a hash of each of its ``bands``."""
+        """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the whole set, and the hashes of its ``bands``."""
         permutations = texts.sparkSession.sparkContext.broadcast(self.permutations())
 
         def sign_texts(batches: Batches) -> Iterator[list]:

@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, planned on the histogram of their lengths.
 
 The plan is best-fit decreasing (Ding and others, "Fewer Truncations Improve Language Modeling", 2024), but made over
-counts: it treats a run of sequences with the same contents as one. Its size depends on the sequence length alone, not on
-the corpus. Each piece then finds its place by its rank among the pieces of its length.
+counts: it treats a run of sequences with the same contents as one. Its size depends on the sequence length alone, not
+on the corpus. Each piece then finds its place by its rank among the pieces of its length.
 """
 
 from __future__ import annotations

@@ -70,8 +70,8 @@ def _with_batch(levels: Sequence[Level], generation: int) -> list[Level]:
 class SuffixIndex:
     """How suffixes are dealt into shards, and the levels of the documents that have been added so far.
 
-    Documents have ``doc_id`` and ``text``. Rows without an id take no part, and rows that share one are one document with
-    the greatest of their texts. A null text, or one shorter than a repeat, has no repeats.
+    Documents have ``doc_id`` and ``text``. Rows without an id take no part, and rows that share one are one document
+    with the greatest of their texts. A null text, or one shorter than a repeat, has no repeats.
     """
 
     windows: Windows

@@ -33,7 +33,9 @@ ODD_TEXTS = [
     "w" * 3_000,
 ]
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "score spans shard batch length start row key count ids kept rank piece sequence_id bucket host".split()
+CLASHING_COLUMNS = (
+    "score spans shard batch length start row key count ids kept rank piece sequence_id bucket host".split()
+)
 
 _SYLLABLES = "ka lo mi nu pe ra si tu ve zo bé dü".split()
 _COMMON = "the of and to in".split()
@@ -44,7 +46,9 @@ def prose(seed: int, words: int) -> str:
     dice = random.Random(seed)
 
     def word() -> str:
-        spelling = dice.choice(_COMMON) if dice.random() < 0.3 else "".join(dice.choices(_SYLLABLES, k=dice.randint(1, 4)))
+        spelling = dice.choice(_COMMON) if dice.random() < 0.3 else "".join(
+            dice.choices(_SYLLABLES, k=dice.randint(1, 4))
+        )
         return spelling + dice.choices(["", ",", "."], [20, 1, 2])[0]
 
     return " ".join(word() for _ in range(words))

@@ -51,16 +51,22 @@ def test_overlaps_equal_those_of_a_full_comparison(spark):
         part = " ".join(words[dice.randint(0, 2) : len(words) - dice.randint(0, 2)])
         changed = edited(part, dice.sample(range(part.count(" ") + 1), dice.randint(0, 3)))
         texts.append(f"{prose(seed, dice.choice([0, 1, 15]))} {changed} {prose(-seed, dice.choice([0, 15]))}")
-    expected = [(key, item, *hit) for key, text in enumerate(texts) for item in items if (hit := brute_force(text, items[item]))]
+    expected = [
+        (key, item, *hit) for key, text in enumerate(texts) for item in items if (hit := brute_force(text, items[item]))
+    ]
     assert 30 < len(expected) < 100
-    assert tuples_of(benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items.items()))) == expected
+    assert tuples_of(
+        benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items.items()))
+    ) == expected
 
 
 def test_case_punctuation_long_texts_and_odd_rows(spark):
     item = prose(1, 30)
     restyled = "“" + item.upper().replace(" ", " —\n", 20) + "”"
     half, rest = " ".join(item.split(" ")[:9]), " ".join(item.split(" ")[9:18])
-    rows = [(1, restyled), (1, restyled), (2, f"{prose(2, 200_000)} {item}"), (3, half), (4, rest), (5, None), (None, item)]
+    rows = [
+        (1, restyled), (1, restyled), (2, f"{prose(2, 200_000)} {item}"), (3, half), (4, rest), (5, None), (None, item)
+    ]
     items = [(9, item), (7, item), (8, None), (6, ""), (5, "the of and"), (None, prose(3, 20))]
     result = contamination(documents(spark, rows, partitions=1), benchmark(spark, items))
     assert tuples_of(result, "doc_id", "contaminated", "overlaps.item_id") == [

@@ -70,7 +70,9 @@ def test_skip_features_learn_a_dependency_across_a_random_word(spark):
 
     model = LanguageModel.train(documents(spark, ((key, text(["a _ x", "b _ y"])) for key in range(900))))
     (_, kept), (_, broken) = tuples_of(
-        model.score(documents(spark, enumerate([text(["a _ x", "b _ y"]), text(["a _ y", "b _ x"])]))), "doc_id", "score"
+        model.score(
+            documents(spark, enumerate([text(["a _ x", "b _ y"]), text(["a _ y", "b _ x"])]))
+        ), "doc_id", "score"
     )
     # No model can beat the source itself, which makes one choice in ten for each of the 300 triples.
     assert broken + 100 < kept < -300

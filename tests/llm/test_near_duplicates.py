@@ -41,7 +41,9 @@ def test_signatures_agree_about_as_often_as_the_sets_overlap():
     text, minhash = prose(1, 3_000), CirculantMinHash(bands=400)
     one, other = shingle_sets([text.encode(), edited(text, range(0, 3_000, 25)).encode()], 5)
     first, second = minhash.signatures([one, other], minhash.permutations())
-    assert (first == second).mean() == pytest.approx(len(np.intersect1d(one, other)) / len(np.union1d(one, other)), abs=0.04)
+    assert (first == second).mean() == pytest.approx(
+        len(np.intersect1d(one, other)) / len(np.union1d(one, other)), abs=0.04
+    )
 
 
 def test_odd_texts_chains_and_the_exact_threshold(spark):

@@ -39,7 +39,13 @@ def gapless_loads(pieces: list[dict]) -> list[int]:
 def expected_pieces(rows, capacity: int) -> list[tuple]:
     ids = library_ids(tokenizer_path(TRAINING_TOKENIZER), (text for _, text in rows))
     return [
-        (key, start // capacity, start, len(part := [*own, 1][start : start + capacity]), struct.pack(f"<{len(part)}I", *part))
+        (
+            key,
+            start // capacity,
+            start,
+            len(part := [*own, 1][start : start + capacity]),
+            struct.pack(f"<{len(part)}I", *part),
+        )
         for (key, _), own in zip(rows, ids)
         for start in range(0, len(own) + 1, capacity)
     ]

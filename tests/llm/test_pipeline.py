@@ -50,7 +50,9 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).count() == 0
 
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)], start=500), (None, "no id"), (600, "twice"), (600, "twice")]
-    result = stage(spark, documents(spark, rows).withColumn("tags", F.create_map(F.lit(1), F.lit(None).cast("int"))), folder)
+    result = stage(
+        spark, documents(spark, rows).withColumn("tags", F.create_map(F.lit(1), F.lit(None).cast("int"))), folder
+    )
     kept = [key for (key,) in tuples_of(result.where("piece = 0") if name == "best_fit_packing" else result, "doc_id")]
     ordinary = [key for key, _ in rows[:-3]]
     assert kept == ([*ordinary, 600] if name.endswith("dedup") else [None, *ordinary, 600, 600])

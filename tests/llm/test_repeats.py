@@ -122,5 +122,7 @@ def test_digests_of_the_sample(spark):
     for key, text in texts.items():
         edges = [0, *(edge for run in runs.get(key, ()) for edge in run), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        expected.append((key, len(text), len(text) - len(kept), len(runs.get(key, ())), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (key, len(text), len(text) - len(kept), len(runs.get(key, ())), hashlib.sha256(kept).hexdigest())
+        )
     assert tuples_of(queries.suffix_array_dedup(spark, sample_dir("sf0.01"))) == expected

@@ -39,7 +39,9 @@ def test_scores_that_might_overflow_are_refused():
 @pytest.mark.parametrize(("k", "shard_rows"), [(5, 30), (5, 1_000), (500, 30)])
 def test_ties_short_vectors_and_unusable_ones(spark, k, shard_rows):
     dice = random.Random(2)
-    usable = {key: [dice.choice([-0.02, 0, 0.02, 0.05]) for _ in range(dice.choice([0, 3, 4, 4]))] for key in range(-9, 140)}
+    usable = {
+        key: [dice.choice([-0.02, 0, 0.02, 0.05]) for _ in range(dice.choice([0, 3, 4, 4]))] for key in range(-9, 140)
+    }
     unusable = [(200, None), (201, [1.0, None]), (202, [math.nan]), (203, [-math.inf]), (None, [9.0])]
     rows = vectors(spark, [*usable.items(), *unusable, (0, usable[0])])
     expected = []

@@ -47,7 +47,9 @@ def test_every_letter_of_a_plain_word_encodes_as_in_the_library(spark, name):
 
 
 def test_ordinary_text_is_cut_into_single_pre_tokens(spark):
-    fragments = SharedTokenizer(spark, tokenizer_path(COUNTING_TOKENIZER)).split([b"the end of text, next <|endoftext|>"])
+    fragments = SharedTokenizer(spark, tokenizer_path(COUNTING_TOKENIZER)).split(
+        [b"the end of text, next <|endoftext|>"]
+    )
     assert fragments.column().to_pylist() == [b"the", b" end", b" of", b" text", b",", b" next <|endoftext|>"]
 
 
@@ -100,7 +102,9 @@ def test_token_files_of_the_sample_read_back(spark):
 @pytest.mark.parametrize(("id_encoding", "used"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_a_store_of_several_shards_is_ordered_indexed_and_read_selectively(spark, tmp_path, id_encoding, used):
     texts = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(200)), prose(0, 30_000)]
-    rows, path = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate(texts)], tokenizer_path(TRAINING_TOKENIZER)
+    rows, path = [
+        (None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate(texts)
+    ], tokenizer_path(TRAINING_TOKENIZER)
     layout = FileLayout(id_encoding, row_group_bytes=16_000, page_bytes=2_000)
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         written = write_tokens(documents(spark, rows), str(tmp_path), path, 1, layout)
