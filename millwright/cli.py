@@ -152,7 +152,8 @@ def _check(options: argparse.Namespace) -> bool:
     """Say what is wrong with the waiting files, without loading or moving any."""
     store, layout = FileStore(_session(), options.landing), _layout(options)
     with temporary_results(store.spark):
-        files, rules = store.list(layout.table_folders.values()), LoadRules(_policy(options), tuple(options.date_format))
+        files = store.list(layout.table_folders.values())
+        rules = LoadRules(_policy(options), tuple(options.date_format))
         problems = materialize(load_problems(files, layout, store.read, rules), "problems")
         _deliver(problems, options)
         return problems.isEmpty()

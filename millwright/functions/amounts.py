@@ -1,7 +1,7 @@
 """Exact arithmetic on amounts rounded to hundredths, for rankings that must not depend on the order of summation.
 
-A double can have over 300 digits, and Spark's decimals only 38. So an exact amount is split into as many decimal parts as
-the largest amount of the data needs. For all but absurd amounts that is one, and the value is then a plain decimal.
+A double can have over 300 digits, and Spark's decimals only 38. So an exact amount is split into as many decimal parts
+as the largest amount of the data needs. For all but absurd amounts that is one, and the value is then a plain decimal.
 """
 
 from __future__ import annotations
@@ -66,7 +66,9 @@ class ExactAmounts:
         def finish(state: Column) -> Column:
             return F.array_prepend(state["lower"], (first + state["carry"]).cast(_PART))
 
-        return F.when(first.isNotNull(), F.aggregate(F.array(*rest[::-1]), carrying(F.lit(0), F.array()), settle, finish))
+        return F.when(
+            first.isNotNull(), F.aggregate(F.array(*rest[::-1]), carrying(F.lit(0), F.array()), settle, finish)
+        )
 
     def to_double(self, value: Column) -> Column:
         """The double nearest to a value."""
@@ -74,7 +76,9 @@ class ExactAmounts:
             return value.cast("double")
         sign = F.when(value[0] < 0, -1).otherwise(1)
         size = self.join(part * sign for part in self.split(value))
-        padded = F.transform(size, lambda part, n: F.lpad(part.cast("string"), F.when(n > 0, _DIGITS + 3).otherwise(39), "0"))
+        padded = F.transform(
+            size, lambda part, n: F.lpad(part.cast("string"), F.when(n > 0, _DIGITS + 3).otherwise(39), "0")
+        )
         return F.regexp_replace(F.array_join(padded, ""), r"\.00(?=.)", "").cast("double") * sign
 
     def _parts_of(self, column: str) -> list[Column]:

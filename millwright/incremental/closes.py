@@ -50,7 +50,9 @@ def close_months(
     received = deliveries.select(F.trunc(utc_date("received_ts"), "month").alias("known_from"), *columns)
     with temporary_results(warehouse.spark):
         monthly_best = keep_latest(received, ["id", "known_from"], ORDERS.newest_by)
-        versions, (months,) = materialize_with(monthly_best, "monthly-versions", F.collect_set(F.unix_date("known_from")))
+        versions, (months,) = materialize_with(
+            monthly_best, "monthly-versions", F.collect_set(F.unix_date("known_from"))
+        )
         closed = {day for (day,) in closes.read().select(F.unix_date("close_month")).distinct().collect()}
         if due := sorted(day for day in set(months) - closed if day <= (through - date(1970, 1, 1)).days):
             load_id = new_load_id()

@@ -23,8 +23,8 @@ _SUMS = {
 def cost_changes(orders: DataFrame, equipment: DataFrame, new_orders: DataFrame, new_equipment: DataFrame) -> DataFrame:
     """The rows of the cost mart that the new records would change in any measure, with the change of each.
 
-    Costs are added in whole cents, so what stays the same cancels exactly. A measure that gains or loses its only values
-    has changed, even if they are 0; for the size of the change, a missing measure counts as 0.
+    Costs are added in whole cents, so what stays the same cancels exactly. A measure that gains or loses its only
+    values has changed, even if they are 0; for the size of the change, a missing measure counts as 0.
     """
     all_orders = union_all([orders, new_orders])
     exact = ExactAmounts.wide_enough_for(all_orders, "custo_pecas", "custo_mao_obra")

@@ -42,7 +42,9 @@ class RetractableTotals:
         losses = F.when((F.col(SIGN) < 0) & self._has_oversized(), 1).alias("losses")
         summed = self._sum(signed_rows.select(*self.keys, F.col(SIGN).alias("rows"), *parts, losses))
         differences, (losing,) = materialize_with(summed, "delta", F.count("losses"))
-        updated = self._sum(self.table.rows_with_keys_of(differences).unionByName(differences, allowMissingColumns=True))
+        updated = self._sum(
+            self.table.rows_with_keys_of(differences).unionByName(differences, allowMissingColumns=True)
+        )
         if losing:
             sums = {f"{amount}_oversized": _oversized(amount) for amount in self.amounts}
             afresh = present_rows().where(self._has_oversized()).withColumns(sums).select(*self.keys, *sums)

@@ -70,7 +70,9 @@ def score(orders: DataFrame, folder: str) -> DataFrame:
     scored = orders.withColumns({"everything": F.lit(True), "prediction": F.lit(0.0)})
     for columns in STAGES:
         schema = scored.select(*columns, F.col("prediction").alias("effect")).schema
-        scored = _with_effect(scored, orders.sparkSession.read.schema(schema).parquet(_location(folder, columns)), columns)
+        scored = _with_effect(
+            scored, orders.sparkSession.read.schema(schema).parquet(_location(folder, columns)), columns
+        )
     log_hours = F.least(F.greatest("prediction", F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
     return scored.select(*orders.columns, F.exp(log_hours).alias("predicted_hours"))
 

@@ -59,12 +59,12 @@ class Recovery:
         self._publish_quarantine()
 
     def recover(self, run_ts: datetime | None = None) -> dict[str, int]:
-        """Set files aside and sort rows, and return how many rows each table got back. A second call changes nothing."""
+        """Set files aside and sort rows, and return how many each table got back. A second call changes nothing."""
         self.set_files_aside(run_ts or datetime.now(timezone.utc))
         return self.sort_rows()
 
     def set_files_aside(self, run_ts: datetime) -> None:
-        """Move the files that the last load rejected, unless they were uploaded again since. Reasons are stored first."""
+        """Move the files that the last load rejected, unless uploaded again since. Reasons are stored first."""
         store, rejections = self.loader.store, self.loader.last_rejections()
         with temporary_results(store.spark):
             unchanged = store.look_up(rejections).join(rejections, "name").where("updated_ts = uploaded_ts")
@@ -111,4 +111,5 @@ class Recovery:
 
     def files_set_aside(self) -> DataFrame:
         """For each ``table_name``, the ``count`` of its uploads that have been set aside."""
-        return self.files.read().select("table_name", "source_file", "uploaded_ts").distinct().groupBy("table_name").count()
+        uploads = self.files.read().select("table_name", "source_file", "uploaded_ts").distinct()
+        return uploads.groupBy("table_name").count()

@@ -35,4 +35,6 @@ def check_warehouse(
     results = [(check.table, check.column, check.kind, count) for check, count in declared.items()]
     results += [(mart, column, "matches_staging", gap) for (mart, column), gap in count_differences(tables).items()]
     sizes = row_counts(tables)
-    return small_table(warehouse.spark, ((*test, sizes[test[0]], count, not count) for *test, count in results), _REPORT)
+    return small_table(
+        warehouse.spark, ((*test, sizes[test[0]], count, not count) for *test, count in results), _REPORT
+    )

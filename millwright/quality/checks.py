@@ -178,7 +178,7 @@ def key_checks(table: TableSpec) -> list[Check]:
 def with_failed_checks(
     table: str, checks: Iterable[RowCheck], tables: Tables, rows: DataFrame | None = None
 ) -> DataFrame:
-    """A table's rows, or other ``rows`` meant for it, with the ``test_name`` and ``column_name`` of ``failed_checks``."""
+    """A table's rows, or other ``rows`` meant for it, each with the names of its ``failed_checks``."""
     rows = tables[table] if rows is None else rows
     columns, failed = rows.columns, []
     for number, check in enumerate(check for check in checks if check.table == table):

@@ -51,10 +51,11 @@ class Store:
         return self.folder + path
 
     def entries(self, path: str) -> Rows:
-        """What a folder holds, as path, size and time; a subfolder has neither. A mounted folder is never held whole."""
+        """Each entry's path, size and time; a subfolder has only a path. A mounted folder is never held whole."""
         folder = (self.folder + path).rstrip("/")
         if isinstance(self.files, fs.LocalFileSystem):
-            found = (self.files.get_file_info(entry.path) for entry in os.scandir(folder)) if os.path.isdir(folder) else ()
+            names = os.scandir(folder) if os.path.isdir(folder) else ()
+            found = (self.files.get_file_info(entry.path) for entry in names)
         else:
             found = self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         for entry in found:

@@ -119,7 +119,8 @@ class FileStore:
             return self._run(work, spread.withColumn("length", F.lit(self.piece_bytes)), schema)
 
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(self.piece_bytes))
-        ranges, is_long = files.select(*_HANDLE, F.explode(starts).alias("start")), F.col("size_bytes") > self.piece_bytes
+        ranges = files.select(*_HANDLE, F.explode(starts).alias("start"))
+        is_long = F.col("size_bytes") > self.piece_bytes
         placed = ranges.where(~is_long).withColumns({"quoted": F.lit(False), "depth": F.lit(0)})
         if (longest or 0) > self.piece_bytes:
             placed = placed.unionByName(_in_context(for_each(ranges.where(is_long), file_tasks.survey_range, _EFFECTS)))
@@ -130,7 +131,9 @@ class FileStore:
 
         A file stays if it was uploaded again after it was listed, or if something is already at the target.
         """
-        moves = self._spread(files.select("path", "size_bytes", "modified", self._path(F.col("target")).alias("target")))
+        moves = self._spread(
+            files.select("path", "size_bytes", "modified", self._path(F.col("target")).alias("target"))
+        )
         moved = self._run(file_tasks.move_file, moves, "moved boolean")
         return materialize_with(moved.where("NOT moved"), "unmoved", F.count("*"))[1][0]
 

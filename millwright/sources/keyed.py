@@ -40,10 +40,10 @@ class KeyedTable:
     A batch counts only once it is written completely, so a job that stops leaves the last complete state readable,
     and a batch that is replayed is recognised by its number.
 
-    Rows are partitioned by ranges of the first key that is a number or a time, and ranges far apart share one of so many
-    ``partitions``. A lookup reads only the partitions of its keys. Every ``snapshot_every`` batches, those that have
-    changed are written out whole, which keeps reading cheap. History reaches back to the snapshot before the latest; a
-    job removes what it has itself written and no longer needs.
+    Rows are partitioned by ranges of the first key that is a number or a time, and ranges far apart share one of so
+    many ``partitions``. A lookup reads only the partitions of its keys. Every ``snapshot_every`` batches, those that
+    have changed are written out whole, which keeps reading cheap. History reaches back to the snapshot before the
+    latest; a job removes what it has itself written and no longer needs.
     """
 
     def __init__(
@@ -166,7 +166,9 @@ class KeyedTable:
         return [_Stored(batches[path[0]], int(path[2]), "".join(path)) for path in found if path[0] in batches]
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        stored = rows.withColumn(BATCH_ID, F.lit(batch_id)).to(self._stored_schema).withColumn(_RANGE, self._key_range())
+        stored = rows.withColumn(BATCH_ID, F.lit(batch_id)).to(self._stored_schema).withColumn(
+            _RANGE, self._key_range()
+        )
         gathered = stored.hint("rebalance", _RANGE) if self._ranged_by else stored
         write_new(gathered, self._own_folders.new(f"{self.folder}/{kind}/{batch_id:012d}"), _RANGE)
 

@@ -68,8 +68,8 @@ def contexts(effects: Iterable[Effect]) -> Iterator[Context]:
 def piece(file: BinaryIO, start: int, end: int, size: int, context: Context | None) -> tuple[int, bytes] | None:
     """The offset and the bytes from the first separator of a range to that of the next; None if the range has none.
 
-    ``context`` is None for a file of lines. A part of an array is bracketed where it was cut. If all parts are then valid
-    arrays, so is the whole.
+    ``context`` is None for a file of lines. A part of an array is bracketed where it was cut. If all parts are then
+    valid arrays, so is the whole.
     """
     if not start and end >= size:
         return 0, _read(file, 0, size)

@@ -123,7 +123,9 @@ def _within(seconds: int, bursts: DataFrame, spans: DataFrame) -> DataFrame:
         stretches = F.sequence(*(window_number(instant, 64 * seconds) for instant in (first, last)))
         return rows.withColumn("stretch", F.explode(stretches))
 
-    reach = spans.select(plus_seconds("burst_start", -seconds).alias("low"), plus_seconds("burst_end", seconds).alias("high"))
+    reach = spans.select(
+        plus_seconds("burst_start", -seconds).alias("low"), plus_seconds("burst_end", seconds).alias("high")
+    )
     pairs = in_stretches(bursts, "burst_start", "burst_end").join(in_stretches(reach, "low", "high"), "stretch")
     return pairs.where("burst_end >= low AND burst_start <= high").select(*bursts.columns).distinct()
 

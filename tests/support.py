@@ -54,7 +54,9 @@ def upload(root: Path, files: Mapping[str, str | bytes], table: str = "ordens_se
 
 def landing_objects(files: Mapping[str, str | bytes], prefix: str = RAW) -> list[dict]:
     """The rows of a snapshot of the landing store that holds some files."""
-    return [{"name": prefix + name, "updated_ts": NOON, "content": as_bytes(content)} for name, content in files.items()]
+    return [
+        {"name": prefix + name, "updated_ts": NOON, "content": as_bytes(content)} for name, content in files.items()
+    ]
 
 
 def stored_rows(data_dir: str, spec: TableSpec) -> list[dict]:

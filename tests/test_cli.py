@@ -76,8 +76,12 @@ def test_load_takes_its_tables_from_a_declaration_file(spark, tmp_path):
 
 def test_a_declared_table_joins_the_refresh_and_a_stale_mart_is_found_without_a_build(spark, tmp_path):
     reference = {"dtype": "int", "foreign_key": {"table": "equipamentos", "column": "id"}}
-    (declarations := tmp_path / "tables.json").write_text(json.dumps({"tables": {"meters": {"columns": {"asset": reference}}}}))
-    storing = ["--warehouse", str(tmp_path / "tables"), "--namespace-prefix", "fifth_", "--declarations", str(declarations)]
+    (declarations := tmp_path / "tables.json").write_text(
+        json.dumps({"tables": {"meters": {"columns": {"asset": reference}}}})
+    )
+    storing = [
+        "--warehouse", str(tmp_path / "tables"), "--namespace-prefix", "fifth_", "--declarations", str(declarations)
+    ]
     upload(tmp_path, {"a.json": '{"asset": 1}\n{"asset": 2}'}, "meters")
     upload(tmp_path, {"a.json": json.dumps(EQUIPMENT_RECORD)}, "equipamentos")
     upload(tmp_path, {"a.json": json.dumps(TECHNICIAN_RECORD)}, "tecnicos")

@@ -1,4 +1,7 @@
-"""Cutting a JSON file at any byte ranges loses, repeats and changes no record. Broken files are made up for the tests."""
+"""Cutting a JSON file at any byte ranges loses, repeats and changes no record.
+
+The broken files are made up for the tests.
+"""
 
 import json
 import tracemalloc

@@ -126,7 +126,9 @@ def test_restatements_are_the_difference_of_two_full_builds(spark, data_dir, tmp
 
 
 def test_moving_a_cost_from_spares_to_labour_is_a_restatement(spark):
-    versions = [{"id": 1, "custo_pecas": 500.0, "custo_mao_obra": 0.0}, {"id": 1, "custo_pecas": 100.0, "custo_mao_obra": 400.0}]
+    versions = [
+        {"id": 1, "custo_pecas": 500.0, "custo_mao_obra": 0.0}, {"id": 1, "custo_pecas": 100.0, "custo_mao_obra": 400.0}
+    ]
     old, new = (frame(spark, ORDERS, [version]) for version in versions)
     equipment = frame(spark, EQUIPMENT, [])
     assert tuples_of(cost_changes(old, equipment, new, equipment)) == [(None, None, None, 0, -400, 400, 0, 0)]
@@ -153,7 +155,10 @@ def test_the_dry_run_lists_every_problem_of_a_file(spark, tmp_path):
 
 def test_the_dry_run_lists_every_problem_of_a_record_and_that_of_a_whole_file_once(spark):
     # The broken files are made up for the test.
-    files = {"a.json": order_json(turno="1", custo_pecas='"abc"', status="null"), "b.json": f"{SOUND}\n".encode("latin-1") * 9}
+    files = {
+        "a.json": order_json(turno="1", custo_pecas='"abc"', status="null"),
+        "b.json": f"{SOUND}\n".encode("latin-1") * 9,
+    }
     objects = frame(spark, LANDING_FILES, landing_objects(files, f"{RAW}ordens_servico/"))
     assert tuples_of(load_problems(objects, read=partial(as_pieces, piece_bytes=500)), "problem", "occurrences") == [
         ("a value of the wrong type in custo_pecas", 1),

@@ -211,7 +211,9 @@ def test_segments_are_compact_and_settled(spark, data_dir, tmp_path):
     centres = points.groupby(assets.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     stored = pd.read_parquet(tmp_path / "profiles").set_index("segment").sort_index()
-    assert stored.to_numpy() == pytest.approx(np.c_[assets.groupby("segment").size(), features.groupby(assets.segment).mean()])
+    assert stored.to_numpy() == pytest.approx(
+        np.c_[assets.groupby("segment").size(), features.groupby(assets.segment).mean()]
+    )
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == assets.segment).mean() >= 0.98
     assert distances[assets.index, assets.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
@@ -260,7 +262,9 @@ def test_forecast_expects_a_yearly_peak_and_heeds_months_long_past(spark):
         spent = {step: 3_000.0 if step % 12 == 1 else 1_000.0 for step in range(-48, 0)} | {-36: cost_three_years_ago}
         rows = [("a", shift_month(cut_off, step), cost, 0.0) for step, cost in spent.items()]
         costs = spark.createDataFrame(rows, "setor string, ano_mes date, custo_total double, variance double")
-        return [cost for _, cost in tuples_of(forecast_against_actuals(fit(costs, cut_off), costs), "ano_mes", "forecast")]
+        return [
+            cost for _, cost in tuples_of(forecast_against_actuals(fit(costs, cut_off), costs), "ano_mes", "forecast")
+        ]
 
     cut_off = date(2025, 10, 1)
     usual = forecast(1_000.0)

@@ -256,7 +256,9 @@ def test_listed_date_formats_load_and_the_audit_has_the_real_uri(spark, loader,
 
     lenient = Loader(loader.store, loader.warehouse, date_formats=["MM/dd/yyyy", "yyyyMMdd"])
     assert tuples_of(lenient.run().audit, "source_file") == [(f"file:{tmp_path}/{ORDER_FOLDER}a.json",)]
-    assert tuples_of(lenient.staging.read()[ORDERS.name], "data_abertura", "data_conclusao") == [(date(2024, 3, 2), None)]
+    assert tuples_of(lenient.staging.read()[ORDERS.name], "data_abertura", "data_conclusao") == [
+        (date(2024, 3, 2), None)
+    ]
 
 
 def test_nested_folders_are_listed_by_many_tasks(spark, tmp_path):
@@ -274,7 +276,9 @@ def test_named_arrivals_and_earlier_rejections_load_without_any_listing(spark, l
     monkeypatch.delattr(folders, "matching")
 
     names = [(ORDER_FOLDER + name,) for name in ("new.json", "new.json", "gone.json", "../../x.json")]
-    assert errors_by_name(loader.run(arrivals=small_table(spark, names, "name string"))).keys() == {"new.json", "bad.json"}
+    assert errors_by_name(loader.run(arrivals=small_table(spark, names, "name string"))).keys() == {
+        "new.json", "bad.json"
+    }
     assert staged_ids(loader) == [1, 2]
 
 

@@ -139,8 +139,12 @@ def test_a_closed_month_stays_as_it_is(spark, warehouse):
 
 
 def test_a_quarantined_record_keeps_the_text_that_was_delivered(spark, tmp_path):
-    conform_order_records(spark, write_data_dir(tmp_path, {RAW_ORDER_RECORDS: [raw_record(1), raw_record(2, id=" 1,5")]}))
-    held = spark.table("quarantine.order_records").selectExpr("record_id", "id", "delivered.id AS text", "failed_columns")
+    conform_order_records(
+        spark, write_data_dir(tmp_path, {RAW_ORDER_RECORDS: [raw_record(1), raw_record(2, id=" 1,5")]})
+    )
+    held = spark.table("quarantine.order_records").selectExpr(
+        "record_id", "id", "delivered.id AS text", "failed_columns"
+    )
     assert tuples_of(held) == [(2, None, " 1,5", "id")]
     assert tuples_of(spark.table("clean.order_records"), "record_id", "id") == [(1, 1)]
 

@@ -51,11 +51,15 @@ def plant_dir(tmp_path_factory):
 @pytest.fixture
 def with_orders(tmp_path):
     """Makes a data folder of the given orders, numbered from 1."""
-    return lambda orders: write_data_dir(tmp_path, {ORDERS: [{"id": n, **row} for n, row in enumerate(orders, start=1)]})
+    return lambda orders: write_data_dir(
+        tmp_path, {ORDERS: [{"id": n, **row} for n, row in enumerate(orders, start=1)]}
+    )
 
 
 def failure(day: int, asset: int = 1, **others) -> dict:
-    return {"equipamento_id": asset, "tipo_manutencao": "Corretiva", "data_abertura": JANUARY + timedelta(day), **others}
+    return {
+        "equipamento_id": asset, "tipo_manutencao": "Corretiva", "data_abertura": JANUARY + timedelta(day), **others
+    }
 
 
 def downtimes(*hours_by_asset: list[float]) -> list[dict]:
@@ -100,4 +104,6 @@ def test_a_cost_equal_to_its_fence_is_no_outlier_and_an_absurd_one_is(spark, wit
 @pytest.mark.parametrize("absurd", [1e30, 1e300])
 def test_a_hundredth_beside_an_absurd_amount_still_decides_the_place(spark, with_orders, ranking, absurd):
     places = ranking(spark, with_orders(downtimes([absurd], [absurd, 0.01], [5.0])))
-    assert tuples_of(places, "place", "equipamento_id", "horas_parada_total") == [(1, 2, absurd), (2, 1, absurd), (3, 3, 5)]
+    assert tuples_of(places, "place", "equipamento_id", "horas_parada_total") == [
+        (1, 2, absurd), (2, 1, absurd), (3, 3, 5)
+    ]
