@@ -3,10 +3,11 @@
 Every pair that shares a band counts, yet no bucket is capped and no bucket's pairs are listed:
 
 1. Documents with the same set are one, represented by the smallest id.
-2. A bucket's members are verified against its most central one. In all but a few buckets that joins them all.
-3. Of the members of the other buckets, those go on that a prefix filter cannot rule out. It discards, for instance, the
-   many documents that have only a popular passage in common.
-4. What is left of each bucket is compared in tiles of bounded size, which return only links that join two groups.
+2. The buckets that have the same most central member are one neighbourhood, so that a document is handled once and not
+   once for each band. Its members are verified against that centre, which joins them all in most neighbourhoods.
+3. Of the members of the others, those go on that a prefix filter cannot rule out. It discards, for instance, the many
+   documents that have only a popular passage in common.
+4. What is left of a neighbourhood is compared in tiles of bounded size, which return only links that join two groups.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import one_per_id, texts_of
@@ -33,6 +34,7 @@ from millwright.llm.tasks import (
     summarise,
 )
 from millwright.operators.components import component_roots
+from millwright.operators.lookup import lookup
 from millwright.sources.scratch import temporary_results
 
 _LINKS = "one long, other long"
@@ -64,15 +66,17 @@ def near_duplicates(
         signed = store((minhash or CirculantMinHash.for_threshold(threshold)).sign(texts, shingle_words), "signatures")
         signed = signed.join(_originals(signed), "fingerprint", "left")
         signed = signed.withColumn("original", F.coalesce("original", "doc_id"))
-        members = _shared_buckets(signed.where("original = doc_id AND n_shingles > 0"))
+        members = _neighbourhoods(signed.where("original = doc_id AND n_shingles > 0"))
         candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         sets = store(with_shingles(candidates, shingle_words), "shingles")
 
+        members = members.where("doc_id != centre")
         roots = component_roots(_links_to_centres(members, sets, least))
-        unsettled = store(_mixed_buckets(_in_components(members, roots, "doc_id")), "unsettled")
+        unsettled = store(_in_mixed_neighbourhoods(_in_components(members, roots, "doc_id")), "unsettled")
         if not unsettled.isEmpty():
-            undecided = unsettled.join(_not_ruled_out(unsettled, sets, least), "doc_id", "left_semi")
-            more = store(_links_in_tiles(store(undecided, "undecided"), sets, least, tile_shingles), "links")
+            sets = store(sets.join(unsettled.select("doc_id", "component_id").distinct(), "doc_id"), "shingles")
+            undecided = store(unsettled.join(_not_ruled_out(sets, least), "doc_id", "left_semi"), "undecided")
+            more = store(_links_in_tiles(undecided, sets.drop("component_id"), least, tile_shingles), "links")
             roots = roots if more.isEmpty() else component_roots(roots.union(more))
 
         grouped = _in_components(signed, roots, "original")
@@ -92,26 +96,27 @@ def _originals(signed: DataFrame) -> DataFrame:
     return store(copied.drop("copies"), "originals")
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, each with its bucket's ``centre``.
+def _neighbourhoods(signed: DataFrame) -> DataFrame:
+    """The members of the buckets that have several, once for each different ``centre`` of their buckets.
 
     The centre is the member that meets the most documents in all its buckets, such as the text that others were
-    edited from.
+    edited from. It lies in one bucket of each band, so a neighbourhood unites no more buckets than there are bands.
     """
     cells = signed.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = store(cells.groupBy("bucket").count().where("count > 1"), "buckets")
     met = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
     members = store(cells.join(shared, "bucket").withColumn("met", met), "members")
     centres = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
-    return members.join(store(centres, "centres"), "bucket").drop("count", "met")
+    centred = lookup(members, centres, ["bucket"], "inner")
+    return store(centred.select("doc_id", "n_shingles", "centre").distinct(), "neighbourhoods")
 
 
 def _links_to_centres(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    pairs = members.where("doc_id != centre").select("doc_id", "centre").distinct()
-    both = pairs.join(sets, "doc_id").join(sets.toDF("centre", "central"), "centre")
-    common = F.array_intersect("shingles", "central")
-    sizes = (F.size(shingles).cast("long") for shingles in (common, "shingles", "central"))
-    return both.where(_is_similar(*sizes, least)).select("doc_id", "centre")
+    pairs = members.select(F.col("doc_id").alias("member"), "centre")
+    # Renamed alike on both sides, the sets are shuffled once for the two joins.
+    both = pairs.join(sets.toDF("member", "own"), "member").join(sets.toDF("centre", "central"), "centre")
+    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("own", "central"), "own", "central"))
+    return both.where(_is_similar(*sizes, least)).select("member", "centre")
 
 
 def _in_components(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
@@ -119,21 +124,22 @@ def _in_components(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     return found.withColumn("component_id", F.coalesce("component_id", node))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that still hold an unverified pair from two components."""
-    others = members.where("doc_id != centre").drop("centre")
-    mixed = others.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("mixed")).where("mixed")
-    return others.join(store(mixed, "mixed"), "bucket", "left_semi")
+def _in_mixed_neighbourhoods(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that still hold an unverified pair from two components."""
+    return lookup(members, members.groupBy("centre").agg(_is_mixed()).where("mixed"), ["centre"], "left_semi")
 
 
-def _not_ruled_out(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The ids of the members that might be similar to a member of another component.
+def _is_mixed() -> Column:
+    return (F.min("component_id") < F.max("component_id")).alias("mixed")
+
+
+def _not_ruled_out(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The ids of the sets that might be similar to a set of another component.
 
     With all shingles in one order, rare ones first, two sets have no more in common than either has ``left`` from their
     first common shingle on. That shingle therefore lies early in both (Xiao and others, "Efficient Similarity Joins for
     Near Duplicate Detection", 2008). The order affects how much is ruled out, but never loses a pair.
     """
-    sets = store(sets.join(members.select("doc_id", "component_id").distinct(), "doc_id"), "shingles")
     frequencies = sets.sparkSession.sparkContext.broadcast(_slot_frequencies(sets))
 
     def list_prefixes(batches: Batches) -> Iterator[list]:
@@ -147,11 +153,11 @@ def _not_ruled_out(members: DataFrame, sets: DataFrame, least: Fraction) -> Data
 
     schema = "doc_id long, component_id long, shingle long, size long, left long"
     prefixes = store(map_batches(sets, list_prefixes, schema), "prefixes")
-    is_mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    shared = store(prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), is_mixed).where("mixed"), "shared")
-    possible = prefixes.join(shared, "shingle").where(_is_similar(*map(F.col, ("left", "size", "smallest")), least))
-    contested = store(possible.groupBy("shingle").agg(is_mixed).where("mixed"), "contested")
-    return possible.join(contested, "shingle", "left_semi").select("doc_id").distinct()
+    shared = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), _is_mixed()).where("mixed")
+    could_match = _is_similar(*map(F.col, ("left", "size", "smallest")), least)
+    possible = prefixes.join(store(shared, "shared"), "shingle").where(could_match)
+    contested = possible.groupBy("shingle").agg(_is_mixed()).where("mixed")
+    return lookup(possible, contested, ["shingle"], "left_semi").select("doc_id").distinct()
 
 
 def _bounded(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -182,25 +188,25 @@ def _slot_frequencies(sets: DataFrame) -> np.ndarray:
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
-    """Links between components that span all the similar pairs of each bucket.
+    """Links between components that span all the similar pairs of each neighbourhood.
 
-    A bucket's largest component needs no comparison with itself. So all members are dealt into tiles, those outside the
+    Its largest component needs no comparison with itself. So all members are dealt into tiles, those outside the
     largest component into tiles once more, and each tile of the one kind meets each of the other.
     """
     load = F.sum(F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _TILE_DOCUMENTS)).cast("decimal(20,6)"))
-    components = members.groupBy("bucket", "component_id").agg(load.alias("load"))
-    buckets = components.groupBy("bucket").agg(
+    components = members.groupBy("centre", "component_id").agg(load.alias("load"))
+    tilings = components.groupBy("centre").agg(
         F.max_by("component_id", F.struct("load", "component_id")).alias("largest"),
         F.ceil(F.sum("load")).cast("int").alias("columns"),
         F.ceil(F.sum("load") - F.max("load")).cast("int").alias("rows"),
     )
-    tiled = members.join(store(buckets.where("rows > 0"), "tilings"), "bucket").join(sets, "doc_id")
+    tiled = members.join(store(tilings.where("rows > 0"), "tilings"), "centre").join(sets, "doc_id")
 
     def side(chosen: DataFrame, own: str, across: str) -> DataFrame:
         tile = F.pmod(F.hash("doc_id"), f"{own}s").alias(own)
         each = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across)
         member = F.struct("component_id", "shingles").alias(f"{own}_set")
-        return chosen.select(F.col("bucket").alias(f"{own}_bucket"), tile, each, member)
+        return chosen.select(F.col("centre").alias(f"{own}_centre"), tile, each, member)
 
     schema = arrow_schema(_LINKS)
 
@@ -208,8 +214,8 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, least: Fraction, tile_s
         links = _spanning_links(*outsiders["row_set"].flatten(), *everyone["column_set"].flatten(), least)
         return pa.Table.from_pylist([{"one": one, "other": other} for one, other in links], schema)
 
-    outsiders = side(tiled.where("component_id != largest"), "row", "column").groupBy("row_bucket", "row", "column")
-    everyone = side(tiled, "column", "row").groupBy("column_bucket", "row", "column")
+    outsiders = side(tiled.where("component_id != largest"), "row", "column").groupBy("row_centre", "row", "column")
+    everyone = side(tiled, "column", "row").groupBy("column_centre", "row", "column")
     return outsiders.cogroup(everyone).applyInArrow(compare_tiles, _LINKS)
 
 
