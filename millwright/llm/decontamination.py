@@ -16,17 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import texts_of, utf8
-from millwright.llm.tasks import Batches, map_batches, matrix_column, store, store_result, summarise, text_batches
+from millwright.llm.sieve import Sieve
+from millwright.llm.tasks import Batches, map_batches, matrix_column, store, store_result, text_batches
 from millwright.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
 from millwright.sources.scratch import temporary_results
 
-# The filter of benchmark seeds takes 8 MB, however many there are. A fuller one only lets more rows into the join.
-_FILTER_BITS = 26
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SEEDS = "id long, n_words long, place long, seed long, around array<int>"
 
@@ -84,34 +82,13 @@ def _seeds_of(batches: Batches, rule: OverlapRule) -> Iterator[_Seeds]:
             yield _Seeds(rows, words, hashes, places[-1] + 1, gram_hashes(hashes, places, seed=number))
 
 
-def _filter_cells(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the filter that stands for each seed, and the seed's two bits in it."""
-    one, low = np.uint64(1), np.uint64(63)
-    cells = (seeds >> np.uint64(70 - _FILTER_BITS)).view(np.int64)
-    return cells, one << (seeds & low) | one << (seeds >> np.uint64(6) & low)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    def set_bits(batches: Batches) -> Iterator[np.ndarray]:
-        bits = np.zeros(1 << _FILTER_BITS - 6, np.uint64)
-        for rows in batches:
-            np.bitwise_or.at(bits, *_filter_cells(rows["seed"].to_numpy().view(np.uint64)))
-        yield bits
-
-    bits = summarise(seeds.select("seed"), set_bits, np.bitwise_or)
-    return next(set_bits([])) if bits is None else bits
-
-
-def _seed_rows(texts: DataFrame, rule: OverlapRule, outside: int, wanted: Broadcast | None = None) -> DataFrame:
+def _seed_rows(texts: DataFrame, rule: OverlapRule, outside: int, wanted: Sieve | None = None) -> DataFrame:
     """Seeds with the hashes of the words around them, which are ``outside`` beyond the ends of the text."""
     reach = np.arange(-rule.lead, rule.window)
 
     def list_seeds(batches: Batches) -> Iterator[list]:
         for rows, words, word_hashes, span, hashes in _seeds_of(batches, rule):
-            chosen = np.arange(len(hashes))
-            if wanted:
-                cells, bits = _filter_cells(hashes)
-                chosen = np.flatnonzero(wanted.value[cells] & bits == bits)
+            chosen = np.flatnonzero(wanted.admits(hashes)) if wanted else np.arange(len(hashes))
             owners = np.searchsorted(words.offsets, chosen, side="right") - 1
             fits = chosen + span <= words.offsets[owners + 1]
             chosen, owners = chosen[fits], owners[fits]
@@ -133,14 +110,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     among them. Null and empty texts overlap nothing; ids that are null or repeated are reported once, for all their
     rows.
     """
-    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text"))
-    with temporary_results(spark):
+    with temporary_results(docs.sparkSession):
         tested = _seed_rows(items, rule, outside=-1).withColumn("length", F.least("n_words", F.lit(rule.window)))
         distinct = tested.groupBy("seed", F.col("around").alias("expected"), "length").agg(F.min("id").alias("item_id"))
         tested = store(distinct, "benchmark-seeds")
-        wanted = spark.sparkContext.broadcast(_seed_filter(tested))
-        hits = _seed_rows(texts_of(docs), rule, outside=-2, wanted=wanted).join(tested, "seed")
+        hits = _seed_rows(texts_of(docs), rule, outside=-2, wanted=Sieve(tested.select("seed"))).join(tested, "seed")
         overlaps = _verified(hits, rule).groupBy(F.col("id").alias("doc_id"), "item_id").agg(
             F.min(F.greatest("first_word", F.lit(0))).alias("first_word"),
             F.max(F.least(F.col("first_word") + F.col("length"), "n_words")).alias("end_word"),

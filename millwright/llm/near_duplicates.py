@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm.corpus import one_per_id, texts_of
 from millwright.llm.minhash import CirculantMinHash, with_shingles
+from millwright.llm.sieve import sifted
 from millwright.llm.tasks import (
     Batches,
     arrow_schema,
@@ -67,14 +68,13 @@ def near_duplicates(
         signed = signed.join(_originals(signed), "fingerprint", "left")
         signed = signed.withColumn("original", F.coalesce("original", "doc_id"))
         members = _neighbourhoods(signed.where("original = doc_id AND n_shingles > 0"))
-        candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = store(with_shingles(candidates, shingle_words), "shingles")
+        sets = store(with_shingles(_of_documents(texts, members.select("doc_id")), shingle_words), "shingles")
 
         members = members.where("doc_id != centre")
         roots = component_roots(_links_to_centres(members, sets, least))
         unsettled = store(_in_mixed_neighbourhoods(_in_components(members, roots, "doc_id")), "unsettled")
         if not unsettled.isEmpty():
-            sets = store(sets.join(unsettled.select("doc_id", "component_id").distinct(), "doc_id"), "shingles")
+            sets = store(_of_documents(sets, unsettled.select("doc_id", "component_id")), "shingles")
             undecided = store(unsettled.join(_not_ruled_out(sets, least), "doc_id", "left_semi"), "undecided")
             more = store(_links_in_tiles(undecided, sets.drop("component_id"), least, tile_shingles), "links")
             roots = roots if more.isEmpty() else component_roots(roots.union(more))
@@ -89,6 +89,11 @@ def _is_similar(common, one_size, other_size, least: Fraction):
     return common * (least.numerator + least.denominator) >= (one_size + other_size) * least.numerator
 
 
+def _of_documents(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The long rows of some documents. Their ids grow with the corpus, so they are hashed and never broadcast."""
+    return sifted(rows, wanted, "doc_id").join(wanted.distinct().hint("shuffle_hash"), "doc_id")
+
+
 def _originals(signed: DataFrame) -> DataFrame:
     """The smallest id of each set that several documents have."""
     sets = signed.where("n_shingles > 0").groupBy("fingerprint")
@@ -105,7 +110,7 @@ def _neighbourhoods(signed: DataFrame) -> DataFrame:
     cells = signed.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = store(cells.groupBy("bucket").count().where("count > 1"), "buckets")
     met = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
-    members = store(cells.join(shared, "bucket").withColumn("met", met), "members")
+    members = store(sifted(cells, shared, "bucket").join(shared, "bucket").withColumn("met", met), "members")
     centres = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
     centred = lookup(members, centres, ["bucket"], "inner")
     return store(centred.select("doc_id", "n_shingles", "centre").distinct(), "neighbourhoods")
