@@ -21,24 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import one_per_id, texts_of
+from millwright.llm.links import LINKS, as_stars, group_roots
 from millwright.llm.minhash import CirculantMinHash, with_shingles
 from millwright.llm.sieve import sifted
-from millwright.llm.tasks import (
-    Batches,
-    arrow_schema,
-    expand,
-    list_values,
-    map_batches,
-    slices,
-    store,
-    store_result,
-    summarise,
-)
-from millwright.operators.components import component_roots
+from millwright.llm.tasks import Batches, expand, list_values, map_batches, slices, store, store_result, summarise
 from millwright.operators.lookup import lookup
 from millwright.sources.scratch import temporary_results
 
-_LINKS = "one long, other long"
 _FREQUENCY_SLOTS = 1 << 22
 _SHINGLES_AT_ONCE = 1 << 19
 _COLUMNS_AT_ONCE = 4_096
@@ -71,13 +60,13 @@ def near_duplicates(
         sets = store(with_shingles(_of_documents(texts, members.select("doc_id")), shingle_words), "shingles")
 
         members = members.where("doc_id != centre")
-        roots = component_roots(_links_to_centres(members, sets, least))
+        roots = group_roots(store(_links_to_centres(members, sets, least), "links"))
         unsettled = store(_in_mixed_neighbourhoods(_in_components(members, roots, "doc_id")), "unsettled")
         if not unsettled.isEmpty():
             sets = store(_of_documents(sets, unsettled.select("doc_id", "component_id")), "shingles")
             undecided = store(unsettled.join(_not_ruled_out(sets, least), "doc_id", "left_semi"), "undecided")
             more = store(_links_in_tiles(undecided, sets.drop("component_id"), least, tile_shingles), "links")
-            roots = roots if more.isEmpty() else component_roots(roots.union(more))
+            roots = roots if more.isEmpty() else group_roots(roots.union(more))
 
         grouped = _in_components(signed, roots, "original")
         kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
@@ -213,15 +202,12 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, least: Fraction, tile_s
         member = F.struct("component_id", "shingles").alias(f"{own}_set")
         return chosen.select(F.col("centre").alias(f"{own}_centre"), tile, each, member)
 
-    schema = arrow_schema(_LINKS)
-
     def compare_tiles(outsiders: pa.Table, everyone: pa.Table) -> pa.Table:
-        links = _spanning_links(*outsiders["row_set"].flatten(), *everyone["column_set"].flatten(), least)
-        return pa.Table.from_pylist([{"one": one, "other": other} for one, other in links], schema)
+        return _spanning_links(*outsiders["row_set"].flatten(), *everyone["column_set"].flatten(), least)
 
     outsiders = side(tiled.where("component_id != largest"), "row", "column").groupBy("row_centre", "row", "column")
     everyone = side(tiled, "column", "row").groupBy("column_centre", "row", "column")
-    return outsiders.cogroup(everyone).applyInArrow(compare_tiles, _LINKS)
+    return outsiders.cogroup(everyone).applyInArrow(compare_tiles, LINKS)
 
 
 def _spanning_links(
@@ -230,20 +216,15 @@ def _spanning_links(
     column_components: pa.ChunkedArray,
     column_sets: pa.ChunkedArray,
     least: Fraction,
-) -> list[tuple[int, int]]:
+) -> pa.Table:
     """For two tiles: fewer links than they have components, which join whatever their similar pairs join."""
     if not len(row_sets) or not len(column_sets):
-        return []
+        return as_stars(*np.empty((2, 0), np.int64))
     (row_offsets, row_shingles), (column_offsets, column_shingles) = list_values(row_sets), list_values(column_sets)
     common = _intersection_sizes(row_offsets, row_shingles, column_offsets, column_shingles)
     similar = _is_similar(common, np.diff(row_offsets)[:, None], np.diff(column_offsets), least)
-    components = np.concatenate([row_components.to_numpy(), column_components.to_numpy()])
-    joined = components.copy()
-    for row in np.flatnonzero(similar.any(axis=1)):
-        reached = np.append(joined[len(row_sets) :][similar[row]], joined[row])
-        if reached.min() < reached.max():
-            joined[np.isin(joined, reached)] = reached.min()
-    return sorted({(one, other) for one, other in zip(components.tolist(), joined.tolist()) if one != other})
+    rows, columns = np.nonzero(similar)
+    return as_stars(row_components.to_numpy()[rows], column_components.to_numpy()[columns])
 
 
 def _intersection_sizes(
