@@ -78,6 +78,5 @@ def stream_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Loader.in_sandbox(store, read_staging(spark, data_dir)).warehouse
     for wave in split_into_batches(store.with_paths(read_table(spark, data_dir, LANDING_FILES)), BATCHES, "name"):
         store.restore(wave)
-        job = RefreshOnArrival(Loader(store, warehouse), folder, keep_going=True)
-        drain(job.writer())
-    return job.last_report.build.built[COST_MART.name]
+        drain(RefreshOnArrival(Loader(store, warehouse), folder, keep_going=True).writer())
+    return warehouse.read(COST_MART.layer, COST_MART.name)
