@@ -2,10 +2,10 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token. Every token belongs
 to a *unit*: the most frequent have one each, and all others, unseen ones too, share theirs with words of similar
-spelling. ``maxent`` predicts the unit from the context, and a word takes its share of its unit by its smoothed count.
+spelling. ``maxent`` predicts the unit from the words before it, and then the word within its unit from the same words.
 
-Counts are exact for the whole vocabulary, in which a word is its 64-bit hash. Only a bounded head is broadcast; the
-counts of the other words are joined.
+The model holds the whole vocabulary, in which a word is its 64-bit hash. Every task has a copy of it and of the weight
+table, so the memory that a task needs grows with the corpus.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import texts_of
-from millwright.llm.maxent import Architecture, Network, Update, average
-from millwright.llm.tasks import Batches, list_column, map_batches, offsets_of, store, summarise, text_batches
+from millwright.llm.maxent import Architecture, Leaves, Network, Update, average
+from millwright.llm.tasks import Batches, map_batches, offsets_of, store, summarise, text_batches
 from millwright.llm.words import Words
+from millwright.sources.scratch import temporary_results
 
 SMOOTHING = 0.1
 
@@ -48,58 +49,57 @@ class _Tokens(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """The head of the vocabulary with counts and units, and the spellings at which the shared units begin."""
+    """Every training word, and the spellings at which the shared units begin.
+
+    ``counts`` and ``units`` have an entry for each word, and then one for the unknown word of each shared unit.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     units: np.ndarray
     shared_from: np.ndarray
-    shared_units: np.ndarray
 
     @classmethod
-    def of(cls, head: pa.Table, units: int) -> Lexicon:
-        """Give half of the units to single words and the rest to equal masses of others, all in spelling order."""
-        head = head.sort_by([("count", "descending"), ("word", "ascending")])
-        words, spellings, counts = (head[name].to_numpy() for name in ("word", "spelling", "count"))
-        single = min(len(words), units // 2)
+    def of(cls, vocabulary: pa.Table, units: int, head_words: int) -> Lexicon:
+        """Give up to half of the units to single words and the rest to equal masses of others, in spelling order."""
+        vocabulary = vocabulary.sort_by([("count", "descending"), ("word", "ascending")])
+        words, spellings, counts = (vocabulary[name].to_numpy() for name in ("word", "spelling", "count"))
+        single = min(len(words), units // 2, head_words)
         rest = single + np.argsort(spellings[single:], kind="stable")
         parts = offsets_of(counts[rest])[:-1] / max(counts[rest].sum(), 1) * (units - single - 1)
         shared_from = np.union1d([0], spellings[rest][np.unique(parts.astype(int), return_index=True)[1]])
         ranks = np.argsort(np.argsort(np.concatenate([spellings[:single], shared_from]), kind="stable"))
-        numbers = ranks * units // len(ranks)
-        shared = cls(words, counts, numbers[:0], shared_from, numbers[single:])
-        return shared._replace(units=np.concatenate([numbers[:single], shared.units_by_spelling(spellings[single:])]))
-
-    def units_by_spelling(self, spellings: np.ndarray) -> np.ndarray:
-        """The shared units of words."""
-        return self.shared_units[np.searchsorted(self.shared_from, spellings, side="right") - 1]
+        own, shared = np.split((ranks * units // len(ranks)).astype(np.int32), [single])
+        others = shared[np.searchsorted(shared_from, spellings[single:], side="right") - 1]
+        return cls(words, np.pad(counts, (0, len(shared))), np.concatenate([own, others, shared]), shared_from)
 
 
 class _Lookup:
-    """A lexicon with a hash index, which each task builds for itself."""
+    """A lexicon and its words' leaves with a hash index, which each task builds for itself."""
 
-    def __init__(self, arrays: Sequence[np.ndarray]):
-        self._lexicon = Lexicon(*arrays)
+    def __init__(self, shape: Architecture, lexicon: Sequence[np.ndarray], leaves: Sequence[np.ndarray]):
+        self._shape, self._lexicon, self._leaves = shape, Lexicon(*lexicon), Leaves(*leaves)
         self._index = pd.Index(self._lexicon.words)
-        self._units, self._counts = np.append(self._lexicon.units, 0), np.append(self._lexicon.counts, 0)
 
-    def __call__(self, words: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is in the head, else 0."""
-        places = self._index.get_indexer(words)
-        units, beyond = self._units[places], np.flatnonzero(places < 0)
-        units[beyond] = self._lexicon.units_by_spelling(spellings[beyond])
-        return units, self._counts[places]
+    def __call__(self, tokens: _Tokens) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, Leaves]]:
+        """The count of each token, 0 if it is unknown, and the units, features and leaves that the network takes."""
+        entries = self._index.get_indexer(tokens.words)
+        unknown = np.flatnonzero(entries < 0)
+        shared = np.searchsorted(self._lexicon.shared_from, tokens.spellings[unknown], side="right") - 1
+        entries[unknown] = len(self._index) + shared
+        units = self._lexicon.units[entries]
+        features = self._shape.features(tokens.words, tokens.offsets, units)
+        return self._lexicon.counts[entries], (units, features, self._leaves.take(entries))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` is a stored table of every training ``word`` with its ``count``."""
+    """A trained model. ``leaves`` has a leaf for each entry of the lexicon."""
 
-    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     lexicon: Lexicon
-    unit_masses: np.ndarray
+    leaves: Leaves
     network: Network
 
     @classmethod
@@ -114,42 +114,35 @@ class LanguageModel:
 
         The documents are dealt into one share for each of ``rates``. Every task descends through its part of a share
         from the same weights, and the tasks' changes are averaged before the next share. Each row is a document, a null
-        text an empty one. Without documents, every token is the unknown one and has probability 1.
+        text an empty one. Without documents, every token is the unknown one and has probability 1. At most
+        ``head_words`` frequent words get a unit to themselves, which only shortens their way through the tree.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
-        vocabulary = store(_count_words(texts.select("text")), "vocabulary")
-        head, train_tokens, distinct_tokens = _head(vocabulary, head_words)
-        lexicon = Lexicon.of(head, shape.units)
-        arrays = spark.sparkContext.broadcast(tuple(lexicon))
-
-        def weigh_units(batches: Batches) -> Iterator[np.ndarray]:
-            lookup = _Lookup(arrays.value)
-            for rows in batches:
-                units, _ = lookup(rows["word"].to_numpy(), rows["spelling"].to_numpy())
-                yield np.bincount(units, rows["count"].to_numpy() + SMOOTHING, shape.units)
-
-        # Each shared unit also holds one unknown word.
-        masses = np.bincount(lexicon.shared_units, minlength=shape.units) * SMOOTHING
-        if distinct_tokens:
-            masses += summarise(vocabulary, weigh_units, np.add)
-        biases = shape.biases(masses)
+        with temporary_results(spark):
+            vocabulary = store(_count_words(texts.select("text")), "vocabulary")
+            lexicon = Lexicon.of(vocabulary.toArrow(), shape.units, head_words)
+        train_tokens = int(lexicon.counts.sum())
+        shape = shape.sized_for(train_tokens)
+        leaves, biases = shape.word_trees(lexicon.units, lexicon.counts + SMOOTHING)
+        arrays = spark.sparkContext.broadcast((tuple(lexicon), tuple(leaves)))
+        fixed = spark.sparkContext.broadcast(biases)
         weights = np.zeros((shape.table_rows + len(biases), shape.branching), np.float32)
 
         def descend(share: DataFrame, rate: float) -> Update | None:
             start = spark.sparkContext.broadcast(weights)
 
             def descend_locally(batches: Batches) -> Iterator[Update]:
-                lookup, network = _Lookup(arrays.value), Network(shape, biases, start.value).copy()
+                lookup, network = _Lookup(shape, *arrays.value), Network(shape, fixed.value, start.value).copy()
                 steps = np.zeros(len(start.value), np.float32)
                 for _, some in text_batches(batches):
-                    tokens = _Tokens.of(some)
-                    units, _ = lookup(tokens.words, tokens.spellings)
-                    network.descend(units, shape.features(units, tokens.offsets), steps, rate)
+                    _, inputs = lookup(_Tokens.of(some))
+                    network.descend(*inputs, steps, rate)
                 rows = np.flatnonzero(steps).astype(np.int32)
-                yield rows, steps[rows], (network.weights - start.value).astype(np.float16)[rows]
+                changes = np.subtract(network.weights, start.value, out=network.weights)
+                yield rows, steps[rows], changes.astype(np.float16)[rows]
 
             update = summarise(share, descend_locally, average)
-            start.unpersist()
+            start.destroy()
             return update
 
         tasks = max(spark.sparkContext.defaultParallelism, train_tokens // max(len(rates), 1) // _TOKENS_PER_UPDATE)
@@ -158,7 +151,9 @@ class LanguageModel:
             if update := descend(share.coalesce(tasks), rate):
                 rows, _, changes = update
                 weights[rows] += changes
-        return cls(vocabulary, train_tokens, distinct_tokens, lexicon, masses, Network(shape, biases, weights))
+        arrays.destroy()
+        fixed.destroy()
+        return cls(train_tokens, len(lexicon.words), lexicon, leaves, Network(shape, biases, weights))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -166,49 +161,26 @@ class LanguageModel:
         Both scores are log10 probabilities of the whole text; the base is that of smoothed plain word counts. An empty
         or null text is its end token alone. Rows are scored on their own, whether their ids are null or repeated.
         """
-        scored = store(self._score_head(texts_of(docs)).withColumn("row", F.monotonically_increasing_id()), "scores")
-        counted = scored.select("row", F.explode("others").alias("word")).join(self.vocabulary, "word")
-        found = counted.groupBy("row").agg(
-            F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("found_counts")
-        )
-        n_known = F.col("n_head") + F.zeroifnull("n_found")
-        unknown_counts = (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
-        log_counts = F.col("head_counts") + F.zeroifnull("found_counts") + unknown_counts
-        log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
-        return scored.join(found, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            n_known.alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("unit_score")).alias("score"),
-        )
-
-    def _score_head(self, texts: DataFrame) -> DataFrame:
-        """All that a task can know of each text's score, and the ``others`` among its words, whose counts it lacks."""
-        context, shape = texts.sparkSession.sparkContext, self.network.shape
-        arrays = context.broadcast(tuple(self.lexicon))
+        context, shape = docs.sparkSession.sparkContext, self.network.shape
+        arrays = context.broadcast((tuple(self.lexicon), tuple(self.leaves)))
         parameters = context.broadcast((self.network.biases, self.network.weights))
-        log_masses = np.log(np.maximum(self.unit_masses, SMOOTHING))
+        log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
 
         def score_texts(batches: Batches) -> Iterator[list]:
-            lookup, network = _Lookup(arrays.value), Network(shape, *parameters.value).copy()
+            lookup, network = _Lookup(shape, *arrays.value), Network(shape, *parameters.value).copy()
             for rows, some in text_batches(batches):
-                words, spellings, offsets = _Tokens.of(some)
-                units, counts = lookup(words, spellings)
-                per_count = network.log_probabilities(units, shape.features(units, offsets)) - log_masses[units]
-                log_counts = np.log10(counts + SMOOTHING) * (counts > 0)
-                beyond = offsets_of(counts == 0)[offsets]
+                tokens = _Tokens.of(some)
+                (counts, inputs), starts = lookup(tokens), tokens.offsets[:-1]
                 yield [
                     rows["doc_id"],
-                    np.diff(offsets),
-                    np.diff(offsets - beyond),
-                    np.add.reduceat(log_counts, offsets[:-1]),
-                    np.add.reduceat(per_count, offsets[:-1]) / math.log(10),
-                    list_column(beyond, words[counts == 0]),
+                    np.diff(tokens.offsets),
+                    np.diff(offsets_of(counts > 0)[tokens.offsets]),
+                    np.add.reduceat(np.log10(counts + SMOOTHING) - log_total, starts),
+                    np.add.reduceat(network.log_probabilities(*inputs), starts) / math.log(10),
                 ]
 
-        schema = "doc_id long, n_tokens long, n_head long, head_counts double, unit_score double, others array<long>"
-        return map_batches(texts, score_texts, schema)
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        return map_batches(texts_of(docs), score_texts, schema)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -231,13 +203,3 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
     counted = map_batches(texts, count_words, "word long, spelling long, count long")
     return counted.groupBy("word").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count"))
-
-
-def _head(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
-    """At most ``limit`` of the most frequent words, and the numbers of all tokens and of distinct ones."""
-    band = F.floor(F.log2("count") * 8)
-    bands = sorted(vocabulary.groupBy(band).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    reached = np.cumsum([words for _, words, _ in bands])
-    too_rare = next((number for (number, _, _), words in zip(bands, reached) if words > limit), -1)
-    totals = sum(tokens for _, _, tokens in bands), sum(words for _, words, _ in bands)
-    return vocabulary.where(band > too_rare).toArrow(), *totals

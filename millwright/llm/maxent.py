@@ -1,18 +1,21 @@
-"""A hashed maximum-entropy model of the next unit, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
 The design is that of Mikolov and others, "Strategies for Training Large Scale Neural Network Language Models" (2011).
-Units are the leaves of a tree of classes and subclasses, and a unit's probability is the product of one small softmax
-on each level. A logit is a fixed bias, which alone gives the units' plain frequencies, plus one weight for each context
-feature. Features are hashed straight into one table, so the model's size does not depend on the corpus.
+Units are the leaves of a tree of classes and subclasses. Below each hangs a tree of its words, as deep as their number
+demands. A word's probability is the product of one small softmax at each node above it. A logit is a fixed bias, which
+alone gives the words' plain frequencies, plus one weight for each context feature. Features are hashed straight into
+one table, which grows with the corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-from millwright.llm.tasks import expand
+from millwright.llm.tasks import expand, offsets_of
 from millwright.llm.words import combine
 
 # The rows of so many tokens stay in a core's own cache between being read and being written back.
@@ -24,38 +27,85 @@ _IMPOSSIBLE = -60.0
 Update = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Leaves(NamedTuple):
+    """Where words lie below their units: the node at the root of each one's tree, and its place in that tree.
+
+    Places are numbered level by level, as in a heap. A word that has a unit to itself is at place 0.
+    """
+
+    roots: np.ndarray
+    places: np.ndarray
+
+    def take(self, some: slice | np.ndarray) -> Leaves:
+        """The leaves of some of the words."""
+        return Leaves(self.roots[some], self.places[some])
+
+    def climb(self, branching: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each step up: the words that have yet to reach their root, the nodes they come to, and by which child."""
+        words = np.flatnonzero(self.places)
+        places = self.places[words]
+        while len(words):
+            parents, children = np.divmod(places - 1, branching)
+            yield words, self.roots[words] + parents, children
+            words, places = words[parents > 0], parents[parents > 0]
+
+
+def _log_shares(children: np.ndarray) -> np.ndarray:
+    shares = children / np.maximum(children.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+    return np.log(shares, where=shares > 0, out=np.full_like(shares, _IMPOSSIBLE)).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The shape of the class tree and of the weight table, and the features.
 
-    A template lists how far back the units lie that make one feature: ``(1, 2)`` is a trigram and ``(3,)`` a skip.
+    A template lists how far back the words lie that make one feature: ``(1, 2)`` is a trigram and ``(3,)`` a skip.
+    ``unit_templates`` look at those words' units instead, which still tell something where a word is rare or unseen.
     """
 
     branching: int = 16
     levels: int = 3
     table_rows: int = 1 << 18
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    unit_templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    tokens_per_row: int = 128
 
     @property
     def units(self) -> int:
         """The number of leaves."""
         return self.branching**self.levels
 
+    def sized_for(self, tokens: int) -> Architecture:
+        """The same with one more row in the table for every ``tokens_per_row`` training tokens."""
+        return replace(self, table_rows=self.table_rows + tokens // self.tokens_per_row)
+
     def biases(self, masses: np.ndarray) -> np.ndarray:
         """For each inner node, level by level, the logarithms of its children's shares of the units' masses."""
-        biases = []
-        for level in range(self.levels):
-            children = masses.reshape(self.branching**level, self.branching, -1).sum(axis=2)
-            shares = children / np.maximum(children.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-            biases.append(np.log(shares, where=shares > 0, out=np.full_like(shares, _IMPOSSIBLE)))
-        return np.concatenate(biases).astype(np.float32)
-
-    def features(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        levels = (masses.reshape(self.branching**level, self.branching, -1).sum(axis=2) for level in range(self.levels))
+        return np.concatenate([_log_shares(children) for children in levels])
+
+    def word_trees(self, units: np.ndarray, masses: np.ndarray) -> tuple[Leaves, np.ndarray]:
+        """A leaf for each word, and the biases of all nodes, the class tree's first. Earlier words lie higher."""
+        class_biases = self.biases(np.bincount(units, masses, self.units))
+        sizes = np.bincount(units, minlength=self.units)
+        inner = -(-np.maximum(sizes - 1, 0) // (self.branching - 1))
+        roots = len(class_biases) + offsets_of(inner)
+        places = np.empty(len(units), np.int32)
+        places[np.argsort(units, kind="stable")] = np.repeat(inner, sizes) + expand(sizes)[1]
+        leaves, below = Leaves(roots.astype(np.int32)[units], places), np.zeros((roots[-1], self.branching))
+        for words, nodes, children in leaves.climb(self.branching):
+            np.add.at(below, (nodes, children), masses[words])
+        return leaves, np.concatenate([class_biases, _log_shares(below[len(class_biases) :])])
+
+    def features(self, words: np.ndarray, offsets: np.ndarray, units: np.ndarray | None = None) -> np.ndarray:
         """A row for each template with the feature of every token. A context never reaches into the text before."""
         _, places = expand(np.diff(offsets))
-        distances = {distance for template in self.templates for distance in template}
-        earlier = {n: np.where(places >= n, np.roll(units, n), self.units).astype(np.uint64) for n in distances}
-        hashes = [combine(map(earlier.get, template), seed=n + 1) for n, template in enumerate(self.templates)]
+        hashes = []
+        for items, templates in ((words, self.templates), (units, () if units is None else self.unit_templates)):
+            distances = {distance for template in templates for distance in template}
+            earlier = {n: np.where(places >= n, np.roll(items, n), -1).astype(np.uint64) for n in distances}
+            for template in templates:
+                hashes.append(combine(map(earlier.get, template), seed=len(hashes) + 1))
         return np.array([(own >> 32) * np.uint64(self.table_rows) >> 32 for own in hashes]).view(np.int64)
 
 
@@ -74,17 +124,18 @@ class Network:
         weights[:] = self.weights
         return Network(self.shape, self.biases, weights)
 
-    def log_probabilities(self, units: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each unit's probability in its context."""
+    def log_probabilities(self, units: np.ndarray, features: np.ndarray, leaves: Leaves | None = None) -> np.ndarray:
+        """The natural logarithm of each word's probability in its context; without ``leaves``, that of its unit."""
         totals = np.zeros(len(units))
         for first in range(0, len(units), _MINI_BATCH):
             some = slice(first, first + _MINI_BATCH)
-            for level in range(self.shape.levels):
-                _, _, odds, chosen = self._forward(units[some], features[:, some], level)
-                totals[some] += np.log(odds.ravel()[chosen] / self._sums(odds))
+            for tokens, nodes, children in self._choices(some, units, leaves):
+                _, _, odds, chosen = self._forward(features[:, some][:, tokens], nodes, children)
+                logs = np.log(odds.ravel()[chosen] / self._sums(odds))
+                totals[some] += np.bincount(np.arange(len(totals[some]))[tokens], logs, len(totals[some]))
         return totals
 
-    def descend(self, units: np.ndarray, features: np.ndarray, steps: np.ndarray, rate: float) -> None:
+    def descend(self, units: np.ndarray, features: np.ndarray, leaves: Leaves, steps: np.ndarray, rate: float) -> None:
         """One pass of stochastic gradient descent, in place. ``steps`` counts the updates of each row.
 
         A row's rate falls as it is updated. Where tokens of one mini-batch share a row, one of their updates wins, as
@@ -93,25 +144,31 @@ class Network:
         whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
         stride = max(1, len(units) // _MINI_BATCH)
         for first in range(stride):
-            some_units, some_features = units[first::stride].copy(), features[:, first::stride].copy()
-            for level in range(self.shape.levels):
-                rows, weights, odds, chosen = self._forward(some_units, some_features, level)
+            some_features = features[:, first::stride].copy()
+            for tokens, nodes, children in self._choices(slice(first, None, stride), units, leaves):
+                rows, weights, odds, chosen = self._forward(some_features[:, tokens], nodes, children)
                 odds /= self._sums(odds)[:, None]
                 odds.ravel()[chosen] -= 1
                 made = steps.take(rows)
-                weights -= odds * (rate / np.sqrt(1 + made / 100))[:, :, None]
+                weights -= np.einsum("ft,tc->ftc", rate / np.sqrt(1 + made / 100), odds)
                 whole_rows.put(rows, weights.view(whole_rows.dtype))
                 steps.put(rows, made + 1)
 
-    def _forward(self, units: np.ndarray, features: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
-        """On one level: the rows that apply, their weights, every child's odds, and the flat index of the right one."""
+    def _choices(self, some: slice, units: np.ndarray, leaves: Leaves | None) -> Iterator[tuple]:
+        """Which of some tokens choose at which nodes, and which child: on each class level, then within their units."""
         branching = self.shape.branching
-        path = units // branching ** (self.shape.levels - 1 - level)
-        nodes = sum(branching**above for above in range(level)) + path // branching
-        rows = features + nodes
+        for level in range(self.shape.levels):
+            path = units[some] // branching ** (self.shape.levels - 1 - level)
+            yield slice(None), sum(branching**above for above in range(level)) + path // branching, path % branching
+        if leaves and (within := list(leaves.take(some).climb(branching))):
+            yield tuple(map(np.concatenate, zip(*within)))
+
+    def _forward(self, features: np.ndarray, nodes: np.ndarray, children: np.ndarray) -> tuple[np.ndarray, ...]:
+        """At some nodes: the rows that apply, their weights, every child's odds, and the right one's flat index."""
+        rows = np.add(features, nodes, order="C")
         weights = self.weights.take(rows, axis=0)
         logits = weights.sum(axis=0).clip(-15, 15) + self.biases.take(nodes, axis=0)
-        return rows, weights, np.exp(logits, out=logits), np.arange(len(units)) * branching + path % branching
+        return rows, weights, np.exp(logits, out=logits), np.arange(len(nodes)) * self.shape.branching + children
 
     def _sums(self, odds: np.ndarray) -> np.ndarray:
         return odds @ np.ones(self.shape.branching, np.float32)

@@ -53,7 +53,7 @@ def test_updates_are_weighted_by_their_steps():
 
 
 @pytest.mark.parametrize("head_words", [0, 20, 1 << 18])
-def test_counts_are_exact_whatever_is_broadcast(spark, head_words):
+def test_counts_are_exact_however_many_words_have_their_own_unit(spark, head_words):
     training = [*ODD_TEXTS[:9], prose(1, 180_000), "one one", "one one"]
     rows = [*enumerate([*ODD_TEXTS, prose(2, 500)]), (None, "ONE unseen"), (4, "one"), (4, "two")]
     model = LanguageModel.train(documents(spark, enumerate(training)), SMALL, head_words)
@@ -78,6 +78,36 @@ def test_skip_features_learn_a_dependency_across_a_random_word(spark):
     assert broken + 100 < kept < -300
 
 
+@pytest.mark.parametrize(("cue", "answer"), [("{}cue", "samestart{}"), ("samestart{}", "{}answer")])
+def test_words_that_share_a_unit_are_told_apart_as_target_and_as_context(spark, cue, answer):
+    dice = random.Random(1)
+
+    def text(shift: int) -> str:
+        return " ".join(f"{cue.format(n)} {answer.format((n + shift) % 2)}" for n in dice.choices([0, 1], k=300))
+
+    model = LanguageModel.train(documents(spark, ((key, text(0)) for key in range(900))), SMALL, head_words=0)
+    (_, kept), (_, broken) = tuples_of(model.score(documents(spark, enumerate([text(0), text(1)]))), "doc_id", "score")
+    assert broken + 100 < kept
+
+
+def test_every_word_has_a_leaf_and_their_probabilities_sum_to_one():
+    dice = np.random.default_rng(1)
+    units = dice.permutation(np.repeat(np.arange(8), [1, 2, 0, 4, 5, 16, 17, 700]))
+    masses = dice.random(len(units))
+    leaves, biases = SMALL.word_trees(units, masses)
+    assert len(set(zip(units, leaves.places))) == len(units)
+    weights = dice.normal(size=(SMALL.table_rows + len(biases), 4)).astype(np.float32)
+    inputs = units, np.tile(dice.integers(0, SMALL.table_rows, (4, 1)), len(units)), leaves
+    trained, fresh = (np.exp(Network(SMALL, biases, scale * weights).log_probabilities(*inputs)) for scale in (1, 0))
+    assert trained.sum() == pytest.approx(1, abs=1e-5)
+    assert fresh == pytest.approx(masses / masses.sum(), rel=1e-4)
+
+
+def test_the_table_grows_with_the_corpus(spark):
+    small, large = (LanguageModel.train(documents(spark, [(1, prose(1, words))]), SMALL) for words in (10, 20_000))
+    assert SMALL.table_rows == small.network.shape.table_rows < large.network.shape.table_rows
+
+
 def test_without_training_text_every_token_is_the_unknown_one(spark):
     model = LanguageModel.train(documents(spark, []), SMALL)
     assert tuples_of(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, pytest.approx(0), pytest.approx(0))]
