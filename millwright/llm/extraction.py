@@ -6,6 +6,8 @@ distinct pages: that is the site's template. What it covers is removed, and the
 
 A large host is cut into slices of bounded size. A substring that is on some share of all the host's pages has at least
 that share in one slice, so the slices' suffix arrays miss none, and their finds are then counted over the whole host.
+The template of one section may have no such share in any slice. So outside marked articles, every long substring is
+counted as well, and its counts are added up over the host.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import utf8
@@ -44,6 +46,7 @@ _PAGES = (
 )
 _CANDIDATES = "host string, slices int, substring long"
 _COUNTS = "host string, slices int, substring long, pages long, all_pages long"
+_UNMARKED = "site string, part int, substring long, pages long"
 _TEXTS = "page_id long, url string, text string"
 
 
@@ -52,7 +55,8 @@ class TemplateRule:
     """When a substring of ``length`` tokens belongs to a site's template.
 
     It must be on at least ``pages`` distinct pages, and on ``share`` of all. Articles quote each other and carry the
-    same stock phrases, so inside a marked article it takes ``article_pages`` and ``article_share``.
+    same stock phrases, so inside a marked article it takes ``article_pages`` and ``article_share``. What stands outside
+    marked articles on ``section_pages`` distinct pages is removed there, however small a share of the host they are.
     """
 
     length: int = 8
@@ -60,6 +64,7 @@ class TemplateRule:
     share: float = 0.25
     article_pages: int = 5
     article_share: float = 0.8
+    section_pages: int = 20
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +102,7 @@ class _Stream:
         owners, places = expand(leading + words.counts + ends_page)
 
         self.pages = block_pages[owners]
+        self.is_marked = self.blocks.field("is_marked").to_numpy(zero_copy_only=False)[owners]
         self.is_word = (places >= leading[owners]) & (places < (leading + words.counts)[owners])
         self.tokens = np.where(places < leading[owners], mix(tags.hashes())[owners], mix(self.pages))
         self.tokens[self.is_word] = words.hashes()
@@ -119,6 +125,15 @@ class _Stream:
         places = places[self.pages[places] == self.pages[places + self.length]]
         return combine(self.tokens[places + step] for step in range(self.length)).view(np.int64)
 
+    def unmarked_substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all long substrings that reach outside marked articles, and on how many distinct pages."""
+        hashes = gram_hashes(self.tokens[:-1], range(self.length)).view(np.int64)
+        starts, unmarked = np.arange(len(hashes)), offsets_of(~self.is_marked)
+        stops = starts + self.length
+        places = starts[(self.pages[starts] == self.pages[stops]) & (unmarked[starts] < unmarked[stops])]
+        groups, distinct = pd.factorize(hashes[places])
+        return distinct, self.count_pages(groups, places, len(distinct))
+
     def find(self, substrings: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the substrings occurs at which place."""
         here = gram_hashes(self.tokens, range(self.length)).view(np.int64)
@@ -144,7 +159,7 @@ def _unique_runs(text: str, covered: np.ndarray, length: int) -> str | None:
 def _without_template(pages: pa.Table, template: pa.Table, rule: TemplateRule) -> pa.Array:
     stream = _Stream(pages, rule.length)
     numbers, places = stream.find(template["substring"])
-    is_marked = np.repeat(stream.blocks.field("is_marked").to_numpy(zero_copy_only=False), np.diff(stream.word_offsets))
+    is_marked = stream.is_marked[stream.is_word]
     in_articles = template["in_articles"].to_numpy()[numbers]
     covered = np.where(is_marked, stream.covered_words(places[in_articles]), stream.covered_words(places))
     texts = stream.blocks.field("text").to_pylist()
@@ -185,6 +200,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), sli
     result.
     """
     candidates_schema, counts_schema, texts_schema = map(arrow_schema, (_CANDIDATES, _COUNTS, _TEXTS))
+    unmarked_schema = arrow_schema(_UNMARKED)
 
     def find_repeats(own: pa.Table) -> pa.Table:
         stream, is_whole_host = _Stream(own, rule.length), own["slices"][0].as_py() == 1
@@ -202,24 +218,46 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule(), sli
         everyone = np.full(len(wanted), stream.is_distinct.sum())
         return pa.table([wanted["site"], wanted["parts"], wanted["substring"], counts, everyone], schema=counts_schema)
 
+    def count_unmarked(own: pa.Table) -> pa.Table:
+        if pc.all(pc.struct_field(pc.list_flatten(own["blocks"]), "is_marked"), min_count=0).as_py():
+            return unmarked_schema.empty_table()
+        found, counts = _Stream(own, rule.length).unmarked_substrings()
+        possible = counts >= (rule.section_pages if own["slices"][0].as_py() == 1 else 1)
+        here = own.select(["host", "slice"]).take(np.zeros(possible.sum(), int))
+        return pa.table([*here.columns, found[possible], counts[possible]], schema=unmarked_schema)
+
     def remove_template(own: pa.Table, template: pa.Table) -> pa.Table:
         if not len(own):
             return texts_schema.empty_table()
         return pa.table([own["page_id"], own["url"], _without_template(own, template, rule)], schema=texts_schema)
 
-    # All three steps read the same shuffle of the pages, so each page is parsed and sent once.
+    # All four steps read the same shuffle of the pages, so each page is parsed and sent once.
     sliced = _in_slices(pages, slice_bytes).groupBy("host", "slice")
 
-    def meeting(substrings: DataFrame):
+    def in_each_slice(substrings: DataFrame) -> DataFrame:
         renamed = substrings.withColumnsRenamed({"host": "site", "slices": "parts"})
-        in_each = renamed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return sliced.cogroup(in_each.groupBy("site", "part"))
+        return renamed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def meeting(substrings: DataFrame):
+        return sliced.cogroup(substrings.groupBy("site", "part"))
 
     candidates = sliced.applyInArrow(find_repeats, _CANDIDATES).distinct()
-    counts = meeting(candidates).applyInArrow(count_repeats, _COUNTS)
+    counts = meeting(in_each_slice(candidates)).applyInArrow(count_repeats, _COUNTS)
     found, share = F.sum("pages"), F.sum("pages") / F.sum("all_pages")
     judged = counts.groupBy("host", "slices", "substring").agg(
         ((found >= rule.pages) & (share >= rule.share)).alias("elsewhere"),
         ((found >= rule.article_pages) & (share >= rule.article_share)).alias("in_articles"),
     )
-    return meeting(judged.where("elsewhere OR in_articles")).applyInArrow(remove_template, _TEXTS)
+    # These grow in number with the host, so each returns only to the slices that hold it.
+    sections = (
+        sliced.applyInArrow(count_unmarked, _UNMARKED)
+        .withColumn("pages", F.sum("pages").over(Window.partitionBy("site", "substring")))
+        .where(F.col("pages") >= rule.section_pages)
+    )
+    template = (
+        in_each_slice(judged.where("elsewhere OR in_articles"))
+        .unionByName(sections.withColumn("in_articles", F.lit(False)), allowMissingColumns=True)
+        .groupBy("site", "part", "substring")
+        .agg(F.max("in_articles").alias("in_articles"))
+    )
+    return meeting(template).applyInArrow(remove_template, _TEXTS)

@@ -70,6 +70,19 @@ def test_a_template_without_telling_markup_is_learnt_for_each_host(spark, slice_
     assert tuples_of(extract_main_text(pages(spark, rows), slice_bytes=slice_bytes), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("slice_bytes", [2_000, 2 << 20])
+def test_section_templates_are_counted_over_the_whole_host(spark, slice_bytes):
+    notices, quote = [prose(section, 15) for section in range(5)], prose(9, 20)
+    bodies = [[prose(100 + key, 30), *[quote] * (key < 19)] for key in range(100)]
+    sources = ["<p>".join(["", notices[key % 5], *body]) for key, body in enumerate(bodies)]
+    sources += [sources[0], f"<article><p>{notices[0]}</article>"]
+    bodies += [bodies[0], [notices[0]]]
+    rows = [(key, "//a.example.com", source) for key, source in enumerate(sources)]
+    rows.append((len(rows), "//b.example.com", f"<p>{notices[0]}"))
+    expected = [(key, "\n".join(body)) for key, body in enumerate([*bodies, [notices[0]]])]
+    assert tuples_of(extract_main_text(pages(spark, rows), slice_bytes=slice_bytes), "page_id", "text") == expected
+
+
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     plea, stock = prose(1, 12), prose(2, 12)
     bodies = [[prose(100 + key, 30), *[stock] * (key % 2)] for key in range(12)]
