@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import texts_of, utf8
@@ -106,24 +106,44 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """The pairs of ``doc_id`` and ``item_id`` that overlap, with where and how closely.
 
     ``first_word`` and ``end_word`` bound the overlapping words of the document, and ``substitutions`` is the fewest in
-    any window. Case and punctuation are ignored. A passage that several items share is credited to the smallest id
-    among them. Null and empty texts overlap nothing; ids that are null or repeated are reported once, for all their
-    rows.
+    any window. Case and punctuation are ignored. A passage that several items share is credited to each of them. Null
+    and empty texts overlap nothing; ids that are null or repeated are reported once, for all their rows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text"))
     with temporary_results(docs.sparkSession):
         tested = _seed_rows(items, rule, outside=-1).withColumn("length", F.least("n_words", F.lit(rule.window)))
-        distinct = tested.groupBy("seed", F.col("around").alias("expected"), "length").agg(F.min("id").alias("item_id"))
-        tested = store(distinct, "benchmark-seeds")
-        hits = _seed_rows(texts_of(docs), rule, outside=-2, wanted=Sieve(tested.select("seed"))).join(tested, "seed")
-        overlaps = _verified(hits, rule).groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-            F.min(F.greatest("first_word", F.lit(0))).alias("first_word"),
-            F.max(F.least(F.col("first_word") + F.col("length"), "n_words")).alias("end_word"),
-            F.min("substitutions").alias("substitutions"),
+        tested = store(_with_holders(tested), "benchmark-seeds")
+        passages, members = tested.drop("item_id").distinct(), tested.select("holders", "item_id").distinct()
+        seeds = _seed_rows(texts_of(docs), rule, outside=-2, wanted=Sieve(tested.select("seed")))
+        windows = _verified(seeds.join(passages, "seed"), rule).select(
+            F.col("id").alias("doc_id"),
+            "holders",
+            F.greatest("first_word", F.lit(0)).alias("first_word"),
+            F.least(F.col("first_word") + F.col("length"), "n_words").alias("end_word"),
+            "substitutions",
         )
+        overlaps = _merged(_merged(windows, "holders").join(members, "holders"), "item_id")
         return store_result(overlaps, "benchmark-overlaps")
 
 
+def _with_holders(seeds: DataFrame) -> DataFrame:
+    """Items' seeds with ``holders``, a hash of all the items that have the same seed amid the same words.
+
+    A shared passage is thus verified once, however many items hold it.
+    """
+    own = seeds.select(F.col("id").alias("item_id"), "seed", F.col("around").alias("expected"), "length").distinct()
+    passage = Window.partitionBy("seed", "expected", "length")
+    return own.withColumn("holders", F.bit_xor(F.xxhash64("item_id")).over(passage))
+
+
+def _merged(overlaps: DataFrame, key: str) -> DataFrame:
+    return overlaps.groupBy("doc_id", key).agg(
+        F.min("first_word").alias("first_word"),
+        F.max("end_word").alias("end_word"),
+        F.min("substitutions").alias("substitutions"),
+    )
+
+
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """A row for each window around a hit that lies within the item and has few enough substitutions."""
     equal = (

@@ -70,16 +70,25 @@ def test_case_punctuation_long_texts_and_odd_rows(spark):
     items = [(9, item), (7, item), (8, None), (6, ""), (5, "the of and"), (None, prose(3, 20))]
     result = contamination(documents(spark, rows, partitions=1), benchmark(spark, items))
     assert tuples_of(result, "doc_id", "contaminated", "overlaps.item_id") == [
-        (None, True, [7]),
-        (1, True, [7]),
-        (1, True, [7]),
-        (2, True, [7]),
+        (None, True, [7, 9]),
+        (1, True, [7, 9]),
+        (1, True, [7, 9]),
+        (2, True, [7, 9]),
         (3, False, []),
         (4, False, []),
         (5, False, []),
     ]
 
 
+def test_every_item_that_shares_a_passage_is_reported(spark):
+    passage = prose(1, 60)
+    items = {1: passage, 2: passage, 3: f"{prose(2, 20)} {passage}", 4: f"{passage} {prose(3, 20)}"}
+    texts = [" ".join(passage.split(" ")[20:40]), items[3], items[4]]
+    expected = [(key, item, *brute_force(text, items[item])) for key, text in enumerate(texts) for item in items]
+    found = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items.items()))
+    assert tuples_of(found) == expected
+
+
 def test_empty_tables(spark):
     assert tuples_of(contamination(documents(spark, [(1, prose(1, 30))]), benchmark(spark, []))) == [(1, False, [])]
     assert contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 30))])).count() == 0
