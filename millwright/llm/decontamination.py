@@ -7,7 +7,7 @@ so that every window with few enough substitutions leaves at least one seed inta
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -34,33 +34,41 @@ class OverlapRule:
     """An overlap is ``window`` consecutive words of an item that a document repeats with at most ``substitutions``.
 
     A word that is missing because the document begins or ends counts as substituted. An item shorter than the window
-    must be repeated whole and exactly; one shorter than every mask is too short to be evidence.
+    is compared whole, with fewer substitutions in proportion, and is found by ``short_masks``. One of fewer than
+    ``shortest`` words turns up in unrelated text by chance, and so is no evidence.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("111111", "11001010011")
+    short_masks: tuple[str, ...] = ("1111", "11011")
+    shortest: int = 4
 
     def __post_init__(self) -> None:
         if not self.substitutions < self.window <= 31 or any(len(mask) > self.window for mask in self.masks):
             raise ValueError("the window must hold every mask, more words than substitutions, and at most 31")
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(
-                all(shift + place not in changed for place in places)
-                for places in self.places
-                for shift in range(self.window - places[-1])
-            ):
-                raise ValueError(f"the masks would miss substitutions at {changed}")
-
-    @property
-    def places(self) -> list[list[int]]:
-        """The places that each mask looks at."""
-        return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
+        for length in [self.window, *range(self.shortest, self.window)]:
+            masks = self.masks if length == self.window else self.short_masks
+            for changed in combinations(range(length), self.allowed(length)):
+                if not any(
+                    all(shift + place not in changed for place in places)
+                    for places in map(_places, masks)
+                    for shift in range(length - places[-1])
+                ):
+                    raise ValueError(f"the masks would miss {length} words with substitutions at {changed}")
+
+    def allowed(self, length: int) -> int:
+        """The most substitutions in so many words: by default none up to 5 words, one up to 12, and two in 13."""
+        return self.substitutions * (length + 1) // (self.window + 1)
 
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can begin."""
-        return self.window - 1 - min(places[-1] for places in self.places)
+        return self.window - 1 - min(_places(mask)[-1] for mask in (*self.masks, *self.short_masks))
+
+
+def _places(mask: str) -> list[int]:
+    return [place for place, mark in enumerate(mask) if mark == "1"]
 
 
 class _Seeds(NamedTuple):
@@ -71,23 +79,26 @@ class _Seeds(NamedTuple):
     hashes: np.ndarray
 
 
-def _seeds_of(batches: Batches, rule: OverlapRule) -> Iterator[_Seeds]:
+def _seeds_of(batches: Batches, masks: Sequence[str]) -> Iterator[_Seeds]:
     """For each batch and mask, the seed at every word. Words are runs of letters and digits, in lower case."""
     for rows, _ in text_batches(batches):
         lowered = pc.utf8_lower(rows["text"].cast(pa.string()))
         plain = pc.replace_substring_regex(lowered, _OTHER_SEPARATORS, " ").cast(pa.binary())
         words = Words(plain.to_pylist(), LETTERS_AND_DIGITS)
         hashes = words.hashes()
-        for number, places in enumerate(rule.places):
-            yield _Seeds(rows, words, hashes, places[-1] + 1, gram_hashes(hashes, places, seed=number))
+        for mask in masks:
+            places = _places(mask)
+            yield _Seeds(rows, words, hashes, places[-1] + 1, gram_hashes(hashes, places, sum(1 << n for n in places)))
 
 
-def _seed_rows(texts: DataFrame, rule: OverlapRule, outside: int, wanted: Sieve | None = None) -> DataFrame:
+def _seed_rows(
+    texts: DataFrame, rule: OverlapRule, masks: Sequence[str], outside: int, wanted: Sieve | None = None
+) -> DataFrame:
     """Seeds with the hashes of the words around them, which are ``outside`` beyond the ends of the text."""
     reach = np.arange(-rule.lead, rule.window)
 
     def list_seeds(batches: Batches) -> Iterator[list]:
-        for rows, words, word_hashes, span, hashes in _seeds_of(batches, rule):
+        for rows, words, word_hashes, span, hashes in _seeds_of(batches, masks):
             chosen = np.flatnonzero(wanted.admits(hashes)) if wanted else np.arange(len(hashes))
             owners = np.searchsorted(words.offsets, chosen, side="right") - 1
             fits = chosen + span <= words.offsets[owners + 1]
@@ -111,10 +122,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text"))
     with temporary_results(docs.sparkSession):
-        tested = _seed_rows(items, rule, outside=-1).withColumn("length", F.least("n_words", F.lit(rule.window)))
+        long_items = _seed_rows(items, rule, rule.masks, outside=-1).where(F.col("n_words") >= rule.window)
+        is_short = F.col("n_words").between(rule.shortest, rule.window - 1)
+        short_items = _seed_rows(items, rule, rule.short_masks, outside=-1).where(is_short)
+        tested = long_items.union(short_items).withColumn("length", F.least("n_words", F.lit(rule.window)))
         tested = store(_with_holders(tested), "benchmark-seeds")
         passages, members = tested.drop("item_id").distinct(), tested.select("holders", "item_id").distinct()
-        seeds = _seed_rows(texts_of(docs), rule, outside=-2, wanted=Sieve(tested.select("seed")))
+        all_long = tested.where(F.col("length") < rule.window).isEmpty()
+        masks = rule.masks if all_long else (*rule.masks, *rule.short_masks)
+        seeds = _seed_rows(texts_of(docs), rule, masks, outside=-2, wanted=Sieve(tested.select("seed")))
         windows = _verified(seeds.join(passages, "seed"), rule).select(
             F.col("id").alias("doc_id"),
             "holders",
@@ -154,7 +170,7 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     length, shift = F.col("length").cast("int"), F.col("shift")
     substitutions = length - F.bit_count(F.expr("shiftright(equal, shift) & (shiftleft(1L, length) - 1)"))
     within_item = (F.get("expected", shift) >= 0) & (F.get("expected", shift + length - 1) >= 0)
-    allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
+    allowed = F.get(F.lit([rule.allowed(words) for words in range(rule.window + 1)]), length)
     return windows.where(within_item & (substitutions <= allowed)).withColumns(
         {"first_word": F.col("place") - rule.lead + shift, "substitutions": substitutions}
     )

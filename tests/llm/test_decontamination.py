@@ -29,7 +29,7 @@ def brute_force(text: str | None, item: str) -> tuple[int, int, int] | None:
         for first in range(len(wanted) - length + 1)
         for start in range(len(padded) - length + 1)
         if (misses := sum(a != b for a, b in zip(wanted[first : first + length], padded[start : start + length])))
-        <= (2 if length == 13 else 0)
+        <= (2 if length == 13 else 1 if length >= 6 else 0)
     ]
     starts, ends, misses = zip(*windows) if windows else ((), (), ())
     return (min(starts), max(ends), min(misses)) if windows else None
@@ -89,6 +89,17 @@ def test_every_item_that_shares_a_passage_is_reported(spark):
     assert tuples_of(found) == expected
 
 
+def test_short_items_allow_substitutions_by_their_length(spark):
+    items = {length: " ".join(f"item{length}word{n}" for n in range(length)) for length in range(3, 13)}
+    cases = [(length, places) for length in items for n in range(3) for places in combinations(range(length), n)]
+    texts = [f"{prose(1, 5)} {edited(items[length], places)} {prose(2, 5)}" for length, places in cases]
+    assert tuples_of(benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items.items()))) == [
+        (key, length, 5, 5 + length, len(places))
+        for key, (length, places) in enumerate(cases)
+        if length >= 4 and len(places) <= (length >= 6)
+    ]
+
+
 def test_empty_tables(spark):
     assert tuples_of(contamination(documents(spark, [(1, prose(1, 30))]), benchmark(spark, []))) == [(1, False, [])]
     assert contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 30))])).count() == 0
@@ -97,6 +108,8 @@ def test_empty_tables(spark):
 def test_masks_that_would_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("111111",))
+    with pytest.raises(ValueError, match="would miss 6 words"):
+        OverlapRule(short_masks=("1111",))
 
 
 def test_the_sample_is_flagged_exactly_where_it_holds_an_item(spark):
