@@ -1,6 +1,6 @@
 """The per-file work behind :class:`millwright.sources.files.FileStore`, run on executors with ``mapInArrow``.
 
-These functions only move bytes. Each takes the columns of one row, and yields plain tuples.
+These functions only move bytes. Most take the columns of one row, and yield plain tuples.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -24,6 +26,7 @@ Rows = Iterator[tuple]
 
 _BATCH_ROWS = 4_096
 _BATCH_BYTES = 8 << 20
+_BUFFER_BYTES = 64 << 10
 # Listing a folder takes about as long as returning this many entries.
 _FOLDER_ENTRIES = 100
 
@@ -160,3 +163,22 @@ def write_file(store: Store, name: str, path: str, uploaded: int, content: bytes
     with store.files.open_output_stream(store.make_room_for(path), compression=None) as file:
         file.write(content)
     yield name, path, uploaded
+
+
+def line_writer(root: str) -> Callable:
+    """For ``mapInArrow``: writes rows that are sorted by path as the lines of files, and returns each file's name."""
+
+    def write_files(rows: Iterator[dict]) -> Iterator[str]:
+        store = Store(root)
+        for (name, path), own in groupby(rows, itemgetter("name", "path")):
+            target = store.make_room_for(path)
+            with store.files.open_output_stream(target, compression=None, buffer_size=_BUFFER_BYTES) as file:
+                file.writelines(row["line"] + b"\n" for row in own)
+            yield name
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = write_files(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(names, _BATCH_ROWS)):
+            yield pa.record_batch([some], names=["name"])
+
+    return task

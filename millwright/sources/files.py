@@ -126,6 +126,16 @@ class FileStore:
             placed = placed.unionByName(_in_context(for_each(ranges.where(is_long), file_tasks.survey_range, _EFFECTS)))
         return for_each(placed, file_tasks.read_range, _PIECES)
 
+    def write_lines(self, lines: DataFrame) -> DataFrame:
+        """Write a file for each ``name`` that holds its every ``line``, in no particular order, and return the names.
+
+        Spark's partitioned writer makes a folder for each file, and then commits them one by one in a single process.
+        Here tasks stream the lines straight to their files, so a file is complete only when this call returns.
+        """
+        rows = lines.select("name", self._path(F.col("name")).alias("path"), F.col("line").cast("binary"))
+        by_file = rows.repartition("path").sortWithinPartitions("path")
+        return materialize(by_file.mapInArrow(file_tasks.line_writer(self.root), "name string"), "written")
+
     def move(self, files: DataFrame) -> int:
         """Give listed files the name in their ``target`` column, and return how many had to stay.
 
