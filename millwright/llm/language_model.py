@@ -4,35 +4,50 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and t
 to a *unit*: the most frequent have one each, and all others, unseen ones too, share theirs with words of similar
 spelling. ``maxent`` predicts the unit from the words before it, and then the word within its unit from the same words.
 
-The model holds the whole vocabulary, in which a word is its 64-bit hash. Every task has a copy of it and of the weight
-table, so the memory that a task needs grows with the corpus.
+The model holds the whole vocabulary, in which a word is its 64-bit hash. Only the units and the weights that predict
+them are copied to every task, and their size is bounded. All that grows with the corpus is in ``word_shards``.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import texts_of
-from millwright.llm.maxent import Architecture, Leaves, Network, Update, average
-from millwright.llm.tasks import Batches, map_batches, offsets_of, store, summarise, text_batches
+from millwright.llm.maxent import Architecture, Network, Update, average
+from millwright.llm.tasks import (
+    Batches,
+    map_batches,
+    offsets_of,
+    sparing_disk,
+    store,
+    store_result,
+    summarise,
+    text_batches,
+)
+from millwright.llm.word_shards import SMOOTHING, TEXTS, TOKENS, Parcel, Sharding, map_to_parcels, parcels_in
 from millwright.llm.words import Words
+from millwright.operators.running import Ordering, total_before
+from millwright.operators.union import union_all
 from millwright.sources.scratch import temporary_results
 
-SMOOTHING = 0.1
-
 _END = 0
 _COUNTED_AT_ONCE = 1 << 20
-# However little a task reads, its update is nearly as large as the model. So small partitions are trained together.
+# However little a task reads, its update is nearly as large as the table. So small partitions are trained together.
 _TOKENS_PER_UPDATE = 1 << 24
+_UNSTEADY = "a repeated task read other documents than its first attempt; store them before scoring"
 
 
 class _Tokens(NamedTuple):
@@ -48,10 +63,20 @@ class _Tokens(NamedTuple):
         return cls(hashes, spellings, words.offsets + np.arange(len(words.offsets)))
 
 
+def _numbered_tokens(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch, _Tokens]]:
+    """Runs of rows with their tokens, each under a number that no other run of any partition has."""
+    for number, (rows, some) in enumerate(text_batches(batches), TaskContext.get().partitionId() << 32):
+        yield number, rows, _Tokens.of(some)
+
+
+def _entries(vocabulary: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [vocabulary[name].to_numpy() for name in ("word", "spelling", "count")]
+
+
 class Lexicon(NamedTuple):
-    """Every training word, and the spellings at which the shared units begin.
+    """The words that have a unit to themselves, and the spellings at which the shared units begin.
 
-    ``counts`` and ``units`` have an entry for each word, and then one for the unknown word of each shared unit.
+    ``counts`` and ``units`` have an entry for each of those words, and then one for each shared unit, of count 0.
     """
 
     words: np.ndarray
@@ -60,47 +85,57 @@ class Lexicon(NamedTuple):
     shared_from: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Table, units: int, head_words: int) -> Lexicon:
+    def of(cls, vocabulary: DataFrame, tokens: int, units: int, head_words: int) -> Lexicon:
         """Give up to half of the units to single words and the rest to equal masses of others, in spelling order."""
-        vocabulary = vocabulary.sort_by([("count", "descending"), ("word", "ascending")])
-        words, spellings, counts = (vocabulary[name].to_numpy() for name in ("word", "spelling", "count"))
-        single = min(len(words), units // 2, head_words)
-        rest = single + np.argsort(spellings[single:], kind="stable")
-        parts = offsets_of(counts[rest])[:-1] / max(counts[rest].sum(), 1) * (units - single - 1)
-        shared_from = np.union1d([0], spellings[rest][np.unique(parts.astype(int), return_index=True)[1]])
-        ranks = np.argsort(np.argsort(np.concatenate([spellings[:single], shared_from]), kind="stable"))
-        own, shared = np.split((ranks * units // len(ranks)).astype(np.int32), [single])
-        others = shared[np.searchsorted(shared_from, spellings[single:], side="right") - 1]
-        return cls(words, np.pad(counts, (0, len(shared))), np.concatenate([own, others, shared]), shared_from)
-
-
-class _Lookup:
-    """A lexicon and its words' leaves with a hash index, which each task builds for itself."""
-
-    def __init__(self, shape: Architecture, lexicon: Sequence[np.ndarray], leaves: Sequence[np.ndarray]):
-        self._shape, self._lexicon, self._leaves = shape, Lexicon(*lexicon), Leaves(*leaves)
-        self._index = pd.Index(self._lexicon.words)
-
-    def __call__(self, tokens: _Tokens) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, Leaves]]:
-        """The count of each token, 0 if it is unknown, and the units, features and leaves that the network takes."""
-        entries = self._index.get_indexer(tokens.words)
-        unknown = np.flatnonzero(entries < 0)
-        shared = np.searchsorted(self._lexicon.shared_from, tokens.spellings[unknown], side="right") - 1
-        entries[unknown] = len(self._index) + shared
-        units = self._lexicon.units[entries]
-        features = self._shape.features(tokens.words, tokens.offsets, units)
-        return self._lexicon.counts[entries], (units, features, self._leaves.take(entries))
+        rest = vocabulary.withColumn("rarity", -F.col("count"))
+        words, spellings, counts = _entries(rest.orderBy("rarity", "word").limit(min(units // 2, head_words)).toArrow())
+        if single := len(words):
+            count, least = F.col("count"), int(counts[-1])
+            rest = rest.where((count < least) | ((count == least) & (F.col("word") > int(words[-1]))))
+        by_spelling = Ordering([], ["spelling", "rarity"])
+        placed = by_spelling.running(by_spelling.slice(rest.drop("word")), before=total_before(F.col("count")))
+        part = F.floor(F.col("before") / max(tokens - int(counts.sum()), 1) * (units - single - 1))
+        firsts = placed.groupBy(part).agg(F.min("spelling").alias("spelling")).toArrow()
+        shared_from = np.union1d([0], firsts["spelling"].to_numpy())
+        ranks = np.argsort(np.argsort(np.concatenate([spellings, shared_from]), kind="stable"))
+        numbers = (ranks * units // len(ranks)).astype(np.int32)
+        return cls(words, np.pad(counts, (0, len(shared_from))), numbers, shared_from)
+
+    @property
+    def shared_units(self) -> np.ndarray:
+        """The units that hold any number of words, an unknown one among them."""
+        return self.units[len(self.words) :]
+
+    def look_up(self, words: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unit of each word, and its count if it has that unit to itself, or else 0."""
+        entries = pd.Index(self.words).get_indexer(words)
+        others = np.flatnonzero(entries < 0)
+        entries[others] = len(self.words) + np.searchsorted(self.shared_from, spellings[others], side="right") - 1
+        return self.units[entries], self.counts[entries]
+
+    def masses(self, vocabulary: DataFrame, units: int) -> np.ndarray:
+        """The sum of the smoothed counts of each unit's words."""
+
+        def weigh_units(batches: Batches) -> Iterator[np.ndarray]:
+            for words, spellings, counts in map(_entries, batches):
+                own, _ = self.look_up(words, spellings)
+                yield np.stack([np.bincount(own, counts, units), np.bincount(own, minlength=units)])
+
+        totals = summarise(vocabulary, weigh_units, np.add)
+        tokens, words = (0, 0) if totals is None else totals
+        return tokens + SMOOTHING * (words + np.bincount(self.shared_units, minlength=units))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``leaves`` has a leaf for each entry of the lexicon."""
+    """A trained model. The ``network`` predicts units, and the stored ``shards`` the words within shared ones."""
 
     train_tokens: int
     distinct_tokens: int
     lexicon: Lexicon
-    leaves: Leaves
     network: Network
+    sharding: Sharding
+    shards: DataFrame
 
     @classmethod
     def train(
@@ -110,50 +145,31 @@ class LanguageModel:
         head_words: int = 1 << 18,
         rates: Sequence[float] = (0.16, 0.08),
     ) -> LanguageModel:
-        """Count all tokens, then make one pass of gradient descent over all of them.
+        """Count all tokens, then make one pass of gradient descent over all of them for units, and one for words.
 
-        The documents are dealt into one share for each of ``rates``. Every task descends through its part of a share
-        from the same weights, and the tasks' changes are averaged before the next share. Each row is a document, a null
-        text an empty one. Without documents, every token is the unknown one and has probability 1. At most
-        ``head_words`` frequent words get a unit to themselves, which only shortens their way through the tree.
+        The documents are dealt into one share for each of ``rates``. For the units, every task descends through its
+        part of a share from the same weights, and the tasks' changes are averaged before the next share. For the words,
+        each shard descends through its own tokens of all shares. Each row is a document, a null text an empty one.
+        Without documents, every token is the unknown one and has probability 1. At most ``head_words`` frequent words
+        get a unit to themselves, which only shortens their way through the tree.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
-        with temporary_results(spark):
+        share = F.pmod(F.xxhash64("doc_id"), F.lit(len(rates)))
+        shares = [texts.where(share == number).select("text") for number in range(len(rates))]
+        with temporary_results(spark), sparing_disk(spark):
             vocabulary = store(_count_words(texts.select("text")), "vocabulary")
-            lexicon = Lexicon.of(vocabulary.toArrow(), shape.units, head_words)
-        train_tokens = int(lexicon.counts.sum())
-        shape = shape.sized_for(train_tokens)
-        leaves, biases = shape.word_trees(lexicon.units, lexicon.counts + SMOOTHING)
-        arrays = spark.sparkContext.broadcast((tuple(lexicon), tuple(leaves)))
-        fixed = spark.sparkContext.broadcast(biases)
-        weights = np.zeros((shape.table_rows + len(biases), shape.branching), np.float32)
-
-        def descend(share: DataFrame, rate: float) -> Update | None:
-            start = spark.sparkContext.broadcast(weights)
-
-            def descend_locally(batches: Batches) -> Iterator[Update]:
-                lookup, network = _Lookup(shape, *arrays.value), Network(shape, fixed.value, start.value).copy()
-                steps = np.zeros(len(start.value), np.float32)
-                for _, some in text_batches(batches):
-                    _, inputs = lookup(_Tokens.of(some))
-                    network.descend(*inputs, steps, rate)
-                rows = np.flatnonzero(steps).astype(np.int32)
-                changes = np.subtract(network.weights, start.value, out=network.weights)
-                yield rows, steps[rows], changes.astype(np.float16)[rows]
-
-            update = summarise(share, descend_locally, average)
-            start.destroy()
-            return update
-
-        tasks = max(spark.sparkContext.defaultParallelism, train_tokens // max(len(rates), 1) // _TOKENS_PER_UPDATE)
-        for number, rate in enumerate(rates):
-            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(len(rates))) == number).select("text")
-            if update := descend(share.coalesce(tasks), rate):
-                rows, _, changes = update
-                weights[rows] += changes
-        arrays.destroy()
-        fixed.destroy()
-        return cls(train_tokens, len(lexicon.words), lexicon, leaves, Network(shape, biases, weights))
+            tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+            lexicon = Lexicon.of(vocabulary, tokens, shape.units, head_words)
+            shape, masses = shape.sized_for(tokens), lexicon.masses(vocabulary, shape.units)
+            tasks = max(spark.sparkContext.defaultParallelism, tokens // max(len(rates), 1) // _TOKENS_PER_UPDATE)
+            classes, biases = shape.for_classes(), shape.biases(masses)
+            weights = np.zeros((classes.table_rows + len(biases), shape.branching), np.float16)
+            network = Network(classes, biases, weights)
+            for some, rate in zip(shares, rates):
+                _train_units(network, lexicon, some.coalesce(tasks), rate)
+            sharding = Sharding.of(shape, lexicon.shared_units, masses, tokens)
+            shards = store_result(_train_words(sharding, lexicon, vocabulary, shares, rates), "word-shards")
+        return cls(tokens, distinct, lexicon, network, sharding, shards)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -161,26 +177,82 @@ class LanguageModel:
         Both scores are log10 probabilities of the whole text; the base is that of smoothed plain word counts. An empty
         or null text is its end token alone. Rows are scored on their own, whether their ids are null or repeated.
         """
-        context, shape = docs.sparkSession.sparkContext, self.network.shape
-        arrays = context.broadcast((tuple(self.lexicon), tuple(self.leaves)))
-        parameters = context.broadcast((self.network.biases, self.network.weights))
+        lexicon, sharding, shape = self.lexicon, self.sharding, self.network.shape
+        parameters = docs.sparkSession.sparkContext.broadcast((self.network.biases, self.network.weights))
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
 
-        def score_texts(batches: Batches) -> Iterator[list]:
-            lookup, network = _Lookup(shape, *arrays.value), Network(shape, *parameters.value).copy()
-            for rows, some in text_batches(batches):
-                tokens = _Tokens.of(some)
-                (counts, inputs), starts = lookup(tokens), tokens.offsets[:-1]
+        def score_units(batches: Batches) -> Iterator[Parcel]:
+            network = Network(shape, *parameters.value).copy()
+            for batch, rows, tokens in _numbered_tokens(batches):
+                units, counts = lexicon.look_up(tokens.words, tokens.spellings)
+                logs = network.log_probabilities(units, shape.features(tokens.words, tokens.offsets, units))
+                bases = np.where(counts > 0, np.log10(counts + SMOOTHING) - log_total, 0)
+                sums = [np.add.reduceat(values, tokens.offsets[:-1]) for values in (np.sign(counts), bases, logs)]
+                texts = pickle.dumps((rows["doc_id"].to_pylist(), np.diff(tokens.offsets), *sums))
+                yield Parcel((batch + (batch >> 32)) % sharding.count, TEXTS, batch, texts)
+                yield from sharding.token_parcels(tokens.words, tokens.offsets, units, TOKENS, batch)
+
+        def add_answers(batches: Batches) -> Iterator[list]:
+            for _, (texts, *others) in groupby(parcels_in(batches), attrgetter("batch")):
+                if texts.kind != TEXTS:
+                    raise RuntimeError(_UNSTEADY)
+                ids, lengths, known, bases, logs = pickle.loads(texts.data)
+                answers = np.frombuffer(b"".join(parcel.data for parcel in others), sharding.answer)
+                owners, counts = answers["text"].astype(np.intp), answers["count"].astype(np.int64)
+                if not np.array_equal(np.bincount(owners, minlength=len(ids)), lengths - known):
+                    raise RuntimeError(_UNSTEADY)
                 yield [
-                    rows["doc_id"],
-                    np.diff(tokens.offsets),
-                    np.diff(offsets_of(counts > 0)[tokens.offsets]),
-                    np.add.reduceat(np.log10(counts + SMOOTHING) - log_total, starts),
-                    np.add.reduceat(network.log_probabilities(*inputs), starts) / math.log(10),
+                    ids,
+                    lengths,
+                    known + np.bincount(owners[counts > 0], minlength=len(ids)),
+                    bases + np.bincount(owners, np.log10(counts + SMOOTHING) - log_total, len(ids)),
+                    (logs + np.bincount(owners, answers["log"], len(ids))) / math.log(10),
                 ]
 
+        answered = sharding.answers(self.shards.union(map_to_parcels(texts_of(docs), score_units)))
+        by_batch = answered.repartition("batch").sortWithinPartitions("batch", "kind", "shard")
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return map_batches(texts_of(docs), score_texts, schema)
+        return map_batches(by_batch, add_answers, schema)
+
+
+def _train_units(network: Network, lexicon: Lexicon, share: DataFrame, rate: float) -> None:
+    """Add the average of the changes that each partition of a share makes to the network's weights."""
+    shape, start = network.shape, share.sparkSession.sparkContext.broadcast((network.biases, network.weights))
+
+    def descend_locally(batches: Batches) -> Iterator[Update]:
+        biases, weights = start.value
+        own, steps = Network(shape, biases, weights).copy(), np.zeros(len(weights), np.float32)
+        for _, some in text_batches(batches):
+            tokens = _Tokens.of(some)
+            units, _ = lexicon.look_up(tokens.words, tokens.spellings)
+            own.descend(units, shape.features(tokens.words, tokens.offsets, units), None, steps, rate)
+        rows = np.flatnonzero(steps).astype(np.int32)
+        yield rows, steps[rows], np.subtract(own.weights, weights, out=own.weights).astype(np.float16)[rows]
+
+    update = summarise(share, descend_locally, average)
+    start.destroy()
+    if update:
+        rows, _, changes = update
+        network.weights[rows] += changes
+
+
+def _train_words(
+    sharding: Sharding, lexicon: Lexicon, vocabulary: DataFrame, shares: Sequence[DataFrame], rates: Sequence[float]
+) -> DataFrame:
+    def send_words(batches: Batches) -> Iterator[Parcel]:
+        for words, spellings, counts in map(_entries, batches):
+            yield from sharding.word_parcels(words, lexicon.look_up(words, spellings)[0], counts)
+
+    def tokens_of(kind: int, share: DataFrame) -> DataFrame:
+        def send_tokens(batches: Batches) -> Iterator[Parcel]:
+            for batch, _, tokens in _numbered_tokens(batches):
+                units, _ = lexicon.look_up(tokens.words, tokens.spellings)
+                yield from sharding.token_parcels(tokens.words, tokens.offsets, units, kind, batch)
+
+        return map_to_parcels(share, send_tokens)
+
+    tokens = (tokens_of(kind, share) for kind, share in enumerate(shares, TOKENS))
+    return sharding.train(union_all([map_to_parcels(vocabulary, send_words), *tokens]), rates)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ The design is that of Mikolov and others, "Strategies for Training Large Scale N
 Units are the leaves of a tree of classes and subclasses. Below each hangs a tree of its words, as deep as their number
 demands. A word's probability is the product of one small softmax at each node above it. A logit is a fixed bias, which
 alone gives the words' plain frequencies, plus one weight for each context feature. Features are hashed straight into
-one table, which grows with the corpus.
+a table. A network may serve the whole tree, only the classes, or only the words below some units.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -55,12 +55,21 @@ def _log_shares(children: np.ndarray) -> np.ndarray:
     return np.log(shares, where=shares > 0, out=np.full_like(shares, _IMPOSSIBLE)).astype(np.float32)
 
 
+def items_before(items: np.ndarray, offsets: np.ndarray, distances: Iterable[int]) -> dict[int, np.ndarray]:
+    """For each distance, the item that lies so far before each one in its own text; all bits set if there is none."""
+    _, places = expand(np.diff(offsets))
+    return {n: np.where(places >= n, np.roll(items, n), -1).astype(np.uint64) for n in distances}
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The shape of the class tree and of the weight table, and the features.
 
     A template lists how far back the words lie that make one feature: ``(1, 2)`` is a trigram and ``(3,)`` a skip.
     ``unit_templates`` look at those words' units instead, which still tell something where a word is rare or unseen.
+
+    Every task copies the class tree's table, which therefore grows only up to ``max_class_rows``. The words' table has
+    no bound, and is divided into a shard for every ``tokens_per_shard`` training tokens that share a unit.
     """
 
     branching: int = 16
@@ -69,12 +78,23 @@ class Architecture:
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     unit_templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     tokens_per_row: int = 128
+    max_class_rows: int = 1 << 19
+    tokens_per_shard: int = 1 << 19
 
     @property
     def units(self) -> int:
         """The number of leaves."""
         return self.branching**self.levels
 
+    @property
+    def distances(self) -> list[int]:
+        """How far back the words lie that any feature looks at."""
+        return sorted({distance for template in self.templates + self.unit_templates for distance in template})
+
+    def for_classes(self) -> Architecture:
+        """The same with a table that is small enough for every task to copy."""
+        return replace(self, table_rows=min(self.table_rows, self.max_class_rows))
+
     def sized_for(self, tokens: int) -> Architecture:
         """The same with one more row in the table for every ``tokens_per_row`` training tokens."""
         return replace(self, table_rows=self.table_rows + tokens // self.tokens_per_row)
@@ -99,11 +119,13 @@ class Architecture:
 
     def features(self, words: np.ndarray, offsets: np.ndarray, units: np.ndarray | None = None) -> np.ndarray:
         """A row for each template with the feature of every token. A context never reaches into the text before."""
-        _, places = expand(np.diff(offsets))
+        units_before = None if units is None else items_before(units, offsets, self.distances)
+        return self.hashed(items_before(words, offsets, self.distances), units_before)
+
+    def hashed(self, words: Mapping[int, np.ndarray], units: Mapping[int, np.ndarray] | None) -> np.ndarray:
+        """:meth:`features`, given the words and the units that lie at each distance before the tokens."""
         hashes = []
-        for items, templates in ((words, self.templates), (units, () if units is None else self.unit_templates)):
-            distances = {distance for template in templates for distance in template}
-            earlier = {n: np.where(places >= n, np.roll(items, n), -1).astype(np.uint64) for n in distances}
+        for earlier, templates in ((words, self.templates), (units, () if units is None else self.unit_templates)):
             for template in templates:
                 hashes.append(combine(map(earlier.get, template), seed=len(hashes) + 1))
         return np.array([(own >> 32) * np.uint64(self.table_rows) >> 32 for own in hashes]).view(np.int64)
@@ -119,15 +141,20 @@ class Network:
 
     def copy(self) -> Network:
         """A network with weights of its own. Fetching rows takes most of the time, so they begin on cache lines."""
-        memory = np.empty(self.weights.nbytes + _CACHE_LINE, np.uint8)
-        weights = np.ndarray(self.weights.shape, self.weights.dtype, memory, -memory.ctypes.data % _CACHE_LINE)
+        memory = np.empty(self.weights.size * np.dtype(np.float32).itemsize + _CACHE_LINE, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
         weights[:] = self.weights
         return Network(self.shape, self.biases, weights)
 
-    def log_probabilities(self, units: np.ndarray, features: np.ndarray, leaves: Leaves | None = None) -> np.ndarray:
-        """The natural logarithm of each word's probability in its context; without ``leaves``, that of its unit."""
-        totals = np.zeros(len(units))
-        for first in range(0, len(units), _MINI_BATCH):
+    def log_probabilities(
+        self, units: np.ndarray | None, features: np.ndarray, leaves: Leaves | None = None
+    ) -> np.ndarray:
+        """The natural logarithm of each word's probability in its context.
+
+        Without ``leaves`` it is that of the word's unit, and without ``units`` that of the word within its unit.
+        """
+        totals = np.zeros(features.shape[1])
+        for first in range(0, len(totals), _MINI_BATCH):
             some = slice(first, first + _MINI_BATCH)
             for tokens, nodes, children in self._choices(some, units, leaves):
                 _, _, odds, chosen = self._forward(features[:, some][:, tokens], nodes, children)
@@ -135,14 +162,16 @@ class Network:
                 totals[some] += np.bincount(np.arange(len(totals[some]))[tokens], logs, len(totals[some]))
         return totals
 
-    def descend(self, units: np.ndarray, features: np.ndarray, leaves: Leaves, steps: np.ndarray, rate: float) -> None:
+    def descend(
+        self, units: np.ndarray | None, features: np.ndarray, leaves: Leaves | None, steps: np.ndarray, rate: float
+    ) -> None:
         """One pass of stochastic gradient descent, in place. ``steps`` counts the updates of each row.
 
         A row's rate falls as it is updated. Where tokens of one mini-batch share a row, one of their updates wins, as
         in lock-free descent; a run of one repeated word thus cannot throw the weights off.
         """
         whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
-        stride = max(1, len(units) // _MINI_BATCH)
+        stride = max(1, features.shape[1] // _MINI_BATCH)
         for first in range(stride):
             some_features = features[:, first::stride].copy()
             for tokens, nodes, children in self._choices(slice(first, None, stride), units, leaves):
@@ -154,10 +183,10 @@ class Network:
                 whole_rows.put(rows, weights.view(whole_rows.dtype))
                 steps.put(rows, made + 1)
 
-    def _choices(self, some: slice, units: np.ndarray, leaves: Leaves | None) -> Iterator[tuple]:
+    def _choices(self, some: slice, units: np.ndarray | None, leaves: Leaves | None) -> Iterator[tuple]:
         """Which of some tokens choose at which nodes, and which child: on each class level, then within their units."""
         branching = self.shape.branching
-        for level in range(self.shape.levels):
+        for level in range(0 if units is None else self.shape.levels):
             path = units[some] // branching ** (self.shape.levels - 1 - level)
             yield slice(None), sum(branching**above for above in range(level)) + path // branching, path % branching
         if leaves and (within := list(leaves.take(some).climb(branching))):

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -123,6 +124,11 @@ def summarise(
     return next((pickle.loads(row.summary) for row in summaries.collect()), None)
 
 
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which every query compresses what it writes and gives back its shuffles, as :func:`store` does."""
+    return overridden(spark, _WRITE_SETTINGS)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result to the shared folder. Inside ``temporary_results`` it lasts as long as the block."""
     with overridden(rows.sparkSession, _WRITE_SETTINGS):

@@ -1,9 +1,11 @@
 """The language model: exact counts, a proper distribution, and better than word counts on held-out text."""
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -123,3 +125,37 @@ def test_the_sample_beats_its_word_counts_on_held_out_documents(spark):
     assert len(held_out) == len(texts) - len(training)
     assert held_out[0]["train_tokens"] == sum(len(words_of(text)) + 1 for text in training)
     assert sum(row["score"] - row["base_score"] - 0.1 * row["n_tokens"] for row in held_out) > 0
+
+
+def test_what_is_collected_and_broadcast_does_not_grow_with_the_vocabulary(spark, monkeypatch):
+    frame, context, sizes = type(spark.range(0)), spark.sparkContext, []
+    to_arrow, broadcast = frame.toArrow, context.broadcast
+
+    def weighed(value):
+        sizes.append(len(pickle.dumps(value)))
+        return value
+
+    monkeypatch.setattr(frame, "toArrow", lambda rows: weighed(to_arrow(rows)))
+    monkeypatch.setattr(context, "broadcast", lambda value: broadcast(weighed(value)))
+    docs = documents(spark, ((key, " ".join(f"{n}x{key}" for n in range(1_000))) for key in range(60)))
+    assert tuples_of(LanguageModel.train(docs, SMALL).score(docs), "n_known") == [(1_001,)] * 60
+    assert max(sizes) < 100_000
+
+
+def test_many_shards_count_every_word_and_share_out_one_distribution(spark):
+    words = [f"{n % 40}samestart{n}" for n in range(400)]
+    training = [" ".join(random.Random(key).choices(words, k=200)) for key in range(50)]
+    # A last word is no context at these distances, so the end of every one-word text is as likely as any other's.
+    shape = replace(SMALL, templates=((2,),), unit_templates=((2,),), max_class_rows=1 << 10, tokens_per_shard=2_000)
+    model = LanguageModel.train(documents(spark, enumerate(training)), shape)
+    assert model.sharding.count == 5
+    assert model.network.shape.table_rows == 1 << 10
+    assert model.sharding.shape.table_rows * 5 > SMALL.table_rows
+
+    rows = [*enumerate(words), (None, "unseen"), (None, training[0])]
+    scored = model.score(documents(spark, rows))
+    assert_same_rows(scored.drop("score"), base_scores(training, rows))
+    end = model.lexicon.look_up(np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
+    ending = model.network.log_probabilities(end, model.network.shape.features(end, np.array([0, 1]), end))
+    total = sum(10**score for (score,) in tuples_of(scored.dropna(), "score")) / math.exp(ending[0])
+    assert total + math.exp(ending[0]) == pytest.approx(1, abs=1e-3)
