@@ -37,6 +37,11 @@ class Project:
         """The project with more checks, and with a last step of models that don't read each other."""
         return Project((*self.steps, models), (*self.checks, *checks))
 
+    def with_model(self, model: Model) -> Project:
+        """The project with a model in place of the one that has its name."""
+        steps = (tuple(model if own.name == model.name else own for own in step) for step in self.steps)
+        return Project(tuple(steps), self.checks)
+
     def with_sources(self, tables: Iterable[TableSpec]) -> Project:
         """The project with the checks that the keys of declared staging tables ask for, where it lacks them."""
         declared = (check for table in tables for check in key_checks(table))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from millwright.ingestion.loader import Loader
 from millwright.ingestion.staging import LoadReport
-from millwright.plans.build import BuildReport, build_models
+from millwright.plans.build import BuildReport
 from millwright.plans.project import STANDARD_PROJECT, Project
+from millwright.plans.rebuild import rebuild_models
 
 log = logging.getLogger(__name__)
 
@@ -42,5 +43,5 @@ def refresh(
     if load.files_failed and not keep_going:
         log.error("the models were not rebuilt, because %d file(s) were rejected", load.files_failed)
         return RefreshReport(load, None)
-    build = build_models(loader.warehouse, loader.staging.read(), gated=not keep_going, project=project)
+    build = rebuild_models(loader.warehouse, loader.staging, gated=not keep_going, project=project)
     return RefreshReport(load, build)

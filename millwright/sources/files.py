@@ -209,7 +209,9 @@ class RestoredStore(FileStore):
         parents = F.transform(depths, lambda depth: F.call_function("substring_index", name, F.lit("/"), depth))
         folder_names = snapshot.select(F.explode(parents).alias("name"), F.lit(True).alias("is_folder")).distinct()
         path = F.when(F.col("is_folder"), cls._stand_in(name)).otherwise(cls._path(name))
-        files = snapshot.where(~name.endswith("/")).join(folder_names, "name", "left")
+        # Stored, so that Spark knows how few they are and spares the contents a shuffle.
+        clashes = materialize(folder_names.join(snapshot.select("name"), "name", "left_semi"), "clashes")
+        files = snapshot.where(~name.endswith("/")).join(clashes, "name", "left")
         return files.select("name", path.alias("path"), "updated_ts", "content")
 
     def restore(self, files: DataFrame) -> None:

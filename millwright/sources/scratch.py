@@ -35,10 +35,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/millwright/{label}-{uuid.uuid4().hex}"
 
 
-def write_new(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def write_new(rows: DataFrame, folder: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Write rows as Parquet to a folder that does not exist yet, and return the stored copy."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    writer.parquet(folder, partitionBy=list(partition_by) or None, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 

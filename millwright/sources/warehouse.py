@@ -29,6 +29,7 @@ LOAD_ID = "load_id"
 # A table's current version and those before it that running queries may still be reading.
 VERSIONS_KEPT = 3
 
+_COMPRESSION = "zstd"
 _REPLACED = "_replaced_loads"
 _TIME_FORMAT = "%Y%m%dt%H%M%S%f"
 _EPOCH = datetime(1970, 1, 1)
@@ -111,7 +112,7 @@ class Warehouse:
             comments = {column: {"comment": column_descriptions.get(column, "")} for column in rows.columns}
             rows = rows.select(*(F.col(column).alias(column, metadata=note) for column, note in comments.items()))
         with self.new_version(layer, table) as location:
-            stored = write_new(rows, location)
+            stored = write_new(rows, location, compression=_COMPRESSION)
             self.register(layer, table, stored.schema, description, location)
         return stored
 
@@ -194,7 +195,7 @@ class AppendOnlyTable:
 
         :meth:`show_only` shows them instead of the rows of the loads that they are ``replacing``, which stay stored.
         """
-        stored = write_new(rows.to(self.spec.schema), self._location(load_id))
+        stored = write_new(rows.to(self.spec.schema), self._location(load_id), compression=_COMPRESSION)
         if replaced := sorted(replacing):
             folders.write_note(self.spark, f"{self._location(load_id)}/{_REPLACED}", replaced)
         return stored
@@ -205,6 +206,11 @@ class AppendOnlyTable:
     def is_published(self, load_id: str) -> bool:
         return bool(self.spark.sql(f"SHOW PARTITIONS {self.name} {_partitions([load_id], '')}").collect())
 
+    def published_loads(self) -> set[str]:
+        """The loads whose rows the table shows."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {name.removeprefix(f"{LOAD_ID}=") for (name,) in partitions}
+
     def written_loads(self) -> set[str]:
         """The loads whose rows are completely stored, published or not."""
         return {name.removeprefix(f"{LOAD_ID}=") for name in folders.finished_writes(self.spark, self.folder)}
@@ -229,6 +235,11 @@ class AppendOnlyTable:
         rows = rows.where(F.col(LOAD_ID) >= since) if since else rows
         return (rows.where(F.col(LOAD_ID) == load_id) if load_id else rows).select(*self.spec.column_names)
 
+    def split(self, load_ids: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The published rows of some loads, and those of all others."""
+        rows, chosen = self.spark.table(self.name), F.col(LOAD_ID).isin(sorted(load_ids))
+        return rows.where(chosen).select(*self.spec.column_names), rows.where(~chosen).select(*self.spec.column_names)
+
     def _location(self, load_id: str) -> str:
         return f"{self.folder}/{LOAD_ID}={load_id}"
 
