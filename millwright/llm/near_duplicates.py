@@ -24,7 +24,18 @@ from millwright.llm.corpus import one_per_id, texts_of
 from millwright.llm.links import LINKS, as_stars, group_roots
 from millwright.llm.minhash import CirculantMinHash, with_shingles
 from millwright.llm.sieve import sifted
-from millwright.llm.tasks import Batches, expand, list_values, map_batches, slices, store, store_result, summarise
+from millwright.llm.tasks import (
+    Batches,
+    expand,
+    list_values,
+    map_batches,
+    packed,
+    slices,
+    store,
+    store_result,
+    summarise,
+    unpacked,
+)
 from millwright.operators.lookup import lookup
 from millwright.sources.scratch import temporary_results
 
@@ -134,12 +145,13 @@ def _not_ruled_out(sets: DataFrame, least: Fraction) -> DataFrame:
     first common shingle on. That shingle therefore lies early in both (Xiao and others, "Efficient Similarity Joins for
     Near Duplicate Detection", 2008). The order affects how much is ruled out, but never loses a pair.
     """
-    frequencies = sets.sparkSession.sparkContext.broadcast(_slot_frequencies(sets))
+    shared = sets.sparkSession.sparkContext.broadcast(_slot_frequencies(sets))
 
     def list_prefixes(batches: Batches) -> Iterator[list]:
+        frequencies = unpacked(shared.value, np.uint8)
         for rows, offsets, shingles in _bounded(batches):
             owners, places = expand(np.diff(offsets))
-            sizes, frequency = np.diff(offsets)[owners], frequencies.value[shingles % _FREQUENCY_SLOTS]
+            sizes, frequency = np.diff(offsets)[owners], frequencies[shingles % _FREQUENCY_SLOTS]
             order = np.lexsort((frequency, owners))
             early = ((sizes - places) * least.denominator >= sizes * least.numerator) & (frequency[order] > 0)
             own = rows.select(["doc_id", "component_id"]).take(owners[early])
@@ -160,7 +172,7 @@ def _bounded(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.
             yield batch[run], *list_values(batch["shingles"][run])
 
 
-def _slot_frequencies(sets: DataFrame) -> np.ndarray:
+def _slot_frequencies(sets: DataFrame) -> bytes:
     """For a fixed number of slots, the logarithm of how many shingles fall into each; 0 where no two do."""
 
     def count_slots(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -175,10 +187,13 @@ def _slot_frequencies(sets: DataFrame) -> np.ndarray:
         used = np.flatnonzero(totals > 0).astype(np.int32)
         return used, totals[used]
 
-    slots, counts = summarise(sets.select("shingles"), count_slots, add)
-    frequencies = np.zeros(_FREQUENCY_SLOTS, np.uint8)
-    frequencies[slots] = 4 * np.log2(counts)
-    return frequencies
+    def logarithms(totals: tuple[np.ndarray, np.ndarray]) -> bytes:
+        slots, counts = totals
+        frequencies = np.zeros(_FREQUENCY_SLOTS, np.uint8)
+        frequencies[slots] = 4 * np.log2(counts)
+        return packed(frequencies)
+
+    return summarise(sets.select("shingles"), count_slots, add, logarithms)
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.tasks import Batches, summarise
+from millwright.llm.tasks import Batches, packed, summarise, unpacked
 
 _CELL_BITS = 20
 
@@ -24,7 +24,8 @@ def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Sieve:
     """Admits every 64-bit hash in a table's one column, and few others.
 
-    It takes 8 MB however many hashes there are. A fuller one only lets more rows into the join that follows it.
+    It takes 8 MB in a task however many hashes there are, and stays compressed everywhere else. A fuller one only lets
+    more rows into the join that follows it.
     """
 
     def __init__(self, hashes: DataFrame):
@@ -34,13 +35,16 @@ class Sieve:
                 np.bitwise_or.at(bits, *_cells(rows[0].to_numpy()))
             yield bits
 
-        bits = summarise(hashes, set_bits, np.bitwise_or)
-        self._bits = hashes.sparkSession.sparkContext.broadcast(next(set_bits([])) if bits is None else bits)
+        bits = summarise(hashes, set_bits, np.bitwise_or, packed) or packed(next(set_bits([])))
+        self._packed = hashes.sparkSession.sparkContext.broadcast(bits)
+        self._bits: np.ndarray | None = None
 
     def admits(self, hashes: np.ndarray) -> np.ndarray:
         """Marks the hashes that may be in the table."""
+        if self._bits is None:
+            self._bits = unpacked(self._packed.value, np.uint64)
         cells, bits = _cells(hashes)
-        return self._bits.value[cells] & bits == bits
+        return self._bits[cells] & bits == bits
 
 
 def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

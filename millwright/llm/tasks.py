@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
@@ -21,6 +22,7 @@ from millwright.sources.scratch import materialize, new_folder, write_new
 
 Batches = Iterable[pa.RecordBatch]
 Summary = TypeVar("Summary")
+Result = TypeVar("Result")
 
 _FAN_IN = 16
 _WRITE_SETTINGS = {
@@ -98,32 +100,50 @@ def list_values(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 
 def summarise(
-    rows: DataFrame, work: Callable[[Batches], Iterable[Summary]], merge: Callable[[Summary, Summary], Summary]
-) -> Summary | None:
+    rows: DataFrame,
+    work: Callable[[Batches], Iterable[Summary]],
+    merge: Callable[[Summary, Summary], Summary],
+    finish: Callable[[Summary], Result] | None = None,
+) -> Summary | Result | None:
     """Merge all the summaries that ``work`` yields into one, or None if there are none.
 
     Summaries must be of bounded size and made of NumPy or Arrow values. They are merged in a tree, so that no task
-    reads more than a few of them however many partitions there are.
+    reads more than a few of them however many partitions there are. The last task applies ``finish``, if given.
     """
 
-    def merged(summaries: Iterable[Summary]) -> Iterator[list]:
+    def merged(summaries: Iterable[Summary], tasks: int) -> Iterator[list]:
         summaries = iter(summaries)
         if (first := next(summaries, None)) is not None:
-            yield [[pickle.dumps(reduce(merge, summaries, first))]]
+            summary = reduce(merge, summaries, first)
+            yield [[pickle.dumps(finish(summary) if finish and tasks <= 1 else summary)]]
 
     def summarise_rows(batches: Batches) -> Iterator[list]:
-        return merged(work(batches))
+        return merged(work(batches), partitions)
 
-    def merge_summaries(batches: Batches) -> Iterator[list]:
-        return merged(pickle.loads(value.as_buffer()) for batch in batches for value in batch["summary"])
+    def merged_by(tasks: int, summaries: DataFrame) -> DataFrame:
+        def merge_summaries(batches: Batches) -> Iterator[list]:
+            return merged((pickle.loads(value.as_buffer()) for batch in batches for value in batch["summary"]), tasks)
 
-    summaries, count = map_batches(rows, summarise_rows, "summary binary"), rows.rdd.getNumPartitions()
+        return map_batches(summaries.repartition(tasks), merge_summaries, "summary binary")
+
+    count = partitions = rows.rdd.getNumPartitions()
+    summaries = map_batches(rows, summarise_rows, "summary binary")
     while count > 1:
         count = math.ceil(count / _FAN_IN)
-        summaries = map_batches(summaries.repartition(count), merge_summaries, "summary binary")
+        summaries = merged_by(count, summaries)
     return next((pickle.loads(row.summary) for row in summaries.collect()), None)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """A flat array in compressed form, in which a mostly empty table is cheap to collect and to broadcast."""
+    return zlib.compress(values, 1)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    """The array that was :func:`packed`."""
+    return np.frombuffer(zlib.decompress(data), dtype)
+
+
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which every query compresses what it writes and gives back its shuffles, as :func:`store` does."""
     return overridden(spark, _WRITE_SETTINGS)

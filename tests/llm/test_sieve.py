@@ -1,5 +1,7 @@
 """The filter before a join loses no wanted row."""
 
+import pickle
+
 from millwright.llm.sieve import sifted
 from tests.support import tuples_of
 
@@ -14,3 +16,15 @@ def test_every_wanted_row_passes_and_hardly_another(spark):
 
 def test_nothing_passes_when_nothing_is_wanted(spark):
     assert sifted(spark.range(100), spark.range(0), "id").count() == 0
+
+
+def test_a_filter_of_few_keys_is_small_until_it_reaches_a_task(spark, monkeypatch):
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def weighed(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", weighed)
+    assert sifted(spark.range(5_000), spark.range(1_000), "id").count() == 1_000
+    assert 0 < sum(sizes) < 50_000
