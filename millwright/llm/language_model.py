@@ -73,6 +73,14 @@ def _entries(vocabulary: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [vocabulary[name].to_numpy() for name in ("word", "spelling", "count")]
 
 
+def _range_of(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The last of the sorted ``starts`` at or below each value. Unlike ``searchsorted``, this search never branches."""
+    places = np.zeros(len(values), np.intp)
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        places += (starts[1 << bit :].take(places, mode="clip") <= values) * (1 << bit)
+    return np.minimum(places, len(starts) - 1)
+
+
 class Lexicon(NamedTuple):
     """The words that have a unit to themselves, and the spellings at which the shared units begin.
 
@@ -110,7 +118,7 @@ class Lexicon(NamedTuple):
         """The unit of each word, and its count if it has that unit to itself, or else 0."""
         entries = pd.Index(self.words).get_indexer(words)
         others = np.flatnonzero(entries < 0)
-        entries[others] = len(self.words) + np.searchsorted(self.shared_from, spellings[others], side="right") - 1
+        entries[others] = len(self.words) + _range_of(spellings[others], self.shared_from)
         return self.units[entries], self.counts[entries]
 
     def masses(self, vocabulary: DataFrame, units: int) -> np.ndarray:

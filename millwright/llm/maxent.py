@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from millwright.llm.words import combine
 
 # The rows of so many tokens stay in a core's own cache between being read and being written back.
 _MINI_BATCH = 512
+# All that does not depend on the weights is worked out for so many tokens at once, which spares most NumPy calls.
+_BLOCK = 16 * _MINI_BATCH
+_SCORED_AT_ONCE = 4 * _MINI_BATCH
 _CACHE_LINE = 64
 _IMPOSSIBLE = -60.0
 
@@ -45,9 +49,10 @@ class Leaves(NamedTuple):
         words = np.flatnonzero(self.places)
         places = self.places[words]
         while len(words):
-            parents, children = np.divmod(places - 1, branching)
-            yield words, self.roots[words] + parents, children
-            words, places = words[parents > 0], parents[parents > 0]
+            parents = (places - 1) // branching
+            yield words, self.roots[words] + parents, places - 1 - parents * branching
+            below = np.flatnonzero(parents > 0)
+            words, places = words[below], parents[below]
 
 
 def _log_shares(children: np.ndarray) -> np.ndarray:
@@ -55,10 +60,32 @@ def _log_shares(children: np.ndarray) -> np.ndarray:
     return np.log(shares, where=shares > 0, out=np.full_like(shares, _IMPOSSIBLE)).astype(np.float32)
 
 
+def _aligned(rows: int, columns: int) -> np.ndarray:
+    """An empty matrix that begins on a cache line."""
+    memory = np.empty(rows * columns * np.dtype(np.float32).itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray((rows, columns), np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
+
+
+def _row_rates(updates: list[np.ndarray], steps: np.ndarray, rate: float) -> list[np.ndarray]:
+    """Count successive updates of some rows each, and give their rates in pairs. An odd one out gets a spare rate."""
+    edges = offsets_of([len(rows) + len(rows) % 2 for rows in updates]).tolist()
+    rates = np.zeros(edges[-1], np.float32)
+    for rows, start in zip(updates, edges):
+        made = steps.take(rows, out=rates[start : start + len(rows)], mode="clip")
+        steps[rows] = made + 1
+        np.divide(rate, np.sqrt(1 + made / 100), out=made)
+    return [rates[start:stop].reshape(-1, 2) for start, stop in pairwise(edges)]
+
+
 def items_before(items: np.ndarray, offsets: np.ndarray, distances: Iterable[int]) -> dict[int, np.ndarray]:
     """For each distance, the item that lies so far before each one in its own text; all bits set if there is none."""
-    _, places = expand(np.diff(offsets))
-    return {n: np.where(places >= n, np.roll(items, n), -1).astype(np.uint64) for n in distances}
+    before = {}
+    for distance in distances:
+        shifted = np.empty(len(items) + distance, np.int64)
+        shifted[distance:] = items
+        shifted[offsets[:-1, None] + np.arange(distance)] = -1
+        before[distance] = shifted[: len(items)].view(np.uint64)
+    return before
 
 
 @dataclass(frozen=True)
@@ -124,11 +151,22 @@ class Architecture:
 
     def hashed(self, words: Mapping[int, np.ndarray], units: Mapping[int, np.ndarray] | None) -> np.ndarray:
         """:meth:`features`, given the words and the units that lie at each distance before the tokens."""
-        hashes = []
-        for earlier, templates in ((words, self.templates), (units, () if units is None else self.unit_templates)):
-            for template in templates:
-                hashes.append(combine(map(earlier.get, template), seed=len(hashes) + 1))
-        return np.array([(own >> 32) * np.uint64(self.table_rows) >> 32 for own in hashes]).view(np.int64)
+        unit_templates = () if units is None else self.unit_templates
+        contexts = [[words[n] for n in template] for template in self.templates]
+        contexts += [[units[n] for n in template] for template in unit_templates]
+        features = np.empty((len(contexts), len(contexts[0][0])), np.int64)
+        for seed, (own, columns) in enumerate(zip(features, contexts), 1):
+            if seed > len(self.templates) and len(columns) == 1:
+                # Units are few, so each is hashed once. The last entry stands for no unit.
+                of_unit = self._rows([np.append(np.arange(self.units), -1).view(np.uint64)], seed)
+                of_unit.take(columns[0].astype(np.intp), out=own, mode="wrap")
+            else:
+                for first in range(0, len(own), _BLOCK):
+                    own[first : first + _BLOCK] = self._rows([items[first : first + _BLOCK] for items in columns], seed)
+        return features
+
+    def _rows(self, columns: list[np.ndarray], seed: int) -> np.ndarray:
+        return ((combine(columns, seed) >> 32) * np.uint64(self.table_rows) >> 32).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -141,8 +179,7 @@ class Network:
 
     def copy(self) -> Network:
         """A network with weights of its own. Fetching rows takes most of the time, so they begin on cache lines."""
-        memory = np.empty(self.weights.size * np.dtype(np.float32).itemsize + _CACHE_LINE, np.uint8)
-        weights = np.ndarray(self.weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
+        weights = _aligned(*self.weights.shape)
         weights[:] = self.weights
         return Network(self.shape, self.biases, weights)
 
@@ -153,13 +190,24 @@ class Network:
 
         Without ``leaves`` it is that of the word's unit, and without ``units`` that of the word within its unit.
         """
-        totals = np.zeros(features.shape[1])
-        for first in range(0, len(totals), _MINI_BATCH):
-            some = slice(first, first + _MINI_BATCH)
-            for tokens, nodes, children in self._choices(some, units, leaves):
-                _, _, odds, chosen = self._forward(features[:, some][:, tokens], nodes, children)
-                logs = np.log(odds.ravel()[chosen] / self._sums(odds))
-                totals[some] += np.bincount(np.arange(len(totals[some]))[tokens], logs, len(totals[some]))
+        branching, totals = self.shape.branching, np.zeros(features.shape[1])
+        ones, places = np.ones(branching, np.float32), np.arange(_SCORED_AT_ONCE) * branching
+        summed, fetched = _aligned(_SCORED_AT_ONCE, branching), _aligned(_SCORED_AT_ONCE, branching)
+        for first in range(0, len(totals), _BLOCK):
+            block = slice(first, first + _BLOCK)
+            within = leaves.take(block).climb(branching) if leaves else ()
+            for tokens, nodes, children in chain(self._class_choices(block, units), within):
+                own = features[:, block] if len(nodes) == len(totals[block]) else features[:, block].take(tokens, 1)
+                shares = np.empty(len(nodes), np.float32)
+                for start in range(0, len(nodes), _SCORED_AT_ONCE):
+                    some = slice(start, start + _SCORED_AT_ONCE)
+                    rows = own[:, some] + nodes[some].astype(np.intp)
+                    sums = self._fetch(rows[0], summed)
+                    for others in rows[1:]:
+                        sums += self._fetch(others, fetched)
+                    odds = self._odds(sums, nodes[some], fetched)
+                    np.divide(odds.take(places[: len(odds)] + children[some]), odds @ ones, out=shares[some])
+                totals[block][tokens] += np.log(shares)
         return totals
 
     def descend(
@@ -170,37 +218,72 @@ class Network:
         A row's rate falls as it is updated. Where tokens of one mini-batch share a row, one of their updates wins, as
         in lock-free descent; a run of one repeated word thus cannot throw the weights off.
         """
-        whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
-        stride = max(1, features.shape[1] // _MINI_BATCH)
-        for first in range(stride):
-            some_features = features[:, first::stride].copy()
-            for tokens, nodes, children in self._choices(slice(first, None, stride), units, leaves):
-                rows, weights, odds, chosen = self._forward(some_features[:, tokens], nodes, children)
-                odds /= self._sums(odds)[:, None]
+        branching, whole_rows = self.shape.branching, self.weights.view(f"V{self.weights.strides[0]}").ravel()
+        ones, fetched, changed = np.ones(branching, np.float32), _aligned(0, branching), _aligned(0, branching)
+        # A product with this matrix repeats two rates along two rows, several times faster than broadcasting does.
+        spread = np.eye(2, dtype=np.float32).repeat(branching, axis=1)
+        for updates in self._updates(units, features, leaves):
+            for (rows, nodes, chosen), rates in zip(updates, _row_rates([rows for rows, _, _ in updates], steps, rate)):
+                if rates.size > len(fetched):
+                    fetched, changed = _aligned(rates.size, branching), _aligned(rates.size, branching)
+                weights = self._fetch(rows, fetched).reshape(len(features), -1, branching)
+                odds = self._odds(np.add.reduce(weights), nodes, changed)
+                odds /= (odds @ ones)[:, None]
                 odds.ravel()[chosen] -= 1
-                made = steps.take(rows)
-                weights -= np.einsum("ft,tc->ftc", rate / np.sqrt(1 + made / 100), odds)
-                whole_rows.put(rows, weights.view(whole_rows.dtype))
-                steps.put(rows, made + 1)
+                np.matmul(rates, spread, out=changed[: rates.size].reshape(len(rates), -1))
+                changes = changed[: len(rows)].reshape(weights.shape)
+                changes *= odds
+                weights -= changes
+                whole_rows[rows] = weights.view(whole_rows.dtype).ravel()
+
+    def _updates(self, units: np.ndarray | None, features: np.ndarray, leaves: Leaves | None) -> Iterator[list[tuple]]:
+        """Block by block, the rows, the nodes and the right children's flat indices of one update after another.
 
-    def _choices(self, some: slice, units: np.ndarray | None, leaves: Leaves | None) -> Iterator[tuple]:
-        """Which of some tokens choose at which nodes, and which child: on each class level, then within their units."""
+        A mini-batch takes tokens at even distances. It makes an update on each class level, then one within the units.
+        """
+        count, branching = features.shape[1], self.shape.branching
+        stride, at_once = max(1, count // _MINI_BATCH), _BLOCK // _MINI_BATCH
+        for first in range(0, stride, at_once):
+            grid = np.add.outer(np.arange(first, min(first + at_once, stride)), np.arange(0, count, stride))
+            block, sizes = grid[grid < count], np.count_nonzero(grid < count, axis=1)
+            own = features.take(block, axis=1)
+            levels = [(own, nodes, children, sizes) for _, nodes, children in self._class_choices(block, units)]
+            if leaves and (within := list(leaves.take(block).climb(branching))):
+                tokens, nodes, children = map(np.concatenate, zip(*within))
+                batches = np.arange(len(sizes), dtype=np.min_scalar_type(at_once)).repeat(sizes)[tokens]
+                order, counts = np.argsort(batches, kind="stable"), np.bincount(batches, minlength=len(sizes))
+                levels.append((own.take(tokens[order], axis=1), nodes[order], children[order], counts))
+            by_batch = zip(*(self._mini_batches(*level) for level in levels))
+            yield [(rows, nodes, chosen) for rows, nodes, chosen in chain.from_iterable(by_batch) if len(rows)]
+
+    def _mini_batches(
+        self, features: np.ndarray, nodes: np.ndarray, children: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple]:
+        nodes, places = nodes.astype(np.intp), np.arange(sizes.max()) * self.shape.branching
+        for start, stop in pairwise(offsets_of(sizes).tolist()):
+            some = slice(start, stop)
+            yield (features[:, some] + nodes[some]).ravel(), nodes[some], places[: stop - start] + children[some]
+
+    def _class_choices(self, some: slice | np.ndarray, units: np.ndarray | None) -> Iterator[tuple]:
+        """For each class level, as :meth:`Leaves.climb` does within the units: the tokens, their nodes and children."""
         branching = self.shape.branching
         for level in range(0 if units is None else self.shape.levels):
             path = units[some] // branching ** (self.shape.levels - 1 - level)
-            yield slice(None), sum(branching**above for above in range(level)) + path // branching, path % branching
-        if leaves and (within := list(leaves.take(some).climb(branching))):
-            yield tuple(map(np.concatenate, zip(*within)))
-
-    def _forward(self, features: np.ndarray, nodes: np.ndarray, children: np.ndarray) -> tuple[np.ndarray, ...]:
-        """At some nodes: the rows that apply, their weights, every child's odds, and the right one's flat index."""
-        rows = np.add(features, nodes, order="C")
-        weights = self.weights.take(rows, axis=0)
-        logits = weights.sum(axis=0).clip(-15, 15) + self.biases.take(nodes, axis=0)
-        return rows, weights, np.exp(logits, out=logits), np.arange(len(nodes)) * self.shape.branching + children
-
-    def _sums(self, odds: np.ndarray) -> np.ndarray:
-        return odds @ np.ones(self.shape.branching, np.float32)
+            parents = path // branching
+            yield slice(None), sum(branching**above for above in range(level)) + parents, path - parents * branching
+
+    def _fetch(self, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The weights of some rows, at the start of ``room``. In its default mode ``take`` would copy them twice."""
+        if self.weights.dtype != room.dtype:
+            room = np.empty_like(room, self.weights.dtype)
+        return self.weights.take(rows, axis=0, out=room[: len(rows)], mode="clip")
+
+    def _odds(self, sums: np.ndarray, nodes: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Turn the summed weights at some nodes into every child's odds, in place. ``room`` is overwritten."""
+        sums = sums.astype(np.float32, copy=False)
+        sums.clip(-15, 15, out=sums)
+        sums += self.biases.take(nodes, axis=0, out=room[: len(sums)], mode="clip")
+        return np.exp(sums, out=sums)
 
 
 def average(*updates: Update) -> Update:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -66,7 +67,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of all the bytes of each word."""
-        hashes = mix(load_bytes(self._data, self._starts, self.lengths)) + self.lengths.astype(np.uint64) * _ODD
+        hashes = mix(self._first_bytes) + self.lengths.astype(np.uint64) * _ODD
         long_words = np.flatnonzero(self.lengths > 8)
         owners, numbers = expand((self.lengths[long_words] - 1) // 8)
         words, skipped = long_words[owners], 8 * (numbers + 1)
@@ -76,4 +77,8 @@ class Words:
 
     def sort_keys(self) -> np.ndarray:
         """Non-negative numbers that order the words by their first seven bytes."""
-        return (load_bytes(self._data, self._starts, self.lengths).byteswap() >> np.uint64(8)).view(np.int64)
+        return (self._first_bytes.byteswap() >> np.uint64(8)).view(np.int64)
+
+    @cached_property
+    def _first_bytes(self) -> np.ndarray:
+        return load_bytes(self._data, self._starts, self.lengths)

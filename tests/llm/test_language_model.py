@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 
 from millwright.llm import queries
-from millwright.llm.language_model import LanguageModel
-from millwright.llm.maxent import Architecture, Network, average
+from millwright.llm.language_model import LanguageModel, Lexicon
+from millwright.llm.maxent import Architecture, Leaves, Network, average
+from millwright.llm.words import combine
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir, tuples_of
 
@@ -159,3 +160,78 @@ def test_many_shards_count_every_word_and_share_out_one_distribution(spark):
     ending = model.network.log_probabilities(end, model.network.shape.features(end, np.array([0, 1]), end))
     total = sum(10**score for (score,) in tuples_of(scored.dropna(), "score")) / math.exp(ending[0])
     assert total + math.exp(ending[0]) == pytest.approx(1, abs=1e-3)
+
+
+def random_inputs(shape: Architecture, tokens: int, templates: int) -> tuple[Network, tuple]:
+    dice = np.random.default_rng(1)
+    units = np.repeat(np.arange(6), [1, 2, 4, 5, 17, 300])
+    leaves, biases = shape.word_trees(units, dice.random(len(units)))
+    weights = dice.normal(scale=4, size=(shape.table_rows + len(biases), shape.branching))
+    words, features = dice.zipf(1.3, tokens) % len(units) - 1, dice.integers(0, shape.table_rows, (templates, tokens))
+    return Network(shape, biases, weights).copy(), (units[words], features, leaves.take(words))
+
+
+def choices_by_level(shape: Architecture, units: np.ndarray, leaves: Leaves) -> list[tuple]:
+    levels, nodes = [], np.zeros(len(units), int)
+    for children in np.unravel_index(units, (shape.branching,) * shape.levels):
+        levels.append((np.arange(len(units)), nodes, children))
+        nodes = nodes * shape.branching + children + 1
+    within = list(leaves.climb(shape.branching))
+    return [*levels, tuple(map(np.concatenate, zip(*within)))] if within else levels
+
+
+def softmax_at(network: Network, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    odds = np.exp(network.weights[rows].sum(axis=0).clip(-15, 15) + network.biases[nodes])
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("tokens", [0, 1, 1_023, 8_705, 20_001])
+@pytest.mark.parametrize(("branching", "templates"), [(16, 8), (3, 3)])
+def test_blocks_give_the_weights_and_scores_of_plain_mini_batches(tokens, branching, templates):
+    shape = replace(SMALL, branching=branching)
+    network, (units, features, leaves) = random_inputs(shape, tokens, templates)
+    plain, (steps, plain_steps) = network.copy(), np.zeros((2, len(network.weights)), np.float32)
+    network.descend(units, features, leaves, steps, 0.1)
+    for first in range(stride := max(1, tokens // 512)):
+        some = np.arange(first, tokens, stride)
+        for own, nodes, children in choices_by_level(shape, units[some], leaves.take(some)):
+            rows = np.ascontiguousarray(features[:, some[own]] + nodes)
+            errors = softmax_at(plain, rows, nodes) - np.eye(branching)[children]
+            plain.weights[rows] -= 0.1 / np.sqrt(1 + plain_steps[rows, None] / 100) * errors
+            plain_steps[rows] += 1
+    assert np.array_equal(steps, plain_steps)
+    assert np.allclose(network.weights, plain.weights, atol=1e-4)
+
+    logs = np.zeros(tokens)
+    for own, nodes, children in choices_by_level(shape, units, leaves):
+        shares = softmax_at(network, features[:, own] + nodes, nodes)
+        np.add.at(logs, own, np.log(shares[np.arange(len(own)), children]))
+    assert np.allclose(network.log_probabilities(units, features, leaves), logs, atol=1e-5)
+
+
+def test_paths_are_worked_out_for_many_mini_batches_at_once(monkeypatch):
+    climb, climbs = Leaves.climb, []
+    network, inputs = random_inputs(SMALL, 64 * 512, 4)
+    monkeypatch.setattr(Leaves, "climb", lambda some, width: climbs.append(len(some.places)) or climb(some, width))
+    network.descend(*inputs, np.zeros(len(network.weights), np.float32), 0.1)
+    network.log_probabilities(*inputs)
+    assert sum(climbs) == 2 * 64 * 512
+    assert len(climbs) <= 8
+
+
+def test_features_are_the_hashes_of_the_words_and_units_before():
+    dice, lengths = np.random.default_rng(1), [1, 2, 0, 9_000, 1, 3, 1]
+    words, units = dice.integers(-(2**63), 2**63, sum(lengths)), dice.integers(0, SMALL.units, sum(lengths), np.int32)
+    places = np.concatenate([np.arange(length) for length in lengths])
+    sources = [(words, own) for own in SMALL.templates] + [(units, own) for own in SMALL.unit_templates]
+    features = SMALL.features(words, np.cumsum([0, *lengths]), units)
+    for seed, ((items, template), rows) in enumerate(zip(sources, features, strict=True), 1):
+        hashes = combine((np.where(places >= n, np.roll(items, n), -1).astype(np.uint64) for n in template), seed)
+        assert rows.tolist() == [(value >> 32) * SMALL.table_rows >> 32 for value in hashes.tolist()]
+
+
+@pytest.mark.parametrize("shared", [1, 2, 3, 8, 9, 100])
+def test_a_word_gets_the_last_shared_unit_that_begins_at_or_before_it(shared):
+    units, spellings = np.arange(shared), np.arange(3 * shared + 5)
+    lexicon = Lexicon(np.empty(0, np.int64), np.zeros(shared, np.int64), units, 3 * units)
+    assert np.array_equal(lexicon.look_up(spellings, spellings)[0], np.minimum(spellings // 3, shared - 1))
