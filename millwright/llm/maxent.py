@@ -22,10 +22,12 @@ from millwright.llm.words import combine
 # The rows of so many tokens stay in a core's own cache between being read and being written back.
 _MINI_BATCH = 512
 # All that does not depend on the weights is worked out for so many tokens at once, which spares most NumPy calls.
-_BLOCK = 16 * _MINI_BATCH
-_SCORED_AT_ONCE = 4 * _MINI_BATCH
+_BLOCK = 64 * _MINI_BATCH
+_HASHED_AT_ONCE = 16 * _MINI_BATCH
+_SCORED_AT_ONCE = 8 * _MINI_BATCH
 _CACHE_LINE = 64
 _IMPOSSIBLE = -60.0
+_SUM_BOUNDS = np.float32(-15), np.float32(15)
 
 # The rows that a task changed, how often it changed each, and by how much in all.
 Update = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -67,14 +69,16 @@ def _aligned(rows: int, columns: int) -> np.ndarray:
 
 
 def _row_rates(updates: list[np.ndarray], steps: np.ndarray, rate: float) -> list[np.ndarray]:
-    """Count successive updates of some rows each, and give their rates in pairs. An odd one out gets a spare rate."""
-    edges = offsets_of([len(rows) + len(rows) % 2 for rows in updates]).tolist()
-    rates = np.zeros(edges[-1], np.float32)
-    for rows, start in zip(updates, edges):
-        made = steps.take(rows, out=rates[start : start + len(rows)], mode="clip")
-        steps[rows] = made + 1
-        np.divide(rate, np.sqrt(1 + made / 100), out=made)
-    return [rates[start:stop].reshape(-1, 2) for start, stop in pairwise(edges)]
+    """Count successive updates of some rows each, and give their rates."""
+    edges = offsets_of([len(rows) for rows in updates]).tolist()
+    rates, one = np.empty(edges[-1], np.float32), np.float32(1)
+    of_update = [rates[start:stop] for start, stop in pairwise(edges)]
+    for rows, made in zip(updates, of_update):
+        steps[rows] = steps.take(rows, out=made, mode="clip") + one
+    rates /= 100
+    rates += 1
+    np.divide(rate, np.sqrt(rates, out=rates), out=rates)
+    return of_update
 
 
 def items_before(items: np.ndarray, offsets: np.ndarray, distances: Iterable[int]) -> dict[int, np.ndarray]:
@@ -161,8 +165,9 @@ class Architecture:
                 of_unit = self._rows([np.append(np.arange(self.units), -1).view(np.uint64)], seed)
                 of_unit.take(columns[0].astype(np.intp), out=own, mode="wrap")
             else:
-                for first in range(0, len(own), _BLOCK):
-                    own[first : first + _BLOCK] = self._rows([items[first : first + _BLOCK] for items in columns], seed)
+                for first in range(0, len(own), _HASHED_AT_ONCE):
+                    some = slice(first, first + _HASHED_AT_ONCE)
+                    own[some] = self._rows([items[some] for items in columns], seed)
         return features
 
     def _rows(self, columns: list[np.ndarray], seed: int) -> np.ndarray:
@@ -197,17 +202,17 @@ class Network:
             block = slice(first, first + _BLOCK)
             within = leaves.take(block).climb(branching) if leaves else ()
             for tokens, nodes, children in chain(self._class_choices(block, units), within):
-                own = features[:, block] if len(nodes) == len(totals[block]) else features[:, block].take(tokens, 1)
-                shares = np.empty(len(nodes), np.float32)
+                whole = len(nodes) == len(totals[block])
+                own = features[:, block] if whole else features.take(first + tokens, axis=1, mode="clip")
+                nodes, shares = nodes.astype(np.intp), np.empty(len(nodes), np.float32)
                 for start in range(0, len(nodes), _SCORED_AT_ONCE):
                     some = slice(start, start + _SCORED_AT_ONCE)
-                    rows = own[:, some] + nodes[some].astype(np.intp)
-                    sums = self._fetch(rows[0], summed)
-                    for others in rows[1:]:
-                        sums += self._fetch(others, fetched)
+                    sums = self._fetch(own[0, some] + nodes[some], summed)
+                    for others in own[1:, some]:
+                        sums += self._fetch(others + nodes[some], fetched)
                     odds = self._odds(sums, nodes[some], fetched)
                     np.divide(odds.take(places[: len(odds)] + children[some]), odds @ ones, out=shares[some])
-                totals[block][tokens] += np.log(shares)
+                totals[block][slice(None) if whole else tokens] += np.log(shares)
         return totals
 
     def descend(
@@ -219,22 +224,20 @@ class Network:
         in lock-free descent; a run of one repeated word thus cannot throw the weights off.
         """
         branching, whole_rows = self.shape.branching, self.weights.view(f"V{self.weights.strides[0]}").ravel()
-        ones, fetched, changed = np.ones(branching, np.float32), _aligned(0, branching), _aligned(0, branching)
-        # A product with this matrix repeats two rates along two rows, several times faster than broadcasting does.
-        spread = np.eye(2, dtype=np.float32).repeat(branching, axis=1)
+        ones, fetched, room = np.ones(branching, np.float32), _aligned(0, branching), _aligned(0, branching)
         for updates in self._updates(units, features, leaves):
             for (rows, nodes, chosen), rates in zip(updates, _row_rates([rows for rows, _, _ in updates], steps, rate)):
-                if rates.size > len(fetched):
-                    fetched, changed = _aligned(rates.size, branching), _aligned(rates.size, branching)
-                weights = self._fetch(rows, fetched).reshape(len(features), -1, branching)
-                odds = self._odds(np.add.reduce(weights), nodes, changed)
-                odds /= (odds @ ones)[:, None]
-                odds.ravel()[chosen] -= 1
-                np.matmul(rates, spread, out=changed[: rates.size].reshape(len(rates), -1))
-                changes = changed[: len(rows)].reshape(weights.shape)
-                changes *= odds
+                if len(rows) > len(fetched):
+                    fetched, room = _aligned(len(rows), branching), _aligned(len(nodes), branching)
+                weights = self._fetch(rows, fetched).reshape(len(features), -1)
+                odds = self._odds(np.add.reduce(weights, initial=None).reshape(-1, branching), nodes, room)
+                # Repeating a factor along its row is faster than broadcasting it over rows as short as these.
+                errors, changes = odds.ravel(), rates.repeat(branching).reshape(weights.shape)
+                errors /= (odds @ ones).repeat(branching)
+                errors[chosen] -= 1
+                changes *= errors
                 weights -= changes
-                whole_rows[rows] = weights.view(whole_rows.dtype).ravel()
+                whole_rows.put(rows, weights.view(whole_rows.dtype), mode="clip")
 
     def _updates(self, units: np.ndarray | None, features: np.ndarray, leaves: Leaves | None) -> Iterator[list[tuple]]:
         """Block by block, the rows, the nodes and the right children's flat indices of one update after another.
@@ -246,29 +249,33 @@ class Network:
         for first in range(0, stride, at_once):
             grid = np.add.outer(np.arange(first, min(first + at_once, stride)), np.arange(0, count, stride))
             block, sizes = grid[grid < count], np.count_nonzero(grid < count, axis=1)
-            own = features.take(block, axis=1)
+            own = None if units is None else features.take(block, axis=1, mode="clip")
             levels = [(own, nodes, children, sizes) for _, nodes, children in self._class_choices(block, units)]
             if leaves and (within := list(leaves.take(block).climb(branching))):
                 tokens, nodes, children = map(np.concatenate, zip(*within))
-                batches = np.arange(len(sizes), dtype=np.min_scalar_type(at_once)).repeat(sizes)[tokens]
+                batches = np.arange(len(sizes), dtype=np.min_scalar_type(at_once)).repeat(sizes).take(tokens)
                 order, counts = np.argsort(batches, kind="stable"), np.bincount(batches, minlength=len(sizes))
-                levels.append((own.take(tokens[order], axis=1), nodes[order], children[order], counts))
+                own = features.take(block.take(tokens.take(order)), axis=1, mode="clip")
+                levels.append((own, nodes.take(order), children.take(order), counts))
             by_batch = zip(*(self._mini_batches(*level) for level in levels))
             yield [(rows, nodes, chosen) for rows, nodes, chosen in chain.from_iterable(by_batch) if len(rows)]
 
     def _mini_batches(
         self, features: np.ndarray, nodes: np.ndarray, children: np.ndarray, sizes: np.ndarray
     ) -> Iterator[tuple]:
-        nodes, places = nodes.astype(np.intp), np.arange(sizes.max()) * self.shape.branching
-        for start, stop in pairwise(offsets_of(sizes).tolist()):
+        nodes, edges = nodes.astype(np.intp), offsets_of(sizes)
+        chosen = (np.arange(len(nodes)) - edges[:-1].repeat(sizes)) * self.shape.branching + children
+        for start, stop in pairwise(edges.tolist()):
             some = slice(start, stop)
-            yield (features[:, some] + nodes[some]).ravel(), nodes[some], places[: stop - start] + children[some]
+            yield (features[:, some] + nodes[some]).ravel(), nodes[some], chosen[some]
 
     def _class_choices(self, some: slice | np.ndarray, units: np.ndarray | None) -> Iterator[tuple]:
         """For each class level, as :meth:`Leaves.climb` does within the units: the tokens, their nodes and children."""
-        branching = self.shape.branching
-        for level in range(0 if units is None else self.shape.levels):
-            path = units[some] // branching ** (self.shape.levels - 1 - level)
+        if units is None:
+            return
+        branching, own = self.shape.branching, units[some]
+        for level in range(self.shape.levels):
+            path = own // branching ** (self.shape.levels - 1 - level)
             parents = path // branching
             yield slice(None), sum(branching**above for above in range(level)) + parents, path - parents * branching
 
@@ -281,7 +288,7 @@ class Network:
     def _odds(self, sums: np.ndarray, nodes: np.ndarray, room: np.ndarray) -> np.ndarray:
         """Turn the summed weights at some nodes into every child's odds, in place. ``room`` is overwritten."""
         sums = sums.astype(np.float32, copy=False)
-        sums.clip(-15, 15, out=sums)
+        sums.clip(*_SUM_BOUNDS, out=sums)
         sums += self.biases.take(nodes, axis=0, out=room[: len(sums)], mode="clip")
         return np.exp(sums, out=sums)
 

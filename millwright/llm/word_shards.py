@@ -120,10 +120,10 @@ class Sharding:
         chosen, span = self._by_shard(units), np.uint64((1 << 32) // self.shape.units)
         short = ((words.view(np.uint64) >> 32) * span >> 32).view(np.int64) * self.shape.units + units
         records = np.empty(len(chosen), self.token)
-        records["word"], records["unit"] = words[chosen], units[chosen]
-        records["text"] = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[chosen]
+        records["word"], records["unit"] = words.take(chosen), units.take(chosen)
+        records["text"] = np.arange(len(offsets) - 1, dtype=self.token["text"]).repeat(np.diff(offsets)).take(chosen)
         for place, before in enumerate(items_before(short, offsets, self.shape.distances).values()):
-            records["before"][:, place] = before[chosen]
+            records["before"][:, place] = before.take(chosen)
         return self._parcels(records, kind, batch)
 
     def train(self, parcels: DataFrame, rates: Sequence[float]) -> DataFrame:
@@ -166,11 +166,11 @@ class Sharding:
         return parcels.repartitionById(self.count, "shard").sortWithinPartitions("shard", "kind", "batch")
 
     def _by_shard(self, units: np.ndarray) -> np.ndarray:
-        shards = self.of_unit[units]
+        shards = self.of_unit.take(units)
         return np.argsort(shards, kind="stable")[np.count_nonzero(shards < 0) :]
 
     def _parcels(self, records: np.ndarray, kind: int, batch: int) -> Iterator[Parcel]:
-        shards, data = self.of_unit[records["unit"]], records.tobytes()
+        shards, data = self.of_unit.take(records["unit"]), records.tobytes()
         firsts = np.flatnonzero(run_starts(shards))
         edges = [*(firsts * records.itemsize).tolist(), len(data)]
         for shard, start, stop in zip(shards[firsts].tolist(), edges, edges[1:]):

@@ -185,7 +185,7 @@ def softmax_at(network: Network, rows: np.ndarray, nodes: np.ndarray) -> np.ndar
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("tokens", [0, 1, 1_023, 8_705, 20_001])
+@pytest.mark.parametrize("tokens", [0, 1, 1_023, 8_705, 20_001, 33_281, 70_001])
 @pytest.mark.parametrize(("branching", "templates"), [(16, 8), (3, 3)])
 def test_blocks_give_the_weights_and_scores_of_plain_mini_batches(tokens, branching, templates):
     shape = replace(SMALL, branching=branching)
@@ -219,6 +219,15 @@ def test_paths_are_worked_out_for_many_mini_batches_at_once(monkeypatch):
     assert len(climbs) <= 8
 
 
+def test_rates_are_worked_out_for_many_mini_batches_at_once(monkeypatch):
+    sqrt, roots = np.sqrt, []
+    network, (units, features, leaves) = random_inputs(SMALL, 128 * 512, 4)
+    monkeypatch.setattr(np, "sqrt", lambda values, **options: roots.append(values.size) or sqrt(values, **options))
+    network.descend(units, features, leaves, np.zeros(len(network.weights), np.float32), 0.1)
+    assert sum(roots) == 4 * sum(len(nodes) for _, nodes, _ in choices_by_level(SMALL, units, leaves))
+    assert len(roots) <= 2
+
+
 def test_features_are_the_hashes_of_the_words_and_units_before():
     dice, lengths = np.random.default_rng(1), [1, 2, 0, 9_000, 1, 3, 1]
     words, units = dice.integers(-(2**63), 2**63, sum(lengths)), dice.integers(0, SMALL.units, sum(lengths), np.int32)
